@@ -79,7 +79,7 @@ def _train(companies: DataFrame, output: Output) -> DataFrame:
     forest, _ = concurrently(
         output.spark,
         lambda: fit_company_model(companies),
-        lambda: folder.csv("class_distribution", class_distribution(labelled, "label")),
+        lambda: folder.csv("class_distribution", class_distribution(labelled)),
     )
     predictions = classify_companies(forest, labelled).select("symbol", "split", "label", "prediction")
     return store_model(forest, predictions, COMPANY_TYPES, folder)

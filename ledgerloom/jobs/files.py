@@ -1,7 +1,10 @@
 """Jobs that load per-company files and export them. An export returns what it wrote, read back."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.operators import documents
 from ledgerloom.operators.display import display_panel
@@ -11,7 +14,7 @@ from ledgerloom.session import concurrently
 from ledgerloom.sources import archive
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
-from ledgerloom.sources.tables import read_for_parsing, read_table
+from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table
 
 
 def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +31,41 @@ def load_scaled_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     return archive.scaled_cells(files)
 
 
+def import_archive(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    companies_csv: str | None = None,
+    assignments_csv: str | None = None,
+) -> DataFrame:
+    """Turn an archive of raw per-company files into input tables, so that every other job can run on it.
+
+    Writes ``statement_lines``, ``simple_statements`` and ``news_articles``, which have no sentiment
+    scores yet, and also ``companies`` and ``cluster_labels`` if their CSV files are given. Returns the
+    number of rows in each table.
+    """
+    files = archive.read_archive(spark, input_dir)
+    lines = archive.with_crawl_dates(archive.statement_records(files))
+    news = archive.with_crawl_dates(archive.news_records(files))
+    tables = {
+        "statement_lines": archive.with_line_numbers(lines.withColumn("year", F.expr("string(year)"))),
+        "simple_statements": archive.with_line_numbers(archive.filing_records(files)),
+        "news_articles": news.withColumn("sentiment_score", F.expr("double(NULL)")),
+    }
+    if companies_csv:
+        tables["companies"] = archive.read_company_list(spark, companies_csv)
+    if assignments_csv:
+        tables["cluster_labels"] = archive.read_assignments(spark, assignments_csv)
+    output = Output(spark, output_dir)
+
+    def write(name: str) -> DataFrame:
+        stored = output.parquet(f"{name}.parquet", tables[name].select(StructType.fromDDL(SCHEMAS[name]).names))
+        return stored.selectExpr(f"'{name}' AS table_name", "count(*) AS rows")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(write, name) for name in tables)))
+
+
 def export_company_master(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every entry of the company master to ``companies``, as CSV that loses nothing."""
     return Output(spark, output_dir).csv("companies", read_table(spark, input_dir, "companies"))

@@ -58,6 +58,6 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     )
 
 
-def class_distribution(rows: DataFrame, label: str) -> DataFrame:
-    """How many rows each class has."""
-    return rows.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("rows"))
+def class_distribution(rows: DataFrame, *within: str) -> DataFrame:
+    """How many rows each ``label`` has, separately for each value of the columns ``within``."""
+    return rows.groupBy(*within, "label").agg(F.count("*").alias("rows"))

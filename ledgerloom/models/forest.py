@@ -19,8 +19,6 @@ TREES = 100
 MAX_DEPTH = 10
 SEED = 42
 
-# Splits fall on quantile bins. The fraud rules cut at the far tail, which MLlib's default 32 bins miss.
-_BINS = 128
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 _SCALED = "_scaled_"
@@ -55,10 +53,11 @@ class Forest:
         classes: Sequence[int] | Sequence[str],
         *,
         balanced: bool = False,
+        bins: int = 32,
     ) -> "Forest":
         """Learn ``label``, one of ``classes``, from rows with a unique ``key``.
 
-        With ``balanced``, every class weighs the same in total.
+        With ``balanced``, every class weighs the same in total. Splits fall between ``bins`` quantiles.
         """
         class_sizes = dict(train.groupBy(label).count().collect())
         total = sum(class_sizes.values())
@@ -83,7 +82,7 @@ class Forest:
         classifier = RandomForestClassifier(
             numTrees=TREES,
             maxDepth=MAX_DEPTH,
-            maxBins=_BINS,
+            maxBins=bins,
             seed=SEED,
             featuresCol="_features",
             labelCol="_class",

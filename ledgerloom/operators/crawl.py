@@ -73,19 +73,26 @@ def choose_pages(listed: DataFrame, pages: DataFrame, base_url: str = BASE_URL)
 
 
 def crawl_yield(chosen: DataFrame, lines: DataFrame, news: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What each company's chosen pages gave."""
+    """What each company's chosen pages gave.
 
-    def rows_per_page(rows: DataFrame, page_column: str, name: str) -> DataFrame:
-        return rows.groupBy(F.col("page_id").alias(page_column)).agg(F.count("*").alias(name))
-
-    return (
-        chosen.join(rows_per_page(lines, "statement_page_id", "statement_rows"), "statement_page_id", "left")
-        .join(rows_per_page(news, "news_page_id", "news_rows"), "news_page_id", "left")
-        .join(rows_per_page(profiles, "news_page_id", "profiles"), "news_page_id", "left")
-        .selectExpr(
-            *chosen.columns,
-            "coalesce(statement_rows, 0) AS statement_rows",
-            "coalesce(news_rows, 0) AS news_rows",
-            "profiles IS NOT NULL AS has_profile",
-        )
+    Many companies have no page. Only real ids are joined, so their nulls do not pile up in one task.
+    """
+    rows_per_page = (
+        lines.selectExpr("page_id", "'line' AS kind")
+        .union(news.selectExpr("page_id", "'article'"))
+        .union(profiles.selectExpr("page_id", "'profile'"))
+        .groupBy("page_id", "kind")
+        .count()
+    )
+    rows_per_company = (
+        chosen.selectExpr("symbol", "explode(array(statement_page_id, news_page_id)) AS page_id")
+        .join(rows_per_page, "page_id")
+        .groupBy("symbol")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("rows"))
+    )
+    return chosen.join(rows_per_company, "symbol", "left").selectExpr(
+        *chosen.columns,
+        "coalesce(rows['line'], 0) AS statement_rows",
+        "coalesce(rows['article'], 0) AS news_rows",
+        "rows['profile'] IS NOT NULL AS has_profile",
     )

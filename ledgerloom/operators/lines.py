@@ -13,23 +13,30 @@ from ledgerloom.functions.dates import fiscal_year
 from ledgerloom.functions.labels import keyword_level, year_in_label
 from ledgerloom.functions.numbers import finite, lenient_amount, or_zero, relative_change, strict_amount
 from ledgerloom.functions.text import folded
+from ledgerloom.sources.storage import estimated_bytes
 
 FIGURE_KEY = ("symbol", "metric", "year")
 
 # Together these hold the broadcast of frequent labels to about 5 MB.
 FREQUENT_LABELS = 20_000
 FREQUENT_LABEL_BYTES = 256
+# Below about a million stored lines, finding the frequent labels takes longer than it saves.
+LABEL_LOOKUP_FROM_BYTES = 10 * 2**20
 
 
-def with_level(lines: DataFrame, frequent_labels: int = FREQUENT_LABELS) -> DataFrame:
-    """Add ``level``: what the label in ``metric`` names, or null.
+def match_labels(rows: DataFrame, label: str = "metric", level: str = "level") -> DataFrame:
+    """Add the ``level`` that each row's ``label`` names, or null."""
+    prepared = rows.withColumn("_folded", folded(F.col(label)))
+    return prepared.withColumn(level, keyword_level("_folded")).drop("_folded")
+
+
+def look_up_labels(lines: DataFrame, frequent_labels: int = FREQUENT_LABELS) -> DataFrame:
+    """The result of :func:`match_labels`, faster for a large table.
 
     Normalizing and searching a label is half the cost of reading a line, and a few wordings make up
-    nearly all lines. So the most frequent labels are matched once and looked up; any other label, and
-    every label of a stream, is matched on its own line, with the same result.
+    nearly all lines. So the most frequent labels are matched once and looked up, and only the others are
+    matched line by line.
     """
-    if lines.isStreaming:
-        return _match_labels(lines, "metric", "level")
     frequent = (
         lines.where(F.octet_length("metric") <= FREQUENT_LABEL_BYTES)
         .groupBy("metric")
@@ -37,20 +44,27 @@ def with_level(lines: DataFrame, frequent_labels: int = FREQUENT_LABELS) -> Data
         .orderBy(F.desc("_uses"), "metric")
         .limit(frequent_labels)
     )
-    rare = F.isnull("_uses")
+    is_rare = F.isnull("_uses")
     return (
-        lines.join(F.broadcast(_match_labels(frequent, "metric", "level")), "metric", "left")
-        .withColumn("_folded", F.when(rare, folded(F.col("metric"))))
-        .select(*lines.columns, F.when(rare, keyword_level("_folded")).otherwise(F.col("level")).alias("level"))
+        lines.join(F.broadcast(match_labels(frequent)), "metric", "left")
+        .withColumn("_folded", F.when(is_rare, folded(F.col("metric"))))
+        .withColumn("level", F.when(is_rare, keyword_level("_folded")).otherwise(F.col("level")))
+        .select(*lines.columns, "level")
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``level``, ``fiscal_year`` and ``amount``. ``value`` may be text or a number."""
+    """Add each line's ``fiscal_year``, ``amount`` and ``level``. Year and value may be text or numbers."""
     value = F.col("value")
     is_text = dict(lines.dtypes)["value"] == "string"
-    amount = lenient_amount(value) if is_text else or_zero(finite(value.cast("double")))
-    return with_level(lines.withColumns({"fiscal_year": fiscal_year(F.col("year")), "amount": amount}))
+    typed = lines.withColumns(
+        {
+            "fiscal_year": fiscal_year(F.col("year").cast("string")),
+            "amount": lenient_amount(value) if is_text else or_zero(finite(value.cast("double"))),
+        }
+    )
+    is_large = not lines.isStreaming and estimated_bytes(lines) >= LABEL_LOOKUP_FROM_BYTES
+    return look_up_labels(typed) if is_large else match_labels(typed)
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +146,7 @@ def audit_labels(lines: DataFrame, metric_labels: DataFrame) -> DataFrame:
              WHEN keyword_metric = exact_metric THEN 'agree'
              ELSE 'conflict' END"""
     return (
-        _match_labels(usage, "label", "keyword_metric")
+        match_labels(usage, "label", "keyword_metric")
         .join(metric_labels.withColumnRenamed("metric", "exact_metric"), "label", "left")
         .withColumn("status", F.expr(status))
     )
@@ -202,8 +216,3 @@ def restatements(lines: DataFrame) -> DataFrame:
         .where("first_value != last_value")
         .withColumn("relative_change", relative_change(F.col("first_value"), F.col("last_value")))
     )
-
-
-def _match_labels(rows: DataFrame, label: str, level: str) -> DataFrame:
-    prepared = rows.withColumn("_folded", folded(F.col(label)))
-    return prepared.select(*rows.columns, keyword_level("_folded").alias(level))

@@ -8,6 +8,7 @@ Years have four digits, so a window over one company's panel rows is small howev
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +105,12 @@ def panel_of_cells(cells: DataFrame, figures: Sequence[str] = LEVELS) -> DataFra
     return cells.repartition("symbol").groupBy("symbol", "year").agg(*columns)
 
 
+def stack_panels(**panels: DataFrame) -> DataFrame:
+    """Stack panels by column name under their ``source``. Absent columns are null and repeats stay."""
+    named = (panel.select(F.lit(source).alias("source"), "*") for source, panel in panels.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+
+
 def count_companies(panel: DataFrame, rejected_lines: DataFrame) -> DataFrame:
     """One row: the companies found in the lines, and how many of them reached the panel."""
     symbols = panel.selectExpr("symbol", "true AS in_panel").union(rejected_lines.selectExpr("symbol", "false"))

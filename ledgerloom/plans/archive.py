@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.figures import PANEL_FIGURES
+from ledgerloom.operators.features import fill_with_means, mean_features, vectors_of_scaled_table
 from ledgerloom.operators.filings import typed_filings
+from ledgerloom.operators.panel import build_panel, panel_of_cells, stack_panels
+from ledgerloom.plans.statements import statement_panel
 from ledgerloom.sources import archive
+from ledgerloom.sources.storage import materialize
 
 
 def archived_news(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,3 +34,28 @@ def archived_display_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def archived_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """One record per company from its snapshot and trend JSON files."""
     return archive.company_documents(archive.read_archive(spark, input_dir))
+
+
+def archived_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The panel of the companies whose statement lines survive only as per-company files."""
+    lines = archive.statement_records(archive.read_archive(spark, input_dir))
+    return build_panel(archive.with_crawl_dates(lines).withColumnRenamed("record_no", "line_no"))
+
+
+def archived_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Complete segmentation profiles of the companies in the archived scaled matrices."""
+    vectors = vectors_of_scaled_table(archive.scaled_cells(archive.read_archive(spark, input_dir)))
+    return fill_with_means(materialize(mean_features(vectors), "features"))
+
+
+def combined_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listed and delisted companies in one panel, so that studies of the past do not see only survivors.
+
+    ``source`` tells the rows built from statement lines from those of archived matrices and display files.
+    """
+    display = archived_display_rows(spark, input_dir).where("period IS NOT NULL")
+    return stack_panels(
+        statement_lines=statement_panel(spark, input_dir),
+        matrix_files=panel_of_cells(archived_matrices(spark, input_dir), PANEL_FIGURES),
+        display_files=display.selectExpr("*", "year(period) AS year").drop("record_no", "period"),
+    )

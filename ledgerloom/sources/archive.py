@@ -15,6 +15,7 @@ from ledgerloom.functions.csv_text import csv_cells, csv_records
 from ledgerloom.functions.dates import exact_year, iso_date
 from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import stored_number, stored_number_or_infinity
+from ledgerloom.sources.sinks import read_csv
 from ledgerloom.sources.storage import absolute_uri, exists
 from ledgerloom.sources.tables import read_table, table_location
 
@@ -84,6 +85,22 @@ def read_assignments(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def read_company_list(spark: SparkSession, location: str) -> DataFrame:
+    """The company master from one CSV file, with a ``line_no`` that rises in file order."""
+    columns = "symbol string, name string, exchange string, category string, price double, crawled_date date"
+    return with_line_numbers(read_csv(spark, location, columns, line_break=None))
+
+
+def with_line_numbers(records: DataFrame) -> DataFrame:
+    """Add a unique ``line_no`` to records that have not been shuffled since they were read from their files."""
+    return records.select(F.monotonically_increasing_id().alias("line_no"), "*")
+
+
+def with_crawl_dates(records: DataFrame) -> DataFrame:
+    """Date the records that have no readable ``crawled_date`` 1970-01-01, so that any real crawl is newer."""
+    return records.withColumn("crawled_date", F.expr("coalesce(crawled_date, DATE '1970-01-01')"))
+
+
 def statement_records(files: DataFrame) -> DataFrame:
     """The statement lines of every company, in file order. The symbol is that of the path."""
     return _records(FileKind.STATEMENTS.select(files)).select(

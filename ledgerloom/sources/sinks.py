@@ -10,7 +10,6 @@ from ledgerloom.sources.storage import child, scratch_folder
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -73,7 +72,7 @@ class Output:
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write UTF-8 CSV with a header. Any text survives, except that empty text reads back as null."""
         writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
-        writer.csv(self.path(name))
+        writer.csv(self.path(name), lineSep="\n")
         return read_csv(self.spark, self.path(name), rows.schema)
 
     def json(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -88,6 +87,11 @@ class Output:
         lines.write.mode("overwrite").text(self.path(name))
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files that share one header, such as those written by :meth:`Output.csv`."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(location)
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType | str, line_break: str | None = "\n"
+) -> DataFrame:
+    """Read CSV files that share one header, such as those written by :meth:`Output.csv`.
+
+    Without a ``line_break`` it is guessed from each file's first line.
+    """
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(location, lineSep=line_break)

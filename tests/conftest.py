@@ -13,15 +13,22 @@ from tests.support import write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="folder in TEST_DATA_DIR that whole results are checked on")
+    parser.addoption("--scale", help="check results on this folder of TEST_DATA_DIR instead of the small ones")
+
+
+def data_folder(request, usual_scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", None) or usual_scale))
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[3]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        # Tests run many plans over few rows, where the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("ledgerloom-tests", settings)
@@ -30,15 +37,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir(request) -> str:
     """Sample tables of about 500 companies, enough to train and judge the models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder(request, "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def rough_dir(request, spark, tmp_path_factory) -> str:
     """Sample tables with the odd rows added."""
-    source = str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale")))
+    source = data_folder(request, "sf0.001")
     tables = {
         name: [tuple(row.values()) for row in pq.read_table(table_location(source, name)).to_pylist()]
         + ODD_ROWS.get(name, [])

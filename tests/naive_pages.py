@@ -58,6 +58,8 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, text):
         self.path[-1].children.append(None)
 
+    handle_decl = handle_comment
+
     def handle_data(self, text):
         parent = self.path[-1]
         if parent.children and isinstance(parent.children[-1], str):

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,15 +18,19 @@ from ledgerloom.definitions import definition
 from ledgerloom.sources.tables import SCHEMAS, table_location
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(columns))
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), table_location(str(folder), name))
+        pq.write_table(arrow_table(SCHEMAS[name], rows.get(name, [])), table_location(str(folder), name))
     return str(folder)
 
 
@@ -39,7 +43,7 @@ def defined(name: str, input_dir: str, **replaced: list[tuple]) -> list[dict]:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if table in replaced:
-                database.register(table, arrow_table(table, replaced[table]))
+                database.register(table, arrow_table(SCHEMAS[table], replaced[table]))
             else:
                 database.read_parquet(table_location(input_dir, table)).create_view(table)
         result = database.sql(definition(name))

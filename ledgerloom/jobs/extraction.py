@@ -11,7 +11,7 @@ from ledgerloom.operators.companies import with_name
 from ledgerloom.operators.panel import build_panel, latest_rows, with_year_count
 from ledgerloom.operators.scores import with_altman_score
 from ledgerloom.session import concurrently
-from ledgerloom.sources.sinks import Output
+from ledgerloom.sources.sinks import Output, by_company
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import read_for_parsing, read_table
 
@@ -112,7 +112,7 @@ def score_pages(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     def write_lines() -> None:
         parsed = pages.parse_statement_pages(read_for_parsing(spark, input_dir, "raw_pages"))
-        output.by_company("statement_lines", pages.statement_lines(pages.newest_pages(parsed)), "position")
+        output.parquet("statement_lines", pages.statement_lines(by_company(pages.newest_pages(parsed))))
 
     lines = stages.table("statement_lines", write_lines).withColumnRenamed("position", "line_no")
     panel = stages.table("panel", lambda: output.by_company_year("panel", build_panel(lines)))
@@ -140,9 +140,10 @@ def _write_master(responses: DataFrame, output: Output) -> DataFrame:
 def _write_rows(
     parsed: DataFrame, rows_of: Callable[[DataFrame], DataFrame], output: Output, name: str
 ) -> DataFrame:
+    """Whole pages are sorted, which is much cheaper than sorting their rows and leaves those in order too."""
     rows, _ = concurrently(
         output.spark,
-        lambda: output.by_company(name, rows_of(parsed), "page_id", "position"),
+        lambda: output.parquet(name, rows_of(by_company(parsed, "page_id"))),
         lambda: output.parquet(f"pages_without_{name}", pages.fruitless_pages(parsed)),
     )
     return rows
@@ -151,7 +152,7 @@ def _write_rows(
 def _write_profiles(parsed: DataFrame, output: Output) -> DataFrame:
     profiles, _ = concurrently(
         output.spark,
-        lambda: output.by_company("profiles", pages.profiles(parsed), "page_id"),
+        lambda: output.parquet("profiles", by_company(pages.profiles(parsed), "page_id")),
         lambda: output.parquet("pages_without_profiles", pages.fruitless_pages(parsed, F.isnotnull("profile"))),
     )
     return profiles

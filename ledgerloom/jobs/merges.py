@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import lenient_amount
-from ledgerloom.models.sentiment import fit_sentiment, with_sentiment
+from ledgerloom.models.sentiment import Lexicon, fit_sentiment, with_sentiment
 from ledgerloom.operators import listing, merges, pages
 from ledgerloom.operators.companies import current_entries
 from ledgerloom.session import concurrently
@@ -70,21 +70,19 @@ def merge_news(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 def score_new_articles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the extracted articles that are not stored yet a sentiment score, learned from the stored ones.
 
-    Saves ``sentiment_model``, and writes and returns ``scored_articles``.
+    Writes and returns ``scored_articles``, and writes the ``lexicon`` of terms that explains the scores.
     """
     output = Output(spark, output_dir)
     stored = read_table(spark, input_dir, "news_articles")
-    model, articles = concurrently(
-        spark,
-        lambda: fit_sentiment(stored),
-        lambda: materialize(merges.new_articles(stored, _parsed_news(spark, input_dir)), "new-articles"),
-    )
-    scored, _ = concurrently(
-        spark,
-        lambda: output.parquet("scored_articles", with_sentiment(articles, model)),
-        lambda: model.write().overwrite().save(output.path("sentiment_model")),
+
+    def learn() -> Lexicon:
+        learned = fit_sentiment(stored)
+        return Lexicon(learned.mean, output.parquet("lexicon", learned.effects))
+
+    lexicon, articles = concurrently(
+        spark, learn, lambda: materialize(merges.new_articles(stored, _parsed_news(spark, input_dir)), "new-articles")
     )
-    return scored
+    return output.parquet("scored_articles", with_sentiment(articles, lexicon))
 
 
 def stored_news(output: Output) -> KeyedTable:

@@ -7,10 +7,11 @@ from ledgerloom.operators.features import scaled_table, scaled_vectors
 from ledgerloom.operators.lines import canonical_lines, unusable_lines, usable_lines
 from ledgerloom.operators.merges import panel_changes, revised_figures
 from ledgerloom.operators.panel import build_panel, complete_panel, count_companies, reported_levels
+from ledgerloom.plans.statements import PANEL_SOURCES
 from ledgerloom.session import concurrently
 from ledgerloom.sources.sinks import Output
-from ledgerloom.sources.storage import materialize
-from ledgerloom.sources.tables import read_for_parsing
+from ledgerloom.sources.storage import materialize, write_note
+from ledgerloom.sources.tables import files_digest, read_for_parsing
 
 NEW_BATCH_FROM = "2025-07-01"
 
@@ -19,9 +20,11 @@ def build_statement_panel(spark: SparkSession, input_dir: str, output_dir: str |
     """Turn scraped statement lines into the company-by-year panel that all reports use.
 
     Writes and returns ``panel``. Also writes the ``scaled`` table, the ``rejected_lines`` with reasons,
-    and a ``summary`` of how many companies were found and processed.
+    and a ``summary`` of how many companies were found and processed. When ``output_dir`` is
+    ``input_dir``, reports read this panel for as long as the lines stay the same.
     """
     output = Output(spark, output_dir)
+    sources = files_digest(spark, input_dir, "statement_lines")
     lines = read_for_parsing(spark, input_dir, "statement_lines")
     panel, rejected = concurrently(
         spark,
@@ -33,6 +36,7 @@ def build_statement_panel(spark: SparkSession, input_dir: str, output_dir: str |
         lambda: output.parquet("scaled", scaled_table(scaled_vectors(panel))),
         lambda: output.json("summary", count_companies(panel, rejected)),
     )
+    write_note(spark, output.path(PANEL_SOURCES), sources)
     return panel
 
 

@@ -11,7 +11,7 @@ from ledgerloom.operators import clusters, features
 from ledgerloom.operators.scaling import Standardizer, column_statistics
 from ledgerloom.plans.segments import stored_cluster_members
 from ledgerloom.plans.statements import statement_panel
-from ledgerloom.session import concurrently
+from ledgerloom.session import concurrently, small_table
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 
@@ -60,10 +60,8 @@ def choose_cluster_count(
     scores = {row.k: row.overall_silhouette for row in silhouettes(members).collect()}
     chosen = max(fits, key=lambda k: (scores[k], -k), default=None)
     Output(spark, output_dir).parquet("assignments", members.where(F.col("k") == chosen).select(ASSIGNMENT_COLUMNS))
-    return spark.createDataFrame(
-        [(k, fit.inertia, scores[k], k == chosen) for k, fit in fits.items()],
-        "k int, inertia double, silhouette double, chosen boolean",
-    )
+    sweep = [(k, fit.inertia, scores[k], k == chosen) for k, fit in fits.items()]
+    return small_table(spark, "k int, inertia double, silhouette double, chosen boolean", sweep)
 
 
 def describe_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import read_note, write_note
-from ledgerloom.sources.tables import table_location
+from ledgerloom.sources.tables import files_digest
 
 logger = logging.getLogger(__name__)
 
@@ -24,10 +23,7 @@ class Stages:
 
     def __init__(self, output: Output, input_dir: str, tables: Sequence[str], **settings: object):
         self._output = output
-        locations = [table_location(input_dir, table) for table in tables]
-        files = output.spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
-        digest = files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        self._basis = f"{digest} {settings}"
+        self._basis = f"{files_digest(output.spark, input_dir, *tables)} {settings}"
 
     def run(self, name: str, write: Callable[[], object]) -> None:
         """Call ``write`` unless the stage is finished."""

@@ -11,15 +11,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.reshape import stack
 from ledgerloom.operators.scaling import Standardizer
+from ledgerloom.session import small_table
 from ledgerloom.sources.storage import child, exists
 
 TREES = 100
 MAX_DEPTH = 10
 SEED = 42
 
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 250_000
 _SCALED = "_scaled_"
 
@@ -84,6 +84,9 @@ class Forest:
             maxDepth=MAX_DEPTH,
             maxBins=bins,
             seed=SEED,
+            # Rows remember their nodes, so trees are not sent out at every level. Ten levels need no checkpoint.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             featuresCol="_features",
             labelCol="_class",
             weightCol="_weight",
@@ -115,7 +118,7 @@ class Forest:
         shares = zip(names, classifier.featureImportances.toArray().tolist(), strict=True)
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(name, importance, rank) for rank, (name, importance) in enumerate(ranked, 1)]
-        return spark.range(0, 1, 1, 1).select(stack(rows, "feature", "importance", "rank"))
+        return small_table(spark, "feature string, importance double, rank int", rows).coalesce(1)
 
 
 def _in_stable_order(examples: DataFrame, key: str, count: int) -> DataFrame:

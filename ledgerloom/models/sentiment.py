@@ -1,53 +1,61 @@
 """Scoring the sentiment of new articles on the scale of the articles that already have a score.
 
-A ridge regression learns a weight for every word and word pair; most Vietnamese terms have two syllables.
-Terms are hashed, so the model has a fixed size and no vocabulary is gathered or joined. Where the stored
-scores do not depend on the wording, the weights shrink and every article scores near the stored mean.
+The model is a lexicon, learned in one aggregation. A term is a word or a pair of neighbouring words, as
+most Vietnamese terms have two syllables. Its *effect* is how far the articles that use it score from the
+mean. Where the stored scores do not depend on the wording, effects are small and so every new article
+scores near the mean.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer, SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import finite
+from ledgerloom.functions.numbers import finite, or_zero
 from ledgerloom.functions.text import folded
+from ledgerloom.operators.skew import join_lookup
+from ledgerloom.sources.storage import materialize
+
+# An effect is averaged as if this many neutral articles also used the term, so rare terms count little.
+NEUTRAL_ARTICLES = 20
+
+_WORD = r"\p{L}++"
+_WORD_PAIR = rf"(?<!\p{{L}})(?=({_WORD} {_WORD}))"
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ``mean`` score of the known articles, and a table of each ``term`` and its ``effect``."""
 
-TERM_SLOTS = 2**17
-# The ridge penalty against the sum of squared errors: fixed, so that more articles mean less shrinkage.
-RIDGE_PENALTY = 10.0
+    mean: float
+    effects: DataFrame
 
 
-def fit_sentiment(news: DataFrame) -> PipelineModel:
+def fit_sentiment(news: DataFrame) -> Lexicon:
     """Learn from the stored articles that have a finite score. Copies of a text count once."""
-    texts = news.groupBy("title", "summary").agg(F.avg(finite(F.col("sentiment_score"))).alias("label"))
-    worded = _with_words(texts.where("label IS NOT NULL"))
-    encoder = Pipeline(
-        stages=[
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, words || pairs AS terms FROM __THIS__"),
-            HashingTF(numFeatures=TERM_SLOTS, binary=True, inputCol="terms", outputCol="present"),
-            Normalizer(inputCol="present", outputCol="features"),
-        ]
-    ).fit(worded)
-    examples = encoder.transform(worded).select("features", "label").persist()
-    try:
-        count = examples.count()
-        if not count:
-            raise ValueError("No stored article has a sentiment score to learn from.")
-        regression = LinearRegression(regParam=RIDGE_PENALTY / count, standardization=False, tol=1e-4)
-        return PipelineModel([*encoder.stages, regression.fit(examples)])
-    finally:
-        examples.unpersist()
-
-
-def with_sentiment(articles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``sentiment_score``, from the whole title and summary."""
-    scored = model.transform(_with_words(articles))
-    return scored.select(*articles.columns, F.col("prediction").alias("sentiment_score"))
-
-
-def _with_words(articles: DataFrame) -> DataFrame:
-    text = folded(F.concat_ws(" ", "title", "summary"))
-    return articles.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    scores = news.groupBy("title", "summary").agg(F.avg(finite(F.col("sentiment_score"))).alias("score"))
+    texts = materialize(scores.where("score IS NOT NULL"), "scored-texts")
+    mean = texts.select(or_zero(F.avg("score"))).first()[0]
+    effect = F.sum(F.col("score") - mean) / (F.count("*") + NEUTRAL_ARTICLES)
+    return Lexicon(mean, _terms(texts, "score").groupBy("term").agg(effect.alias("effect")))
+
+
+def with_sentiment(articles: DataFrame, lexicon: Lexicon, key: Sequence[str] = ("symbol", "url")) -> DataFrame:
+    """Add ``sentiment_score`` to articles with a unique ``key``, from their whole title and summary.
+
+    The score is the mean plus the average effect of the article's terms. Each effect is weighted by its
+    square, so that neutral words do not dilute a telling one, however long the text.
+    """
+    effects = join_lookup(_terms(articles, *key), lexicon.effects, ["term"], "inner")
+    leaning = F.expr("try_divide(sum(pow(effect, 3)), sum(pow(effect, 2))) AS leaning")
+    return articles.join(effects.groupBy(*key).agg(leaning), list(key), "left").select(
+        *articles.columns, (or_zero(F.col("leaning")) + lexicon.mean).alias("sentiment_score")
+    )
+
+
+def _terms(articles: DataFrame, *keep: str) -> DataFrame:
+    """One row per article and distinct ``term``."""
+    words, pairs = F.regexp_extract_all("text", F.lit(_WORD), 0), F.regexp_extract_all("text", F.lit(_WORD_PAIR), 1)
+    texts = articles.withColumn("text", folded(F.concat_ws("\n", "title", "summary")))
+    return texts.select(*keep, F.explode(F.array_union(words, pairs)).alias("term"))

@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lines, panel
-from ledgerloom.sources.tables import read_for_parsing, read_table
+from ledgerloom.sources.storage import child, read_note
+from ledgerloom.sources.tables import files_digest, read_for_parsing, read_table
 
 EXAMPLE_SYMBOLS = ("ZOVA9", "ZOVA9", "NOSUCH")
 
+# The note in which the panel job records the statement files that its panel was built from.
+PANEL_SOURCES = "panel/_built_from"
+
 
 def statement_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Twelve levels and seven ratios for every company and year."""
+    """Twelve levels and seven ratios for every company and year.
+
+    Most reports start here. If the panel job has written its results into ``input_dir`` and the statement
+    files have not changed since, that much smaller table is read instead of the lines.
+    """
+    built_from = read_note(spark, child(input_dir, PANEL_SOURCES))
+    if built_from and built_from == files_digest(spark, input_dir, "statement_lines"):
+        return spark.read.parquet(child(input_dir, "panel"))
     return panel.build_panel(_lines(spark, input_dir))
 
 

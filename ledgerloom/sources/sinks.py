@@ -53,15 +53,6 @@ class Output:
         self._schemas[name] = rows.schema
         return self.read(name)
 
-    def by_company(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
-        """Write Parquet sorted by symbol and ``order`` across files, so that a lookup skips most files.
-
-        A folder per company would mean millions of tiny files, and a single task for the largest company.
-        Ranges give files of even size, and a large company continues in the next file.
-        """
-        ranges = rows.repartitionByRange("symbol", *order)
-        return self.parquet(name, ranges.sortWithinPartitions("symbol", *order))
-
     def by_company_year(self, name: str, rows: DataFrame) -> DataFrame:
         """Write Parquet with each company's few yearly rows together and in order.
 
@@ -87,6 +78,15 @@ class Output:
         lines.write.mode("overwrite").text(self.path(name))
 
 
+def by_company(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows by symbol and ``order`` across partitions, so that a lookup skips most of the written files.
+
+    A folder per company would mean millions of tiny files, and a single task for the largest company.
+    Ranges give files of even size, and a large company continues in the next file.
+    """
+    return rows.repartitionByRange("symbol", *order).sortWithinPartitions("symbol", *order)
+
+
 def read_csv(
     spark: SparkSession, location: str, schema: StructType | str, line_break: str | None = "\n"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.storage import child
 
@@ -51,6 +52,12 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_location(input_dir, table))
 
 
+def files_digest(spark: SparkSession, input_dir: str, *tables: str) -> str:
+    """A value that changes when a file of these tables is added, removed or rewritten. No data is read."""
+    files = spark.read.load([table_location(input_dir, table) for table in tables], "binaryFile", recursiveFileLookup=True)
+    return str(files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_for_parsing(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Scan a table whose rows cost far more to parse than to read.
 

@@ -14,10 +14,11 @@ from ledgerloom.models.forest import Forest, with_split
 from ledgerloom.models.sentiment import fit_sentiment, with_sentiment
 from ledgerloom.operators import filings as filing_rules
 from ledgerloom.plans import filings, models
+from ledgerloom.session import small_table
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.tables import SCHEMAS
-from tests.odd_rows import DAY, decomposed
-from tests.support import assert_same_rows, defined, failing_once, files_in, frame, records, table_rows
+from tests.odd_rows import DAY, decomposed, numbered
+from tests.support import assert_same_rows, defined, failing_once, files_in, records, table_rows
 
 F1_FLOORS = {"health": 0.9, "fraud": 0.7}
 LABELS = {"health": "is_healthy", "fraud": "is_fraud"}
@@ -155,7 +156,7 @@ def test_the_features_in_a_rule_drive_its_model(spark, sample_dir):
 @pytest.mark.parametrize("only_class", ["a", "c"])
 def test_a_single_class_with_null_and_constant_features_predicts_itself(spark, only_class):
     rows = [(number, float(number), 1.0, None, only_class) for number in range(5)]
-    table = frame(spark, "id int, varied double, constant double, absent double, label string", rows)
+    table = small_table(spark, "id int, varied double, constant double, absent double, label string", rows)
     forest = Forest.fit(table, "id", ["varied", "constant", "absent"], "label", ["a", "b", "c"], balanced=True)
     assert forest.with_probabilities(table).first().probabilities == [name == only_class for name in "abc"]
     assert_same_rows(forest.importances(spark), [("absent", 0, 1), ("constant", 0, 2), ("varied", 0, 3)])
@@ -163,7 +164,7 @@ def test_a_single_class_with_null_and_constant_features_predicts_itself(spark, o
 
 def test_training_on_nothing_says_so(spark):
     with pytest.raises(ValueError, match="no training rows"):
-        Forest.fit(frame(spark, "id int, x double, label int", []), "id", ["x"], "label", [0, 1])
+        Forest.fit(small_table(spark, "id int, x double, label int", []), "id", ["x"], "label", [0, 1])
 
 
 def test_sentiment_is_learned_from_the_wording(spark):
@@ -175,10 +176,11 @@ def test_sentiment_is_learned_from_the_wording(spark):
         return "A", title, None, "lãi tăng" if score > 0 else "lỗ tăng", None, score + generator.gauss(0, 0.3), DAY
 
     unscored = [("A", "lãi", None, None, None, score, DAY) for score in (None, math.nan, math.inf)]
-    model = fit_sentiment(frame(spark, SCHEMAS["news_articles"], [*map(article, [1, -1] * 300), *unscored]))
+    model = fit_sentiment(small_table(spark, SCHEMAS["news_articles"], [*map(article, [1, -1] * 300), *unscored]))
     held_out = [(title, summary, score) for _, title, _, summary, _, score, _ in map(article, [1, -1] * 50)]
     odd = [(None, None, 0.0), (decomposed("LỖ TĂNG"), None, -1.0), ("", "báo cáo " * 20_000 + "lãi tăng", 1.0)]
-    scored = pd.DataFrame(records(with_sentiment(frame(spark, "title string, summary string, truth double", held_out + odd), model)))
+    articles = small_table(spark, "id bigint, title string, summary string, truth double", numbered(*held_out, *odd))
+    scored = pd.DataFrame(records(with_sentiment(articles, model, key=["id"])))
     assert len(scored) == 103
     assert np.corrcoef(scored.truth, scored.sentiment_score)[0, 1] > 0.9
     assert (scored.sentiment_score - scored.truth).abs().mean() < 0.4

@@ -5,6 +5,7 @@ from pathlib import Path
 
 from ledgerloom.figures import RATIOS
 from ledgerloom.jobs import files, panel, publishing
+from ledgerloom.plans import risk
 from ledgerloom.sources import archive
 from ledgerloom.sources.sinks import Output
 from tests.odd_rows import DAY, LATER_DAY, numbered
@@ -28,6 +29,20 @@ def test_panel_job_accounts_for_every_line_and_company(spark, rough_dir, tables,
     assert json_lines(output_dir, "summary") == [{key: summary[key] for key in ("companies_found", "companies_processed")}]
 
 
+def test_reports_read_a_stored_panel_only_while_it_is_current(spark, tables):
+    def debt_ratio_and_source(folder):
+        report = risk.risk_assessment(spark, folder)
+        return report.first().debt_ratio, {Path(file).parent.name for file in report.inputFiles()}
+
+    def with_debt(debt):
+        return tables(statement_lines=numbered(("A", "Tổng nợ", "2020", debt, DAY), ("A", "Tổng tài sản", "2020", "4", DAY)))
+
+    folder = with_debt("1")
+    panel.build_statement_panel(spark, folder, folder)
+    assert debt_ratio_and_source(folder) == (0.25, {"panel"})
+    assert debt_ratio_and_source(with_debt("3")) == (0.75, {"input"})
+
+
 def test_publishing_again_replaces_everything_and_keeps_empty_buckets(spark, tables, output_dir):
     for symbol in ("OLD", "NEW"):
         lines = numbered((symbol, "Doanh thu", "2020", "0", DAY), (symbol, "Doanh thu", "2021", "5", DAY))

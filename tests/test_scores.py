@@ -9,10 +9,11 @@ from ledgerloom.operators import rankings, reports, risk
 from ledgerloom.operators.display import display_panel
 from ledgerloom.operators.panel import build_panel, complete_panel, latest_rows
 from ledgerloom.operators.scores import with_altman_score, with_batch_score
+from ledgerloom.session import small_table
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import SCHEMAS
 from tests.odd_rows import DAY, LATER_DAY, numbered
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows
 
 # One year only; a start from zero revenue; a last year with an empty balance sheet; no revenue at all.
 COMPANY_YEARS = [("ONE", 2023), ("NEW", 2020), ("NEW", 2021), ("END", 2010), ("END", 2011), ("FUND", 2014)]
@@ -33,7 +34,7 @@ def panel(spark):
     columns = [FIGURES.get(level, [None] * len(COMPANY_YEARS)) for level in LEVELS]
     rows = [(*key, *levels) for key, *levels in zip(COMPANY_YEARS, *columns, strict=True)]
     schema = "symbol string, year int, " + ", ".join(f"{level} double" for level in LEVELS)
-    return materialize(complete_panel(frame(spark, schema, rows)), "panel")
+    return materialize(complete_panel(small_table(spark, schema, rows)), "panel")
 
 
 def test_panel_and_display_rules_differ_where_a_denominator_is_odd(panel):
@@ -73,7 +74,7 @@ def test_the_two_score_variants(panel):
 
 def test_leaderboard_skips_undefined_scores_and_falls_back_to_the_symbol(spark, panel):
     entries = numbered(*(("ONE", name, "HNX", None, None, DAY) for name in ("Cũ", "Mới", None)))
-    leaders = rankings.leaderboard(panel, frame(spark, SCHEMAS["companies"], entries))
+    leaders = rankings.leaderboard(panel, small_table(spark, SCHEMAS["companies"], entries))
     assert_same_rows(leaders.select("rank", "symbol", "name"), [(1, "ONE", "Mới"), (2, "NEW", "NEW")])
 
 
@@ -87,7 +88,7 @@ def test_zone_boundaries_belong_to_the_riskier_side(spark):
         9.0: (100, "Low"),
     }
     zeros = [f"0D AS {level}" for level in ("current_assets", "current_liabilities", "equity", "profit_before_tax")]
-    only_sales = frame(spark, "revenue double", [(z,) for z in scores]).selectExpr(
+    only_sales = small_table(spark, "revenue double", [(z,) for z in scores]).selectExpr(
         "revenue", "1D AS total_assets", "1D AS total_debt", *zeros
     )
     scored = with_altman_score(only_sales).select("z_score", "health_score", "risk_level")
@@ -101,7 +102,7 @@ def test_rule_thresholds_and_the_count_of_high_risks(spark):
         (0.81, None, 0.04): ["High", None, "Moderate", "Moderate"],
         (None, 0.99, -0.01): [None, "High", "High", "High"],
     }
-    rated = risk.with_rule_risk(frame(spark, "debt_ratio double, current_ratio double, roa double", ratings))
+    rated = risk.with_rule_risk(small_table(spark, "debt_ratio double, current_ratio double, roa double", ratings))
     assert {row[:3]: list(row[3:]) for row in rated.collect()} == ratings
 
 
@@ -113,7 +114,7 @@ def test_newest_crawl_then_first_line_wins_and_growth_bridges_a_gap(spark):
         ("A", "Tổng nợ", "2020", "5", DAY),
         ("A", "Doanh thu", "2023", "150", DAY),
     )
-    built = build_panel(frame(spark, SCHEMAS["statement_lines"], lines))
+    built = build_panel(small_table(spark, SCHEMAS["statement_lines"], lines))
     assert_same_rows(
         built.select("year", "revenue", "revenue_growth", "total_debt", "equity"),
         [(2019, 100, 0, 0, None), (2020, 0, 0, 5, None), (2023, 150, 0.5, 0, None)],
@@ -121,7 +122,7 @@ def test_newest_crawl_then_first_line_wins_and_growth_bridges_a_gap(spark):
 
 
 def test_empty_risk_buckets_stay(spark):
-    scores = frame(spark, "symbol string, name string, health_score double, risk_level string", [("A", "a", 75, "Low")])
+    scores = small_table(spark, "symbol string, name string, health_score double, risk_level string", [("A", "a", 75, "Low")])
     assert_same_rows(
         rankings.risk_buckets(scores),
         [("Low Risk", "A", "a", 75, 1), ("Moderate Risk", None, None, None, 0), ("High Risk", None, None, None, 0)],

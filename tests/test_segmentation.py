@@ -12,8 +12,9 @@ from ledgerloom.models.kmeans import assign_clusters, fit_segmentations
 from ledgerloom.models.silhouette import silhouettes
 from ledgerloom.operators.clusters import distinguishing_features
 from ledgerloom.plans import segments
+from ledgerloom.session import small_table
 from ledgerloom.sources.sinks import Output
-from tests.support import assert_same_rows, defined, frame, records
+from tests.support import assert_same_rows, defined, records
 
 FEATURES = list(COMPANY_FEATURES)
 FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
@@ -46,7 +47,7 @@ def all_pairs_silhouette(points, clusters) -> pd.Series:
 
 def members_of(spark, points, clusters):
     rows = [(0, int(clusters[number]), f"S{number}", *point) for number, point in enumerate(points.tolist())]
-    return frame(spark, f"k int, cluster int, symbol string, {FEATURE_COLUMNS}", rows)
+    return small_table(spark, f"k int, cluster int, symbol string, {FEATURE_COLUMNS}", rows)
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +136,7 @@ def test_silhouette_of_equal_profiles(spark, clusters, expected):
 
 
 def test_a_single_cluster_is_described_by_feature_names(spark):
-    statistics = frame(spark, f"cluster int, companies bigint, {FEATURE_COLUMNS}", [(0, 5, *range(10))])
+    statistics = small_table(spark, f"cluster int, companies bigint, {FEATURE_COLUMNS}", [(0, 5, *range(10))])
     ranked = distinguishing_features(statistics).select("rank", "feature", "others_mean")
     assert_same_rows(ranked, [(rank, name, None) for rank, name in enumerate(sorted(FEATURES)[:5], 1)])
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import documents
 from ledgerloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from ledgerloom.operators.skew import fill_gaps, join_lookup, number_rows
+from ledgerloom.session import small_table
 from ledgerloom.sources.tables import SCHEMAS
 from tests.odd_rows import DAY, numbered
-from tests.support import assert_same_rows, frame, physical_plan, records
+from tests.support import assert_same_rows, physical_plan, records
 
 SCHEMA = "id bigint, key string, day int, often double, once double, never double"
 
@@ -43,7 +44,7 @@ def largest_task_share(result, key: str) -> float:
 
 @pytest.mark.parametrize("hot_key_rows", [100, 10_000])
 def test_gaps_are_filled_forward_then_backward(spark, rows, hot_key_rows):
-    table, columns = frame(spark, SCHEMA, rows), ["often", "once", "never"]
+    table, columns = small_table(spark, SCHEMA, rows), ["often", "once", "never"]
     expected = pd.DataFrame(rows, columns=table.columns).astype(dict.fromkeys(columns, float)).sort_values(["day", "id"])
     expected[columns] = expected.groupby("key")[columns].transform(lambda values: values.ffill().bfill())
     filled = fill_gaps(table, "key", ["day", "id"], columns, hot_key_rows)
@@ -51,7 +52,7 @@ def test_gaps_are_filled_forward_then_backward(spark, rows, hot_key_rows):
 
 
 def test_a_hot_key_is_numbered_by_several_tasks(no_broadcasts, rows):
-    numbers = number_rows(frame(no_broadcasts, SCHEMA, rows), "key", ["day", "id"], "number", hot_key_rows=100)
+    numbers = number_rows(small_table(no_broadcasts, SCHEMA, rows), "key", ["day", "id"], "number", hot_key_rows=100)
     expected = pd.DataFrame(rows).sort_values([2, 0]).groupby(1).cumcount() + 1
     assert dict(numbers.select("id", "number").collect()) == expected.to_dict()
     assert largest_task_share(numbers, "hot") < 0.8
@@ -59,8 +60,8 @@ def test_a_hot_key_is_numbered_by_several_tasks(no_broadcasts, rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(no_broadcasts, rows, how):
-    table = frame(no_broadcasts, SCHEMA, rows)
-    lookup = frame(no_broadcasts, "key string, note string", [("hot", "a"), ("cold1", None), ("absent", "c")])
+    table = small_table(no_broadcasts, SCHEMA, rows)
+    lookup = small_table(no_broadcasts, "key string, note string", [("hot", "a"), ("cold1", None), ("absent", "c")])
     joined = join_lookup(table, lookup, ["key"], how, broadcast_bytes=100, hot_key_rows=50)
     assert_same_rows(joined, table.join(lookup, "key", how))
     assert "SortMergeJoin" in physical_plan(joined)
@@ -68,8 +69,8 @@ def test_a_lookup_too_large_to_broadcast_is_salted(no_broadcasts, rows, how):
 
 
 def test_a_small_lookup_moves_no_rows(no_broadcasts, rows):
-    lookup = frame(no_broadcasts, "key string, note string", [("hot", "a")])
-    assert "Exchange hash" not in physical_plan(join_lookup(frame(no_broadcasts, SCHEMA, rows), lookup, ["key"]))
+    lookup = small_table(no_broadcasts, "key string, note string", [("hot", "a")])
+    assert "Exchange hash" not in physical_plan(join_lookup(small_table(no_broadcasts, SCHEMA, rows), lookup, ["key"]))
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +86,7 @@ def groups() -> dict[str, np.ndarray]:
 
 def long_values(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
-    return frame(spark, "key string, value double", [*rows, ("only nulls", None)]).repartition(5)
+    return small_table(spark, "key string, value double", [*rows, ("only nulls", None)]).repartition(5)
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
@@ -108,7 +109,7 @@ def test_approximate_quantiles_are_members_near_their_rank(spark, groups):
 
 
 def test_a_long_document_is_stored_in_parts_that_join_up(spark):
-    lines = frame(spark, SCHEMAS["statement_lines"], numbered(*(("A", "x", None, str(n), DAY) for n in range(1, 8))))
+    lines = small_table(spark, SCHEMAS["statement_lines"], numbered(*(("A", "x", None, str(n), DAY) for n in range(1, 8))))
     parts = documents.statement_documents(lines, records_per_part=3)
     contents = [part.content for part in parts.orderBy("first_record").collect()]
     assert len(contents) == 3

@@ -5,23 +5,27 @@ each have their own header and their order carries meaning, so they are cut up w
 All quantifiers are possessive: matching is linear and takes no stack, however long a cell is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def csv_records(document: Column) -> Column:
     """The document's records in order, without empty lines. Quoted line breaks stay in their record."""
-    record = rf"(?:{_BYTE_ORDER_MARK})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+    record = rf"(?:\A{_BYTE_ORDER_MARK})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
     return F.array_remove(F.regexp_extract_all(document, F.lit(record), 1), "")
 
 
 def csv_cells(record: Column) -> Column:
     """The record's cells without their quoting. An empty cell is null."""
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    cells = F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
     return F.transform(cells, _unquoted)
 
 
@@ -37,4 +41,5 @@ def _unquoted(cell: Column) -> Column:
 
 def _quoted(cell: Column) -> Column:
     enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike(rf'[",\r\n]|{_BYTE_ORDER_MARK}'), enclosed).otherwise(cell)
+    is_special = reduce(or_, map(cell.contains, f'",\r\n{_BYTE_ORDER_MARK}'))
+    return F.when(is_special, enclosed).otherwise(cell)

@@ -9,35 +9,41 @@ from pyspark.sql import functions as F
 
 _YEAR = "[1-9][0-9]{3}"
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DAY_FIRST_DATE = "([0-9]{2})/([0-9]{2})/([0-9]{4})"
+_DAY_FIRST_DATE = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 _MINUTE = "[0-9]{2}:[0-9]{2}"
 
 
 def exact_year(text: Column) -> Column:
     """A year from 1000 to 9999, written as four digits and nothing else."""
-    return _cast_if(text, _YEAR, "int")
+    return F.when(_matches(text, _YEAR), text.try_cast("int"))
 
 
 def fiscal_year(text: Column) -> Column:
     """The year of a statement line, which may be padded with spaces."""
-    return _cast_if(text, f" *{_YEAR} *", "int")
+    return F.when(_matches(text, f" *{_YEAR} *"), text.try_cast("int"))
 
 
 def iso_date(text: Column) -> Column:
     """A date written ``yyyy-MM-dd``."""
-    return _cast_if(text, _ISO_DATE, "date")
+    return F.when(_matches(text, _ISO_DATE), text.try_cast("date"))
 
 
 def filing_date(text: Column) -> Column:
     """A date written ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
-    return iso_date(F.regexp_replace(text, rf"\A{_DAY_FIRST_DATE}\z", "$3-$2-$1"))
+    return iso_date(text).when(_matches(text, _DAY_FIRST_DATE), _year_first(text).try_cast("date"))
 
 
 def publication_time(text: Column) -> Column:
-    """A time without zone, written ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm``."""
-    iso = F.regexp_replace(text, rf"\A{_DAY_FIRST_DATE} ({_MINUTE})\z", "$3-$2-$1 $4:00")
-    return _cast_if(iso, f"{_ISO_DATE} {_MINUTE}:[0-9]{{2}}", "timestamp_ntz")
+    """A time without zone, written ``dd/MM/yyyy HH:mm`` or ``yyyy-MM-dd HH:mm:ss``."""
+    iso = F.when(_matches(text, f"{_DAY_FIRST_DATE} {_MINUTE}"), _year_first(text))
+    return iso.when(_matches(text, f"{_ISO_DATE} {_MINUTE}:[0-9]{{2}}"), text).try_cast("timestamp_ntz")
 
 
-def _cast_if(text: Column, layout: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{layout}\z"), text.try_cast(data_type))
+def _matches(text: Column, layout: str) -> Column:
+    return text.rlike(rf"\A{layout}\z")
+
+
+def _year_first(text: Column) -> Column:
+    """Turn a leading ``dd/MM/yyyy`` into ``yyyy-MM-dd`` and keep the time after it."""
+    day, month, year, time = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4), text.substr(11, 6)
+    return F.concat(F.concat_ws("-", year, month, day), time)

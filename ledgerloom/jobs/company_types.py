@@ -14,7 +14,7 @@ from ledgerloom.operators.clusters import with_company_type
 from ledgerloom.operators.features import company_features, early_features, scaled_table, scaled_vectors
 from ledgerloom.operators.panel import build_panel
 from ledgerloom.plans.segments import typed_companies
-from ledgerloom.session import concurrently
+from ledgerloom.session import concurrently, small_table
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import read_for_parsing
@@ -35,7 +35,8 @@ def segment_then_classify(spark: SparkSession, input_dir: str, output_dir: str |
     """Go from statement lines through three fresh segments to a classifier that has learned them.
 
     Writes ``panel``, ``scaled``, ``assignments`` and ``company_type``, and returns each company's segment
-    and prediction. A stopped run resumes at its first unfinished stage.
+    and prediction; with too few companies for three segments there are none. A stopped run resumes at its
+    first unfinished stage.
     """
     output = Output(spark, output_dir)
     stages = Stages(output, input_dir, ["statement_lines"])
@@ -50,6 +51,8 @@ def segment_then_classify(spark: SparkSession, input_dir: str, output_dir: str |
         output.parquet("assignments", members.select(ASSIGNMENT_COLUMNS))
 
     assignments = stages.table("assignments", segment)
+    if assignments.isEmpty():
+        return small_table(spark, "symbol string, cluster int, label string, split string, prediction string", [])
     stages.run(MODEL_FOLDER, lambda: _train(with_company_type(early_features(vectors), assignments), output))
     predictions = output.folder(MODEL_FOLDER).read("predictions")
     return assignments.join(predictions, "symbol").select("symbol", "cluster", "label", "split", "prediction")

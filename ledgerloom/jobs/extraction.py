@@ -30,8 +30,8 @@ def extract_statements(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Writes and returns ``statement_lines``, and records ``pages_without_statement_lines``.
     """
-    parsed = pages.parse_statement_pages(read_for_parsing(spark, input_dir, "raw_pages"))
-    return _write_rows(materialize(parsed, "pages"), pages.statement_lines, Output(spark, output_dir), "statement_lines")
+    parsed = materialize(pages.parse_statement_pages(_stored_pages(spark, input_dir)), "pages")
+    return _write_rows(parsed, pages.statement_lines, Output(spark, output_dir), "statement_lines")
 
 
 def extract_overviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,8 +40,8 @@ def extract_overviews(spark: SparkSession, input_dir: str, output_dir: str | Non
     They have no year, so they are kept apart from the statement lines. Writes and returns
     ``overview_pairs``, and records ``pages_without_overview_pairs``.
     """
-    parsed = pages.parse_overview_pages(read_for_parsing(spark, input_dir, "raw_pages"))
-    return _write_rows(materialize(parsed, "pages"), pages.overview_pairs, Output(spark, output_dir), "overview_pairs")
+    parsed = materialize(pages.parse_overview_pages(_stored_pages(spark, input_dir)), "pages")
+    return _write_rows(parsed, pages.overview_pairs, Output(spark, output_dir), "overview_pairs")
 
 
 def extract_news(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def extract_news(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Writes and returns ``news_items``, and records ``pages_without_news_items``.
     """
-    parsed = pages.parse_news_pages(read_for_parsing(spark, input_dir, "raw_pages"))
-    return _write_rows(materialize(parsed, "pages"), pages.news_items, Output(spark, output_dir), "news_items")
+    parsed = materialize(pages.parse_news_pages(_stored_pages(spark, input_dir)), "pages")
+    return _write_rows(parsed, pages.news_items, Output(spark, output_dir), "news_items")
 
 
 def extract_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def extract_profiles(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Writes and returns ``profiles``, and records ``pages_without_profiles``.
     """
-    parsed = pages.parse_news_pages(read_for_parsing(spark, input_dir, "raw_pages"))
+    parsed = pages.parse_news_pages(_stored_pages(spark, input_dir))
     return _write_profiles(materialize(parsed.drop("found"), "pages"), Output(spark, output_dir))
 
 
@@ -82,7 +82,7 @@ def process_crawl(
 
     def parse_chosen(parse: Callable[[DataFrame], DataFrame], id_column: str) -> DataFrame:
         ids = chosen.select(F.col(id_column).alias("page_id"))
-        return materialize(parse(read_for_parsing(spark, input_dir, "raw_pages").join(ids, "page_id", "semi")), "pages")
+        return materialize(parse(_stored_pages(spark, input_dir).join(ids, "page_id", "semi")), "pages")
 
     def write_statements() -> None:
         parsed = parse_chosen(pages.parse_statement_pages, "statement_page_id")
@@ -104,14 +104,14 @@ def process_crawl(
 def score_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from stored statement pages to every company's Altman score.
 
-    Each company is judged by its newest page that gives lines. Writes ``statement_lines``, ``panel`` and
+    Each company is scored from its newest page that gives lines. Writes ``statement_lines``, ``panel`` and
     ``scores``, and returns the scores. A stopped run resumes at its first unfinished stage.
     """
     output = Output(spark, output_dir)
     stages = Stages(output, input_dir, ["raw_pages", "companies"])
 
     def write_lines() -> None:
-        parsed = pages.parse_statement_pages(read_for_parsing(spark, input_dir, "raw_pages"))
+        parsed = pages.parse_statement_pages(_stored_pages(spark, input_dir))
         output.parquet("statement_lines", pages.statement_lines(by_company(pages.newest_pages(parsed))))
 
     lines = stages.table("statement_lines", write_lines).withColumnRenamed("position", "line_no")
@@ -126,6 +126,10 @@ def score_pages(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return stages.table("scores", write_scores)
 
 
+def _stored_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_for_parsing(spark, input_dir, "raw_pages")
+
+
 def _write_master(responses: DataFrame, output: Output) -> DataFrame:
     parsed = materialize(listing.parse_responses(responses), "responses")
     entries = listing.listing_entries(parsed)

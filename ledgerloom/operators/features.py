@@ -26,31 +26,21 @@ def scaled_vectors(panel: DataFrame) -> DataFrame:
     """
 
     def vector(block: str) -> str:
-        entries = (
-            figure if figure in BLOCKS[block] else f"if({figure} IS NULL, NULL, 0D) AS {figure}"
-            for figure in PANEL_FIGURES
-        )
-        return f"struct('{block}' AS block, {', '.join(entries)})"
-
-    def total(term: str) -> str:
-        return f"({' + '.join(term.format(figure) for figure in PANEL_FIGURES)})"
+        """A figure minus itself is 0 where the company has it and null where it has not."""
+        entries = (figure if figure in BLOCKS[block] else f"{figure} - {figure}" for figure in PANEL_FIGURES)
+        return f"'{block}', array({', '.join(entries)})"
 
-    figures = ", ".join(PANEL_FIGURES)
-    z_score = "if(constant, {0} - {0}, try_divide({0} - mean, deviation)) AS {0}"
+    z_score = "if(constant, entries[{0}] - entries[{0}], try_divide(entries[{0}] - mean, deviation)) AS {1}"
     return (
-        panel.selectExpr(
-            "symbol",
-            "year",
-            f"{total('int({0} IS NOT NULL)')} AS entries",
-            f"inline(array({', '.join(map(vector, BLOCKS))}))",
-        )
-        .selectExpr("*", f"{total('coalesce({0}, 0D)')} / entries AS mean")
+        panel.selectExpr("symbol", "year", f"stack(2, {', '.join(map(vector, BLOCKS))}) AS (block, entries)")
+        .selectExpr("*", "array_compact(entries) AS present")
+        .selectExpr("*", "reduce(present, 0D, (total, x) -> total + x) / size(present) AS mean")
         .selectExpr(
             "*",
-            f"sqrt({total('coalesce(({0} - mean) * ({0} - mean), 0D)')} / entries) AS deviation",
-            f"least({figures}) = greatest({figures}) AS constant",
+            "sqrt(reduce(present, 0D, (total, x) -> total + (x - mean) * (x - mean)) / size(present)) AS deviation",
+            "array_min(present) = array_max(present) AS constant",
         )
-        .selectExpr("symbol", "year", "block", *(z_score.format(figure) for figure in PANEL_FIGURES))
+        .selectExpr("symbol", "year", "block", *(z_score.format(*entry) for entry in enumerate(PANEL_FIGURES)))
     )
 
 

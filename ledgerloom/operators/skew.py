@@ -64,60 +64,52 @@ def fill_gaps(
 ) -> DataFrame:
     """Fill each null in ``columns`` from the nearest earlier row of its key, else from the nearest later.
 
-    A hot key is filled slice by slice. Each slice then borrows one value per column from a summary that
-    holds the first and last value of every slice.
+    A hot key is filled slice by slice. For the gaps at its start, a slice borrows one value per column
+    from a summary that holds the first and last value of every slice.
     """
     ordering = ", ".join(order)
 
-    def filled(part: DataFrame, group: str, fallback: str) -> DataFrame:
-        rows_until = f"PARTITION BY {group} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        value = f"coalesce(last({{0}}, true) OVER ({{1}} CURRENT ROW), {fallback}) AS {{0}}"
-        return part.selectExpr(
-            *(value.format(name, rows_until) if name in columns else name for name in rows.columns)
-        )
+    def filled(part: DataFrame, group: str, fallbacks: dict[str, str]) -> DataFrame:
+        values = {name: f"coalesce({_last_so_far(name, group, ordering)}, {fallbacks[name]})" for name in columns}
+        return part.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in rows.columns))
 
     cold, hot = _split_hot_keys(rows, key, order, hot_key_rows)
-    result = filled(cold, key, "first({0}, true) OVER ({1} UNBOUNDED FOLLOWING)")
+    result = filled(cold, key, {name: _first_of_all(name, key, ordering) for name in columns})
     if hot is None:
         return result
 
-    edge = f"{{1}}_by({{0}}, if({{0}} IS NULL, NULL, struct({ordering})))"
-    slices_until = f"PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    borrowed = (
-        hot.groupBy(key, "_slice")
-        .agg(
-            *(F.expr(edge.format(name, "min")).alias(f"_opening_{name}") for name in columns),
-            *(F.expr(edge.format(name, "max")).alias(f"_closing_{name}") for name in columns),
-        )
-        .selectExpr(
-            key,
-            "_slice",
-            *(
-                f"coalesce(last(_closing_{name}, true) OVER ({slices_until} 1 PRECEDING),"
-                f" first(_opening_{name}, true) OVER ({slices_until} UNBOUNDED FOLLOWING)) AS _borrowed_{name}"
-                for name in columns
-            ),
-        )
-    )
-    return result.union(filled(hot.join(borrowed, [key, "_slice"]), f"{key}, _slice", "_borrowed_{0}"))
+    edges, borrowed = [], []
+    for name in columns:
+        place = f"if({name} IS NULL, NULL, struct({ordering}))"
+        edges += [f"min_by({name}, {place}) AS _opening_{name}", f"max_by({name}, {place}) AS _closing_{name}"]
+        earlier = _last_so_far(f"_closing_{name}", key, "_slice", until="1 PRECEDING")
+        later = _first_of_all(f"_opening_{name}", key, "_slice")
+        borrowed.append(f"coalesce({earlier}, {later}) AS _borrowed_{name}")
+    summary = hot.groupBy(key, "_slice").agg(*map(F.expr, edges)).selectExpr(key, "_slice", *borrowed)
+    slices = _with_summary(hot, summary, key)
+    return result.union(filled(slices, f"{key}, _slice", {name: f"_borrowed_{name}" for name in columns}))
 
 
 def number_rows(
     rows: DataFrame, key: str, order: Sequence[str], name: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Number the rows of each key from 1. A hot key is numbered slice by slice, from running offsets."""
-    position = f"bigint(row_number() OVER (PARTITION BY {{}} ORDER BY {', '.join(order)}))"
+
+    def position(group: str) -> str:
+        return f"bigint(row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)}))"
+
     cold, hot = _split_hot_keys(rows, key, order, hot_key_rows)
-    result = cold.selectExpr(*rows.columns, f"{position.format(key)} AS {name}")
+    result = cold.selectExpr(*rows.columns, f"{position(key)} AS {name}")
     if hot is None:
         return result
+
     offsets = (
         hot.groupBy(key, "_slice")
         .agg(F.count("*").alias("_size"))
         .selectExpr(key, "_slice", f"sum(_size) OVER (PARTITION BY {key} ORDER BY _slice) - _size AS _offset")
     )
-    numbered = f"_offset + {position.format(f'{key}, _slice')} AS {name}"
-    return result.union(hot.join(offsets, [key, "_slice"]).selectExpr(*rows.columns, numbered))
+    slices = _with_summary(hot, offsets, key)
+    return result.union(slices.selectExpr(*rows.columns, f"_offset + {position(f'{key}, _slice')}"))
 
 
 def _split_hot_keys(
@@ -125,15 +117,34 @@ def _split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys, if any, cut into consecutive ranges ``_slice``.
 
-    Range bounds are sampled and could differ on a retry, so the sliced rows are stored before use.
+    It is enough to take as many keys as there are slices: any lighter key has fewer rows than an even
+    share of the table. Range bounds are sampled and could differ on a retry, so the slices are stored.
     """
-    hot_keys = rows.groupBy(key).agg((F.count("*") > hot_key_rows).alias("_hot")).where("_hot")
-    if hot_keys.isEmpty():
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > hot_key_rows)
+    hot_keys = [row[key] for row in sizes.orderBy(F.desc("count")).take(_slice_count(rows))]
+    if not hot_keys:
         return rows, None
-    marked = join_lookup(rows, hot_keys, [key])
-    ranges = marked.where("_hot").repartitionByRange(_slice_count(rows), key, *order)
-    sliced = ranges.select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    return marked.where("_hot IS NULL").select(rows.columns), materialize(sliced, "hot-keys")
+    is_hot = F.col(key).isin(hot_keys)
+    ranges = rows.where(is_hot).repartitionByRange(_slice_count(rows), key, *order)
+    slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "hot-keys")
+    return rows.where(~is_hot | F.isnull(key)), slices
+
+
+def _with_summary(hot: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Repeated rows compress so well that Spark would merge their slices, so the partition count is fixed."""
+    return hot.repartition(_slice_count(hot), key, "_slice").join(summary, [key, "_slice"])
+
+
+def _last_so_far(column: str, group: str, order: str, until: str = "CURRENT ROW") -> str:
+    return f"last({column}, true) OVER ({_from_start(group, order, until)})"
+
+
+def _first_of_all(column: str, group: str, order: str) -> str:
+    return f"first({column}, true) OVER ({_from_start(group, order, 'UNBOUNDED FOLLOWING')})"
+
+
+def _from_start(group: str, order: str, until: str) -> str:
+    return f"PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
 
 
 def _slice_count(rows: DataFrame) -> int:

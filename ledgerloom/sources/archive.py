@@ -144,7 +144,7 @@ def matrix_cells(files: DataFrame) -> DataFrame:
     """One ``value`` per company, metric and year of the matrix files. Of repeats, the first counts."""
     return (
         _matrix_cells(_records(FileKind.MATRIX.select(files)))
-        .where("year IS NOT NULL AND column_no = array_position(years, string(year))")
+        .where("year IS NOT NULL AND column_no <=> array_position(years, heading)")
         .groupBy("symbol", F.col("name").alias("metric"), "year")
         .agg(F.min_by("number", "record_no").alias("value"))
     )
@@ -195,24 +195,20 @@ def invalid_scaled_files(files: DataFrame) -> DataFrame:
 
 def unreadable_matrix_files(files: DataFrame) -> DataFrame:
     """The matrices that give no cell, for lack of a year column or of a named record."""
-    has_year = F.exists(_header_years(), lambda cell: exact_year(cell).isNotNull())
-    has_metric = F.exists("records", lambda record: csv_cells(record)[0].isNotNull())
+    has_year = F.exists(_after_first("header"), lambda cell: exact_year(cell).isNotNull())
+    has_metric = F.exists(_after_first("records"), lambda record: csv_cells(record)[0].isNotNull())
     return _faulty(FileKind.MATRIX.select(files), has_year & has_metric, "no_cells")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Cut each file into the cells of its ``header`` and the text of its other ``records``."""
-    return files.withColumn("records", csv_records(F.col("content"))).select(
-        "file_path",
-        "symbol",
-        csv_cells(F.get("records", 0)).alias("header"),
-        F.expr("slice(records, 2, size(records)) AS records"),
-    )
+    """Cut each file into ``records``, and the first of these into the cells of the ``header``."""
+    records = files.select("file_path", "symbol", csv_records(F.col("content")).alias("records"))
+    return records.withColumn("header", csv_cells(F.get("records", 0)))
 
 
 def _records(files: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per record, with its ``cells`` and its file's ``header``, from the files worth keeping."""
-    records = F.col("records") if keep is None else F.when(keep, F.col("records"))
+    records = _after_first("records") if keep is None else F.when(keep, _after_first("records"))
     return (
         _with_header(files)
         .select("file_path", "symbol", "header", F.posexplode(records).alias("index", "record"))
@@ -224,19 +220,20 @@ def _cell(name: str) -> Column:
     return F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
 
 
-def _header_years() -> Column:
-    return F.expr("slice(header, 2, size(header))")
+def _after_first(array: str) -> Column:
+    return F.expr(f"slice({array}, 2, size({array}))")
 
 
 def _matrix_cells(records: DataFrame) -> DataFrame:
     """One row per named record and header cell after the first."""
     return (
-        records.withColumn("years", _header_years())
+        records.withColumn("years", _after_first("header"))
         .selectExpr("*", "posexplode(if(cells[0] IS NULL, NULL, years)) AS (offset, heading)")
         .select(
             "symbol",
             "record_no",
             "years",
+            "heading",
             F.expr("cells[0] AS name"),
             F.expr("offset + 1 AS column_no"),
             exact_year(F.col("heading")).alias("year"),
@@ -246,7 +243,7 @@ def _matrix_cells(records: DataFrame) -> DataFrame:
 
 
 def _lists_years_twice() -> Column:
-    years = _header_years()
+    years = _after_first("header")
     once = F.array_distinct(years)
     all_years = F.forall(years, lambda cell: exact_year(cell).isNotNull())
     return (F.size(years) > 0) & all_years & (years == F.concat(once, once))

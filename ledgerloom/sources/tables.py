@@ -54,7 +54,8 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 def files_digest(spark: SparkSession, input_dir: str, *tables: str) -> str:
     """A value that changes when a file of these tables is added, removed or rewritten. No data is read."""
-    files = spark.read.load([table_location(input_dir, table) for table in tables], "binaryFile", recursiveFileLookup=True)
+    locations = [table_location(input_dir, table) for table in tables]
+    files = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
     return str(files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 

@@ -15,7 +15,7 @@ def raise_fraud_alerts(
 ) -> DataFrame:
     """Append an alert to ``fraud_alerts`` for each arriving filing that meets a fraud rule.
 
-    A filing is judged alone, against the news as it stands when the run starts, so there is no state.
+    A filing is checked alone, against the news as it stands when the run starts, so there is no state.
     """
     output = Output(spark, output_dir)
     news = news_statistics(read_table(spark, input_dir, "news_articles"))

@@ -11,6 +11,13 @@ from ledgerloom.sources.tables import SCHEMAS, table_location
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_tables
 
+# Many plans over few rows: more tasks and the optimizing compiler cost more than they gain.
+FEW_ROWS = {
+    "spark.master": "local[3]",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", help="check results on this folder of TEST_DATA_DIR instead of the small ones")
@@ -21,16 +28,16 @@ def data_folder(request, usual_scale: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     settings = {
-        "spark.master": "local[3]",
-        "spark.driver.memory": "4g",
-        # Tests run many plans over few rows, where the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
+    if not request.config.getoption("--scale", None):
+        settings |= FEW_ROWS
     session = build_session("ledgerloom-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -38,7 +45,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
-    """Sample tables of about 500 companies, enough to train and judge the models."""
+    """Sample tables of about 500 companies, enough to train and evaluate the models."""
     return data_folder(request, "sf0.01")
 
 

@@ -1,4 +1,4 @@
-"""Training, saving and applying the models, judged on held-out rows."""
+"""Training, saving and applying the models, measured on held-out rows."""
 
 import math
 import random
@@ -39,7 +39,8 @@ def test_split_is_even_and_keeps_the_labels(spark, sample_dir):
 
     balance = {row[:3]: row.rows for row in models.class_balance(spark, sample_dir).collect()}
     for model, label in LABELS.items():
-        assert Counter(zip([model] * len(split), split.split, split[label].map(str), strict=True)).items() <= balance.items()
+        counts = Counter((model, part, str(value)) for part, value in zip(split.split, split[label], strict=True))
+        assert counts.items() <= balance.items()
     companies = sum(rows for key, rows in balance.items() if key[0] == "company_type")
     assert companies == len(defined("classifier_features", sample_dir))
 
@@ -139,6 +140,11 @@ def test_classifier_learns_fresh_segments_and_the_chain_resumes(spark, sample_di
     assert (held_out.label == held_out.prediction).mean() >= (0.8 if len(held_out) >= 300 else 0.6)
 
 
+def test_too_few_companies_give_no_segments_to_learn(spark, tables):
+    folder = tables(statement_lines=numbered(*((symbol, "Doanh thu", "2023", "1", DAY) for symbol in "ABCD")))
+    assert company_types.segment_then_classify(spark, folder).isEmpty()
+
+
 def test_the_features_in_a_rule_drive_its_model(spark, sample_dir):
     ranking = pd.DataFrame(records(models.feature_importance(spark, sample_dir)))
     in_rules = {

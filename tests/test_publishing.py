@@ -26,7 +26,8 @@ def test_panel_job_accounts_for_every_line_and_company(spark, rough_dir, tables,
         output.read("rejected_lines").groupBy("reason").count(),
         [("unknown_label", summary["unmapped_lines"]), ("bad_year", summary["bad_year_lines"])],
     )
-    assert json_lines(output_dir, "summary") == [{key: summary[key] for key in ("companies_found", "companies_processed")}]
+    counts = {key: summary[key] for key in ("companies_found", "companies_processed")}
+    assert json_lines(output_dir, "summary") == [counts]
 
 
 def test_reports_read_a_stored_panel_only_while_it_is_current(spark, tables):
@@ -35,7 +36,8 @@ def test_reports_read_a_stored_panel_only_while_it_is_current(spark, tables):
         return report.first().debt_ratio, {Path(file).parent.name for file in report.inputFiles()}
 
     def with_debt(debt):
-        return tables(statement_lines=numbered(("A", "Tổng nợ", "2020", debt, DAY), ("A", "Tổng tài sản", "2020", "4", DAY)))
+        lines = numbered(("A", "Tổng nợ", "2020", debt, DAY), ("A", "Tổng tài sản", "2020", "4", DAY))
+        return tables(statement_lines=lines)
 
     folder = with_debt("1")
     panel.build_statement_panel(spark, folder, folder)
@@ -51,7 +53,8 @@ def test_publishing_again_replaces_everything_and_keeps_empty_buckets(spark, tab
     assert json_lines(output_dir, "scores_json") == [score | {"metrics": dict.fromkeys(RATIOS, 0)}]
     assert [row.symbol for row in spark.read.csv(f"{output_dir}/scores_csv", header=True).collect()] == ["NEW"]
     assert [each["revenue_growth"] for each in json_lines(output_dir, "snapshots")] == ["Infinity"]
-    assert [(each["years"], each["revenue"]) for each in json_lines(output_dir, "trends")] == [(["2020", "2021"], [0, 5])]
+    (trends,) = json_lines(output_dir, "trends")
+    assert (trends["years"], trends["revenue"]) == (["2020", "2021"], [0, 5])
     buckets = {
         folder.name: [each["symbol"] for each in json_lines(output_dir, f"risk_buckets/{folder.name}")]
         for folder in Path(output_dir, "risk_buckets").glob("bucket=*")

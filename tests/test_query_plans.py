@@ -16,7 +16,11 @@ from tests.support import physical_plan
 
 @pytest.mark.parametrize(
     "report",
-    [assess_risk, lambda panel: trend_arrays(display_panel(panel)), lambda panel: early_features(scaled_vectors(panel))],
+    [
+        assess_risk,
+        lambda panel: trend_arrays(display_panel(panel)),
+        lambda panel: early_features(scaled_vectors(panel)),
+    ],
     ids=["risk", "trends", "features"],
 )
 def test_company_reports_merge_lines_before_two_shuffles_and_run_no_python(spark, rough_dir, report):

@@ -122,7 +122,8 @@ def test_newest_crawl_then_first_line_wins_and_growth_bridges_a_gap(spark):
 
 
 def test_empty_risk_buckets_stay(spark):
-    scores = small_table(spark, "symbol string, name string, health_score double, risk_level string", [("A", "a", 75, "Low")])
+    columns = "symbol string, name string, health_score double, risk_level string"
+    scores = small_table(spark, columns, [("A", "a", 75, "Low")])
     assert_same_rows(
         rankings.risk_buckets(scores),
         [("Low Risk", "A", "a", 75, 1), ("Moderate Risk", None, None, None, 0), ("High Risk", None, None, None, 0)],

@@ -70,7 +70,8 @@ def test_segments_are_tight_numbered_by_meaning_and_described(spark, sample_dir,
     (report,) = Path(output_dir, "cluster_report").glob("part-*")
     lines = report.read_text().splitlines()
     assert lines[0::8] == [""] * 3
-    assert lines[1::8] == [f"Cluster {each} ({size} companies)" for each, size in assigned.groupby("cluster").size().items()]
+    sizes = assigned.groupby("cluster").size()
+    assert lines[1::8] == [f"Cluster {cluster} ({size} companies)" for cluster, size in sizes.items()]
     assert spark.read.csv(f"{output_dir}/cluster_statistics", header=True).count() == 3
     assert spark.read.csv(f"{output_dir}/missing_features", header=True).count() == 10
     assert Output(spark, output_dir).read("projection").count() == len(profiles) + 3

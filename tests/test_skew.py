@@ -45,7 +45,8 @@ def largest_task_share(result, key: str) -> float:
 @pytest.mark.parametrize("hot_key_rows", [100, 10_000])
 def test_gaps_are_filled_forward_then_backward(spark, rows, hot_key_rows):
     table, columns = small_table(spark, SCHEMA, rows), ["often", "once", "never"]
-    expected = pd.DataFrame(rows, columns=table.columns).astype(dict.fromkeys(columns, float)).sort_values(["day", "id"])
+    expected = pd.DataFrame(rows, columns=table.columns).astype(dict.fromkeys(columns, float))
+    expected = expected.sort_values(["day", "id"])
     expected[columns] = expected.groupby("key")[columns].transform(lambda values: values.ffill().bfill())
     filled = fill_gaps(table, "key", ["day", "id"], columns, hot_key_rows)
     assert_same_rows(filled, expected.replace({np.nan: None}).to_dict("records"))
@@ -109,8 +110,8 @@ def test_approximate_quantiles_are_members_near_their_rank(spark, groups):
 
 
 def test_a_long_document_is_stored_in_parts_that_join_up(spark):
-    lines = small_table(spark, SCHEMAS["statement_lines"], numbered(*(("A", "x", None, str(n), DAY) for n in range(1, 8))))
-    parts = documents.statement_documents(lines, records_per_part=3)
+    lines = numbered(*(("A", "x", None, str(number), DAY) for number in range(1, 8)))
+    parts = documents.statement_documents(small_table(spark, SCHEMAS["statement_lines"], lines), records_per_part=3)
     contents = [part.content for part in parts.orderBy("first_record").collect()]
     assert len(contents) == 3
     expected = ["symbol,metric,year,value,crawled_date", *(f"A,x,,{number},{DAY}" for number in range(1, 8)), ""]

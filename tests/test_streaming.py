@@ -33,7 +33,8 @@ def deliver(tables):
 
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, tables, output_dir, monkeypatch):
     lines = [("A", "Doanh thu", "2023", str(number), LATER_DAY if number == 1 else DAY) for number in range(10)]
-    folder = tables(statement_lines=numbered(*lines, ("A", "EPS", "2023", "1", DAY), ("A", "Tổng nợ", "", "1", DAY), start=0))
+    unusable = [("A", "EPS", "2023", "1", DAY), ("A", "Tổng nợ", "", "1", DAY)]
+    folder = tables(statement_lines=numbered(*lines, *unusable, start=0))
     upsert, stored_batches = KeyedTable.upsert, []
 
     def stop_after_second_batch(table, rows):

@@ -10,6 +10,7 @@ from ledgerloom.operators import crawl, listing, pages
 from ledgerloom.operators.companies import with_name
 from ledgerloom.operators.panel import build_panel, latest_rows, with_year_count
 from ledgerloom.operators.scores import with_altman_score
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.session import concurrently
 from ledgerloom.sources.sinks import Output, by_company
 from ledgerloom.sources.storage import materialize
@@ -21,7 +22,7 @@ def ingest_listings(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Writes ``company_master`` as CSV and ``rejected_responses`` with reasons. Returns the master's entries.
     """
-    entries = _write_master(read_table(spark, input_dir, "listing_responses"), Output(spark, output_dir))
+    entries = _write_master(read_for_parsing(spark, input_dir, "listing_responses"), Output(spark, output_dir))
     return entries.drop("fetched_at")
 
 
@@ -74,15 +75,15 @@ def process_crawl(
     stages = Stages(output, input_dir, ["listing_responses", "raw_pages"], base_url=base_url)
 
     def list_companies() -> None:
-        entries = _write_master(read_table(spark, input_dir, "listing_responses"), output)
+        entries = _write_master(read_for_parsing(spark, input_dir, "listing_responses"), output)
         stored = read_table(spark, input_dir, "raw_pages")
         output.parquet("chosen_pages", crawl.choose_pages(listing.newest_entries(entries), stored, base_url))
 
     chosen = stages.table("chosen_pages", list_companies)
 
     def parse_chosen(parse: Callable[[DataFrame], DataFrame], id_column: str) -> DataFrame:
-        ids = chosen.select(F.col(id_column).alias("page_id"))
-        return materialize(parse(_stored_pages(spark, input_dir).join(ids, "page_id", "semi")), "pages")
+        ids = chosen.select(F.col(id_column).alias("page_id")).dropna()
+        return materialize(parse(join_lookup(_stored_pages(spark, input_dir), ids, ["page_id"], "semi")), "pages")
 
     def write_statements() -> None:
         parsed = parse_chosen(pages.parse_statement_pages, "statement_page_id")

@@ -14,7 +14,7 @@ from ledgerloom.session import concurrently
 from ledgerloom.sources import archive
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
-from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table
+from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table, table_location
 
 
 def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def import_archive(
 
     Writes ``statement_lines``, ``simple_statements`` and ``news_articles``, which have no sentiment
     scores yet, and also ``companies`` and ``cluster_labels`` if their CSV files are given. Returns the
-    number of rows in each table.
+    number of rows in each table. Input tables cannot be rebuilt, so an existing one is never replaced.
     """
     files = archive.read_archive(spark, input_dir)
     lines = archive.with_crawl_dates(archive.statement_records(files))
@@ -57,11 +57,12 @@ def import_archive(
         tables["companies"] = archive.read_company_list(spark, companies_csv)
     if assignments_csv:
         tables["cluster_labels"] = archive.read_assignments(spark, assignments_csv)
-    output = Output(spark, output_dir)
+    folder = Output(spark, output_dir).location
 
     def write(name: str) -> DataFrame:
-        stored = output.parquet(f"{name}.parquet", tables[name].select(StructType.fromDDL(SCHEMAS[name]).names))
-        return stored.selectExpr(f"'{name}' AS table_name", "count(*) AS rows")
+        columns = StructType.fromDDL(SCHEMAS[name]).names
+        tables[name].select(columns).write.mode("errorifexists").parquet(table_location(folder, name))
+        return read_table(spark, folder, name).selectExpr(f"'{name}' AS table_name", "count(*) AS rows")
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(write, name) for name in tables)))
 

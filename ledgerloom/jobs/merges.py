@@ -22,7 +22,7 @@ from ledgerloom.sources.tables import read_for_parsing, read_table
 
 def merge_company_master(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest listing entries into ``companies``. Returns every symbol and the action taken."""
-    responses = listing.parse_responses(read_table(spark, input_dir, "listing_responses"))
+    responses = listing.parse_responses(read_for_parsing(spark, input_dir, "listing_responses"))
     return _merge_by_symbol(
         Output(spark, output_dir).keyed_table("companies", "symbol"),
         lambda: current_entries(read_table(spark, input_dir, "companies")),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.sources.sinks import Output
-from ledgerloom.sources.storage import read_note, write_note
+from ledgerloom.sources.storage import exists, read_note, write_note
 from ledgerloom.sources.tables import files_digest
 
 logger = logging.getLogger(__name__)
@@ -26,10 +26,10 @@ class Stages:
         self._basis = f"{files_digest(output.spark, input_dir, *tables)} {settings}"
 
     def run(self, name: str, write: Callable[[], object]) -> None:
-        """Call ``write`` unless the stage is finished."""
+        """Call ``write``, which makes the result ``name`` and maybe others, unless the stage is finished."""
         spark, note = self._output.spark, self._output.path("_stages", name)
         basis, _, run_id = read_note(spark, note).rpartition("\n")
-        if basis == self._basis:
+        if basis == self._basis and exists(spark, self._output.path(name)):
             logger.info("Stage %s is finished already", name)
         else:
             logger.info("Running stage %s", name)
@@ -40,6 +40,6 @@ class Stages:
         self._basis = run_id
 
     def table(self, name: str, write: Callable[[], object]) -> DataFrame:
-        """Run a stage that writes the Parquet result ``name``, and read that result."""
+        """Run a stage whose result is a Parquet table, and read that table."""
         self.run(name, write)
         return self._output.read(name)

@@ -53,7 +53,8 @@ def fit_segmentations(
 ) -> dict[int, Segmentation]:
     """The start with the lowest inertia for each ``k`` that does not exceed the distinct profiles.
 
-    ``features`` is read once per iteration and is best a stored table.
+    A start that ends with an empty cluster is passed over. ``features`` is read once per iteration and
+    is best a stored table.
     """
     profiles = features.select(*COMPANY_FEATURES)
     drawn = profiles.distinct().orderBy(F.xxhash64(F.lit(seed), *COMPANY_FEATURES)).limit(seeding_profiles)
@@ -71,12 +72,11 @@ def fit_segmentations(
     # Settling the seeds on the sample first saves scans of all companies (Bradley and Fayyad, 1998).
     warm = _iterate(lambda runs: geometry.cluster_sums(sample, runs), seeds, tolerance, max_iterations)
     fits = _iterate(lambda runs: _scan(profiles, runs), [fit.centres for fit in warm], tolerance, max_iterations)
-
-    def best(k: int) -> Segmentation:
-        candidates = (fit for fit in fits if len(fit.sizes) == k)
-        return min(candidates, key=lambda fit: (not fit.sizes.all(), fit.inertia))
-
-    return {k: best(k).renumbered() for k in counts}
+    best: dict[int, Segmentation] = {}
+    for fit in sorted(fits, key=lambda fit: (len(fit.sizes), fit.inertia)):
+        if fit.sizes.all():
+            best.setdefault(len(fit.sizes), fit.renumbered())
+    return best
 
 
 def assign_clusters(features: DataFrame, segmentations: Mapping[int, Segmentation]) -> DataFrame:

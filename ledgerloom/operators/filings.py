@@ -62,8 +62,8 @@ def filled_ratios(filings: DataFrame) -> DataFrame:
 
 def with_news(ratios: DataFrame, news_statistics: DataFrame) -> DataFrame:
     """Add the company's news statistics to each of its filings; nulls if it has no news."""
-    added = news_statistics.drop("symbol").columns
-    return join_lookup(ratios, news_statistics, ["symbol"]).select(*ratios.columns, *added)
+    joined = join_lookup(ratios, materialize(news_statistics, "news-statistics"), ["symbol"])
+    return joined.select(*ratios.columns, *news_statistics.drop("symbol").columns)
 
 
 def with_labels(features: DataFrame) -> DataFrame:

@@ -13,58 +13,57 @@ from ledgerloom.functions.dates import fiscal_year
 from ledgerloom.functions.labels import keyword_level, year_in_label
 from ledgerloom.functions.numbers import finite, lenient_amount, or_zero, relative_change, strict_amount
 from ledgerloom.functions.text import folded
+from ledgerloom.operators.skew import bytes_in_memory, join_lookup
 from ledgerloom.sources.storage import estimated_bytes
 
 FIGURE_KEY = ("symbol", "metric", "year")
 
-# Together these hold the broadcast of frequent labels to about 5 MB.
-FREQUENT_LABELS = 20_000
-FREQUENT_LABEL_BYTES = 256
-# Below about a million stored lines, finding the frequent labels takes longer than it saves.
-LABEL_LOOKUP_FROM_BYTES = 10 * 2**20
+# Together these hold the broadcast of headings to about 25 MB.
+FREQUENT_HEADINGS = 100_000
+HEADING_BYTES = 256
+# Below about a million stored lines, finding the distinct headings takes longer than it saves.
+LOOKUP_FROM_BYTES = 10 * 2**20
 
 
-def match_labels(rows: DataFrame, label: str = "metric", level: str = "level") -> DataFrame:
+def with_level(rows: DataFrame, label: str = "metric", level: str = "level") -> DataFrame:
     """Add the ``level`` that each row's ``label`` names, or null."""
     prepared = rows.withColumn("_folded", folded(F.col(label)))
     return prepared.withColumn(level, keyword_level("_folded")).drop("_folded")
 
 
-def look_up_labels(lines: DataFrame, frequent_labels: int = FREQUENT_LABELS) -> DataFrame:
-    """The result of :func:`match_labels`, faster for a large table.
+def read_headings(lines: DataFrame) -> DataFrame:
+    """Add the ``fiscal_year`` and ``level`` that each line's heading, its year and label, stands for."""
+    return with_level(lines.withColumn("fiscal_year", fiscal_year(F.col("year").cast("string"))))
 
-    Normalizing and searching a label is half the cost of reading a line, and a few wordings make up
-    nearly all lines. So the most frequent labels are matched once and looked up, and only the others are
-    matched line by line.
+
+def look_up_headings(lines: DataFrame, frequent_headings: int = FREQUENT_HEADINGS) -> DataFrame:
+    """The result of :func:`read_headings`, twice as fast for a large table.
+
+    A few thousand headings make up nearly all lines, so each is read once and then looked up. If there
+    are too many to broadcast, only the most frequent are, and the other lines are read one by one.
     """
-    frequent = (
-        lines.where(F.octet_length("metric") <= FREQUENT_LABEL_BYTES)
-        .groupBy("metric")
-        .agg(F.count("*").alias("_uses"))
-        .orderBy(F.desc("_uses"), "metric")
-        .limit(frequent_labels)
-    )
-    is_rare = F.isnull("_uses")
-    return (
-        lines.join(F.broadcast(match_labels(frequent)), "metric", "left")
-        .withColumn("_folded", F.when(is_rare, folded(F.col("metric"))))
-        .withColumn("level", F.when(is_rare, keyword_level("_folded")).otherwise(F.col("level")))
-        .select(*lines.columns, "level")
-    )
+    keyed = lines.selectExpr("*", "coalesce(metric, '') AS _label", "coalesce(string(year), '') AS _year")
+    key = ["_label", "_year"]
+    headings = materialize(keyed.groupBy(key).count(), "headings")
+
+    def looked_up(known: DataFrame) -> DataFrame:
+        meanings = read_headings(known.selectExpr(*key, "_label AS metric", "_year AS year"))
+        return keyed.join(F.broadcast(meanings.drop("metric", "year")), key).drop(*key)
+
+    if bytes_in_memory(headings) <= frequent_headings * HEADING_BYTES:
+        return looked_up(headings)
+    short = headings.where(F.octet_length(F.concat(*key)) <= HEADING_BYTES)
+    frequent = short.orderBy(F.desc("count"), *key).limit(frequent_headings)
+    return looked_up(frequent).union(read_headings(keyed.join(F.broadcast(frequent), key, "anti").drop(*key)))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fiscal_year``, ``amount`` and ``level``. Year and value may be text or numbers."""
+    """Add each line's ``fiscal_year``, ``level`` and ``amount``. Year and value may be text or numbers."""
     value = F.col("value")
     is_text = dict(lines.dtypes)["value"] == "string"
-    typed = lines.withColumns(
-        {
-            "fiscal_year": fiscal_year(F.col("year").cast("string")),
-            "amount": lenient_amount(value) if is_text else or_zero(finite(value.cast("double"))),
-        }
-    )
-    is_large = not lines.isStreaming and estimated_bytes(lines) >= LABEL_LOOKUP_FROM_BYTES
-    return look_up_labels(typed) if is_large else match_labels(typed)
+    is_large = not lines.isStreaming and estimated_bytes(lines) >= LOOKUP_FROM_BYTES
+    headed = look_up_headings(lines) if is_large else read_headings(lines)
+    return headed.withColumn("amount", lenient_amount(value) if is_text else or_zero(finite(value.cast("double"))))
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
@@ -118,8 +117,7 @@ def exact_label_lines(lines: DataFrame, metric_labels: DataFrame) -> DataFrame:
     income and the parent company's share of it.
     """
     usable = (
-        lines.withColumnRenamed("metric", "label")
-        .join(metric_labels, "label")
+        join_lookup(lines.withColumnRenamed("metric", "label"), metric_labels, ["label"], "inner")
         .withColumns({"year": fiscal_year(F.col("year")), "value": lenient_amount(F.col("value"))})
         .where("year IS NOT NULL")
     )
@@ -146,7 +144,7 @@ def audit_labels(lines: DataFrame, metric_labels: DataFrame) -> DataFrame:
              WHEN keyword_metric = exact_metric THEN 'agree'
              ELSE 'conflict' END"""
     return (
-        match_labels(usage, "label", "keyword_metric")
+        with_level(usage, "label", "keyword_metric")
         .join(metric_labels.withColumnRenamed("metric", "exact_metric"), "label", "left")
         .withColumn("status", F.expr(status))
     )

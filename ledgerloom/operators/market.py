@@ -28,7 +28,7 @@ def compare_with_industry(panel: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's latest key ratios beside the mean and the exact median of its industry."""
     latest = with_attribute(latest_rows(panel).select("symbol", *KEY_RATIOS), companies, "category")
     values = materialize(latest, "latest-ratios").select("symbol", "category", melt(KEY_RATIOS, "metric", "value"))
-    industries = exact_quantiles(values, ["category", "metric"], {"median": 0.5})
+    industries = materialize(exact_quantiles(values, ["category", "metric"], {"median": 0.5}), "industries")
     return join_lookup(values, industries, ["category", "metric"]).selectExpr(
         "symbol",
         "metric",

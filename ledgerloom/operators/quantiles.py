@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import join_lookup
+from ledgerloom.sources.storage import materialize
 
 # A sketch of this accuracy misses the wanted rank by at most one ten-thousandth of the group.
 SKETCH_ACCURACY = 10_000
@@ -54,7 +55,7 @@ def exact_quantiles(
         for name, rank in quantiles.items()
     )
     return (
-        join_lookup(present, bounds, keys)
+        join_lookup(present, materialize(bounds, "bounds"), keys)
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), *exact)
     )

@@ -15,6 +15,13 @@ _SALTED_KEYS = 10_000
 _SLICES_PER_PARTITION = 4
 
 
+def bytes_in_memory(lookup: DataFrame) -> int:
+    """Measure a flat table for broadcast: per row, its text, 16 bytes a column and 32 in the hash table."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(32 + 16 * len(lookup.columns)), *texts])
+    return lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,12 +33,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join distinct ``rows`` to a flat ``lookup`` with one row per key, without gathering a hot key.
 
-    The lookup is stored and measured. Up to ``broadcast_bytes`` it is broadcast and ``rows`` stay where
-    they are. Beyond that, the rows of the heaviest keys are salted and only their lookup rows repeated.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    The lookup is measured first, so it is best a stored table. Up to ``broadcast_bytes`` it is broadcast
+    and ``rows`` stay where they are. Beyond that, the rows of the heaviest keys are salted and only their
+    lookup rows repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    lookup = materialize(lookup, "lookup")
-    if _bytes_in_memory(lookup) <= broadcast_bytes:
+    if bytes_in_memory(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
@@ -150,10 +156,3 @@ def _from_start(group: str, order: str, until: str) -> str:
 def _slice_count(rows: DataFrame) -> int:
     """Several slices per shuffle partition, because slices are placed by hash and some collide."""
     return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bytes_in_memory(lookup: DataFrame) -> int:
-    """An upper estimate: a row's text, 16 bytes per column and 32 for its place in the hash table."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(32 + 16 * len(lookup.columns)), *texts])
-    return lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -27,6 +27,11 @@ def build_session(app_name: str = "ledgerloom", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def small_table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows as a DataFrame. Sent as Arrow, they are read without starting any Python worker."""
     schema = StructType.fromDDL(columns)

@@ -17,7 +17,7 @@ from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import stored_number, stored_number_or_infinity
 from ledgerloom.sources.sinks import read_csv
 from ledgerloom.sources.storage import absolute_uri, exists
-from ledgerloom.sources.tables import read_table, table_location
+from ledgerloom.sources.tables import read_for_parsing, table_location
 
 METRICS_FIELDS = ", ".join(f"{figure} double" for figure in DISPLAY_FIGURES)
 TRENDS_FIELDS = ", ".join(["years array<string>", *(f"{figure} array<double>" for figure in TREND_FIGURES)])
@@ -54,7 +54,7 @@ class FileKind(Enum):
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The ``archive_files`` table in ``location`` if there is one, else the files below ``location``."""
     if exists(spark, table_location(location, "archive_files")):
-        return read_table(spark, location, "archive_files")
+        return read_for_parsing(spark, location, "archive_files")
     return read_folder(spark, location)
 
 
@@ -92,7 +92,7 @@ def read_company_list(spark: SparkSession, location: str) -> DataFrame:
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:
-    """Add a unique ``line_no`` to records that have not been shuffled since they were read from their files."""
+    """Add a unique ``line_no`` in file order, to records that have not been shuffled out of that order."""
     return records.select(F.monotonically_increasing_id().alias("line_no"), "*")
 
 

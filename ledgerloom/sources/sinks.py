@@ -34,9 +34,9 @@ class Output:
         """Where a result lies."""
         return child(self.location, *names)
 
-    def folder(self, name: str) -> "Output":
+    def folder(self, *names: str) -> "Output":
         """A group of results inside this one."""
-        return Output(self.spark, self.path(name))
+        return Output(self.spark, self.path(*names))
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
         """A result that is merged into rather than replaced."""

@@ -1,11 +1,12 @@
 """Locations on any Hadoop-compatible file system, and the shared scratch space."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import is_local
+
 
 def child(location: str, *names: str) -> str:
     """A location below another one."""
@@ -95,7 +96,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
     return context.getCheckpointDir()

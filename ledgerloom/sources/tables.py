@@ -39,6 +39,8 @@ SCHEMAS = {
 _SPREAD_KEYS = {
     "statement_lines": ("symbol", "crawled_date"),
     "raw_pages": ("page_id",),
+    "listing_responses": ("response_id",),
+    "archive_files": ("file_path",),
 }
 
 

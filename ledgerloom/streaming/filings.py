@@ -21,5 +21,5 @@ def raise_fraud_alerts(
     news = news_statistics(read_table(spark, input_dir, "news_articles"))
     volatility = materialize(news.select("symbol", "news_sentiment_score_std"), "news-volatility")
     filings = filing_ratios(arriving_rows(input_dir, "simple_statements", output, batches))
-    catch_up(appending(fraud_alerts(filings, volatility), output, "fraud_alerts"))
+    catch_up(spark, appending(fraud_alerts(filings, volatility), output, "fraud_alerts"))
     return output.read("fraud_alerts")

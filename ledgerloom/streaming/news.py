@@ -18,7 +18,7 @@ def track_articles(
     output = Output(spark, output_dir)
     table = output.keyed_table("articles", "symbol", "url")
     pages = parse_news_pages(arriving_rows(input_dir, "raw_pages", output, batches))
-    catch_up(on_updates(article_sightings(pages), output, "articles", table.upsert))
+    catch_up(spark, on_updates(article_sightings(pages), output, "articles", table.upsert))
     return table.read()
 
 
@@ -33,6 +33,7 @@ def track_monthly_sentiment(
     table = output.keyed_table("monthly_sentiment", "symbol", "month")
     news = arriving_rows(input_dir, "news_articles", output, batches)
     catch_up(
+        spark,
         on_updates(monthly_sentiment(news), output, "monthly_sentiment", table.upsert),
         appending(undated_news(news), output, "undated_news"),
     )

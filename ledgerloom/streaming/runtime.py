@@ -1,31 +1,32 @@
 """Sources and sinks of the streaming jobs."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom.session import is_local
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import is_committed, is_folder
 from ledgerloom.sources.tables import SCHEMAS, read_table, table_location
 
 BATCHES = 3
-_FILES_PER_BATCH = 4
 
 
 def arriving_rows(input_dir: str, table: str, output: Output, batches: int = BATCHES) -> DataFrame:
     """An input table as a stream that takes about ``batches`` batches to catch up.
 
     A folder is read in place, and files added to it later are picked up by later runs. A table that is a
-    single file would be a single batch, so it is first cut into several files in the output's ``inbox``.
+    single file would be a single batch, so the first run cuts it into files in the output's ``inbox``.
     """
     spark, location = output.spark, table_location(input_dir, table)
     if not is_folder(spark, location):
         location = output.path("inbox", table)
         if not is_committed(spark, location):
             rows = read_table(spark, input_dir, table)
-            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+            rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
             rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
     files = spark.read.load(location, "binaryFile").count()
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -42,11 +43,12 @@ def appending(rows: DataFrame, output: Output, name: str) -> DataStreamWriter:
     return _checkpointed(rows, output, name).format("parquet").option("path", output.path(name))
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Run the streams side by side until all have read what is there. A failure stops them all."""
+def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
+    """Run the streams side by side until all have read what is there. None is left running on failure."""
     queries = []
     try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        with _state_partitions(spark):
+            queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()
     finally:
@@ -54,5 +56,22 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start streams with a state store per core unless the session names a number.
+
+    State partitions are never coalesced, so Spark's default would commit 200 stores in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _checkpointed(rows: DataFrame, output: Output, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", output.path("_checkpoints", name))

@@ -23,6 +23,7 @@ def track_canonical_lines(
     table = output.keyed_table("canonical_lines", *FIGURE_KEY)
     lines = arriving_rows(input_dir, "statement_lines", output, batches)
     catch_up(
+        spark,
         on_updates(winning_lines(usable_lines(lines)), output, "canonical_lines", table.upsert),
         appending(unusable_lines(lines), output, "rejected_lines"),
     )
@@ -45,5 +46,5 @@ def track_health_scores(
         table.upsert(scores.select("symbol", "name", "year", "z_score", "health_score", "risk_level"))
 
     lines = usable_lines(arriving_rows(input_dir, "statement_lines", output, batches))
-    catch_up(on_updates(latest_levels(lines, ALTMAN_LEVELS), output, "health_scores", rescore))
+    catch_up(spark, on_updates(latest_levels(lines, ALTMAN_LEVELS), output, "health_scores", rescore))
     return table.read()

@@ -63,9 +63,9 @@ def test_filing_models_learn_their_rules_and_are_reported(spark, sample_dir, out
         assert dict(zip(rows.line_no, rows.label, strict=True)) == table[LABELS[model]].to_dict()
         held_out = rows[rows.split == "test"]
         assert f1(held_out) >= floor
-        report = spark.read.csv(f"{output_dir}/{model}/classification_report", header=True)
+        report = spark.read.csv(f"{output_dir}/filing_models/{model}/classification_report", header=True)
         assert float(report.where("label = '1'").first().f1) == pytest.approx(f1(held_out))
-        files_in(f"{output_dir}/{model}", "model", "confusion_matrix", "feature_importance")
+        files_in(f"{output_dir}/filing_models/{model}", "model", "confusion_matrix", "feature_importance")
     undated = Output(spark, output_dir).read("undated_filings")
     assert undated.count() + len(table) == len(table_rows(sample_dir, "simple_statements"))
 
@@ -82,7 +82,7 @@ def test_full_run_stops_at_a_failed_stage_and_resumes_there(spark, rough_dir, ou
     with failing_once(filing_rules, "training_table"):
         training.collect_and_train(spark, rough_dir, output_dir)
     with pytest.raises(FileNotFoundError):
-        Forest.load(spark, f"{output_dir}/health/model")
+        Forest.load(spark, f"{output_dir}/filing_models/health/model")
     collected = files_in(output_dir, "news_articles")
     summary = {row.model: row for row in training.collect_and_train(spark, rough_dir, output_dir).collect()}
     assert files_in(output_dir, "news_articles") == collected
@@ -90,7 +90,7 @@ def test_full_run_stops_at_a_failed_stage_and_resumes_there(spark, rough_dir, ou
     table = pd.DataFrame(defined("training_table", rough_dir))
     news_rows = len(table_rows(rough_dir, "news_articles")) + merges.merge_news(spark, rough_dir).count()
     for model, label in LABELS.items():
-        held_out = pd.read_parquet(f"{output_dir}/{model}/predictions").query("split == 'test'")
+        held_out = pd.read_parquet(f"{output_dir}/filing_models/{model}/predictions").query("split == 'test'")
         accuracy = (held_out.label == held_out.prediction).mean()
         expected = (news_rows, len(table), table[label].sum(), len(held_out), accuracy, f1(held_out))
         assert summary[model][1:] == pytest.approx(expected)

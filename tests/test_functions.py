@@ -13,7 +13,7 @@ from ledgerloom.functions import dates, numbers
 from ledgerloom.functions.csv_text import csv_cells, csv_record, csv_records
 from ledgerloom.functions.labels import year_in_label
 from ledgerloom.functions.text import slug
-from ledgerloom.operators.lines import look_up_labels, match_labels
+from ledgerloom.operators.lines import look_up_headings, read_headings, with_level
 from ledgerloom.sources.tables import read_table
 from tests.odd_rows import BYTE_ORDER_MARK, NO_BREAK, decomposed
 from tests.support import assert_same_rows
@@ -74,13 +74,13 @@ def test_the_first_keyword_in_a_label_names_its_level(spark):
         **dict.fromkeys([None, "EPS", "Tong no", f"Tổng{NO_BREAK}nợ", decomposed("Doanh thú")]),
     }
     labels = spark.range(1).select(F.explode(F.lit(list(levels))).alias("metric"))
-    assert dict(match_labels(labels).collect()) == levels
+    assert dict(with_level(labels).collect()) == levels
 
 
-@pytest.mark.parametrize("frequent_labels", [5, 20_000])
-def test_looking_up_frequent_labels_changes_no_level(spark, rough_dir, frequent_labels):
+@pytest.mark.parametrize("frequent_headings", [50, 100_000])
+def test_looking_up_headings_changes_no_line(spark, rough_dir, frequent_headings):
     lines = read_table(spark, rough_dir, "statement_lines")
-    assert_same_rows(look_up_labels(lines, frequent_labels), match_labels(lines))
+    assert_same_rows(look_up_headings(lines, frequent_headings), read_headings(lines))
 
 
 def test_csv_text_survives_both_directions(spark):

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from ledgerloom.operators import pages
+from ledgerloom.operators import lines, pages
 from ledgerloom.operators.display import display_panel, trend_arrays
 from ledgerloom.operators.features import early_features, scaled_vectors
 from ledgerloom.operators.panel import build_panel
 from ledgerloom.operators.risk import assess_risk
 from ledgerloom.plans import archive, filings, market, risk, statements
 from ledgerloom.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, defined, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -30,6 +30,15 @@ def test_company_reports_merge_lines_before_two_shuffles_and_run_no_python(spark
     assert not re.search("Python|MapIn|SortAggregate", plan)
 
 
+def test_a_large_table_gives_the_same_panel_by_lookup(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(lines, "LOOKUP_FROM_BYTES", 0)
+    panel = build_panel(read_table(spark, rough_dir, "statement_lines"))
+    per_line, per_heading = physical_plan(panel).split("BroadcastExchange")
+    assert "Normalizer" in per_heading
+    assert "Normalizer" not in per_line
+    assert_same_rows(panel, defined("statement_panel", rough_dir))
+
+
 def test_page_bodies_are_parsed_once_and_never_shuffled(spark, rough_dir):
     parsed = pages.parse_statement_pages(read_table(spark, rough_dir, "raw_pages"))
     after_parsing, before_parsing = physical_plan(pages.statement_lines(parsed)).split("MapInArrow")

@@ -14,7 +14,7 @@ from ledgerloom.functions.labels import keyword_level, year_in_label
 from ledgerloom.functions.numbers import finite, lenient_amount, or_zero, relative_change, strict_amount
 from ledgerloom.functions.text import folded
 from ledgerloom.operators.skew import bytes_in_memory, join_lookup
-from ledgerloom.sources.storage import estimated_bytes
+from ledgerloom.sources.storage import estimated_bytes, materialize
 
 FIGURE_KEY = ("symbol", "metric", "year")
 

@@ -11,7 +11,7 @@ from ledgerloom.figures import FILING_AMOUNTS
 from ledgerloom.functions.dates import filing_date
 from ledgerloom.functions.numbers import currency_amount
 from ledgerloom.operators.companies import with_name
-from ledgerloom.operators.news import VOLATILE_SENTIMENT
+from ledgerloom.operators.news import VOLATILE_SENTIMENT, news_statistics
 from ledgerloom.operators.scaling import Standardizer
 from ledgerloom.operators.skew import fill_gaps, join_lookup
 from ledgerloom.sources.storage import materialize
@@ -27,7 +27,8 @@ FILING_RATIOS = {
     "asset_turnover": ("revenue", "assets"),
 }
 NEWS_FEATURES = ("news_sentiment_score_mean", "news_sentiment_score_std", "news_sentiment_score_count")
-FILING_FEATURES = (*FILING_AMOUNTS, *FILING_RATIOS, *NEWS_FEATURES)
+SCALED_FEATURES = (*FILING_RATIOS, *NEWS_FEATURES)
+FILING_FEATURES = (*FILING_AMOUNTS, *SCALED_FEATURES)
 
 # A filing is healthy if it meets all of these, and suspect if it meets any of the fraud rules.
 HEALTH_RULES = ("current_ratio > 1.5", "debt_to_equity < 2", "return_on_assets > 0.05", "profit_margin > 0.1")
@@ -60,10 +61,10 @@ def filled_ratios(filings: DataFrame) -> DataFrame:
     return fill_gaps(filing_ratios(filings), "symbol", ["date", "line_no"], [*FILING_AMOUNTS, *FILING_RATIOS])
 
 
-def with_news(ratios: DataFrame, news_statistics: DataFrame) -> DataFrame:
+def with_news(ratios: DataFrame, company_news: DataFrame) -> DataFrame:
     """Add the company's news statistics to each of its filings; nulls if it has no news."""
-    joined = join_lookup(ratios, materialize(news_statistics, "news-statistics"), ["symbol"])
-    return joined.select(*ratios.columns, *news_statistics.drop("symbol").columns)
+    joined = join_lookup(ratios, materialize(company_news, "news-statistics"), ["symbol"])
+    return joined.select(*ratios.columns, *company_news.drop("symbol").columns)
 
 
 def with_labels(features: DataFrame) -> DataFrame:
@@ -75,21 +76,24 @@ def with_labels(features: DataFrame) -> DataFrame:
     )
 
 
-def training_table(ratios: DataFrame, news_statistics: DataFrame, *, label_scaled: bool = False) -> DataFrame:
-    """Labelled filings whose ratios and news features are standardized.
+def filing_features(filings: DataFrame, news: DataFrame) -> DataFrame:
+    """Filled ratios with news statistics. They are stored, because standardizing reads them twice."""
+    return materialize(with_news(filled_ratios(filings), news_statistics(news)), "filing-features")
+
+
+def training_table(features: DataFrame, scaler: Standardizer, *, label_scaled: bool = False) -> DataFrame:
+    """Labelled filing features, standardized by a ``scaler`` that was fitted on :data:`SCALED_FEATURES`.
 
     The rules' thresholds are in natural units, so they apply before standardizing, unless
     ``label_scaled`` asks to read them as numbers of deviations.
     """
-    features = materialize(with_news(ratios, news_statistics), "filing-features")
-    scaler = Standardizer.fit(features, [*FILING_RATIOS, *NEWS_FEATURES])
     return with_labels(scaler.apply(features)) if label_scaled else scaler.apply(with_labels(features))
 
 
-def fraud_alerts(ratios: DataFrame, news_statistics: DataFrame) -> DataFrame:
+def fraud_alerts(ratios: DataFrame, company_news: DataFrame) -> DataFrame:
     """The filings that meet a fraud rule, and which rules they meet. ``ratios`` may be a stream."""
     return (
-        ratios.join(news_statistics, "symbol", "left")
+        ratios.join(company_news, "symbol", "left")
         .selectExpr(
             "line_no",
             "symbol",
@@ -104,7 +108,7 @@ def fraud_alerts(ratios: DataFrame, news_statistics: DataFrame) -> DataFrame:
 
 
 def fraud_watchlist(
-    ratios: DataFrame, news_statistics: DataFrame, scores: DataFrame, companies: DataFrame
+    ratios: DataFrame, company_news: DataFrame, scores: DataFrame, companies: DataFrame
 ) -> DataFrame:
     """The companies with a filing that meets a fraud rule, with the reasons and their health rating.
 
@@ -120,7 +124,7 @@ def fraud_watchlist(
         F.expr(f"max(if({margin} OR {turnover}, date, NULL)) AS last_suspect"),
     )
     flagged = (
-        per_company.join(news_statistics, "symbol", "left")
+        per_company.join(company_news, "symbol", "left")
         .withColumn("volatile_news", F.expr(f"({news}) IS TRUE"))
         .where("volatile_news OR suspect_filings > 0")
         .join(scores.select("symbol", "health_score", "risk_level"), "symbol", "left")

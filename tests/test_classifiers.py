@@ -52,7 +52,7 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert dict(with_split(rows, "id", 0.2, seed=1).collect()) != split
 
 
-def test_filing_models_learn_their_rules_and_are_reported(spark, sample_dir, output_dir):
+def test_filing_models_learn_their_rules_and_are_reported(spark, sample_dir, tables, output_dir):
     predictions = pd.DataFrame(records(training.train_filing_models(spark, sample_dir, output_dir)))
     table = pd.DataFrame(defined("training_table", sample_dir)).set_index("line_no")
     assert (predictions.groupby("line_no").split.nunique() == 1).all()
@@ -69,6 +69,14 @@ def test_filing_models_learn_their_rules_and_are_reported(spark, sample_dir, out
     undated = Output(spark, output_dir).read("undated_filings")
     assert undated.count() + len(table) == len(table_rows(sample_dir, "simple_statements"))
 
+    symbol = predictions.symbol.mode()[0]
+    one_company = {
+        name: [tuple(row.values()) for row in table_rows(sample_dir, name) if row["symbol"] == symbol]
+        for name in ("simple_statements", "news_articles")
+    }
+    scored_alone = training.score_filings(spark, tables(**one_company), trained_in=output_dir).drop("date")
+    assert_same_rows(scored_alone, predictions[predictions.symbol == symbol][scored_alone.columns].to_dict("records"))
+
 
 def test_saving_changes_no_probability(spark, rough_dir):
     scores = pd.DataFrame(records(training.verify_saved_models(spark, rough_dir)))

@@ -93,7 +93,7 @@ def training_table(features: DataFrame, scaler: Standardizer, *, label_scaled: b
 def fraud_alerts(ratios: DataFrame, company_news: DataFrame) -> DataFrame:
     """The filings that meet a fraud rule, and which rules they meet. ``ratios`` may be a stream."""
     return (
-        ratios.join(company_news, "symbol", "left")
+        join_lookup(ratios, company_news, ["symbol"])
         .selectExpr(
             "line_no",
             "symbol",

@@ -15,8 +15,8 @@ from ledgerloom.sources.storage import materialize
 
 PERCENTS = (5, 25, 50, 75, 95)
 
-# The cut-off for robust z-scores proposed by Iglewicz and Hoaglin (1993).
-ANOMALY_THRESHOLD = 3.5
+# Stricter than the usual 3.5 for robust z-scores: ratios have heavy tails, and a company has dozens of them.
+ANOMALY_THRESHOLD = 5.0
 MIN_MARKET_COMPANIES = 20
 MIN_HISTORY_YEARS = 3
 # The interquartile range and the median absolute deviation of a standard normal distribution.
@@ -54,9 +54,12 @@ def find_anomalies(panel: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     years, in units of its own spread, or of the market's if that is larger: a company that hardly moved
     before is not flagged for an ordinary change. Medians keep the outliers from hiding themselves. A
     score is null where there is too little to compare with; ``reason`` says which ones are exceeded.
+
+    Zeros are left out. The panel uses 0 for an undefined ratio, such as growth in a company's first year,
+    and a crowd of them would make the market look so uniform that ordinary values stand out.
     """
     ratios = materialize(panel.select("symbol", "year", *RATIOS), "ratios")
-    values = ratios.select("symbol", "year", melt(RATIOS, "metric", "value")).where("value IS NOT NULL")
+    values = ratios.select("symbol", "year", melt(RATIOS, "metric", "value")).where("value != 0")
     market = (
         exact_quantiles(values, ["year", "metric"], {"low": 0.25, "market_median": 0.5, "high": 0.75})
         .where(F.col("n") >= MIN_MARKET_COMPANIES)
@@ -87,3 +90,19 @@ def find_anomalies(panel: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
         )
         .where("reason IS NOT NULL")
     )
+
+
+def flag_companies(anomalies: DataFrame) -> DataFrame:
+    """One row per company with anomalies: how many of each kind, the last year with one, and the worst."""
+    severity = F.greatest(F.abs("market_score"), F.abs("history_score")).alias("severity")
+    return (
+        anomalies.groupBy("symbol")
+        .agg(
+            F.expr("count_if(reason != 'history') AS market_anomalies"),
+            F.expr("count_if(reason != 'market') AS history_anomalies"),
+            F.max("year").alias("last_year"),
+            F.max(F.struct(severity, "year", "metric", "value")).alias("worst"),
+        )
+        .selectExpr("*", *(f"worst.{field} AS worst_{field}" for field in ("year", "metric", "value", "severity")))
+        .drop("worst")
+    )

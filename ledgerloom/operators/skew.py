@@ -12,6 +12,7 @@ HOT_KEY_ROWS = 50_000
 BROADCAST_BYTES = 64 * 2**20
 
 _SALTED_KEYS = 10_000
+_STREAM_SALTS = 16
 _SLICES_PER_PARTITION = 4
 
 
@@ -36,27 +37,22 @@ def join_lookup(
     The lookup is measured first, so it is best a stored table. Up to ``broadcast_bytes`` it is broadcast
     and ``rows`` stay where they are. Beyond that, the rows of the heaviest keys are salted and only their
     lookup rows repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+    ``rows`` may be a stream. Its heavy keys are not known ahead, so there all keys are salted.
     """
     if bytes_in_memory(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    salts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(_slice_count(rows)))
-    heaviest = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(_SALTED_KEYS)
-        .select("_key_hash", salts.alias("_salts"))
-    )
-    heaviest = F.broadcast(materialize(heaviest, "heavy-keys"))
+    heaviest = None if rows.isStreaming else _heaviest_keys(rows, keys, hot_key_rows)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(heaviest, "_key_hash", "left").fillna({"_salts": 1})
+        if heaviest is None:
+            return side.withColumn("_salts", F.lit(_STREAM_SALTS))
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(heaviest), "_key_hash", "left").fillna({"_salts": 1})
 
     one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt")
-    every_salt = F.expr("explode(sequence(0, _salts - 1))").alias("_salt")
+    every_salt = F.expr("explode(sequence(0L, _salts - 1))").alias("_salt")
     return (
         with_salt_count(rows)
         .select(*rows.columns, one_salt)
@@ -118,6 +114,19 @@ def number_rows(
     return result.union(slices.selectExpr(*rows.columns, f"_offset + {position(f'{key}, _slice')}"))
 
 
+def _heaviest_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """How many salts each heavy key needs. Keys are hashed and limited, so the table is under a megabyte."""
+    salts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(_slice_count(rows)))
+    heaviest = (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(F.col("count") > hot_key_rows)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(_SALTED_KEYS)
+    )
+    return materialize(heaviest.select("_key_hash", salts.alias("_salts")), "heavy-keys")
+
+
 def _split_hot_keys(
     rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:

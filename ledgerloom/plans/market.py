@@ -27,3 +27,10 @@ def ratio_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def anomalies(spark: SparkSession, input_dir: str, *, threshold: float = market.ANOMALY_THRESHOLD) -> DataFrame:
     """The yearly ratios that are unusual for the market or for the company itself."""
     return market.find_anomalies(statement_panel(spark, input_dir), threshold)
+
+
+def anomalous_companies(
+    spark: SparkSession, input_dir: str, *, threshold: float = market.ANOMALY_THRESHOLD
+) -> DataFrame:
+    """The companies that have unusual ratios, each with its most extreme one."""
+    return market.flag_companies(anomalies(spark, input_dir, threshold=threshold))

@@ -1,4 +1,4 @@
--- Ratios more than 3.5 robust deviations from the market's median or the company's own.
+-- Non-zero ratios more than 5 robust deviations from the market's median or the company's own.
 -- uses: statement_panel
 WITH compared AS (
     SELECT symbol, year, metric, value,
@@ -12,14 +12,15 @@ WITH compared AS (
     FROM statement_panel UNPIVOT (
         value FOR metric IN (roa, roe, debt_ratio, current_ratio, gross_margin, net_profit_margin, revenue_growth)
     )
+    WHERE value <> 0
     WINDOW market AS (PARTITION BY year, metric), own AS (PARTITION BY symbol, metric)
 )
 SELECT symbol, year, metric, value, market_median,
        (value - market_median) / nullif(market_spread, 0) AS market_score,
        own_median,
        if(years >= 3, (value - own_median) / nullif(greatest(own_spread, market_spread), 0), NULL) AS history_score,
-       CASE WHEN abs(market_score) > 3.5 AND abs(history_score) > 3.5 THEN 'both'
-            WHEN abs(market_score) > 3.5 THEN 'market'
-            WHEN abs(history_score) > 3.5 THEN 'history' END AS reason
+       CASE WHEN abs(market_score) > 5 AND abs(history_score) > 5 THEN 'both'
+            WHEN abs(market_score) > 5 THEN 'market'
+            WHEN abs(history_score) > 5 THEN 'history' END AS reason
 FROM compared
 WHERE reason IS NOT NULL

@@ -48,7 +48,11 @@ class KeyedTable:
         self._add_batch(rows, "append")
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not affect the returned DataFrame."""
+        """The table as it is now. Later merges do not affect the returned DataFrame.
+
+        Stored rows are joined only to the keys replaced since the last snapshot. Spark broadcasts those
+        while their files are small, and otherwise splits the partition of a hot key adaptively.
+        """
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self._location}")

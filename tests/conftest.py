@@ -11,13 +11,6 @@ from ledgerloom.sources.tables import SCHEMAS, table_location
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_tables
 
-# Many plans over few rows: more tasks and the optimizing compiler cost more than they gain.
-FEW_ROWS = {
-    "spark.master": "local[3]",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-}
-
 
 def pytest_addoption(parser):
     parser.addoption("--scale", help="check results on this folder of TEST_DATA_DIR instead of the small ones")
@@ -28,16 +21,14 @@ def data_folder(request, usual_scale: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(request):
+def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[4]",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    if not request.config.getoption("--scale", None):
-        settings |= FEW_ROWS
     session = build_session("ledgerloom-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

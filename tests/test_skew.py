@@ -9,7 +9,9 @@ from ledgerloom.operators import documents
 from ledgerloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from ledgerloom.operators.skew import fill_gaps, join_lookup, number_rows
 from ledgerloom.session import small_table
+from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.streaming.runtime import appending, catch_up
 from tests.odd_rows import DAY, numbered
 from tests.support import assert_same_rows, physical_plan, records
 
@@ -69,6 +71,18 @@ def test_a_lookup_too_large_to_broadcast_is_salted(no_broadcasts, rows, how):
     assert how == "anti" or largest_task_share(joined, "hot") < 0.8
 
 
+def test_a_stream_is_salted_without_knowing_its_hot_keys(no_broadcasts, rows, tmp_path):
+    table = small_table(no_broadcasts, SCHEMA, rows)
+    table.write.parquet(str(tmp_path / "arrivals"))
+    stream = no_broadcasts.readStream.schema(SCHEMA).parquet(str(tmp_path / "arrivals"))
+    lookup = small_table(no_broadcasts, "key string, note string", [("hot", "a"), ("cold1", "b")])
+    joined = join_lookup(stream, lookup, ["key"], broadcast_bytes=0).withColumn("task", F.spark_partition_id())
+    output = Output(no_broadcasts, str(tmp_path))
+    catch_up(no_broadcasts, appending(joined, output, "joined"))
+    assert_same_rows(output.read("joined").drop("task"), table.join(lookup, "key", "left"))
+    assert output.read("joined").where("key = 'hot'").select("task").distinct().count() > 1
+
+
 def test_a_small_lookup_moves_no_rows(no_broadcasts, rows):
     lookup = small_table(no_broadcasts, "key string, note string", [("hot", "a")])
     assert "Exchange hash" not in physical_plan(join_lookup(small_table(no_broadcasts, SCHEMA, rows), lookup, ["key"]))

@@ -13,6 +13,11 @@ _DAY_FIRST_DATE = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 _MINUTE = "[0-9]{2}:[0-9]{2}"
 
 
+def four_digits(text: Column) -> Column:
+    """The number written by exactly four digits, leading zeros allowed."""
+    return F.when(_matches(text, "[0-9]{4}"), text.try_cast("int"))
+
+
 def exact_year(text: Column) -> Column:
     """A year from 1000 to 9999, written as four digits and nothing else."""
     return F.when(_matches(text, _YEAR), text.try_cast("int"))

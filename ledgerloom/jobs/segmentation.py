@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.figures import COMPANY_FEATURES, COMPANY_TYPES
 from ledgerloom.models.kmeans import assign_clusters, fit_segmentations
-from ledgerloom.models.projection import project_market
+from ledgerloom.models.projection import Projection
 from ledgerloom.models.silhouette import silhouettes
 from ledgerloom.operators import clusters, features
 from ledgerloom.operators.scaling import Standardizer, column_statistics
@@ -32,17 +32,22 @@ def segment_companies(
     output = Output(spark, output_dir)
     raw = features.raw_features(statement_panel(spark, input_dir))
     profiles = features.fill_with_means(raw)
-    members = materialize(assign_clusters(profiles, fit_segmentations(profiles, [k])), "members")
-    assignments, statistics, _ = concurrently(
+    fits, projection, _ = concurrently(
+        spark,
+        lambda: fit_segmentations(profiles, [k]),
+        lambda: Projection.fit(profiles),
+        lambda: output.csv("missing_features", features.audit_missing(raw)),
+    )
+    members = assign_clusters(profiles, fits)
+    assignments, statistics = concurrently(
         spark,
         lambda: output.parquet("assignments", members.select(ASSIGNMENT_COLUMNS)),
         lambda: output.csv("cluster_statistics", clusters.cluster_statistics(members)),
-        lambda: output.csv("missing_features", features.audit_missing(raw)),
     )
     concurrently(
         spark,
         lambda: _write_report(statistics, output),
-        lambda: output.parquet("projection", project_market(members, statistics)),
+        lambda: output.parquet("projection", projection.market_map(profiles, statistics)),
     )
     return assignments
 

@@ -1,5 +1,7 @@
 """A two-dimensional map of the market."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -8,29 +10,36 @@ from pyspark.sql import functions as F
 from ledgerloom.figures import COMPANY_FEATURES
 
 
-def project_market(features: DataFrame, cluster_means: DataFrame) -> DataFrame:
-    """Companies and cluster centres on the first two principal components of the companies.
+@dataclass(frozen=True)
+class Projection:
+    """The first two principal components of the companies' features, which are centred but not scaled."""
+
+    means: list[float]
+    components: np.ndarray
+    variance_shares: np.ndarray
 
-    Features are centred but not scaled. The direction of a component is arbitrary, so each is turned to
-    make its largest loading positive, which keeps the map from flipping between runs.
-    """
-    count, *means = features.selectExpr("count(*)", *(f"avg({name})" for name in COMPANY_FEATURES)).first()
-    components, shares = np.zeros((2, len(COMPANY_FEATURES))), np.zeros(2)
-    if count > 1:
+    @classmethod
+    def fit(cls, features: DataFrame) -> "Projection":
+        """Find the components. Each is turned to make its largest loading positive, so maps do not flip."""
+        count, *means = features.selectExpr("count(*)", *(f"avg({name})" for name in COMPANY_FEATURES)).first()
+        if count < 2:
+            return cls(means, np.zeros((2, len(means))), np.zeros(2))
         vectors = VectorAssembler(inputCols=list(COMPANY_FEATURES), outputCol="vector").transform(features)
         model = PCA(k=2, inputCol="vector").fit(vectors)
-        components, shares = model.pc.toArray().T, np.nan_to_num(model.explainedVariance.toArray())
+        components = [loadings * np.sign(max(loadings, key=abs)) for loadings in model.pc.toArray().T]
+        return cls(means, np.array(components), np.nan_to_num(model.explainedVariance.toArray()))
 
-    def coordinate(loadings: np.ndarray) -> Column:
-        loadings = (loadings * np.sign(max(loadings, key=abs))).tolist()
-        terms = zip(COMPANY_FEATURES, means, loadings, strict=True)
-        return sum((F.col(name) - mean) * loading for name, mean, loading in terms)
+    def market_map(self, features: DataFrame, cluster_means: DataFrame) -> DataFrame:
+        """Companies and cluster centres as points, with the share of variance that each axis explains."""
+        companies = features.selectExpr("'company' AS kind", "symbol AS point", *COMPANY_FEATURES)
+        centres = cluster_means.selectExpr("'centre' AS kind", "string(cluster) AS point", *COMPANY_FEATURES)
+        return companies.union(centres).select(
+            "kind",
+            "point",
+            *(self._coordinate(loadings).alias(f"pc{axis}") for axis, loadings in enumerate(self.components, 1)),
+            *(F.lit(float(share)).alias(f"explained_{axis}") for axis, share in enumerate(self.variance_shares, 1)),
+        )
 
-    companies = features.selectExpr("'company' AS kind", "symbol AS point", *COMPANY_FEATURES)
-    centres = cluster_means.selectExpr("'centre' AS kind", "string(cluster) AS point", *COMPANY_FEATURES)
-    return companies.union(centres).select(
-        "kind",
-        "point",
-        *(coordinate(loadings).alias(f"pc{number}") for number, loadings in enumerate(components, 1)),
-        *(F.lit(float(share)).alias(f"explained_{number}") for number, share in enumerate(shares, 1)),
-    )
+    def _coordinate(self, loadings: np.ndarray) -> Column:
+        terms = zip(COMPANY_FEATURES, self.means, loadings.tolist(), strict=True)
+        return sum((F.col(name) - mean) * loading for name, mean, loading in terms)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.models.projection import project_market
+from ledgerloom.models.projection import Projection
 from ledgerloom.models.silhouette import silhouettes
 from ledgerloom.operators import clusters, features
 from ledgerloom.plans.statements import statement_panel
@@ -71,4 +71,4 @@ def market_map(spark: SparkSession, input_dir: str) -> DataFrame:
     """All companies and the centres of the stored clusters on two principal components."""
     profiles = company_features(spark, input_dir)
     members = clusters.cluster_members(profiles, stored_assignments(spark, input_dir))
-    return project_market(profiles, clusters.cluster_statistics(members))
+    return Projection.fit(profiles).market_map(profiles, clusters.cluster_statistics(members))

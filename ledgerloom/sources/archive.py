@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.figures import DISPLAY_FIGURES, FILING_AMOUNTS, TREND_FIGURES
 from ledgerloom.functions.csv_text import csv_cells, csv_records
-from ledgerloom.functions.dates import exact_year, iso_date
+from ledgerloom.functions.dates import exact_year, four_digits, iso_date
 from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import stored_number, stored_number_or_infinity
 from ledgerloom.sources.sinks import read_csv
@@ -107,7 +107,7 @@ def statement_records(files: DataFrame) -> DataFrame:
         "symbol",
         "record_no",
         _cell("metric").alias("metric"),
-        exact_year(_cell("year")).alias("year"),
+        four_digits(_cell("year")).alias("year"),
         _cell("value").alias("value"),
         iso_date(_cell("crawled_date")).alias("crawled_date"),
     )

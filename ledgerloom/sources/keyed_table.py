@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import child, is_committed, list_names
+from ledgerloom.sources.storage import child, is_committed, list_names, marking_writer
 
 _COMMIT = re.compile(r"(\d{10})-(snapshot|upsert|append)")
 
@@ -75,7 +75,7 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = max((int(commit[1]) for commit in self._started_commits()), default=0) + 1
-        rows.write.mode("errorifexists").parquet(child(self._location, f"{number:010d}-{kind}"))
+        marking_writer(rows).mode("errorifexists").parquet(child(self._location, f"{number:010d}-{kind}"))
         self._schema = rows.schema
 
     def _started_commits(self) -> list[re.Match]:

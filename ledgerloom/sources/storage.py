@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerloom.session import is_local
 
@@ -25,6 +25,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark :func:`is_committed` looks for, even where the cluster turns it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_committed(spark: SparkSession, location: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, child(location, "_SUCCESS"))

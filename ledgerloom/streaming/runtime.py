@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.session import is_local
 from ledgerloom.sources.sinks import Output
-from ledgerloom.sources.storage import is_committed, is_folder
+from ledgerloom.sources.storage import is_committed, is_folder, marking_writer
 from ledgerloom.sources.tables import SCHEMAS, read_table, table_location
 
 BATCHES = 3
@@ -27,7 +27,7 @@ def arriving_rows(input_dir: str, table: str, output: Output, batches: int = BAT
         if not is_committed(spark, location):
             rows = read_table(spark, input_dir, table)
             rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
+            marking_writer(rows).mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
     files = spark.read.load(location, "binaryFile").count()
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(location)

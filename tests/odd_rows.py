@@ -144,7 +144,7 @@ _PAGES = numbered(
 _FILES = {
     "raw/financial_data_ODD.csv": (
         f'{BYTE_ORDER_MARK}\r\n"value",metric,year,crawled_date\r\n\r\n" 1,0 ","a ""b""\r\n\nc\\",2023,2024-02-30\n'
-        '""\n \n,,20233,2024-1-1,surplus\n5" disk,x, 2023,2024-01-31'
+        '""\n \n,,0999\n,,20233,2024-1-1,surplus\n5" disk,x, 2023,2024-01-31'
     ),
     "raw/financial_data_EMPTY.csv": "",
     "raw/financial_data_O-D.csv": "metric\nx\n",

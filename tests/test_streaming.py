@@ -81,6 +81,16 @@ def test_an_article_years_late_still_counts_in_its_month(spark, deliver, output_
     assert_same_rows(Output(spark, output_dir).read("undated_news").select("date"), [("Hôm qua",)])
 
 
+def test_an_untuned_local_session_gets_one_state_store_per_core(spark, deliver, output_dir):
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    folder = deliver("news_articles", ("A", None, "05/01/2020 08:00", None, None, 1.0, DAY))
+    streaming.track_monthly_sentiment(untuned, folder, output_dir)
+    stores = Path(output_dir, "_checkpoints", "monthly_sentiment", "state", "0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_an_alert_is_appended_once_even_if_its_batch_runs_again(spark, deliver, output_dir):
     def alerts_after(line_no):
         folder = deliver("simple_statements", (line_no, "A", "2024-03-31", "10", "6", "5", "1"))

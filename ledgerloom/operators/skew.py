@@ -140,8 +140,9 @@ def _split_hot_keys(
     if not hot_keys:
         return rows, None
     is_hot = F.col(key).isin(hot_keys)
-    ranges = rows.where(is_hot).repartitionByRange(_slice_count(rows), key, *order)
-    slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "hot-keys")
+    # Finding range bounds reads the rows up to twice more, which is cheaper from a copy than recomputed.
+    ranges = materialize(rows.where(is_hot), "hot-rows").repartitionByRange(_slice_count(rows), key, *order)
+    slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "hot-slices")
     return rows.where(~is_hot | F.isnull(key)), slices
 
 

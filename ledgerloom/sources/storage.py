@@ -51,10 +51,15 @@ def absolute_uri(spark: SparkSession, location: str) -> str:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a few bytes of bookkeeping without starting a Spark job."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file without starting a Spark job."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 

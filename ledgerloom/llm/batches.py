@@ -60,6 +60,12 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(offsets: np.ndarray, content: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of an array's bytes as an Arrow array."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values of an Arrow array of lists of numbers."""
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), pc.list_flatten(lists).to_numpy()

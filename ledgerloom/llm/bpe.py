@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import list_array, map_texts, ship_package, struct_array
+from ledgerloom.llm.batches import map_texts, ship_package, struct_array
 from ledgerloom.llm.chunks import ENCODER_SLICE_BYTES, SPLIT_PATTERN, ChunkedEncoder
 from ledgerloom.llm.frames import with_fields
 from ledgerloom.llm.token_stream import TokenDecoder
@@ -79,13 +79,13 @@ class _PieceEncoder:
     def __init__(self, transducer: Transducer):
         self._transducer = transducer
 
-    def __call__(self, chunks: Sequence[str]) -> pa.ListArray:
+    def __call__(self, chunks: Sequence[str]) -> tuple[list[int], list[int]]:
         ids, offsets = [], [0]
         for chunk in chunks:
             for piece in _PIECE.findall(chunk):
                 self._transducer.encode(piece.encode(), ids)
             offsets.append(len(ids))
-        return list_array(np.array(offsets), np.array(ids, np.int32))
+        return offsets, ids
 
 
 def _decode(decoder: TokenDecoder, rows: pa.ListArray) -> pa.Array:

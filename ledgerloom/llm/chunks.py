@@ -8,20 +8,26 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.batches import list_array
+from ledgerloom.llm.batches import binary_array, list_array
 
 # How byte-level tokenizers split a text into the pieces inside which they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ENCODER_SLICE_BYTES = 4 * 2**20
-REMEMBERED_CHUNKS = 400_000
-REMEMBERED_BYTES = 32 * 2**20
+# About 100 MB for each Python worker.
+REMEMBERED_CHUNKS = 650_000
+_LONGEST_REMEMBERED = 32
 _CHUNKS_PER_CALL = 4096
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_IS_STOP = np.isin(np.arange(256), list(b"\n!,.:;?"))
-# ASCII letters and digits, and the first bytes of longer characters that are never white space.
-_OPENS_WORD = _IS_LETTER | np.isin(np.arange(256), [*b"0123456789", *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Openers are digits, and the first bytes of longer characters that are never white space. Letters are ASCII.
+_STOP, _OPENER, _LETTER = 1, 2, 3
+_ROLES = np.zeros(256, np.uint8)
+_ROLES[list(b"\n!,.:;?")] = _STOP
+_ROLES[[*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _OPENER
+_ROLES[list(string.ascii_letters.encode())] = _LETTER
+
+# From chunks to the offsets at which each one's ids start and the last one's end, and all ids.
+ChunkFunction = Callable[[Sequence[str]], tuple[Sequence[int], Sequence[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -35,47 +41,53 @@ class ChunkedEncoder:
     """Encodes texts through a function that only sees the chunks that have not come up lately.
 
     A chunk is about a word. Texts are cut only where ``SPLIT_PATTERN`` ends a piece whatever surrounds it, so
-    the ids of a text are those of its chunks. ``encode_chunks`` gives a list of 32-bit ids for each chunk.
+    the ids of a text are those of its chunks.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], pa.ListArray], capacity: int = REMEMBERED_CHUNKS):
+    def __init__(self, encode_chunks: ChunkFunction, capacity: int = REMEMBERED_CHUNKS):
         self._encode_chunks = encode_chunks
         self._capacity = capacity
-        self._chunks = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._packed_ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. There must be no null."""
         chunks, first_chunks = _cut(texts)
-        n_known = len(self._chunks)
-        # Codes are given in order of appearance, so the known chunks keep theirs and the new ones follow.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh = [
-            self._encode_chunks(coded.dictionary[start : start + _CHUNKS_PER_CALL].to_numpy(False).tolist())
-            for start in range(n_known, len(coded.dictionary), _CHUNKS_PER_CALL)
-        ]
-        self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh])
-        ids = self._ids.take(coded.indices[n_known:])
-        self._forget_latest()
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._packed_ids.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(np.equal(packed, None))
+        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
+            places = unknown[start : start + _CHUNKS_PER_CALL]
+            packed[places] = self._encode_and_remember(distinct[places])
+        offsets, content = _buffers(pa.array(packed, pa.binary()))
+        ids = list_array(offsets // 4, content.view(np.int32)).take(coded.indices)
         return list_array(ids.offsets.to_numpy()[first_chunks], ids.values)
 
-    def _forget_latest(self) -> None:
-        """Common chunks come up early, so the latest are the ones to give up."""
-        while len(self._chunks) > self._capacity or self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            kept = len(self._chunks) * 3 // 4
-            self._chunks, self._ids = self._chunks[:kept], self._ids[:kept]
+    def _encode_and_remember(self, chunks: np.ndarray) -> np.ndarray:
+        offsets, ids = self._encode_chunks([chunk.decode() for chunk in chunks])
+        packed = binary_array(4 * np.asarray(offsets), np.array(ids, np.int32)).to_numpy(zero_copy_only=False)
+        pairs = zip(chunks, packed, strict=True)
+        self._packed_ids.update((chunk, ids) for chunk, ids in pairs if len(chunk) <= _LONGEST_REMEMBERED)
+        # Common chunks come up early, so the latest are the ones to give up.
+        while len(self._packed_ids) > self._capacity:
+            self._packed_ids.popitem()
+        return packed
 
 
-def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def _cut(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut before a space that opens a word, and between a letter and a stop. Also gives each text's first chunk."""
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    bounds, data = _buffers(texts)
+    roles = _ROLES[data]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
-    is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & (roles[1:] >= _OPENER)
+    is_cut[1:-1] |= (roles[:-1] == _LETTER) & (roles[1:] == _STOP)
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(cuts, data), np.searchsorted(cuts, bounds)
+
+
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of an array of strings."""
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]

@@ -1,11 +1,17 @@
 """Each corpus operator applied to a whole table of an input folder, with one result row per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import read_ranks, with_round_trip
 from ledgerloom.llm.chunks import tokenizer_file
+from ledgerloom.llm.language import train_language_filters, with_language
+from ledgerloom.llm.main_text import train_block_labeller, with_main_text
 from ledgerloom.llm.mixing import cycled_weights, plan_mix
+from ledgerloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from ledgerloom.llm.personal_data import train_span_model, with_personal_spans
+from ledgerloom.llm.personal_spans import KINDS
+from ledgerloom.llm.quality_model import train_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import with_quality_rules
 from ledgerloom.llm.tables import read_corpus_table
 from ledgerloom.llm.token_shards import write_token_shards
@@ -26,6 +32,34 @@ def token_round_trip(spark: SparkSession, input_dir: str, *, tokenizer_dir: str
     )
 
 
+def duplicate_groups(spark: SparkSession, input_dir: str, *, threshold: float = 0.85) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, input_dir, "documents"), Similarity(threshold))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = read_corpus_table(spark, input_dir, "pages")
+    extracted = with_main_text(pages, train_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, input_dir: str, *, cutoff: float = 0.3) -> DataFrame:
+    """Score every document's quality with a model that has not seen the labels of one document in five."""
+    docs, labels = (read_corpus_table(spark, input_dir, table) for table in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    scored = with_quality_score(docs, train_quality_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= cutoff).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predict every document's language with filters that have not seen one document in four."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    held_out = _in_fold(2, of=4)
+    filters = train_language_filters(docs.where(~held_out))
+    return with_language(docs, filters).select("doc_id", held_out, "lang_pred", "score")
+
+
 def shard_tokens(
     spark: SparkSession,
     input_dir: str,
@@ -54,4 +88,29 @@ def rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = F.arrays_overlap("broken_rules", F.lit(["too_short", "repeated_passages"])).alias("base_failed")
     judged = with_quality_rules(read_corpus_table(spark, input_dir, "documents"))
-    return judged.select("doc_id", *measures, base_failed, "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    reasons = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *measures, base_failed, "kept", reasons)
+
+
+def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans as kind:start:end."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    certain = [kind.name for kind in KINDS if kind.certain]
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return with_personal_spans(docs, train_span_model(docs)).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(spans_of(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves this remainder. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ledgerloom.llm.batches import flattened, list_array, offsets_of, runs_of, ship_package, slices
+from ledgerloom.llm.batches import binary_array, flattened, list_array, offsets_of, runs_of, ship_package, slices
 from ledgerloom.llm.chunks import ENCODER_SLICE_BYTES, ChunkedEncoder
 from ledgerloom.llm.frames import shuffle_partitions, text_or_empty
 from ledgerloom.llm.wavelet import BitPlane, WaveletMatrix
@@ -90,12 +90,11 @@ class TokenShards:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``, packed as little-endian 32-bit integers."""
 
         def read(shard: Shard, start: int) -> dict:
-            buffers = [None, pa.py_buffer((4 * shard.offsets).astype(np.int32)), pa.py_buffer(shard.matrix.tokens())]
             return {
                 "doc_id": shard.doc_ids,
                 "start": start + shard.offsets[:-1],
                 "n_tokens": np.diff(shard.offsets),
-                "ids": pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers),
+                "ids": binary_array(4 * shard.offsets, shard.matrix.tokens()),
             }
 
         return self._map_shards(self.manifest, read, "doc_id long, start long, n_tokens long, ids binary")
@@ -202,10 +201,9 @@ class _LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def __call__(self, chunks: Sequence[str]) -> pa.ListArray:
+    def __call__(self, chunks: Sequence[str]) -> tuple[np.ndarray, list[int]]:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(encoding.word_ids, minlength=len(chunks))
-        return list_array(offsets_of(counts), np.array(encoding.ids, np.int32))
+        return offsets_of(np.bincount(encoding.word_ids, minlength=len(chunks))), encoding.ids
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id: int) -> Iterator[pa.Table]:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 import numpy as np
 
-REPLACEMENT = "�"
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Well-formed UTF-8, from table 3-7 of the Unicode standard: first bytes, and the range of each byte that follows.
 _ANY = (0x80, 0xBF)

@@ -27,7 +27,7 @@ PRIOR_RELIABILITY = 0.9
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = (0.6, 0.98)
 # The classifier settles ties and weak votes. It cannot outvote a reliable labeler, or accept a span without votes.
-CLASSIFIER_RANGE = (-2.0, -0.1)
+CLASSIFIER_LOG_ODDS = 2.0
 EM_ITERATIONS = 50
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -57,8 +57,10 @@ class SpanModel:
 
     def probabilities(self, evidence: np.ndarray) -> np.ndarray:
         """The probability that each span is personal. It is 1 for the kinds that are certain."""
-        prior = np.interp(sigmoid(_features(evidence) @ self.weights), (0, 1), CLASSIFIER_RANGE)
-        posterior = sigmoid(prior + _votes(evidence) @ log_odds(self.reliabilities))
+        votes = _votes(evidence)
+        ceiling = np.where((votes > 0).any(axis=1), CLASSIFIER_LOG_ODDS, -CLASSIFIER_LOG_ODDS / 2)
+        prior = np.clip(_features(evidence) @ self.weights, -CLASSIFIER_LOG_ODDS, ceiling)
+        posterior = sigmoid(prior + votes @ log_odds(self.reliabilities))
         return np.where(_IS_CERTAIN[evidence[:, 0]], 1.0, posterior)
 
     def spans(self, texts: pa.Array) -> pa.ListArray:

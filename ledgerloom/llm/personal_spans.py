@@ -27,9 +27,10 @@ CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "6
 KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-", "xoxp-")
 
 _IMPERSONAL_CUE = regex.compile(
-    r"\b(build|checksum|commit|hash|invoice|isbn|md5|order|serial|sha\d*|sku|timestamp|tracking|version)\b\W*(\w+\W+)?$"
+    r"\b(build|checksum|commit|hash|invoice|isbn|md5|order|serial|sha\d*|sku|timestamp|tracking|version)"
+    r"( (id|is|no\.?|number))?[ \"#':=]+\Z"
 )
-_PLACEHOLDER = regex.compile(r"(?i)^\W*(\w)(?:\1|\W)*+$|x{4}|changeme|example|placeholder|your_")
+_PLACEHOLDER = regex.compile(r"(?i)^\W*(\w)(?:\1|\W)*+$|x{4}|^[\W\d]*+(changeme|example|placeholder|your_)")
 _NON_DIGITS = regex.compile("[^0-9]+")
 
 
@@ -228,13 +229,16 @@ class Scanner:
     def evidence(self, text: str, start: int, end: int) -> tuple[int, ...]:
         """The votes of the ``LABELERS`` on a span, then which of the ``TRAITS`` it has."""
         span, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start].lower()
+        is_placeholder = not self.kind.certain and _PLACEHOLDER.search(span) is not None
+        is_called_impersonal = not self.kind.certain and _IMPERSONAL_CUE.search(before) is not None
         votes = (
-            self._layout.fullmatch(span) is not None,
+            # A layout is evidence only where nothing else explains it.
+            self._layout.fullmatch(span) is not None and not (is_placeholder or is_called_impersonal),
             self.kind.checksum(span),
             self.kind.gazetteer(span),
-            -(_PLACEHOLDER.search(span) is not None and not self.kind.certain),
-            self._cue.search(before) is not None,
-            -(_IMPERSONAL_CUE.search(before) is not None and not self.kind.certain),
+            -is_placeholder,
+            self._cue.search(before) is not None and not is_placeholder,
+            -is_called_impersonal,
         )
         traits = (
             len(span) >= 12,

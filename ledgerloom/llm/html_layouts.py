@@ -30,6 +30,12 @@ def random_page(words: Sequence[str], seed: int) -> tuple[list[Block], list[bool
     return blocks, labels
 
 
+def _table(*rows: Sequence[str]) -> str:
+    """A table with a cell for each part, in place of the part's own plain ``div``."""
+    cells = ("".join(f"<td>{part.removeprefix('<div>')}</td>" for part in row if part) for row in rows)
+    return f"<table><tr>{'<tr>'.join(cells)}</table>"
+
+
 class _Layout:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
@@ -44,14 +50,15 @@ class _Layout:
         body = self._maybe(0.2, self._menu) + body + self._maybe(0.3, self._links) + self._maybe(0.45, self._comments)
         body = self._content(body) if self._chance(0.4) else body
         columns = self._shuffled(body, self._maybe(0.5, self._sidebar), self._maybe(0.25, self._notice))
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = [self._maybe(0.6, self._header), self._maybe(0.8, self._menu), self._maybe(0.4, self._notice)]
-        bottom = self._maybe(0.85, self._footer) + self._maybe(0.2, self._notice)
-        page = "".join(self._shuffled(*top)) + self._nested("".join(columns)) + bottom
+        top, bottom = self._shuffled(*top), [self._maybe(0.85, self._footer), self._maybe(0.2, self._notice)]
+        if self._chance(0.3 - 0.25 * self._marks_furniture):
+            page = _table(top, columns, bottom)
+        else:
+            page = self._nested("".join([*top, self._nested("".join(columns)), *bottom]))
         if self._chance(0.06) and "<h1>" in body:
             page = self._random.choice(("<form>{}</form>", '<div class="sidebar-right">{}</div>')).format(page)
-        return f"<html><body>{self._nested(page)}</body></html>"
+        return f"<html><body>{page}</body></html>"
 
     def _article(self) -> str:
         random = self._random

@@ -22,21 +22,30 @@ _ROW_BYTES = 64
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
+    *,
+    shares_worker: bool = False,
 ) -> Column:
     """The column that ``compute`` makes of whole texts. It gets null as the empty text.
 
     Its working memory follows ``slice_bytes`` or the longest text, whatever the session's Arrow batch size.
+    Results go back slice by slice. With ``shares_worker`` they go back batch by batch instead, which lets Spark
+    compute several such columns in one Python worker.
     """
     ship_package(SparkSession.active().sparkContext)
 
-    @F.arrow_udf(result_type)
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield compute(texts[part].cast(pa.string()).fill_null(""))
 
-    return over_slices(text)
+    def by_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(by_slice(iter([texts]))))
+
+    return F.arrow_udf(by_batch if shares_worker else by_slice, result_type)(text)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

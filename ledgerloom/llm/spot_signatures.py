@@ -42,7 +42,7 @@ class SpotSigs:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The sorted, distinct 64-bit signatures of a whole text."""
-        return map_texts(text, self.signatures, "array<long>")
+        return map_texts(text, self.signatures, "array<long>", shares_worker=True)
 
     def signatures(self, texts: pa.Array) -> pa.ListArray:
         """Case and punctuation around a word are ignored. A chain stops short at the end of its text."""

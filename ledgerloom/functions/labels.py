@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import WHITE_SPACE
+from ledgerloom.functions.text import COMBINING_MARK, WHITE_SPACE, any_spelling
 
 # The Vietnamese keyword of each level. The first one that a label contains decides, so the order
 # matters: "tổng tài sản lưu động" (total current assets) also contains "tổng tài sản" (total assets).
@@ -23,10 +23,15 @@ LEVEL_KEYWORDS = {
 }
 
 
-def keyword_level(column: str) -> Column:
-    """The level that the label in ``column`` names, or null. The label must be in NFC and lower case."""
-    branches = (f"WHEN contains({column}, '{word}') THEN '{level}'" for word, level in LEVEL_KEYWORDS.items())
-    return F.expr(f"CASE {' '.join(branches)} END")
+def keyword_level(label: str, lowered: str) -> Column:
+    """The level that the column ``label`` names, or null. The column ``lowered`` holds it in lower case.
+
+    Nearly all labels have no combining mark, and for them a plain substring search is enough.
+    """
+    levels = LEVEL_KEYWORDS.items()
+    plain = " ".join(f"WHEN contains({lowered}, '{word}') THEN '{level}'" for word, level in levels)
+    marked = " ".join(f"WHEN {label} RLIKE '{any_spelling(word)}' THEN '{level}'" for word, level in levels)
+    return F.expr(f"if({label} RLIKE '{COMBINING_MARK}', CASE {marked} END, CASE {plain} END)")
 
 
 def year_in_label(label: Column) -> Column:

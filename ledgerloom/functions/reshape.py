@@ -20,3 +20,12 @@ def melt(columns: Iterable[str], name: str, value: str) -> Column:
     """One output row per column, holding its ``name`` and its ``value``, null or not."""
     pairs = ", ".join(f"struct('{column}' AS {name}, {column} AS {value})" for column in columns)
     return F.inline(F.expr(f"array({pairs})"))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generator of exactly one row, for use as a whole column.
+
+    The optimizer copies an ordinary column's expression into every filter on it, once for each mention. It
+    leaves a generated column alone, and still pushes filters on the other columns down to the scan.
+    """
+    return F.explode(F.array(value))

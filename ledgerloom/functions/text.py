@@ -1,6 +1,8 @@
 """Unicode handling for Vietnamese text."""
 
 import unicodedata
+from functools import cache
+from itertools import permutations, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 # Java's \s is ASCII only; this class also holds no-break and other Unicode spaces.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+_MARKS = [chr(point) for point in range(0x300, 0x370)]
+COMBINING_MARK = f"[{_MARKS[0]}-{_MARKS[-1]}]"
+
 # The Vietnamese vowels, and the grave, acute, hook, tilde and dot tone marks that each can carry.
 _VOWELS = "aăâeêioôơuưy"
 _TONES = "\u0300\u0301\u0309\u0303\u0323"
@@ -19,14 +24,39 @@ def folded(text: Column) -> Column:
     """Text in NFC and lower case, so that equal words compare equal. Null becomes the empty string.
 
     Spark has no normalization function, so this calls the ICU library that Spark ships for its
-    collations, which keeps the work inside the JVM.
+    collations, which keeps the work inside the JVM. Spark pushes no filter past such a call; to search for
+    known words, use :func:`any_spelling` instead.
     """
     normalizer, method, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.lit(False)
     return F.lower(F.java_method(normalizer, method, F.coalesce(text, F.lit("")), compatibility))
 
 
+def any_spelling(words: str) -> str:
+    """A pattern found in the texts whose NFC form contains ``words`` in any case. They are letters and spaces in NFC.
+
+    A letter may be composed, decomposed or in between, and the last must not be followed by a mark that would
+    make it another letter: "doanh thú" does not contain "doanh thu".
+    """
+
+    def ending(letter: str) -> str:
+        changing = [mark for mark in _MARKS if unicodedata.normalize("NFC", letter + mark)[0] != letter]
+        return _spellings(letter) + "".join(f"(?!{mark})" for mark in changing)
+
+    return f"(?iu:{''.join(map(_spellings, words[:-1]))})(?:{ending(words[-1].lower())}|{ending(words[-1].upper())})"
+
+
 def slug(name: Column) -> Column:
     """A name as it appears in an address: unaccented, lower case, hyphenated. Null for a blank name."""
     plain = F.translate(F.lower(name), _ACCENTED + "đ ", _UNACCENTED + "d-")
     words = F.regexp_extract_all(F.regexp_replace(plain, r"[^\p{L}\p{N}-]+", ""), F.lit("[^-]+"), 0)
     return F.when(name.rlike(f"[^{WHITE_SPACE}]"), F.array_join(words, "-"))
+
+
+@cache
+def _spellings(letter: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", letter)
+    synonyms = [[each for each in _MARKS if unicodedata.normalize("NFD", each) == mark] for mark in marks]
+    decomposed = [base + "".join(order) for chosen in product(*synonyms) for order in permutations(chosen)]
+    partly = {unicodedata.normalize("NFC", each[:end]) + each[end:] for each in decomposed for end in (1, 2, 3)}
+    equivalent = sorted(each for each in partly if unicodedata.normalize("NFC", each) == letter)
+    return f"(?:{'|'.join(equivalent)})" if marks else letter

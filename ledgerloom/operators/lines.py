@@ -12,57 +12,23 @@ from ledgerloom.figures import LEVELS
 from ledgerloom.functions.dates import fiscal_year
 from ledgerloom.functions.labels import keyword_level, year_in_label
 from ledgerloom.functions.numbers import finite, lenient_amount, or_zero, relative_change, strict_amount
-from ledgerloom.functions.text import folded
-from ledgerloom.operators.skew import bytes_in_memory, join_lookup
-from ledgerloom.sources.storage import estimated_bytes, materialize
+from ledgerloom.functions.reshape import computed_once
+from ledgerloom.operators.skew import join_lookup
 
 FIGURE_KEY = ("symbol", "metric", "year")
 
-# Together these hold the broadcast of headings to about 25 MB.
-FREQUENT_HEADINGS = 100_000
-HEADING_BYTES = 256
-# Below about a million stored lines, finding the distinct headings takes longer than it saves.
-LOOKUP_FROM_BYTES = 10 * 2**20
-
 
 def with_level(rows: DataFrame, label: str = "metric", level: str = "level") -> DataFrame:
     """Add the ``level`` that each row's ``label`` names, or null."""
-    prepared = rows.withColumn("_folded", folded(F.col(label)))
-    return prepared.withColumn(level, keyword_level("_folded")).drop("_folded")
-
-
-def read_headings(lines: DataFrame) -> DataFrame:
-    """Add the ``fiscal_year`` and ``level`` that each line's heading, its year and label, stands for."""
-    return with_level(lines.withColumn("fiscal_year", fiscal_year(F.col("year").cast("string"))))
-
-
-def look_up_headings(lines: DataFrame, frequent_headings: int = FREQUENT_HEADINGS) -> DataFrame:
-    """The result of :func:`read_headings`, twice as fast for a large table.
-
-    A few thousand headings make up nearly all lines, so each is read once and then looked up. If there
-    are too many to broadcast, only the most frequent are, and the other lines are read one by one.
-    """
-    keyed = lines.selectExpr("*", "coalesce(metric, '') AS _label", "coalesce(string(year), '') AS _year")
-    key = ["_label", "_year"]
-    headings = materialize(keyed.groupBy(key).count(), "headings")
-
-    def looked_up(known: DataFrame) -> DataFrame:
-        meanings = read_headings(known.selectExpr(*key, "_label AS metric", "_year AS year"))
-        return keyed.join(F.broadcast(meanings.drop("metric", "year")), key).drop(*key)
-
-    if bytes_in_memory(headings) <= frequent_headings * HEADING_BYTES:
-        return looked_up(headings)
-    short = headings.where(F.octet_length(F.concat(*key)) <= HEADING_BYTES)
-    frequent = short.orderBy(F.desc("count"), *key).limit(frequent_headings)
-    return looked_up(frequent).union(read_headings(keyed.join(F.broadcast(frequent), key, "anti").drop(*key)))
+    lowered = rows.withColumn("_lowered", computed_once(F.lower(label)))
+    return lowered.withColumn(level, computed_once(keyword_level(label, "_lowered"))).drop("_lowered")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fiscal_year``, ``level`` and ``amount``. Year and value may be text or numbers."""
     value = F.col("value")
     is_text = dict(lines.dtypes)["value"] == "string"
-    is_large = not lines.isStreaming and estimated_bytes(lines) >= LOOKUP_FROM_BYTES
-    headed = look_up_headings(lines) if is_large else read_headings(lines)
+    headed = with_level(lines.withColumn("fiscal_year", computed_once(fiscal_year(F.col("year").cast("string")))))
     return headed.withColumn("amount", lenient_amount(value) if is_text else or_zero(finite(value.cast("double"))))
 
 
@@ -95,13 +61,19 @@ def winning_lines(usable: DataFrame) -> DataFrame:
     """The winner for each company, level and year, and in ``lines_seen`` how many lines competed.
 
     This is an aggregate rather than a window, so a company's repeats merge before the shuffle, and it
-    applies to a stream as it is.
+    applies to a stream as it is. Day and line number are packed into one decimal, because comparing a struct
+    would make Spark sort the lines.
     """
-    winner = F.max(F.struct(*line_precedence(), "line_no", "value"))
+    precedence = f"coalesce(unix_date(crawled_date), {-(2**31)}) * {2**64}BD - line_no"
     return (
-        usable.groupBy(*FIGURE_KEY)
-        .agg(winner.alias("winner"), F.count("*").alias("lines_seen"))
-        .select(*FIGURE_KEY, "winner.value", "winner.line_no", "winner.crawled_date", "lines_seen")
+        usable.withColumn("precedence", F.expr(precedence))
+        .groupBy(*FIGURE_KEY)
+        .agg(
+            F.max_by("value", "precedence").alias("value"),
+            F.max_by("line_no", "precedence").alias("line_no"),
+            F.max("crawled_date").alias("crawled_date"),
+            F.count("*").alias("lines_seen"),
+        )
     )
 
 

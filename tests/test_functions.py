@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import unicodedata
 from datetime import date, datetime
 
 import pytest
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, numbers
 from ledgerloom.functions.csv_text import csv_cells, csv_record, csv_records
-from ledgerloom.functions.labels import year_in_label
+from ledgerloom.functions.labels import LEVEL_KEYWORDS, year_in_label
 from ledgerloom.functions.text import slug
-from ledgerloom.operators.lines import look_up_headings, read_headings, with_level
-from ledgerloom.sources.tables import read_table
+from ledgerloom.operators.lines import with_level
+from ledgerloom.session import small_table
 from tests.odd_rows import BYTE_ORDER_MARK, NO_BREAK, decomposed
-from tests.support import assert_same_rows
 
 CASES = {
     numbers.strict_amount: {
@@ -77,10 +77,23 @@ def test_the_first_keyword_in_a_label_names_its_level(spark):
     assert dict(with_level(labels).collect()) == levels
 
 
-@pytest.mark.parametrize("frequent_headings", [50, 100_000])
-def test_looking_up_headings_changes_no_line(spark, rough_dir, frequent_headings):
-    lines = read_table(spark, rough_dir, "statement_lines")
-    assert_same_rows(look_up_headings(lines, frequent_headings), read_headings(lines))
+def test_composed_decomposed_and_mixed_labels_name_the_level_of_their_normal_form(spark):
+    generator, marks = random.Random(3), "\u0300\u0301\u0302\u0309\u031b\u0323\u0331\u0341"
+
+    def respelled(letter: str) -> str:
+        base, *own = decomposed(generator.choice([letter, letter.upper()]))
+        spelled = base + "".join(generator.sample(own, len(own)))
+        cut = generator.randint(1, 3)
+        return unicodedata.normalize("NFC", spelled[:cut]) + spelled[cut:]
+
+    def level_of(label: str) -> str | None:
+        normal = unicodedata.normalize("NFC", label).lower()
+        return next((level for keyword, level in LEVEL_KEYWORDS.items() if keyword in normal), None)
+
+    phrases = (" ".join(generator.sample(list(LEVEL_KEYWORDS), generator.randint(1, 2))) for _ in range(3000))
+    labels = {"".join(map(respelled, phrase)) + generator.choice(["", *marks]) for phrase in phrases}
+    found = with_level(small_table(spark, "metric string", [(label,) for label in labels]))
+    assert dict(found.collect()) == {label: level_of(label) for label in labels}
 
 
 def test_csv_text_survives_both_directions(spark):

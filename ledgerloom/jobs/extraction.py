@@ -10,7 +10,6 @@ from ledgerloom.operators import crawl, listing, pages
 from ledgerloom.operators.companies import with_name
 from ledgerloom.operators.panel import build_panel, latest_rows, with_year_count
 from ledgerloom.operators.scores import with_altman_score
-from ledgerloom.operators.skew import join_lookup
 from ledgerloom.session import concurrently
 from ledgerloom.sources.sinks import Output, by_company
 from ledgerloom.sources.storage import materialize
@@ -82,8 +81,7 @@ def process_crawl(
     chosen = stages.table("chosen_pages", list_companies)
 
     def parse_chosen(parse: Callable[[DataFrame], DataFrame], id_column: str) -> DataFrame:
-        ids = chosen.select(F.col(id_column).alias("page_id")).dropna()
-        return materialize(parse(join_lookup(_stored_pages(spark, input_dir), ids, ["page_id"], "semi")), "pages")
+        return materialize(crawl.parse_only(parse, _stored_pages(spark, input_dir), chosen.select(id_column)), "pages")
 
     def write_statements() -> None:
         parsed = parse_chosen(pages.parse_statement_pages, "statement_page_id")

@@ -1,10 +1,13 @@
 """The addresses that a crawl visits, matched against the pages that it has stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.reshape import stack
 from ledgerloom.functions.text import slug
+from ledgerloom.operators.skew import probably_in
 
 BASE_URL = "https://finance.example"
 PAGE_KINDS = ("statement", "overview", "news")
@@ -72,6 +75,12 @@ def choose_pages(listed: DataFrame, pages: DataFrame, base_url: str = BASE_URL)
     return chosen.select("symbol", "exchange", "statement_page_id", "news_page_id")
 
 
+def parse_only(parse: Callable[[DataFrame], DataFrame], pages: DataFrame, page_ids: DataFrame) -> DataFrame:
+    """Parse the pages with these ids. Bodies are picked at the scan, and only what they gave is joined exactly."""
+    wanted = page_ids.toDF("page_id").dropna()
+    return parse(probably_in(pages, wanted)).join(wanted, "page_id", "semi")
+
+
 def crawl_yield(chosen: DataFrame, lines: DataFrame, news: DataFrame, profiles: DataFrame) -> DataFrame:
     """What each company's chosen pages gave.
 

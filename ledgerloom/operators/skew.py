@@ -10,6 +10,8 @@ from ledgerloom.sources.storage import materialize
 # A key with more rows than this is shared among several tasks.
 HOT_KEY_ROWS = 50_000
 BROADCAST_BYTES = 64 * 2**20
+# At most half of that when broadcast. With five million keys, about one other row in twenty gets through.
+BLOOM_WORDS = 2**19
 
 _SALTED_KEYS = 10_000
 _STREAM_SALTS = 16
@@ -61,6 +63,20 @@ def join_lookup(
     )
 
 
+def probably_in(rows: DataFrame, keys: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """The rows that match a row of ``keys``, and a few others, without moving any of them.
+
+    This is a Bloom filter of at most ``words`` 64-bit words, in one of which each key sets three bits. It is
+    broadcast however many keys there are: more keys only let more other rows through. Wide rows can so be thinned
+    out at the scan, and joined exactly once they are narrow.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def fill_gaps(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerloom.jobs.panel import build_statement_panel
 from ledgerloom.operators import lines, pages
+from ledgerloom.operators.crawl import parse_only
 from ledgerloom.operators.display import display_panel, trend_arrays
 from ledgerloom.operators.features import early_features, scaled_vectors
 from ledgerloom.operators.panel import build_panel
+from ledgerloom.operators.rankings import leaders
 from ledgerloom.operators.risk import assess_risk
 from ledgerloom.plans import archive, filings, market, risk, statements
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_same_rows, defined, physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -30,13 +34,38 @@ def test_company_reports_merge_lines_before_two_shuffles_and_run_no_python(spark
     assert not re.search("Python|MapIn|SortAggregate", plan)
 
 
-def test_a_large_table_gives_the_same_panel_by_lookup(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(lines, "LOOKUP_FROM_BYTES", 0)
-    panel = build_panel(read_table(spark, rough_dir, "statement_lines"))
-    per_line, per_heading = physical_plan(panel).split("BroadcastExchange")
-    assert "Normalizer" in per_heading
-    assert "Normalizer" not in per_line
-    assert_same_rows(panel, defined("statement_panel", rough_dir))
+def test_a_filter_on_one_company_reaches_the_scan_of_the_lines(spark, rough_dir):
+    plan = physical_plan(risk.altman_health_score(spark, rough_dir).where("symbol = 'ZOVA9'"))
+    assert "EqualTo(symbol,ZOVA9)" in plan
+
+
+def test_the_panel_job_scans_the_lines_twice(spark, rough_dir, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def count_scans(writer, path):
+        scans.append(len(re.findall(r"FileScan parquet \[[^]]*metric#", physical_plan(writer._df))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_scans)
+    build_statement_panel(spark, rough_dir)
+    assert sum(scans) == 2
+
+
+def test_winning_lines_are_found_without_sorting(spark, rough_dir):
+    plan = physical_plan(lines.canonical_lines(read_table(spark, rough_dir, "statement_lines")))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+
+
+def test_chosen_pages_are_picked_without_shuffling_a_body_even_if_nothing_is_broadcast(spark, rough_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = read_table(session, rough_dir, "raw_pages")
+    chosen = parse_only(pages.parse_statement_pages, stored, session.range(0, 10_000, 2))
+    after_parsing, before_parsing = physical_plan(chosen).split("MapInArrow")
+    assert "SortMergeJoin" in after_parsing and "body" not in after_parsing
+    assert "Exchange" not in before_parsing.partition("FileScan")[0]
+    expected = stored.where("kind = 'statement' AND page_id % 2 = 0 AND page_id BETWEEN 0 AND 9999")
+    assert_same_rows(chosen.select("page_id"), expected.select("page_id").distinct())
 
 
 def test_page_bodies_are_parsed_once_and_never_shuffled(spark, rough_dir):
@@ -54,5 +83,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, rough_dir):
 
 
 def test_rankings_are_cut_before_they_are_gathered(spark, rough_dir):
-    assert "TakeOrderedAndProject(limit=20" in physical_plan(risk.leaderboard(spark, rough_dir))
+    assert "TakeOrderedAndProject(limit=20" in physical_plan(leaders(statements.statement_panel(spark, rough_dir)))
+    assert "PushedFilters: [In(symbol" in physical_plan(risk.leaderboard(spark, rough_dir))
     assert "row_number(), 20, Partial" in physical_plan(market.industry_leaderboards(spark, rough_dir))

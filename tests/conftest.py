@@ -17,6 +17,8 @@ def pytest_addoption(parser):
 
 
 def data_folder(request, usual_scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", None) or usual_scale))
 
 

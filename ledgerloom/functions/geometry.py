@@ -1,33 +1,34 @@
-"""NumPy distances for one batch of points, used inside the clustering tasks."""
-
-from collections.abc import Sequence
+"""NumPy distances between a block of companies and a block of cells, used inside the silhouette's tasks."""
 
 import numpy as np
 
-
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per point and a column per centre."""
-    squares = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
-    return np.maximum(squares - 2 * points @ centres.T, 0)
+_DISTANCES_AT_ONCE = 2**20
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre."""
-    return (points @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
+def distance_sums(points: np.ndarray, cells: np.ndarray, cluster_starts: np.ndarray) -> np.ndarray:
+    """Lower and upper bounds on each point's summed distance to the members of each cluster.
 
+    A cell is a row of size, variance and mean, and a cluster's cells follow each other. By Jensen's inequality,
+    the mean distance to a cell's members lies between the distance to their mean and their root mean square.
+    """
+    sizes, variances, means = cells[:, 0], cells[:, 1], cells[:, 2:]
+    lengths = np.square(points).sum(axis=1)[:, None] + np.square(means).sum(axis=1)
+    squares = np.maximum(lengths - 2 * points @ means.T, 0)
+    return np.add.reduceat(np.sqrt([squares, squares + variances]) * sizes, cluster_starts, axis=2)
 
-def cluster_sums(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
-    """Per centre of each run, over its nearest points: their count, squared length and coordinates, summed."""
-    terms = np.column_stack([np.ones(len(points)), np.square(points).sum(axis=1), points])
-    memberships = (nearest(points, centres) == np.arange(len(centres))[:, None] for centres in runs)
-    return np.vstack([membership @ terms for membership in memberships])
 
+def mean_distance_bounds(
+    points: np.ndarray, clusters: np.ndarray, cells: np.ndarray, cell_clusters: np.ndarray
+) -> np.ndarray:
+    """Per point, bounds on its mean distance to the rest of its own cluster, then to the nearest other one.
 
-def spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Pick ``count`` of the distinct points by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    picked = [points[random.integers(len(points))]]
-    gaps = np.inf
-    while len(picked) < count:
-        gaps = np.minimum(gaps, np.square(points - picked[-1]).sum(axis=1))
-        picked.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-    return np.array(picked)
+    ``cells`` are sorted by ``cell_clusters``. Where they have no such cluster, the bounds are infinite.
+    """
+    names, starts = np.unique(cell_clusters, return_index=True)
+    sizes, parts = np.add.reduceat(cells[:, 0], starts), []
+    for rows in np.array_split(np.arange(len(points)), len(points) * len(cells) // _DISTANCES_AT_ONCE + 1):
+        is_own = clusters[rows, None] == names
+        means = distance_sums(points[rows], cells, starts) / np.maximum(sizes - is_own, 1)
+        sides = (is_own & (sizes > 1), ~is_own)
+        parts.append(np.vstack([means.min(axis=2, where=side, initial=np.inf) for side in sides]))
+    return np.hstack(parts)

@@ -1,29 +1,33 @@
-"""K-means segmentation of companies, best of several starts.
+"""K-means segmentation of companies: the best of several MLlib fits, each seeded from all rows by k-means||.
 
-MLlib fits one start for one ``k`` at a time, so comparing nine cluster counts with ten starts each would
-scan the companies some 2,400 times. Here all starts advance together: one scan per iteration sums every
-start's clusters inside the tasks, and Spark adds up these partial sums.
+A small group far from the others is easily missed by every random start, because a large group soaks up the draws.
+So one more candidate competes: a much finer clustering, whose clusters are merged by Ward's rule.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.figures import COMPANY_FEATURES
-from ledgerloom.functions import geometry
+from ledgerloom.models.layout import in_stable_order
+from ledgerloom.session import concurrently
 
 STARTS = 10
 MAX_ITERATIONS = 300
 SEED = 42
-
-# Starting centres are drawn from at most this many distinct profiles. The iterations use all companies.
-SEEDING_PROFILES = 2048
-# A start has settled when its centres' squared moves add up to less than this share of the variance.
+# A fit has settled when its centres' squared moves add up to less than this share of the features' variance.
 TOLERANCE = 1e-4
+SPARE_CLUSTERS = 24
+
+_FINE_ITERATIONS = 10
+_MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,26 @@ class Segmentation:
     sizes: np.ndarray
     inertia: float
 
+    @classmethod
+    def around(cls, anchors: np.ndarray, profiles: DataFrame) -> "Segmentation":
+        """Measure the clusters of these anchors in one aggregation. An anchor without members is left out."""
+        scatter = F.count("*") * sum(map(F.var_pop, COMPANY_FEATURES))
+        by_cluster = profiles.groupBy(_nearest(_matrix(anchors)).alias("cluster"))
+        table = np.array(sorted(by_cluster.agg(F.count("*"), scatter, *map(F.avg, COMPANY_FEATURES)).collect()))
+        return cls(anchors[table[:, 0].astype(int)], table[:, 3:], table[:, 1], float(table[:, 2].sum()))
+
+    def coarsened(self) -> Iterator["Segmentation"]:
+        """This one, then ever fewer clusters, each time merging the two whose union adds least to the inertia."""
+        centres, sizes, inertia = self.centres, self.sizes, self.inertia
+        while len(sizes) > 1:
+            yield Segmentation(centres, centres, sizes, inertia)
+            added, *pair = min(
+                (np.square(centres[a] - centres[b]).sum() / (1 / sizes[a] + 1 / sizes[b]), a, b)
+                for a, b in combinations(range(len(sizes)), 2)
+            )
+            centres = np.vstack([np.delete(centres, pair, axis=0), np.average(centres[pair], 0, sizes[pair])])
+            sizes, inertia = np.append(np.delete(sizes, pair), sizes[pair].sum()), inertia + added
+
     def renumbered(self) -> "Segmentation":
         """The most indebted cluster last and the others by falling revenue, so that numbers have meaning."""
         debt, revenue = (self.centres[:, COMPANY_FEATURES.index(name)] for name in ("debt_ratio", "revenue"))
@@ -49,83 +73,71 @@ def fit_segmentations(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
-    seeding_profiles: int = SEEDING_PROFILES,
 ) -> dict[int, Segmentation]:
-    """The start with the lowest inertia for each ``k`` that does not exceed the distinct profiles.
+    """The candidate with the lowest inertia for each ``k`` from 2 up that does not exceed the distinct profiles.
 
-    A start that ends with an empty cluster is passed over. ``features`` is read once per iteration and
-    is best a stored table.
+    All fits run side by side on one cached copy of the features. Only centres and sizes are collected.
     """
-    profiles = features.select(*COMPANY_FEATURES)
-    drawn = profiles.distinct().orderBy(F.xxhash64(F.lit(seed), *COMPANY_FEATURES)).limit(seeding_profiles)
-    sample = np.array(drawn.collect())
-    counts = [k for k in cluster_counts if k <= len(sample)]
+    variance = sum(map(F.var_pop, COMPANY_FEATURES)) / len(COMPANY_FEATURES)
+    count, spread = features.select(F.count("*"), variance).first()
+    counts = [k for k in cluster_counts if k <= count]
     if not counts:
         return {}
-
-    tolerance = TOLERANCE * sample.var(axis=0).mean()
-    seeds = [
-        geometry.spread_out(sample, k, np.random.default_rng([seed, k, start]))
-        for k in counts
-        for start in range(starts)
-    ]
-    # Settling the seeds on the sample first saves scans of all companies (Bradley and Fayyad, 1998).
-    warm = _iterate(lambda runs: geometry.cluster_sums(sample, runs), seeds, tolerance, max_iterations)
-    fits = _iterate(lambda runs: _scan(profiles, runs), [fit.centres for fit in warm], tolerance, max_iterations)
-    best: dict[int, Segmentation] = {}
-    for fit in sorted(fits, key=lambda fit: (len(fit.sizes), fit.inertia)):
-        if fit.sizes.all():
-            best.setdefault(len(fit.sizes), fit.renumbered())
-    return best
+    profiles = in_stable_order(features.select("symbol", *COMPANY_FEATURES), "symbol", count, _MIN_ROWS_PER_TASK)
+    profiles = VectorAssembler(inputCols=list(COMPANY_FEATURES), outputCol="features").transform(profiles).persist()
+
+    def fit(k: int, start: int, iterations: int = max_iterations) -> tuple[float, np.ndarray]:
+        # Unlike the block solver, the row solver copes with a seeding that found fewer than k distinct profiles.
+        smallest_move = (TOLERANCE * spread / k) ** 0.5
+        model = KMeans(k=k, seed=seed + start, maxIter=iterations, tol=smallest_move, solver="row").fit(profiles)
+        return model.summary.trainingCost, np.array(model.clusterCenters())
+
+    def merged_from_fine() -> list[tuple[float, np.ndarray]]:
+        _, centres = fit(max(counts) + SPARE_CLUSTERS, starts, _FINE_ITERATIONS)
+        return [(each.inertia, each.centres) for each in Segmentation.around(centres, profiles).coarsened()]
+
+    def settled(anchors: np.ndarray) -> Segmentation:
+        result = Segmentation.around(anchors, profiles)
+        for _ in range(max_iterations):
+            if np.square(result.centres - result.anchors).sum() <= TOLERANCE * spread:
+                break
+            result = Segmentation.around(result.centres, profiles)
+        return result.renumbered()
+
+    try:
+        runs = [partial(fit, k, start) for k in counts for start in range(starts)]
+        merged, *fitted = concurrently(features.sparkSession, merged_from_fine, *runs)
+        best = {len(centres): centres for _, centres in sorted(merged + fitted, key=lambda each: -each[0])}
+        reached = [k for k in counts if k in best]
+        results = concurrently(features.sparkSession, *(partial(settled, best[k]) for k in reached))
+    finally:
+        profiles.unpersist()
+    return {k: result for k, result in zip(reached, results, strict=True) if len(result.sizes) == k}
 
 
 def assign_clusters(features: DataFrame, segmentations: Mapping[int, Segmentation]) -> DataFrame:
     """Each company once per ``k``, with its features, its ``cluster`` and its ``distance`` to the centre."""
-    columns = list(COMPANY_FEATURES)
-    fitted = [(k, each.anchors, each.centres) for k, each in segmentations.items()]
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            points = batch[columns].to_numpy()
-            for k, anchors, centres in fitted:
-                cluster = geometry.nearest(points, anchors)
-                distance = np.linalg.norm(points - centres[cluster], axis=1)
-                yield batch.assign(k=k, cluster=cluster, distance=distance)
-
-    companies = features.select("symbol", *columns)
-    return companies.mapInPandas(assign, f"{companies.schema.toDDL()}, k int, cluster int, distance double")
-
-
-def _iterate(
-    cluster_sums: Callable[[list[np.ndarray]], np.ndarray],
-    seeds: list[np.ndarray],
-    tolerance: float,
-    max_iterations: int,
-) -> list[Segmentation]:
-    """Lloyd's algorithm for many starts at once. A start that has settled drops out of later passes."""
-    fits: dict[int, Segmentation] = {}
-    moving = dict(enumerate(seeds))
-    for _ in range(max_iterations):
-        ends = np.cumsum([len(anchors) for anchors in moving.values()])
-        sums_by_start = np.split(cluster_sums(list(moving.values())), ends[:-1])
-        for (start, anchors), sums in zip(list(moving.items()), sums_by_start, strict=True):
-            sizes, squares, totals = sums[:, 0], sums[:, 1], sums[:, 2:]
-            centres = np.divide(totals, sizes[:, None], out=anchors.copy(), where=sizes[:, None] > 0)
-            inertia = max(float(squares.sum() - (totals * centres).sum()), 0.0)
-            fits[start], moving[start] = Segmentation(anchors, centres, sizes, inertia), centres
-            if np.square(centres - anchors).sum() <= tolerance:
-                del moving[start]
-        if not moving:
-            break
-    return list(fits.values())
-
-
-def _scan(profiles: DataFrame, runs: list[np.ndarray]) -> np.ndarray:
-    """:func:`geometry.cluster_sums` over all companies. A task emits one row per sum, whatever it reads."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.ravel(sum(geometry.cluster_sums(batch.to_numpy(), runs) for batch in batches))
-        yield pd.DataFrame({"slot": np.arange(len(sums)), "total": sums.astype(float)})
-
-    totals = profiles.mapInPandas(partial_sums, "slot int, total double").groupBy("slot").sum("total")
-    return totals.toArrow().sort_by("slot")[1].to_numpy().reshape(-1, len(profiles.columns) + 2)
+    fits = [F.struct(F.lit(k), _matrix(each.anchors), _matrix(each.centres)) for k, each in segmentations.items()]
+    fields = "k int, anchors array<array<double>>, centres array<array<double>>"
+    distance = F.sqrt(_squared_distance(F.col("centres")[F.col("cluster")]))
+    return (
+        features.select("symbol", *COMPANY_FEATURES, F.inline(F.array(*fits).cast(f"array<struct<{fields}>>")))
+        .withColumn("cluster", _nearest(F.col("anchors")))
+        .select("symbol", *COMPANY_FEATURES, "k", "cluster", distance.alias("distance"))
+    )
+
+
+def _matrix(rows: np.ndarray) -> Column:
+    """One expression, which is much faster to build than a literal for each number."""
+    arrays = (f"array({', '.join(f'{value!r}D' for value in row)})" for row in rows.tolist())
+    return F.expr(f"array({', '.join(arrays)})")
+
+
+def _nearest(centres: Column) -> Column:
+    gaps = F.transform(centres, lambda centre, number: F.struct(_squared_distance(centre), number.alias("number")))
+    return F.array_min(gaps)["number"]
+
+
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with(F.array(*COMPANY_FEATURES), centre, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

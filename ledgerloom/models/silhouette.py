@@ -1,114 +1,129 @@
-"""The mean Euclidean silhouette (Rousseeuw, 1987), in time linear in the number of companies.
-
-The exact measure needs the distance between all pairs, and MLlib's shortcut only works for squared
-distances, which give quite different numbers. Here every cluster is cut into small cells, each summarized
-by its size, mean and variance over all of its members. Every company is then measured against every
-cell by the root mean square distance to the cell's members, which those three figures give exactly. That
-is slightly above the mean distance; the silhouette moves by a few thousandths. A cluster with no more
-members than cells is measured exactly.
+"""The mean Euclidean silhouette (Rousseeuw, 1987), within a proven tolerance and without comparing all pairs.
+
+The exact measure needs the distance between all pairs, and MLlib's shortcut only works for squared distances,
+which give quite different numbers. Here every cluster is cut into cells, each summarized by the size, mean and
+variance of all its members. These bound a company's mean distance to a cluster from both sides, and so they bound
+the silhouette. Cells are cut further until the bounds are close enough, which at the latest they are when every
+cell holds one profile. So it is the data that decides how many cells there are, and none is collected.
 """
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.figures import COMPANY_FEATURES
 from ledgerloom.functions import geometry
+from ledgerloom.operators.skew import join_lookup
+from ledgerloom.sources.storage import materialize
 
-CELLS_PER_CLUSTER = 256
-# Cells are broadcast, about 100 bytes each. More than this are handled in several passes.
-CELLS_PER_PASS = 100_000
+TOLERANCE = 0.02
+# A task measures about this many companies against about this many cells.
+BLOCK_ROWS = 50_000
 
 _CLUSTER = ["k", "cluster"]
-_FEATURES = list(COMPANY_FEATURES)
+_CELL = [*_CLUSTER, "cell"]
+_SUMMARY = ["size", "variance", *(f"mean_{name}" for name in COMPANY_FEATURES)]
+_BOUNDS = ["own_low", "own_high", "other_low", "other_high"]
+# A cell is cut at its mean along this many of its widest features at once.
+_FEATURES_PER_CUT = 4
+_FIRST_CUTS = 3
 # Distances below this are floating-point noise between equal profiles.
 _ZERO_DISTANCE = 1e-6
 
 
-def silhouettes(
-    members: DataFrame, cells_per_cluster: int = CELLS_PER_CLUSTER, cells_per_pass: int = CELLS_PER_PASS
-) -> DataFrame:
+def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per cluster: its ``companies``, their mean ``silhouette``, and the ``overall_silhouette``.
 
-    ``members`` has ``symbol``, ``cluster`` and the features, and ``k`` to tell apart clusterings that are
-    measured together. It is read several times and is best a stored table. A company alone in its
-    cluster scores 0; a clustering with a single cluster has no silhouette.
+    Both are within ``tolerance`` of the exact values on any data. ``members`` has ``symbol``, ``cluster`` and the
+    features, and ``k`` to tell apart clusterings that are measured together; it is best a stored table. A company
+    alone in its cluster scores 0, and a clustering with a single cluster has no silhouette.
     """
-    sizes = members.groupBy(_CLUSTER).count()
-    cell_count = sizes.selectExpr(f"sum(least(count, {cells_per_cluster}))").first()[0]
-    passes = math.ceil((cell_count or 1) / cells_per_pass)
-    clusters_by_pass = (members.where(F.pmod(F.xxhash64(*_CLUSTER), passes) == each) for each in range(passes))
-    distances = reduce(
-        DataFrame.union, (_mean_distances(members, _cells(some, cells_per_cluster)) for some in clusters_by_pass)
-    )
-    if passes > 1:
-        distances = distances.groupBy(*_CLUSTER, "symbol").agg(
-            F.max("own").alias("own"), F.min("other").alias("other")
-        )
-    score = f"""
-        CASE WHEN other IS NULL THEN NULL
-             WHEN own IS NULL OR greatest(own, other) < {_ZERO_DISTANCE} THEN 0
-             ELSE (other - own) / greatest(own, other) END"""
+    placed, finished = members.select(*_CLUSTER, "symbol", *COMPANY_FEATURES, F.expr("0L AS cell")), []
+    cuts = _FIRST_CUTS
+    while True:
+        for _ in range(cuts):
+            placed = _cut(placed)
+        placed, cuts = materialize(placed, "placed"), 1
+        bounds = materialize(_cluster_bounds(placed, _cells(placed), block_rows), "silhouettes")
+        too_wide = [row.k for row in bounds.where(f"high - low > {2 * tolerance}").select("k").distinct().collect()]
+        finished.append(bounds.where(~F.col("k").isin(too_wide)))
+        if not too_wide:
+            break
+        placed = placed.where(F.col("k").isin(too_wide))
+
+    # The estimate is usually far closer than the bounds. It is only moved if that is needed for the promise.
+    silhouette = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D) AS silhouette"
     overall = "sum(companies * silhouette) OVER (PARTITION BY k) / sum(companies) OVER (PARTITION BY k)"
-    return (
-        distances.groupBy(_CLUSTER)
-        .agg(F.count("*").alias("companies"), F.avg(F.expr(score)).alias("silhouette"))
-        .withColumn("overall_silhouette", F.expr(overall))
+    clusters = reduce(DataFrame.union, finished).selectExpr(*_CLUSTER, "companies", silhouette)
+    return clusters.withColumn("overall_silhouette", F.expr(overall))
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    widths = ", ".join(f"struct(-var_pop({name}), {place} AS place)" for place, name in enumerate(COMPANY_FEATURES))
+    figures = [
+        "count(*) AS size",
+        " + ".join(f"var_pop({name})" for name in COMPANY_FEATURES) + " AS variance",
+        *(f"avg({name}) AS mean_{name}" for name in COMPANY_FEATURES),
+        f"aggregate(slice(sort_array(array({widths})).place, 1, {_FEATURES_PER_CUT}), 0,"
+        " (bits, place) -> bits | shiftleft(1, place)) AS widest",
+    ]
+    return materialize(placed.groupBy(_CELL).agg(*map(F.expr, figures)), "cells")
+
+
+def _cut(placed: DataFrame) -> DataFrame:
+    sides = " | ".join(f"if({name} > mean_{name}, {1 << place}, 0)" for place, name in enumerate(COMPANY_FEATURES))
+    joined = join_lookup(placed, _cells(placed), _CELL, "inner")
+    return joined.withColumn("cell", F.expr(f"xxhash64(cell, ({sides}) & widest)")).select(placed.columns)
+
+
+def _cluster_bounds(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
+    """Per cluster: ``low`` and ``high`` bounds on its silhouette, and an ``estimate`` in between."""
+
+    def mean_score(own: str, other: str) -> str:
+        return f"""
+            avg(CASE WHEN other_low = double('inf') THEN NULL
+                     WHEN own_low = double('inf') OR greatest({own}, {other}) < {_ZERO_DISTANCE} THEN 0
+                     ELSE ({other} - {own}) / greatest({own}, {other}) END)"""
+
+    # The true mean distance tends to lie nearer the upper bound.
+    own, other = (f"(0.2D * {side}_low + 0.8D * {side}_high)" for side in ("own", "other"))
+    return _company_bounds(placed, cells, block_rows).groupBy(_CLUSTER).agg(
+        F.count("*").alias("companies"),
+        F.expr(mean_score("own_high", "other_low")).alias("low"),
+        F.expr(mean_score("own_low", "other_high")).alias("high"),
+        F.expr(mean_score(own, other)).alias("estimate"),
     )
 
 
-def _cells(members: DataFrame, cells_per_cluster: int) -> dict[tuple, np.ndarray]:
-    """Per cluster, a row of size, variance and mean for each cell: the members nearest one of its anchors."""
-    draw = F.row_number().over(Window.partitionBy(_CLUSTER).orderBy(F.xxhash64("symbol"), "symbol"))
-    drawn = members.withColumn("draw", draw).where(F.col("draw") <= cells_per_cluster)
-    anchors = members.sparkSession.sparkContext.broadcast(_by_cluster(drawn, _FEATURES))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cluster, rows in batch.groupby(_CLUSTER):
-                yield rows.assign(cell=geometry.nearest(rows[_FEATURES].to_numpy(), anchors.value[cluster]))
-
-    points = members.select(*_CLUSTER, *_FEATURES)
-    cells = (
-        points.mapInPandas(place, f"{points.schema.toDDL()}, cell int")
-        .groupBy(*_CLUSTER, "cell")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(" + ".join(f"var_pop({name})" for name in _FEATURES)).alias("variance"),
-            *(F.expr(f"avg({name}) AS {name}") for name in _FEATURES),
+def _company_bounds(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
+    """Each block of companies meets each block of cells. The cells of a cluster are in one block."""
+    per_clustering = cells.groupBy("k").agg(F.sum("size").alias("companies"), F.count("*").alias("cells"))
+    n_companies, n_cells = (count or 1 for count in per_clustering.select(F.max("companies"), F.max("cells")).first())
+    company_blocks = max(math.ceil(n_companies / block_rows), placed.sparkSession.sparkContext.defaultParallelism)
+    cell_blocks = math.ceil(n_cells / block_rows)
+
+    def measure(companies: pa.Table, summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by("cluster")
+        bounds = geometry.mean_distance_bounds(
+            np.column_stack(companies.select(COMPANY_FEATURES).columns),
+            companies["cluster"].to_numpy(),
+            np.column_stack(summaries.select(_SUMMARY).columns),
+            summaries["cluster"].to_numpy(),
         )
-    )
-    return _by_cluster(cells, ["size", "variance", *_FEATURES])
-
-
-def _mean_distances(members: DataFrame, cells: dict[tuple, np.ndarray]) -> DataFrame:
-    """Each company's mean distance to the rest of its ``own`` cluster and to the nearest ``other`` one."""
-    shared_cells = members.sparkSession.sparkContext.broadcast(cells)
-
-    def measure_clustering(k: int, rows: pd.DataFrame) -> pd.DataFrame:
-        points, clusters = rows[_FEATURES].to_numpy(), rows["cluster"].to_numpy()
-        own, other = np.full((2, len(rows)), np.nan)
-        for (clustering, cluster), summary in shared_cells.value.items():
-            if clustering == k:
-                sizes, variances, means = summary[:, 0], summary[:, 1], summary[:, 2:]
-                totals = np.sqrt(geometry.squared_distances(points, means) + variances) @ sizes
-                inside = clusters == cluster
-                own[inside] = totals[inside] / (sizes.sum() - 1 or np.nan)
-                other[~inside] = np.fmin(other, totals / sizes.sum())[~inside]
-        return rows[[*_CLUSTER, "symbol"]].assign(own=own, other=other)
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (measure_clustering(k, rows) for batch in batches for k, rows in batch.groupby("k"))
-
-    points = members.select(*_CLUSTER, "symbol", *_FEATURES)
-    return points.mapInPandas(measure, "k int, cluster int, symbol string, own double, other double")
-
-
-def _by_cluster(rows: DataFrame, columns: list[str]) -> dict[tuple, np.ndarray]:
-    table = rows.select(*_CLUSTER, *columns).toArrow().to_pandas()
-    return {cluster: part[columns].to_numpy(float) for cluster, part in table.groupby(_CLUSTER)}
+        keys = {name: companies[name] for name in (*_CLUSTER, "symbol")}
+        return pa.table(keys | dict(zip(_BOUNDS, bounds, strict=True)))
+
+    def in_tiles(rows: DataFrame, company_block: str, cell_block: str) -> GroupedData:
+        tile = ["k", "company_block", "cell_block"]
+        placed_rows = rows.selectExpr("*", f"{company_block} AS company_block", f"{cell_block} AS cell_block")
+        return placed_rows.repartition(company_blocks * cell_blocks, *tile).groupBy(tile)
+
+    left = in_tiles(placed, f"pmod(hash(symbol), {company_blocks})", f"explode(sequence(0, {cell_blocks - 1}))")
+    right = in_tiles(cells, f"explode(sequence(0, {company_blocks - 1}))", f"pmod(hash(cluster), {cell_blocks})")
+    schema = ", ".join(["k int, cluster int, symbol string", *(f"{name} double" for name in _BOUNDS)])
+    by_tile = left.cogroup(right).applyInArrow(measure, schema)
+    return by_tile.groupBy(*_CLUSTER, "symbol").agg(*(F.min(name).alias(name) for name in _BOUNDS))

@@ -90,17 +90,31 @@ def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, sample_dir,
     assert chosen.inertia == pytest.approx(np.square(assigned.distance).sum())
 
 
-def test_planted_clusters_are_found_from_a_small_seeding_sample(spark):
+def test_planted_clusters_are_found(spark):
     generator = np.random.default_rng(2)
     planted = np.repeat(range(4), [900, 500, 400, 200])
     points = generator.normal(size=(4, 10))[planted] * 3 + generator.normal(size=(2000, 10)) * 0.5
     points[:700] = points[0]
     companies = members_of(spark, points, planted).repartition(7)
-    fits = fit_segmentations(companies, [4], seeding_profiles=40)
+    fits = fit_segmentations(companies, [4])
     assert sorted(fits[4].sizes) == [200, 400, 500, 900]
     assert fits[4].inertia == pytest.approx(pd.DataFrame(points).groupby(planted).transform("var", ddof=0).sum().sum())
 
 
+@pytest.mark.parametrize("copies", [300, 400])
+def test_a_repeated_profile_weighs_as_much_as_all_its_companies(spark, profiles, copies):
+    points = np.vstack([profiles, np.tile(profiles.loc["PMX4G"], (copies, 1))])
+    fits = fit_segmentations(members_of(spark, points, [0] * len(points)), [2])
+    assert fits[2].inertia <= 1.01 * best_inertia(points, 2)
+
+
+def test_ten_outliers_among_fifty_thousand_companies_get_their_own_cluster(spark, profiles):
+    planted = np.repeat(range(3), [25_000, 25_000, 10])
+    noise = np.random.default_rng(0).normal(0, 0.02, (len(planted), 10))
+    points = profiles.loc[["K1L9D", "Q9W4V", "DD7H9"]].to_numpy()[planted] + noise
+    assert sorted(fit_segmentations(members_of(spark, points, planted), [3])[3].sizes) == [10, 25_000, 25_000]
+
+
 def test_no_more_clusters_than_distinct_profiles(spark):
     companies = members_of(spark, np.repeat(np.eye(10)[:2], 3, axis=0), [0] * 6).repartition(9)
     fits = fit_segmentations(companies, [2, 3])
@@ -118,16 +132,34 @@ def test_silhouette_of_the_stored_clusters(spark, sample_dir):
         assert row.overall_silhouette == pytest.approx(exact.mean(), abs=0.01)
 
 
-@pytest.mark.parametrize("cells_per_pass", [300, 100_000])
-def test_silhouette_stays_close_when_cells_hold_many_companies(spark, cells_per_pass):
+@pytest.mark.parametrize("block_rows", [700, 100_000])
+def test_silhouette_stays_close_when_cells_hold_many_companies(spark, block_rows):
     generator = np.random.default_rng(4)
     clusters = np.repeat([-1, 0, 5, 7], [2500, 1500, 3, 1])
     points = generator.standard_t(4, size=(len(clusters), 10)) + clusters[:, None]
     exact = all_pairs_silhouette(points, clusters).groupby(level=0).mean()
-    measured = silhouettes(members_of(spark, points, clusters), cells_per_pass=cells_per_pass)
+    measured = silhouettes(members_of(spark, points, clusters), block_rows=block_rows)
     assert dict(measured.select("cluster", "silhouette").collect()) == pytest.approx(exact.to_dict(), abs=0.01)
 
 
+@pytest.mark.parametrize("first_outlier", [0, 3000])
+def test_a_few_outliers_do_not_blur_the_silhouette_whatever_they_are_called(spark, profiles, first_outlier):
+    points = np.repeat(profiles.loc[["K1L9D", "Q9W4V"]].to_numpy(), [3005, 1000], axis=0)
+    points[first_outlier : first_outlier + 5] = profiles.loc["DD7H9"]
+    clusters = np.repeat([0, 1], [3005, 1000])
+    exact = all_pairs_silhouette(points, clusters).groupby(level=0).mean()
+    measured = silhouettes(members_of(spark, points, clusters))
+    assert dict(measured.select("cluster", "silhouette").collect()) == pytest.approx(exact.to_dict(), abs=1e-6)
+
+
+def test_cells_are_cut_until_any_tolerance_is_met_with_many_clusters(spark):
+    generator = np.random.default_rng(5)
+    points, clusters = generator.lognormal(0, 2, (1500, 1)) * np.ones(10), generator.geometric(0.1, 1500)
+    exact = all_pairs_silhouette(points, clusters).groupby(level=0).mean()
+    measured = silhouettes(members_of(spark, points, clusters), tolerance=0.002, block_rows=300)
+    assert dict(measured.select("cluster", "silhouette").collect()) == pytest.approx(exact.to_dict(), abs=0.002)
+
+
 @pytest.mark.parametrize(
     ("clusters", "expected"),
     [([1, 1, 1, 1], [(1, 4, None, None)]), ([1, 1, 2, 2], [(1, 2, 0, 0), (2, 2, 0, 0)])],

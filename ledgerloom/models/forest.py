@@ -1,6 +1,5 @@
 """Random forest classifiers that carry their own filling and scaling."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,16 +10,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.models.layout import in_stable_order
 from ledgerloom.operators.scaling import Standardizer
-from ledgerloom.session import small_table
+from ledgerloom.session import concurrently, small_table
 from ledgerloom.sources.storage import child, exists
 
 TREES = 100
 MAX_DEPTH = 10
 SEED = 42
+# Ten levels give at most 1,024 leaves, so this is some ten thousand labelled rows a leaf.
+MAX_FITTED_ROWS = 10_000_000
 
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 250_000
 _SCALED = "_scaled_"
 
 
@@ -33,6 +33,24 @@ def with_split(rows: DataFrame, key: str, test_share: float, seed: int = SEED) -
     return rows.withColumn("split", F.when(draw < test_share, "test").otherwise("train"))
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows laid out for fitting, and the statistics of their features. Several forests can share one."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    scaler: Standardizer
+
+    @classmethod
+    def of(cls, train: DataFrame, key: str, features: Sequence[str], max_rows: int = MAX_FITTED_ROWS) -> "TrainingSet":
+        """Take the statistics from all rows, and fit on about ``max_rows`` of them, chosen by their unique ``key``."""
+        count, scaler = concurrently(train.sparkSession, train.count, lambda: Standardizer.fit(train, features))
+        if not count:
+            raise ValueError("There are no training rows to learn from.")
+        drawn = train.where(F.pmod(F.xxhash64(key), F.lit(count)) < max_rows)
+        return cls(in_stable_order(drawn, key, min(count, max_rows)), features, scaler)
+
+
 @dataclass(frozen=True)
 class Forest:
     """One ``PipelineModel`` of built-in stages: fill and standardize, assemble, classify.
@@ -46,38 +64,33 @@ class Forest:
     @classmethod
     def fit(
         cls,
-        train: DataFrame,
-        key: str,
-        features: Sequence[str],
+        train: TrainingSet,
         label: str,
         classes: Sequence[int] | Sequence[str],
         *,
         balanced: bool = False,
         bins: int = 32,
     ) -> "Forest":
-        """Learn ``label``, one of ``classes``, from rows with a unique ``key``.
+        """Learn ``label``, one of ``classes``.
 
         With ``balanced``, every class weighs the same in total. Splits fall between ``bins`` quantiles.
         """
-        class_sizes = dict(train.groupBy(label).count().collect())
-        total = sum(class_sizes.values())
-        if not total:
-            raise ValueError(f"There are no training rows to learn {label} from.")
-        weights = [total / (len(class_sizes) * class_sizes.get(name, total)) for name in classes]
-        index = F.array_position(F.lit(list(classes)), F.col(label)).cast("int") - 1
-
-        scaler = Standardizer.fit(train, features)
+        index, weight = F.array_position(F.lit(list(classes)), F.col(label)).cast("int") - 1, F.lit(1.0)
+        if balanced:
+            sizes = dict(train.rows.groupBy(label).count().collect())
+            total = sum(sizes.values())
+            weight = F.get(F.lit([total / (len(sizes) * sizes.get(name, total)) for name in classes]), index)
+
         # The z-score of the mean is 0, so filling after scaling is filling with the training mean.
-        scaled = ", ".join(f"coalesce({scaler.sql(name)}, 0D) AS {_SCALED}{name}" for name in features)
+        scaled = ", ".join(f"coalesce({train.scaler.sql(name)}, 0D) AS {_SCALED}{name}" for name in train.features)
         preparation = [
             SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
-            VectorAssembler(inputCols=[_SCALED + name for name in features], outputCol="_features"),
+            VectorAssembler(inputCols=[_SCALED + name for name in train.features], outputCol="_features"),
         ]
-        examples = _in_stable_order(train, key, total)
-        examples = PipelineModel(preparation).transform(examples).select(
+        examples = PipelineModel(preparation).transform(train.rows).select(
             "_features",
             index.alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
-            (F.get(F.lit(weights), index) if balanced else F.lit(1.0)).alias("_weight"),
+            weight.alias("_weight"),
         )
         classifier = RandomForestClassifier(
             numTrees=TREES,
@@ -119,10 +132,3 @@ class Forest:
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(name, importance, rank) for rank, (name, importance) in enumerate(ranked, 1)]
         return small_table(spark, "feature string, importance double, rank int", rows).coalesce(1)
-
-
-def _in_stable_order(examples: DataFrame, key: str, count: int) -> DataFrame:
-    """Deal the examples out by key. Bootstrap draws follow row order, so a retried task repeats them."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK))
-    return examples.repartition(tasks, key).sortWithinPartitions(key)

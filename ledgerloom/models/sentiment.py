@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import finite, or_zero
 from ledgerloom.functions.text import folded
+from ledgerloom.models.forest import with_split
 from ledgerloom.operators.skew import join_lookup
 from ledgerloom.sources.storage import materialize
 
@@ -54,6 +55,19 @@ def with_sentiment(articles: DataFrame, lexicon: Lexicon, key: Sequence[str] = (
     )
 
 
+def held_out_error(news: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """One row: the root mean square errors of the lexicon and of the plain mean on texts that neither has seen."""
+    texts = with_split(news.withColumn("text_id", F.xxhash64("title", "summary")), "text_id", test_share)
+    lexicon = fit_sentiment(texts.where("split = 'train'"))
+    actual = F.avg(finite(F.col("sentiment_score"))).alias("actual")
+    test = texts.where("split = 'test'").groupBy("text_id", "title", "summary").agg(actual).dropna(subset="actual")
+    return with_sentiment(test, lexicon, ["text_id"]).select(
+        F.count("*").alias("texts"),
+        F.sqrt(F.avg((F.col("sentiment_score") - F.col("actual")) ** 2)).alias("lexicon_rmse"),
+        F.sqrt(F.avg((lexicon.mean - F.col("actual")) ** 2)).alias("mean_rmse"),
+    )
+
+
 def _terms(articles: DataFrame, *keep: str) -> DataFrame:
     """One row per article and distinct ``term``."""
     words, pairs = F.regexp_extract_all("text", F.lit(_WORD), 0), F.regexp_extract_all("text", F.lit(_WORD_PAIR), 1)

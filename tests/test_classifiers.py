@@ -10,8 +10,8 @@ import pytest
 
 from ledgerloom.figures import COMPANY_FEATURES, COMPANY_TYPES
 from ledgerloom.jobs import company_types, merges, training
-from ledgerloom.models.forest import Forest, with_split
-from ledgerloom.models.sentiment import fit_sentiment, with_sentiment
+from ledgerloom.models.forest import Forest, TrainingSet, with_split
+from ledgerloom.models.sentiment import fit_sentiment, held_out_error, with_sentiment
 from ledgerloom.operators import filings as filing_rules
 from ledgerloom.plans import filings, models
 from ledgerloom.session import small_table
@@ -171,14 +171,26 @@ def test_the_features_in_a_rule_drive_its_model(spark, sample_dir):
 def test_a_single_class_with_null_and_constant_features_predicts_itself(spark, only_class):
     rows = [(number, float(number), 1.0, None, only_class) for number in range(5)]
     table = small_table(spark, "id int, varied double, constant double, absent double, label string", rows)
-    forest = Forest.fit(table, "id", ["varied", "constant", "absent"], "label", ["a", "b", "c"], balanced=True)
+    train = TrainingSet.of(table, "id", ["varied", "constant", "absent"])
+    forest = Forest.fit(train, "label", ["a", "b", "c"], balanced=True)
     assert forest.with_probabilities(table).first().probabilities == [name == only_class for name in "abc"]
     assert_same_rows(forest.importances(spark), [("absent", 0, 1), ("constant", 0, 2), ("varied", 0, 3)])
 
 
 def test_training_on_nothing_says_so(spark):
     with pytest.raises(ValueError, match="no training rows"):
-        Forest.fit(small_table(spark, "id int, x double, label int", []), "id", ["x"], "label", [0, 1])
+        TrainingSet.of(small_table(spark, "id int, x double, label int", []), "id", ["x"])
+
+
+def test_the_rows_that_are_fitted_are_bounded_and_laid_out_by_the_data_alone(spark):
+    def layout(partitions: int) -> list:
+        train = TrainingSet.of(spark.range(0, 9000, 1, partitions).selectExpr("id", "id / 1 AS x"), "id", ["x"], 3000)
+        assert train.scaler.moments["x"][0] == 4499.5
+        return train.rows.selectExpr("id", "spark_partition_id() AS task").collect()
+
+    rows = layout(1)
+    assert rows == layout(7)
+    assert len(rows) == pytest.approx(3000, rel=0.05) and {row.task for row in rows} == {0, 1, 2}
 
 
 def test_sentiment_is_learned_from_the_wording(spark):
@@ -190,7 +202,9 @@ def test_sentiment_is_learned_from_the_wording(spark):
         return "A", title, None, "lãi tăng" if score > 0 else "lỗ tăng", None, score + generator.gauss(0, 0.3), DAY
 
     unscored = [("A", "lãi", None, None, None, score, DAY) for score in (None, math.nan, math.inf)]
-    model = fit_sentiment(small_table(spark, SCHEMAS["news_articles"], [*map(article, [1, -1] * 300), *unscored]))
+    news = small_table(spark, SCHEMAS["news_articles"], [*map(article, [1, -1] * 300), *unscored])
+    model, error = fit_sentiment(news), held_out_error(news).first()
+    assert error.texts > 50 and error.lexicon_rmse < 0.8 * error.mean_rmse
     held_out = [(title, summary, score) for _, title, _, summary, _, score, _ in map(article, [1, -1] * 50)]
     odd = [(None, None, 0.0), (decomposed("LỖ TĂNG"), None, -1.0), ("", "báo cáo " * 20_000 + "lãi tăng", 1.0)]
     articles = small_table(spark, "id bigint, title string, summary string, truth double", numbered(*held_out, *odd))

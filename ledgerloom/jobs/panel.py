@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.features import scaled_table, scaled_vectors
 from ledgerloom.operators.lines import canonical_lines, unusable_lines, usable_lines
-from ledgerloom.operators.merges import panel_changes, revised_figures
+from ledgerloom.operators.merges import CRAWL_KEY, crawl_digests, panel_changes, revised_figures
 from ledgerloom.operators.panel import build_panel, complete_panel, count_companies, reported_levels
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.plans.statements import PANEL_SOURCES
 from ledgerloom.session import concurrently
 from ledgerloom.sources.sinks import Output
@@ -43,23 +44,29 @@ def build_statement_panel(spark: SparkSession, input_dir: str, output_dir: str |
 def refresh_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff: str = NEW_BATCH_FROM
 ) -> DataFrame:
-    """Merge the lines crawled on or after ``cutoff`` into a stored panel and return the rows that changed.
+    """Merge all lines that a stored panel has not seen yet, and return the rows that changed.
 
-    The first run builds ``panel`` from the earlier lines, and ``winning_lines`` beside it, so that history
-    is never read again. All years of a company with new lines are recomputed, because growth and a newly
-    reported level reach other years; other companies are not touched. The lines are committed before the
-    panel and either commit can be repeated, so a stopped run ends with the same tables.
+    The first run builds ``panel`` from the lines crawled before ``cutoff``. Beside it lie ``winning_lines``, so
+    that history is never parsed again, and ``merged_crawls``, by which new lines are told from old ones however
+    late they arrive. All years of a company with new lines are recomputed, because growth and a newly reported
+    level reach other years; other companies are not touched. Crawls are noted as merged last, and every commit
+    can be repeated, so a stopped run ends with the same tables.
     """
     output = Output(spark, output_dir)
     lines = read_for_parsing(spark, input_dir, "statement_lines")
-    is_new = F.col("crawled_date") >= F.lit(cutoff).cast("date")
+    is_old = F.col("crawled_date") < F.lit(cutoff).cast("date")
+    crawls = materialize(crawl_digests(lines), "crawls")
+    merged = output.keyed_table("merged_crawls", *CRAWL_KEY).create_if_absent(lambda: crawls.where(is_old))
     figures = output.keyed_table("winning_lines", "symbol")
     panel = output.keyed_table("panel", "symbol", "year")
 
-    _, arrived = concurrently(
-        spark,
-        lambda: figures.create_if_absent(lambda: canonical_lines(lines.where(~is_new))),
-        lambda: materialize(usable_lines(lines.where(is_new)), "new-lines"),
+    def new_lines() -> tuple[DataFrame, DataFrame]:
+        unseen = materialize(crawls.join(merged.read(), crawls.columns, "anti"), "new-crawls")
+        arrived = join_lookup(lines, unseen.select(*CRAWL_KEY), CRAWL_KEY, "semi")
+        return unseen, materialize(usable_lines(arrived), "new-lines")
+
+    _, (unseen, arrived) = concurrently(
+        spark, lambda: figures.create_if_absent(lambda: canonical_lines(lines.where(is_old))), new_lines
     )
     _, revised = concurrently(
         spark,
@@ -72,4 +79,5 @@ def refresh_panel(
         lambda: output.parquet("changes", panel_changes(panel.read(), complete_panel(reported_levels(revised)))),
     )
     panel.upsert(changes.drop("action"))
+    merged.upsert(unseen)
     return changes

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import child, is_committed, list_names, marking_writer
+from ledgerloom.operators.skew import join_lookup
+from ledgerloom.sources.storage import OwnFolder, child, is_committed, list_names, read_note, write_note
 
 _COMMIT = re.compile(r"(\d{10})-(snapshot|upsert|append)")
 
@@ -18,16 +19,17 @@ class KeyedTable:
 
     A folder counts only once Spark has marked it complete, so a merge that stops halfway leaves the old
     table. A merge writes just its own rows; after ``compact_after`` batches a new snapshot keeps reads
-    cheap. Folders before the last snapshot are no longer read and are left to the storage's retention
-    rules. One writer at a time is assumed.
+    cheap. Folders before the last snapshot are no longer read; see :meth:`retire`. One writer at a time is
+    assumed.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], compact_after: int = 16):
-        self._spark = spark
+        self.spark = spark
         self._location = location
         self._key = list(key)
         self._compact_after = compact_after
         self._schema: StructType | None = None
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -39,6 +41,15 @@ class KeyedTable:
             self._commit(build(), "snapshot")
         return self
 
+    def start_from(self, origin: str, build: Callable[[], DataFrame], *, force: bool = False) -> "KeyedTable":
+        """Replace the contents by ``build()`` if they stem from another ``origin``, such as a digest of files."""
+        note = child(self._location, "_origin")
+        if force or read_note(self.spark, note) != origin or not self.exists():
+            write_note(self.spark, note, "")
+            self._commit(build(), "snapshot")
+            write_note(self.spark, note, origin)
+        return self
+
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys, which must not be null. Repeating it changes nothing."""
         self._add_batch(rows, "upsert")
@@ -47,26 +58,40 @@ class KeyedTable:
         """Add ``rows`` and keep all stored ones."""
         self._add_batch(rows, "append")
 
-    def read(self) -> DataFrame:
+    def read(self, **join_limits: int) -> DataFrame:
         """The table as it is now. Later merges do not affect the returned DataFrame.
 
-        Stored rows are joined only to the keys replaced since the last snapshot. Spark broadcasts those
-        while their files are small, and otherwise splits the partition of a hot key adaptively.
+        Stored rows are joined only to the keys replaced since the last snapshot, by :func:`join_lookup` with
+        ``join_limits``: those keys are broadcast while they are few, and otherwise hot keys are salted.
         """
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self._location}")
-        self._schema = self._schema or self._spark.read.parquet(commits[0]).schema
+        self._schema = self._schema or self.spark.read.parquet(commits[0]).schema
         batches = {
-            commit: self._spark.read.schema(self._schema).parquet(commit).withColumn("_batch", F.lit(number))
+            commit: self.spark.read.schema(self._schema).parquet(commit).withColumn("_batch", F.lit(number))
             for number, commit in enumerate(commits)
         }
         rows = reduce(DataFrame.union, batches.values())
         if upserts := [batch for commit, batch in batches.items() if commit.endswith("upsert")]:
             replaced = reduce(DataFrame.union, upserts).groupBy(self._key).agg(F.max("_batch").alias("_from"))
-            rows = rows.join(replaced, self._key, "left").where("_batch >= coalesce(_from, 0)")
+            rows = join_lookup(rows, replaced, self._key, **join_limits).where("_batch >= coalesce(_from, 0)")
         return rows.select(self._schema.names)
 
+    def retire(self) -> list[str]:
+        """Remove the superseded commits that this object wrote, and return the locations of all other superseded ones.
+
+        Those were written by earlier runs, and are for the caller to remove. Call this only when nothing reads an
+        earlier state of the table any more.
+        """
+        live = self._live_commits()
+        started = [child(self._location, commit[0]) for commit in self._started_commits()]
+        superseded = started[: started.index(live[0])] if live else []
+        others = [location for location in superseded if location not in self._written]
+        for location in self._written.keys() & superseded:
+            self._written.pop(location).remove()
+        return others
+
     def _add_batch(self, rows: DataFrame, kind: str) -> None:
         commits = self._live_commits()
         self._commit(rows, kind if commits else "snapshot")
@@ -75,18 +100,19 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = max((int(commit[1]) for commit in self._started_commits()), default=0) + 1
-        marking_writer(rows).mode("errorifexists").parquet(child(self._location, f"{number:010d}-{kind}"))
+        location = child(self._location, f"{number:010d}-{kind}")
+        self._written[location] = OwnFolder(rows, location)
         self._schema = rows.schema
 
     def _started_commits(self) -> list[re.Match]:
-        return list(filter(None, map(_COMMIT.fullmatch, list_names(self._spark, self._location))))
+        return list(filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self._location))))
 
     def _live_commits(self) -> list[str]:
         """The last complete snapshot and the complete batches after it, oldest first."""
         live = []
         for commit in reversed(self._started_commits()):
             location = child(self._location, commit[0])
-            if is_committed(self._spark, location):
+            if is_committed(self.spark, location):
                 live.insert(0, location)
                 if commit[2] == "snapshot":
                     break

@@ -30,6 +30,18 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+class OwnFolder:
+    """Parquet written to a location where nothing was. Only by making a folder does one get the means to remove it."""
+
+    def __init__(self, rows: DataFrame, location: str):
+        marking_writer(rows).mode("errorifexists").parquet(location)
+        self._file_system, self._path = _resolve(rows.sparkSession, location)
+
+    def remove(self) -> None:
+        """Delete the folder again."""
+        self._file_system.delete(self._path, True)
+
+
 def is_committed(spark: SparkSession, location: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, child(location, "_SUCCESS"))
@@ -97,11 +109,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, which for a scan is the size of its files. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import documents
 from ledgerloom.operators.quantiles import approximate_quantiles, exact_quantiles
-from ledgerloom.operators.skew import fill_gaps, join_lookup, number_rows
+from ledgerloom.operators.skew import fill_gaps, join_lookup, number_rows, probably_in
 from ledgerloom.session import small_table
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.streaming.runtime import appending, catch_up
@@ -83,6 +84,23 @@ def test_a_stream_is_salted_without_knowing_its_hot_keys(no_broadcasts, rows, tm
     assert output.read("joined").where("key = 'hot'").select("task").distinct().count() > 1
 
 
+def test_the_hot_key_of_a_stored_table_is_read_by_several_tasks(no_broadcasts, rows, output_dir):
+    table = KeyedTable(no_broadcasts, output_dir, ["key"])
+    table.upsert(small_table(no_broadcasts, SCHEMA, rows))
+    table.upsert(small_table(no_broadcasts, SCHEMA, rows[600:601]))
+    stored = table.read(broadcast_bytes=0, hot_key_rows=50)
+    assert_same_rows(stored, rows[:601] + rows[750:])
+    assert "SortMergeJoin" in physical_plan(stored)
+    assert largest_task_share(stored, "hot") < 0.8
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1, 9000), (1000, 30)])
+def test_a_bloom_filter_of_any_size_loses_no_match(spark, words, most_others):
+    passed = {row.id for row in probably_in(spark.range(10_000), spark.range(0, 10_000, 10), words).collect()}
+    assert passed >= set(range(0, 10_000, 10))
+    assert len(passed) <= 1000 + most_others
+
+
 def test_a_small_lookup_moves_no_rows(no_broadcasts, rows):
     lookup = small_table(no_broadcasts, "key string, note string", [("hot", "a")])
     assert "Exchange hash" not in physical_plan(join_lookup(small_table(no_broadcasts, SCHEMA, rows), lookup, ["key"]))

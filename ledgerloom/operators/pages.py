@@ -7,6 +7,7 @@ and not of the HTML. A page that gives nothing stays, with the ``problem`` if it
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,7 +162,9 @@ def _page_parts(pages: DataFrame, kind: str, pick: Callable[[markup.Page, str],
             return {"problem": "unreadable_markup"}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for arrived in batches:
+            # Copies are dropped here first, because a stream sends all that are left to the one task with their state.
+            batch = arrived.take(np.unique(arrived["page_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
             parts = map(parts_of, batch["body"].to_pylist(), batch["url"].to_pylist())
             yield batch.drop_columns("body").append_column("parts", pa.array(list(parts), arrow_type))
 

@@ -7,11 +7,11 @@ from ledgerloom.operators.news import news_statistics
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.runtime import BATCHES, appending, arriving_rows, catch_up
+from ledgerloom.streaming.runtime import BATCH_BYTES, appending, arriving_rows, catch_up
 
 
 def raise_fraud_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append an alert to ``fraud_alerts`` for each arriving filing that meets a fraud rule.
 
@@ -20,6 +20,6 @@ def raise_fraud_alerts(
     output = Output(spark, output_dir)
     news = news_statistics(read_table(spark, input_dir, "news_articles"))
     volatility = materialize(news.select("symbol", "news_sentiment_score_std"), "news-volatility")
-    filings = filing_ratios(arriving_rows(input_dir, "simple_statements", output, batches))
+    filings = filing_ratios(arriving_rows(input_dir, "simple_statements", output, batch_bytes))
     catch_up(spark, appending(fraud_alerts(filings, volatility), output, "fraud_alerts"))
     return output.read("fraud_alerts")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.news import monthly_sentiment, undated_news
 from ledgerloom.operators.pages import article_sightings, parse_news_pages
 from ledgerloom.sources.sinks import Output
-from ledgerloom.streaming.runtime import BATCHES, appending, arriving_rows, catch_up, on_updates
+from ledgerloom.streaming.runtime import BATCH_BYTES, appending, arriving_rows, catch_up, on_updates
 
 
 def track_articles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Extract articles from pages as they arrive, and keep each distinct one once in ``articles``.
 
@@ -17,13 +17,13 @@ def track_articles(
     """
     output = Output(spark, output_dir)
     table = output.keyed_table("articles", "symbol", "url")
-    pages = parse_news_pages(arriving_rows(input_dir, "raw_pages", output, batches))
+    pages = parse_news_pages(arriving_rows(input_dir, "raw_pages", output, batch_bytes))
     catch_up(spark, on_updates(article_sightings(pages), output, "articles", table.upsert))
     return table.read()
 
 
 def track_monthly_sentiment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each company's monthly news volume and sentiment volatility current in ``monthly_sentiment``.
 
@@ -31,7 +31,7 @@ def track_monthly_sentiment(
     """
     output = Output(spark, output_dir)
     table = output.keyed_table("monthly_sentiment", "symbol", "month")
-    news = arriving_rows(input_dir, "news_articles", output, batches)
+    news = arriving_rows(input_dir, "news_articles", output, batch_bytes)
     catch_up(
         spark,
         on_updates(monthly_sentiment(news), output, "monthly_sentiment", table.upsert),

@@ -3,34 +3,36 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.session import is_local
+from ledgerloom.session import STATE_SETTINGS, is_local
 from ledgerloom.sources.sinks import Output
-from ledgerloom.sources.storage import is_committed, is_folder, marking_writer
-from ledgerloom.sources.tables import SCHEMAS, read_table, table_location
+from ledgerloom.sources.storage import child, is_committed, is_folder, marking_writer, read_note, write_note
+from ledgerloom.sources.tables import SCHEMAS, files_digest, read_table, table_location
 
-BATCHES = 3
+# No batch reads more than this, however much has arrived, so this is also the most that a stop can cost.
+BATCH_BYTES = 16 * 2**30
+_FEWEST_BATCHES = 3
 
 
-def arriving_rows(input_dir: str, table: str, output: Output, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream that takes about ``batches`` batches to catch up.
+def arriving_rows(input_dir: str, table: str, output: Output, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream in batches of ``batch_bytes``. A table smaller than three of those takes three.
 
     A folder is read in place, and files added to it later are picked up by later runs. A table that is a
-    single file would be a single batch, so the first run cuts it into files in the output's ``inbox``.
+    single file would be a single batch, so its rows go through the output's ``inbox``.
     """
     spark, location = output.spark, table_location(input_dir, table)
     if not is_folder(spark, location):
-        location = output.path("inbox", table)
-        if not is_committed(spark, location):
-            rows = read_table(spark, input_dir, table)
-            rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            marking_writer(rows).mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
-    files = spark.read.load(location, "binaryFile").count()
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(location)
+        location = _fill_inbox(input_dir, table, output)
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    share = files.select(F.ceil(F.sum("length") / _FEWEST_BATCHES + F.avg("length"))).first()[0] or 1
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", min(share, batch_bytes))
+    return reader.option("recursiveFileLookup", location != table_location(input_dir, table)).parquet(location)
 
 
 def on_updates(updates: DataFrame, output: Output, name: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -47,7 +49,7 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams side by side until all have read what is there. None is left running on failure."""
     queries = []
     try:
-        with _state_partitions(spark):
+        with _stream_defaults(spark):
             queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
         for query in queries:
             query.awaitTermination()
@@ -56,21 +58,41 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def _fill_inbox(input_dir: str, table: str, output: Output) -> str:
+    """Whenever the table's file has changed, deliver the rows that it has gained as a new folder of small files."""
+    spark, inbox = output.spark, output.path("inbox", table)
+    digest, note = files_digest(spark, input_dir, table), child(inbox, "_delivered")
+    if read_note(spark, note) == digest:
+        return inbox
+    deliveries = list(takewhile(partial(is_committed, spark), (child(inbox, str(number)) for number in count())))
+    rows = read_table(spark, input_dir, table)
+    if deliveries:
+        delivered = spark.read.schema(SCHEMAS[table]).parquet(*deliveries)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"Rows of {table} that were streamed have changed or gone. Use a new output folder.")
+        rows = rows.exceptAll(delivered)
+    rows_per_file = math.ceil(rows.count() / (_FEWEST_BATCHES * spark.sparkContext.defaultParallelism))
+    writer = marking_writer(rows).mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(child(inbox, str(len(deliveries))))
+    write_note(spark, note, digest)
+    return inbox
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start streams with a state store per core unless the session names a number.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB and, on one machine, a store per core, unless the session differs.
 
     State partitions are never coalesced, so Spark's default would commit 200 stores in every batch.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if not is_local(spark) or spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    unset = {name: value for name, value in (STATE_SETTINGS | one_per_core).items() if not spark.conf.get(name, None)}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _checkpointed(rows: DataFrame, output: Output, name: str) -> DataStreamWriter:

@@ -9,11 +9,11 @@ from ledgerloom.operators.scores import ALTMAN_LEVELS, with_altman_score
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.runtime import BATCHES, appending, arriving_rows, catch_up, on_updates
+from ledgerloom.streaming.runtime import BATCH_BYTES, appending, arriving_rows, catch_up, on_updates
 
 
 def track_canonical_lines(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the winning figure of every company, level and year current in ``canonical_lines``.
 
@@ -21,7 +21,7 @@ def track_canonical_lines(
     """
     output = Output(spark, output_dir)
     table = output.keyed_table("canonical_lines", *FIGURE_KEY)
-    lines = arriving_rows(input_dir, "statement_lines", output, batches)
+    lines = arriving_rows(input_dir, "statement_lines", output, batch_bytes)
     catch_up(
         spark,
         on_updates(winning_lines(usable_lines(lines)), output, "canonical_lines", table.upsert),
@@ -31,7 +31,7 @@ def track_canonical_lines(
 
 
 def track_health_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep every company's Altman score current in ``health_scores``.
 
@@ -45,6 +45,6 @@ def track_health_scores(
         scores = join_names(with_altman_score(latest), names)
         table.upsert(scores.select("symbol", "name", "year", "z_score", "health_score", "risk_level"))
 
-    lines = usable_lines(arriving_rows(input_dir, "statement_lines", output, batches))
+    lines = usable_lines(arriving_rows(input_dir, "statement_lines", output, batch_bytes))
     catch_up(spark, on_updates(latest_levels(lines, ALTMAN_LEVELS), output, "health_scores", rescore))
     return table.read()

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom import streaming
 from ledgerloom.functions.labels import LEVEL_KEYWORDS
+from ledgerloom.session import STATE_SETTINGS
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.tables import SCHEMAS, table_location
@@ -81,14 +82,23 @@ def test_an_article_years_late_still_counts_in_its_month(spark, deliver, output_
     assert_same_rows(Output(spark, output_dir).read("undated_news").select("date"), [("Hôm qua",)])
 
 
-def test_an_untuned_local_session_gets_one_state_store_per_core(spark, deliver, output_dir):
+def test_a_batch_is_bounded_by_bytes_however_much_has_arrived(spark, deliver, output_dir):
+    for line_no in range(7):
+        folder = deliver("simple_statements", (line_no, "A", "2024-03-31", "10", "6", "5", "1"))
+    assert streaming.raise_fraud_alerts(spark, folder, output_dir, batch_bytes=1).count() == 7
+    assert len(list(Path(output_dir, "_checkpoints", "fraud_alerts", "commits").glob("[0-9]*"))) == 7
+
+
+def test_an_untuned_local_session_gets_one_rocksdb_store_per_core(spark, deliver, output_dir):
     untuned = spark.newSession()
-    untuned.conf.unset("spark.sql.shuffle.partitions")
+    for setting in ("spark.sql.shuffle.partitions", *STATE_SETTINGS):
+        untuned.conf.unset(setting)
     folder = deliver("news_articles", ("A", None, "05/01/2020 08:00", None, None, 1.0, DAY))
     streaming.track_monthly_sentiment(untuned, folder, output_dir)
     stores = Path(output_dir, "_checkpoints", "monthly_sentiment", "state", "0").glob("[0-9]*")
     assert len(list(stores)) == spark.sparkContext.defaultParallelism
     assert untuned.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert "RocksDB" in Path(output_dir, "_checkpoints", "monthly_sentiment", "offsets", "0").read_text()
 
 
 def test_an_alert_is_appended_once_even_if_its_batch_runs_again(spark, deliver, output_dir):

@@ -29,6 +29,16 @@ def csv_cells(record: Column) -> Column:
     return F.transform(cells, _unquoted)
 
 
+def named_cell(name: str) -> Column:
+    """The entry of the column ``cells`` that stands under ``name`` in the column ``header``, or null."""
+    return F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
+
+
+def number_cell(number: Column) -> Column:
+    """A number at full precision, with ``inf`` and ``-inf`` for the infinities and null for NaN."""
+    return F.when(~F.isnan(number), F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf")))
+
+
 def csv_record(*cells: Column) -> Column:
     """One record, quoted only where needed. Null is written as an empty cell."""
     return F.concat_ws(",", *(_quoted(F.coalesce(cell.cast("string"), F.lit(""))) for cell in cells))

@@ -11,7 +11,7 @@ from ledgerloom.operators.display import display_panel
 from ledgerloom.operators.features import scaled_vectors
 from ledgerloom.operators.panel import build_panel
 from ledgerloom.session import concurrently
-from ledgerloom.sources import archive
+from ledgerloom.sources import archive, company_lists
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table, table_location
@@ -31,6 +31,17 @@ def load_scaled_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     return archive.scaled_cells(files)
 
 
+def load_company_lists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the company lists in a folder of CSV files by column name, and list the ``lists_without_symbol``."""
+    return load_lists(company_lists.read_list_files(spark, input_dir), Output(spark, output_dir))
+
+
+def load_lists(lists: DataFrame, output: Output) -> DataFrame:
+    """:func:`load_company_lists` for lists that are rows of a table."""
+    output.csv("lists_without_symbol", company_lists.lists_without_symbol(lists))
+    return company_lists.list_records(lists).drop("line_no")
+
+
 def import_archive(
     spark: SparkSession,
     input_dir: str,
@@ -54,7 +65,7 @@ def import_archive(
         "news_articles": news.withColumn("sentiment_score", F.expr("double(NULL)")),
     }
     if companies_csv:
-        tables["companies"] = archive.read_company_list(spark, companies_csv)
+        tables["companies"] = _company_master(company_lists.read_list_files(spark, companies_csv))
     if assignments_csv:
         tables["cluster_labels"] = archive.read_assignments(spark, assignments_csv)
     folder = Output(spark, output_dir).location
@@ -78,6 +89,25 @@ def export_statements(spark: SparkSession, input_dir: str, output_dir: str | Non
     return documents.read_statement_documents(_store(exported, Output(spark, output_dir), "statement_documents"))
 
 
+def export_news(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each company's articles, without their scores, to ``news_documents``, as a CSV document of its own."""
+    exported = documents.news_documents(read_table(spark, input_dir, "news_articles"))
+    return documents.read_news_documents(_store(exported, Output(spark, output_dir), "news_documents"))
+
+
+def export_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each company's profile to ``profile_documents``, as a CSV document of its own."""
+    exported = documents.profile_documents(read_table(spark, input_dir, "company_profiles"))
+    return documents.read_profile_documents(_store(exported, Output(spark, output_dir), "profile_documents"))
+
+
+def export_display_panels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each company's display panel to ``display_documents``, as a CSV document of its own."""
+    panel = materialize(build_panel(read_for_parsing(spark, input_dir, "statement_lines")), "panel")
+    stored = _store(documents.display_documents(panel), Output(spark, output_dir), "display_documents")
+    return archive.display_file_records(stored).withColumn("header", F.array_join("header", ",", ""))
+
+
 def export_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each company's panel to ``matrix_documents`` and its scaled figures to ``scaled_documents``."""
     output = Output(spark, output_dir)
@@ -102,6 +132,14 @@ def fetch_documents(spark: SparkSession, output_dir: str, name: str, symbol: str
     return Output(spark, output_dir).keyed_table(name, "symbol").read().where(F.col("symbol") == symbol)
 
 
+def _company_master(lists: DataFrame) -> DataFrame:
+    """Entries keep their ``line_no`` if they have one, and are otherwise numbered in file order."""
+    if unkeyed := company_lists.lists_without_symbol(lists).first():
+        raise ValueError(f"The company list {unkeyed.list_name} has no symbol column.")
+    records = materialize(company_lists.list_records(lists), "company-list").orderBy("list_name", "record_no")
+    return records.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))
+
+
 def _store(exported: DataFrame, output: Output, name: str) -> DataFrame:
     """Replace the earlier documents of the exported companies."""
     table = output.keyed_table(name, "symbol")

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.figures import RATIOS
-from ledgerloom.operators.companies import with_name
+from ledgerloom.operators.companies import join_names, latest_names
 from ledgerloom.operators.display import display_panel, trend_arrays
 from ledgerloom.operators.panel import build_panel, latest_rows, panel_of_cells, with_year_count
 from ledgerloom.operators.rankings import risk_buckets
 from ledgerloom.operators.scores import published_scores
 from ledgerloom.session import concurrently
 from ledgerloom.sources import archive
+from ledgerloom.sources.score_json import read_score_json
 from ledgerloom.sources.sinks import Output
+from ledgerloom.sources.storage import child, exists
 from ledgerloom.sources.tables import read_for_parsing, read_table
 
 
@@ -23,12 +25,29 @@ def publish_display(spark: SparkSession, input_dir: str, output_dir: str | None
     Writes ``display_panel``, ``snapshots`` and ``trends``; the scores as ``scores``, ``scores_csv`` and
     ``scores_json``; and ``risk_buckets`` with a folder for each of the three buckets.
     """
-    companies = read_table(spark, input_dir, "companies")
-    return _publish(
-        build_panel(read_for_parsing(spark, input_dir, "statement_lines")),
-        lambda display: published_scores(with_name(latest_rows(display), companies), "name"),
-        Output(spark, output_dir),
-    )
+    names = latest_names(read_table(spark, input_dir, "companies"))
+    return publish_lines(read_for_parsing(spark, input_dir, "statement_lines"), names, Output(spark, output_dir))
+
+
+def publish_lines(lines: DataFrame, names: DataFrame, output: Output) -> DataFrame:
+    """:func:`publish_display` for statement lines from anywhere, with one ``name`` per ``symbol``."""
+
+    def score(display: DataFrame) -> DataFrame:
+        return published_scores(join_names(latest_rows(display), names), "name")
+
+    return _publish(build_panel(lines), score, output)
+
+
+def load_published_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load published scores from their JSON, without scoring again.
+
+    ``input_dir`` is the output folder of a publishing job, or else the JSON file or folder itself. A missing or
+    broken file gives no rows and is listed in ``unreadable_score_files``.
+    """
+    published = child(input_dir, "scores_json")
+    scores, unreadable = read_score_json(spark, published if exists(spark, published) else input_dir)
+    Output(spark, output_dir).csv("unreadable_score_files", unreadable)
+    return scores
 
 
 def rescore_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,12 @@ def latest_names(companies: DataFrame) -> DataFrame:
     return companies.where("name IS NOT NULL").groupBy("symbol").agg(F.expr("max_by(name, line_no) AS name"))
 
 
+def merged_names(merged: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each symbol's name in a master with one entry per symbol, or else its last name among all entries."""
+    earlier = latest_names(companies).withColumnRenamed("name", "earlier")
+    return merged.join(earlier, "symbol", "full").selectExpr("symbol", "coalesce(name, earlier) AS name")
+
+
 def with_name(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the last known ``name``, else the symbol, and ``named``, which tells the two apart."""
     return join_names(rows, latest_names(companies))

@@ -10,6 +10,8 @@ from ledgerloom.functions.numbers import relative_change
 from ledgerloom.functions.reshape import stack
 from ledgerloom.operators.companies import with_name
 from ledgerloom.operators.panel import latest_rows
+from ledgerloom.operators.risk import assess_risk, cluster_risk
+from ledgerloom.operators.scores import with_altman_score
 
 BENCHMARKS = {"roa": 0.05, "roe": 0.15, "debt_ratio": 0.6, "current_ratio": 1.5}
 
@@ -64,6 +66,20 @@ def fact_sheets(panel: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def company_reports(panel: DataFrame, companies: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One row per company with its indicators, Altman score, rule-based risks, trends and its cluster's risk."""
+    scores = with_altman_score(latest_rows(panel)).select("symbol", "z_score", "health_score", "risk_level", "zone")
+    risks = assess_risk(panel)
+    ratings = risks.select("symbol", *(name for name in risks.columns if name.endswith(("_risk", "_trend"))))
+    return (
+        fact_sheets(panel, companies)
+        .drop(*FACT_SHEET_LEVELS)
+        .join(scores, "symbol")
+        .join(ratings, "symbol")
+        .join(cluster_risk(panel, assignments).drop("cluster"), "symbol")
+    )
+
+
 def trend_series(panel: DataFrame) -> DataFrame:
     """Chart points for every company and year: levels in millions and ratios in percent."""
     points = [

@@ -93,6 +93,23 @@ def risk_migration(panel: DataFrame) -> DataFrame:
     )
 
 
+def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each company's year, score and risk level in two publications, and the ``change`` from one to the other."""
+    figures = ("year", "health_score", "risk_level")
+    old, new = (
+        scores.selectExpr("symbol", *(f"{figure} AS {age}_{figure}" for figure in figures))
+        for age, scores in (("old", old), ("new", new))
+    )
+    rise = f"array_position(array{RISK_LEVELS}, new_risk_level) - array_position(array{RISK_LEVELS}, old_risk_level)"
+    change = f"""
+        CASE WHEN old_year IS NULL THEN 'added'
+             WHEN new_year IS NULL THEN 'removed'
+             WHEN {rise} > 0 THEN 'riskier'
+             WHEN {rise} < 0 THEN 'safer'
+             ELSE 'same' END"""
+    return old.join(new, "symbol", "full").withColumn("change", F.expr(change))
+
+
 def cluster_risk(panel: DataFrame, assignments: DataFrame) -> DataFrame:
     """The risk that a company's cluster predicts, for every company with a panel or an assignment."""
     prediction = F.coalesce(cluster_name(RISK_LEVELS), F.lit(UNKNOWN))

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.figures import DISPLAY_FIGURES, FILING_AMOUNTS, TREND_FIGURES
-from ledgerloom.functions.csv_text import csv_cells, csv_records
+from ledgerloom.functions.csv_text import csv_cells, csv_records, named_cell
 from ledgerloom.functions.dates import exact_year, four_digits, iso_date
 from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import stored_number, stored_number_or_infinity
-from ledgerloom.sources.sinks import read_csv
 from ledgerloom.sources.storage import absolute_uri, exists
 from ledgerloom.sources.tables import read_for_parsing, table_location
 
@@ -28,6 +27,7 @@ class FileKind(Enum):
 
     STATEMENTS = "raw/financial_data_{symbol}.csv"
     NEWS = "raw/news_{symbol}.csv"
+    PROFILE = "raw/profile_{symbol}.csv"
     FILINGS = "raw/financial_statements_{symbol}.csv"
     MATRIX = "unscaled/{symbol}.csv"
     SCALED_MATRIX = "processed/processed_{symbol}.csv"
@@ -85,12 +85,6 @@ def read_assignments(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def read_company_list(spark: SparkSession, location: str) -> DataFrame:
-    """The company master from one CSV file, with a ``line_no`` that rises in file order."""
-    columns = "symbol string, name string, exchange string, category string, price double, crawled_date date"
-    return with_line_numbers(read_csv(spark, location, columns, line_break=None))
-
-
 def with_line_numbers(records: DataFrame) -> DataFrame:
     """Add a unique ``line_no`` in file order, to records that have not been shuffled out of that order."""
     return records.select(F.monotonically_increasing_id().alias("line_no"), "*")
@@ -106,10 +100,10 @@ def statement_records(files: DataFrame) -> DataFrame:
     return _records(FileKind.STATEMENTS.select(files)).select(
         "symbol",
         "record_no",
-        _cell("metric").alias("metric"),
-        four_digits(_cell("year")).alias("year"),
-        _cell("value").alias("value"),
-        iso_date(_cell("crawled_date")).alias("crawled_date"),
+        named_cell("metric").alias("metric"),
+        four_digits(named_cell("year")).alias("year"),
+        named_cell("value").alias("value"),
+        iso_date(named_cell("crawled_date")).alias("crawled_date"),
     )
 
 
@@ -118,25 +112,30 @@ def news_records(files: DataFrame) -> DataFrame:
     return _records(FileKind.NEWS.select(files)).select(
         "file_path",
         "record_no",
-        *(_cell(name).alias(name) for name in ("symbol", "title", "date", "summary", "url")),
-        iso_date(_cell("crawled_date")).alias("crawled_date"),
+        *(named_cell(name).alias(name) for name in ("symbol", "title", "date", "summary", "url")),
+        iso_date(named_cell("crawled_date")).alias("crawled_date"),
     )
 
 
 def filing_records(files: DataFrame) -> DataFrame:
     """The filings of every filing file, still as text."""
     return _records(FileKind.FILINGS.select(files)).select(
-        "file_path", "record_no", *(_cell(name).alias(name) for name in ("symbol", "date", *FILING_AMOUNTS))
+        "file_path", "record_no", *(named_cell(name).alias(name) for name in ("symbol", "date", *FILING_AMOUNTS))
     )
 
 
 def display_records(files: DataFrame) -> DataFrame:
     """The rows of every display file, stacked by column name. A column that a file lacks is null."""
+    return display_file_records(FileKind.DISPLAY.select(files)).drop("header")
+
+
+def display_file_records(files: DataFrame) -> DataFrame:
+    """The same for files that are known to be display files and have a ``symbol``, with each one's ``header``."""
     numbers = F.transform("cells", stored_number_or_infinity)
     return (
-        _records(FileKind.DISPLAY.select(files))
+        _records(files)
         .withColumns({"period": iso_date(F.get("cells", 0)), "cells": numbers})
-        .select("symbol", "record_no", "period", *(_cell(name).alias(name) for name in DISPLAY_FIGURES))
+        .select("symbol", "record_no", "header", "period", *(named_cell(name).alias(name) for name in DISPLAY_FIGURES))
     )
 
 
@@ -216,10 +215,6 @@ def _records(files: DataFrame, keep: Column | None = None) -> DataFrame:
     )
 
 
-def _cell(name: str) -> Column:
-    return F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
-
-
 def _after_first(array: str) -> Column:
     return F.expr(f"slice({array}, 2, size({array}))")
 

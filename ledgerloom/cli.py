@@ -9,7 +9,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,22 +18,29 @@ from ledgerloom import jobs, plans, streaming
 from ledgerloom.session import build_session
 from ledgerloom.sources.sinks import Output
 
+Command = Callable[..., DataFrame]
 
-def commands() -> Iterator[Callable[..., DataFrame]]:
+
+def commands() -> Iterator[Command]:
     """All jobs, streams and reports."""
     for package in (jobs, streaming, plans):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and inspect.getfullargspec(function).args[:2] == ["spark", "input_dir"]:
-                    yield function
+            yield from commands_of(importlib.import_module(found.name))
+
+
+def commands_of(module: ModuleType) -> Iterator[Command]:
+    """A module's own public functions of ``(spark, input_dir)``."""
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and inspect.getfullargspec(function).args[:2] == ["spark", "input_dir"]:
+            yield function
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per command."""
-    parser = argparse.ArgumentParser(prog="ledgerloom", description="Financial statement analytics on Spark.")
+def build_parser(functions: Iterable[Command] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``functions``, which default to :func:`commands`."""
+    parser = argparse.ArgumentParser(prog="ledgerloom", description="Run a report, job or stream on Spark.")
     subcommands = parser.add_subparsers(metavar="command", required=True)
-    for function in commands():
+    for function in functions or commands():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(_dashed(function.__name__), help=summary, description=text)
@@ -44,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, functions: Iterable[Command] | None = None) -> None:
     """Run one command. A report is written as Parquet under its name, or previewed without ``--output``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     function, input_dir, output_dir = (options.pop(name) for name in ("function", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)

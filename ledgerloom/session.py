@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most reports start with the same stages. Let them share compiled code instead of compiling it for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression takes longer than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,7 +27,6 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -59,6 +59,8 @@ _N_MEASURES = 18
 VECTOR_SIZE = 2 * _N_BITS + _N_MEASURES + WORD_BUCKETS
 
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Furniture words that are unmistakable even when run together with others, as in "topnav" or "commentlist".
+_FURNITURE_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|header|menu$|nav$|sidebar|sponsor")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"hidden=|aria-hidden=true|style=.*(display\s*:\s*none|visibility\s*:\s*hidden)")
 
@@ -148,7 +150,9 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
 @lru_cache(maxsize=4096)
 def _cues(names: str) -> int:
     words = {part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))}
-    return FURNITURE if not words.isdisjoint(FURNITURE_WORDS) else CONTENT * (not words.isdisjoint(CONTENT_WORDS))
+    if not words.isdisjoint(FURNITURE_WORDS) or any(map(_FURNITURE_STEM.search, words)):
+        return FURNITURE
+    return 0 if words.isdisjoint(CONTENT_WORDS) else CONTENT
 
 
 def _own_bits(tag: str, attributes: list[tuple[str, str | None]]) -> int:

@@ -93,7 +93,10 @@ class _Layout:
         if self._marks_content and self._chance(0.2):
             headline = f"<header>{headline}</header>"
         comments = self._marked(self._comments(), "section") if self._chance(0.1) else ""
-        return self._nested(self._content(headline * self._chance(0.85) + body + comments))
+        headline *= self._chance(0.85)
+        if self._chance(0.1):
+            return f"<div>{headline}{self._content(body + comments)}</div>"
+        return self._nested(self._content(headline + body + comments))
 
     def _header(self) -> str:
         name = self._random.choice(("<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>", "<h1>{}</h1>"))
@@ -124,6 +127,9 @@ class _Layout:
             "<li><span>{}</span><p>{}</p></li>",
             '<article class="comment"><footer>{}</footer><div class="content"><p>{}</p></div></article>',
             '<div class="comment"><p>{1}</p></div>',
+            "<div><div>{}</div><div><p>{}</p></div></div>",
+            "<p><b>{}:</b> {}</p>",
+            "<div><p>{1}</p></div>",
         ))
         longest, count = self._random.choice((15, 40, 120)), self._random.randint(1, 6)
         entries = [template.format(self._text(1, 2), self._prose(2, longest)) for _ in range(count)]

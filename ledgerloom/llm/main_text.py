@@ -21,7 +21,7 @@ from ledgerloom.llm.stop_words import STOP_WORDS
 
 SAMPLE_PAGES = 160
 SAMPLE_PAGE_BYTES = 64 * 1024
-RANDOM_LAYOUTS = 1200
+RANDOM_LAYOUTS = 2000
 
 _DRAWS = 2**40
 _PAGES_AT_ONCE = 64

@@ -29,6 +29,11 @@ DESIGNS = {
     "<h1>{0}</h1><p>{1}</p><div class=advert>Buy now</div><p>{2}</p><p>{3}</p></div><div id=sidebar><p>{5}</div>",
     "unmarked": "<div><ul>{menu}</ul></div><div><div><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div><div><h3>Comments"
     "</h3><div><a href=/u>kim</a> says:<p>{4}</p></div></div></div><div>© Site. All rights reserved.</div>",
+    "meaningless names": "<div class=x1>{4}</div><div class=x2><ul>{menu}</ul></div><div class=x3><div class=x4>"
+    "<h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div><div class=x5><div><p>{5}</p></div><div><p>{4}</p></div></div>"
+    "</div><div class=x6>Site, since 1999</div>",
+    "run-together names": "<div id=topnav>{4}</div><div><h1>{0}</h1><div class=entry-content><p>{1}<p>{2}<p>{3}</div>"
+    "</div><ol class=commentlist><li><p>{5}<li><p>{1}<li><p>{1}</ol>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{0}</h1>{1}<br><br>{2}<br><br>{3}<tr><td>© Site</table>",
     "inside a form": "<form><div id=nav>{menu}</div><div id=content><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div>"
     "<div id=footer>{4}</div></form>",

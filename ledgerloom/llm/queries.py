@@ -13,6 +13,7 @@ from ledgerloom.llm.personal_data import train_span_model, with_personal_spans
 from ledgerloom.llm.personal_spans import KINDS
 from ledgerloom.llm.quality_model import train_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import with_quality_rules
+from ledgerloom.llm.spot_signatures import fingerprint_classes
 from ledgerloom.llm.tables import read_corpus_table
 from ledgerloom.llm.token_shards import write_token_shards
 from ledgerloom.sources.sinks import Output
@@ -83,6 +84,11 @@ def source_mix(spark: SparkSession, input_dir: str, *, seed: int = 0) -> DataFra
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def fingerprint_groups(spark: SparkSession, input_dir: str, *, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of documents with alike fingerprints."""
+    return fingerprint_classes(read_corpus_table(spark, input_dir, "documents"), threshold)
+
+
 def rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and whether it passes all rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

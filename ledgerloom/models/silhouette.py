@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.figures import COMPANY_FEATURES
 from ledgerloom.functions import geometry
 from ledgerloom.operators.skew import join_lookup
-from ledgerloom.sources.storage import materialize
+from ledgerloom.sources.storage import keeps_only_its_result, materialize
 
 TOLERANCE = 0.02
 # A task measures about this many companies against about this many cells.
@@ -35,6 +35,7 @@ _FIRST_CUTS = 3
 _ZERO_DISTANCE = 1e-6
 
 
+@keeps_only_its_result
 def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per cluster: its ``companies``, their mean ``silhouette``, and the ``overall_silhouette``.
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerloom.session import is_local
 
+_WORKING_COPIES: ContextVar[list["OwnFolder"]] = ContextVar("working_copies")
+
 
 def child(location: str, *names: str) -> str:
     """A location below another one."""
@@ -104,11 +109,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     the planner knows its true size.
     """
     spark = rows.sparkSession
-    location = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(location)
+    location = child(scratch_folder(spark, purpose), "rows")
+    _WORKING_COPIES.get([]).append(OwnFolder(rows, location))
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many steps: its result is materialized, and the copies made on the way are removed."""
+
+    @wraps(operator)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        copies: list[OwnFolder] = []
+        outer = _WORKING_COPIES.set(copies)
+        try:
+            rows = operator(*arguments, **options)
+        finally:
+            _WORKING_COPIES.reset(outer)
+        result = materialize(rows, operator.__name__)
+        for copy in copies:
+            copy.remove()
+        return result
+
+    return run
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -47,6 +47,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if bytes_in_memory(lookup) <= BROADCAST_BYTES else lookup
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
+    """At most ``size`` distinct rows out of ``n_rows``, chosen by the hash of ``key``.
+
+    A filter first leaves about twice as many, so the task that picks them gets no more from a larger table.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(2**53)
+    return rows.where(draw * n_rows < 2 * size).distinct().orderBy(draw).limit(size)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from ledgerloom.llm.batches import flattened
 from ledgerloom.llm.frames import shuffle_partitions
 from ledgerloom.llm.union_find import connected_components, smallest_reachable
-from ledgerloom.sources.storage import materialize
+from ledgerloom.sources.storage import keeps_only_its_result, materialize
 
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2**19
@@ -45,6 +45,7 @@ def set_digests(sets: pa.ListArray) -> pa.Array:
     return pa.array(map(xxh3_128_digest, np.split(elements, offsets[1:-1])), pa.binary())
 
 
+@keeps_only_its_result
 def similarity_classes(
     sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -56,7 +57,7 @@ def similarity_classes(
     """
     least = exact_threshold(threshold)
     sketches = materialize(sketches, "sketches")
-    linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
+    linkable = sketches.where("doc_id IS NOT NULL AND size > 0").dropDuplicates(["doc_id", "digest"])
     copies = _grouped(linkable.select("digest", "doc_id"), "digest").where("doc_id != pivot")
     copies = materialize(copies.distinct(), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "anti")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_texts, offsets_of
+from ledgerloom.llm.frames import bounded_sample
 from ledgerloom.llm.html_blocks import CONTENT, FURNITURE, VECTOR_SIZE, Block, block_vectors, leaf_blocks
 from ledgerloom.llm.html_layouts import random_page
 from ledgerloom.llm.lstm import BiLstm
@@ -23,7 +24,6 @@ SAMPLE_PAGES = 160
 SAMPLE_PAGE_BYTES = 64 * 1024
 RANDOM_LAYOUTS = 2000
 
-_DRAWS = 2**40
 _PAGES_AT_ONCE = 64
 
 
@@ -31,10 +31,9 @@ def train_block_labeller(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES
 ) -> BiLstm:
     """Fit on at most ``sample_pages`` distinct ``html`` of at most ``sample_page_bytes`` each, chosen by hash."""
-    draw = F.pmod(F.xxhash64("html"), F.lit(_DRAWS))
-    is_drawn = draw < _DRAWS * min(1, 2 * sample_pages / max(1, pages.count()))
-    drawn = pages.select("html").where(is_drawn & (F.octet_length("html") <= sample_page_bytes)).distinct()
-    return fit_block_labeller([row.html for row in drawn.orderBy(draw).take(sample_pages)])
+    small = pages.select("html").where(F.octet_length("html") <= sample_page_bytes)
+    sample = bounded_sample(small, "html", sample_pages, pages.count())
+    return fit_block_labeller([row.html for row in sample.collect()])
 
 
 def fit_block_labeller(sample: Sequence[str], n_layouts: int = RANDOM_LAYOUTS, epochs: int = 6) -> BiLstm:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import flattened, list_array, map_texts, offsets_of, struct_array
-from ledgerloom.llm.frames import text_or_empty, with_fields
+from ledgerloom.llm.frames import bounded_sample, text_or_empty, with_fields
 from ledgerloom.llm.logistic import sigmoid
 from ledgerloom.llm.words import STRIDE, Words, hash_strings, scramble
 from ledgerloom.sources.storage import materialize
@@ -88,8 +88,8 @@ def train_quality_model(
     sort order is used. Without any usable label all weights are 0.
     """
     usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    drawn = usable.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    sample = materialize(drawn.orderBy("draw").limit(max_rows), "labelled")
+    usable = usable.join(docs.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    sample = materialize(bounded_sample(usable, "doc_id", max_rows, usable.count()), "labelled")
     n_shards = max(1, math.ceil(sample.count() / ROWS_PER_SHARD))
 
     def fit_shard(rows: pa.Table) -> pa.Table:

@@ -55,13 +55,15 @@ FURNITURE_WORDS = tuple(
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(_PATH_TAGS)}
 CONTENT, FURNITURE, _HIDDEN = (1 << len(_PATH_TAGS) + place for place in range(3))
 _N_BITS = len(_PATH_TAGS) + 3
-_N_MEASURES = 18
+_N_MEASURES = 20
 VECTOR_SIZE = 2 * _N_BITS + _N_MEASURES + WORD_BUCKETS
 
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 # Furniture words that are unmistakable even when run together with others, as in "topnav" or "commentlist".
 _FURNITURE_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|header|menu$|nav$|sidebar|sponsor")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond any code point, and too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{640,};?")
 _HIDING = re.compile(r"hidden=|aria-hidden=true|style=.*(display\s*:\s*none|visibility\s*:\s*hidden)")
 
 
@@ -96,7 +98,8 @@ def leaf_blocks(html: str) -> list[Block]:
     """The blocks with text, in page order: references decoded, white space collapsed. Any markup is accepted."""
     parser = _BlockParser()
     # Marked sections such as <![if IE]> are comments to a browser, but some of them make the standard parser raise.
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
+    markup = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_[")
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", markup))
     parser.close()
     return parser.blocks
 
@@ -120,10 +123,15 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
     densest = max((block.element.parent for block in page), key=lambda element: element.paragraph_prose)
     marks_content = any(block.element.path_bits & (CONTENT | FURNITURE) == CONTENT for block in page)
     next_forks = [block.fork_depth for block in page[1:]] + [0]
-    rows = []
+    rows, headline_depth, under_headline = [], None, False
     for place, (block, next_fork) in enumerate(zip(page, next_forks, strict=True)):
         element, text = block.element, block.text
         parent, furniture = element.parent, element.furniture or Element()
+        # A headline's text runs for as long as the element that holds both it and the block after it.
+        if element.tag == "h1":
+            headline_depth, under_headline = next_fork, True
+        else:
+            under_headline = under_headline and block.fork_depth >= headline_depth
         rows.append((
             math.log(len(text)) / 3 - 1,
             block.link_chars / len(text),
@@ -135,6 +143,8 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
             parent.prose / total,
             (parent.parent or parent).prose / total,
             parent.has_headline,
+            under_headline,
+            headline_depth is not None and not under_headline,
             densest.first_block <= place < densest.end_block,
             parent is densest,
             furniture.prose / total,
@@ -173,12 +183,12 @@ class _BlockParser(HTMLParser):
         self._open, self._open_tags = self._root, Counter()
         self._parts: list[str] = []
         self._link_chars, self._fork_depth, self._in_link = 0, 0, False
-        self._unshown, self._unshown_depth = "", 0
+        self._unshown, self._unshown_tags = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unshown or tag in _UNSHOWN:
             self._unshown = self._unshown or tag
-            self._unshown_depth += tag == self._unshown
+            self._unshown_tags[tag] += 1
             return
         self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         if tag in _VOID:
@@ -199,9 +209,13 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._unshown:
-            self._unshown_depth -= tag == self._unshown
-            self._unshown = self._unshown if self._unshown_depth else ""
-            return
+            is_inner = self._unshown_tags[tag] > 0
+            self._unshown_tags[tag] -= is_inner
+            # An unshown element that is never closed ends with the element around it.
+            if not self._unshown_tags[self._unshown] or not is_inner and self._open_tags[tag]:
+                self._unshown, self._unshown_tags = "", Counter()
+            if is_inner or self._unshown:
+                return
         if self._open_tags[tag] or tag not in _INLINE and tag not in _VOID:
             self._end_block()
             self._in_link = False

@@ -39,7 +39,7 @@ def _table(*rows: Sequence[str]) -> str:
 class _Layout:
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
-        self._marks_furniture = random.choice((0, 0.5, 1, 1, 1))
+        self._marks_furniture = random.choice((0, 0, 0.5, 1, 1, 1))
         self._marks_content = random.random() < 0.25 + 0.6 * self._marks_furniture
         self._uses_tags = random.choice((0, 0.5, 1))
 
@@ -47,7 +47,7 @@ class _Layout:
         body = self._article() if self._marks_furniture < 1 or self._chance(0.95) else ""
         if self._chance(0.08):
             return body
-        body = self._maybe(0.2, self._menu) + body + self._maybe(0.3, self._links) + self._maybe(0.45, self._comments)
+        body = self._maybe(0.2, self._menu) + body + self._maybe(0.3, self._links) + self._maybe(0.6, self._comments)
         body = self._content(body) if self._chance(0.4) else body
         columns = self._shuffled(body, self._maybe(0.5, self._sidebar), self._maybe(0.25, self._notice))
         top = [self._maybe(0.6, self._header), self._maybe(0.8, self._menu), self._maybe(0.4, self._notice)]
@@ -80,6 +80,7 @@ class _Layout:
             lambda: f"<figure><figcaption>{main(3, 20)}</figcaption></figure>",
             lambda: f"<section><h2>{main(1, 6)}</h2><p>{main(5, longest)}</p><p>{main(1, longest)}</p></section>",
             lambda: f"<p>{main(1, 2)}</p>",
+            lambda: f"<p>{items('{1} <a href=/>{0}</a> ')}</p>",
             lambda: self._marked("<p>" * self._chance(0.5) + self._prose(2, 60), random.choice(FURNITURE_TAGS)),
             lambda: self._marked(self._anchors(), random.choice(FURNITURE_TAGS)),
             lambda: f'<p class="{random.choice(FURNITURE_WORDS)}">{self._prose(2, 30)}</p>',
@@ -89,7 +90,8 @@ class _Layout:
             parts.insert(random.randint(1, len(parts)), random.choice(extras)())
         body = self._content("".join(parts)) if self._chance(0.3) else "".join(parts)
 
-        headline = "<h{0}>{1}</h{0}>".format(random.choice((1, 1, 1, 1, 2)), _FLAG + self._text(1, 12))
+        title = "<a href=/>" * self._chance(0.1) + _FLAG + self._text(1, 12)
+        headline = "<h{0}>{1}</h{0}>".format(random.choice((1, 1, 1, 1, 2)), title)
         if self._marks_content and self._chance(0.2):
             headline = f"<header>{headline}</header>"
         comments = self._marked(self._comments(), "section") if self._chance(0.1) else ""

@@ -54,6 +54,8 @@ def labeller(spark, sample_dir) -> BiLstm:
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->text", ["text"]),
         ("<svg><svg></svg><text>s</text></svg>a<![if x]>b<![endif]></div>c < d", ["ab", "c < d"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><a href='>'>e", ["a", "b", "c", "d", "e"]),
+        ("<div>a<video><div>x</div>y</div>b<noscript></i><p>z</noscript>c", ["a", "bc"]),
+        pytest.param(f"a &#{'9' * 5000}; &#xD800;", ["a \ufffd \ufffd"], id="impossible references"),
     ],
 )
 def test_leaf_blocks(page, texts):

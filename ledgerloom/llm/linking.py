@@ -1,16 +1,16 @@
 """From buckets of candidates to classes of similar sets, without listing the pairs in a bucket.
 
-The classes are exactly those that comparing every two members of every bucket would give.
+No link is lost that comparing every two members of every bucket would find, and every link is verified.
 
 1. Equal sets are linked by their digest, and only the smallest id among them goes on.
-2. Each member of a bucket is compared with the bucket's smallest id. That settles buckets of two, and those
-   whose other members turn out to be in one class.
+2. Each member of a bucket is compared with its *pivot*, the bucket's smallest id. Similar sets share many buckets,
+   so the buckets of one pivot are taken together. They are settled if all their members end up in one class.
 3. From the rest go the sets that have too many elements of their own to be similar to any other. That settles
    buckets which a shared passage has filled with unrelated documents.
-4. What is left is cut into blocks of bounded size. One matrix product compares two blocks, and only links that
-   join two classes come out of it. Blocks of a bucket's leading class are not compared with each other.
+4. What a pivot has left is cut into blocks of bounded size. One matrix product compares two blocks, and only links
+   that join two classes come out of it. Blocks of the leading class are not compared with each other.
 
-Steps 1 to 3 are linear in the input. Step 4 is quadratic in what one bucket has left, but spread over tasks.
+Steps 1 to 3 are linear in the input. Step 4 is quadratic in what one pivot has left, but spread over tasks.
 """
 
 from collections.abc import Callable
@@ -58,16 +58,16 @@ def similarity_classes(
     least = exact_threshold(threshold)
     sketches = materialize(sketches, "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND size > 0").dropDuplicates(["doc_id", "digest"])
-    copies = _grouped(linkable.select("digest", "doc_id"), "digest").where("doc_id != pivot")
-    copies = materialize(copies.distinct(), "copies")
+    copies = materialize(_grouped(linkable.select("digest", "doc_id"), "digest").distinct(), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "anti")
 
     postings = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
-    members = materialize(_grouped(postings, "bucket"), "members")
-    sets = materialize(sets_of(materialize(members.select("doc_id").distinct(), "candidates")), "sets")
-    known = connected_components(copies.select("doc_id", "pivot").union(_pivot_links(members, sets, least)))
+    pairs = materialize(_grouped(postings, "bucket").select("doc_id", "pivot").distinct(), "pairs")
+    candidates = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
+    sets = materialize(sets_of(materialize(candidates, "candidates")), "sets")
+    known = connected_components(copies.select("doc_id", "pivot").union(_pivot_links(pairs, sets, least)))
 
-    unsettled = materialize(_unsettled(members, known), "unsettled")
+    unsettled = materialize(_unsettled(pairs, known), "unsettled")
     merged = connected_components(_block_links(unsettled, sets, least, block_sets)).toDF("known_id", "merged_id")
     classes = sketches.select("doc_id", "size").join(known, "doc_id", "left")
     classes = classes.withColumn("known_id", F.coalesce("component_id", "doc_id"))
@@ -97,8 +97,9 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
 
 def _grouped(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their key, with its number of rows and its smallest id, the ``pivot``."""
-    return _with_totals(rows, key, "n_members > 1", pivot=(F.min, "doc_id"), n_members=(F.sum, "1"))
+    """The rows whose key also has a smaller id, with the smallest as their ``pivot``."""
+    shared = _with_totals(rows, key, "pivot < last", pivot=(F.min, "doc_id"), last=(F.max, "doc_id"))
+    return shared.where("doc_id != pivot").drop("last")
 
 
 def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, least: Fraction) -> Column | np.ndarray:
@@ -106,18 +107,17 @@ def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, least: Fra
     return shared * least.denominator >= (sizes - shared) * least.numerator
 
 
-def _pivot_links(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
+def _pivot_links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     both = _join_salted(pairs, sets.toDF("pivot", "pivot_elements"), "pivot").join(sets, "doc_id")
     shared = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
     return both.where(_reaches(shared, F.size("elements") + F.size("pivot_elements"), least)).select("doc_id", "pivot")
 
 
-def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
-    """The members, other than pivots, of the buckets in which they still have different ``label``."""
-    others = members.where("n_members > 2 AND doc_id != pivot").join(known, "doc_id", "left")
-    labelled = others.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
-    return _with_totals(labelled, "bucket", "lead < last", lead=(F.min, "label"), last=(F.max, "label")).drop("last")
+def _unsettled(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of the pivots under which they still have different ``label``. The smallest is the ``lead``."""
+    classed = pairs.join(known, "doc_id", "left")
+    labelled = classed.select("pivot", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
+    return _with_totals(labelled, "pivot", "lead < last", lead=(F.min, "label"), last=(F.max, "label")).drop("last")
 
 
 def _with_enough_in_common(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -138,7 +138,7 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_s
     load = f"greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets})"
     remaining = _with_totals(
         unsettled.join(sizes, "doc_id"),
-        "bucket",
+        "pivot",
         "first < last",
         first=(F.min, "label"),
         last=(F.max, "label"),
@@ -149,14 +149,14 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_s
     draw = F.xxhash64("doc_id")
     block = F.when(is_lead, n_other + F.pmod(draw, n_lead)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(is_lead, n_other).otherwise(n_other + n_lead)
-    placed = remaining.select("bucket", "doc_id", "label", block.alias("block"), n_partners.alias("n_partners"))
+    placed = remaining.select("pivot", "doc_id", "label", block.alias("block"), n_partners.alias("n_partners"))
     tiles = (
         placed.join(sets, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("bucket", "low", "high", "block", "label", "elements")
+        .select("pivot", "low", "high", "block", "label", "elements")
     )
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(lambda tile: _tile_links(tile, least), "a long, b long")
+    return tiles.groupBy("pivot", "low", "high").applyInArrow(lambda tile: _tile_links(tile, least), "a long, b long")
 
 
 def _tile_links(tile: pa.Table, least: Fraction) -> pa.Table:

@@ -12,6 +12,7 @@ Every attempt of a task writes files of new names, and only those in the manifes
 manifest, so the files of a lost or speculative task are never read.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -37,6 +38,12 @@ from ledgerloom.sources.storage import absolute_uri, child, exists, materialize
 MAGIC = b"LLWAVE01"
 SHARD_TOKENS = 2**22
 
+# The Latin letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ]+")
+# A byte-level vocabulary writes the bytes that are not printable in Latin-1 as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 _MANIFEST = "file string, start long, n_tokens long, n_docs long"
 _WRITTEN = "file string, part int, start long, n_tokens long, n_docs long"
 
@@ -191,7 +198,9 @@ class _LibraryEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         splitter = tokenizer.pre_tokenizer
         is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer:
+        added = tokenizer.get_added_tokens_decoder().values()
+        adds_words = not all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer or adds_words:
             raise ValueError(f"{path.name} is not a plain byte-level tokenizer.")
 
     @cached_property
@@ -201,9 +210,16 @@ class _LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def __call__(self, chunks: Sequence[str]) -> tuple[np.ndarray, list[int]]:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        return offsets_of(np.bincount(encoding.word_ids, minlength=len(chunks))), encoding.ids
+    def __call__(self, chunks: Sequence[str]) -> tuple[list[int], list[int]]:
+        """A plain word is a single piece and goes straight to the model, which costs a third of the whole pipeline."""
+        tokenizer, model, ids, offsets = self._tokenizer, self._tokenizer.model, [], [0]
+        for chunk in chunks:
+            if _PLAIN_WORD.fullmatch(chunk):
+                ids += [token.id for token in model.tokenize(chunk.encode().decode("latin-1").translate(_STAND_INS))]
+            else:
+                ids += tokenizer.encode(chunk, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return offsets, ids
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id: int) -> Iterator[pa.Table]:

@@ -27,6 +27,8 @@ SETTINGS = {
     # Most reports start with the same stages. Let them share compiled code instead of compiling it for each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # One application has one user. A class loader per session would look up every name in generated code remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

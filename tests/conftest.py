@@ -25,7 +25,8 @@ def data_folder(request, usual_scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -3,12 +3,13 @@
 No link is lost that comparing every two members of every bucket would find, and every link is verified.
 
 1. Equal sets are linked by their digest, and only the smallest id among them goes on.
-2. Each member of a bucket is compared with its *pivot*, the bucket's smallest id. Similar sets share many buckets,
+2. Each member of a bucket is compared with its *pivot*, the member whose buckets are the fullest. Among edited
+   copies that is the original, which they resemble more than they do each other. Similar sets share many buckets,
    so the buckets of one pivot are taken together. They are settled if all their members end up in one class.
 3. From the rest go the sets that have too many elements of their own to be similar to any other. That settles
    buckets which a shared passage has filled with unrelated documents.
 4. What a pivot has left is cut into blocks of bounded size. One matrix product compares two blocks, and only links
-   that join two classes come out of it. Blocks of the leading class are not compared with each other.
+   that join two classes come out of it. Blocks of the largest class are not compared with each other.
 
 Steps 1 to 3 are linear in the input. Step 4 is quadratic in what one pivot has left, but spread over tasks.
 """
@@ -62,7 +63,7 @@ def similarity_classes(
     originals = linkable.join(copies, ["doc_id", "digest"], "anti")
 
     postings = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
-    pairs = materialize(_grouped(postings, "bucket").select("doc_id", "pivot").distinct(), "pairs")
+    pairs = materialize(_with_central_pivots(postings), "pairs")
     candidates = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     sets = materialize(sets_of(materialize(candidates, "candidates")), "sets")
     known = connected_components(copies.select("doc_id", "pivot").union(_pivot_links(pairs, sets, least)))
@@ -102,6 +103,15 @@ def _grouped(rows: DataFrame, key: str) -> DataFrame:
     return shared.where("doc_id != pivot").drop("last")
 
 
+def _with_central_pivots(postings: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``pivot`` of each bucket that it shares. Of equally central members, the smallest id."""
+    shared = _with_totals(postings, "bucket", "n_members > 1", n_members=(F.sum, "1"))
+    company = F.sum(F.col("n_members") - 1).over(Window.partitionBy("doc_id"))
+    ranked = materialize(shared.select("bucket", "doc_id", company.alias("company")), "shared-buckets")
+    led = _with_totals(ranked, "bucket", "true", best=(F.min, "struct(-company AS rank, doc_id)"))
+    return led.selectExpr("doc_id", "best.doc_id AS pivot").where("doc_id != pivot").distinct()
+
+
 def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, least: Fraction) -> Column | np.ndarray:
     """Whether two sets are similar, given the size of their intersection and the sum of their sizes."""
     return shared * least.denominator >= (sizes - shared) * least.numerator
@@ -114,10 +124,12 @@ def _pivot_links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFram
 
 
 def _unsettled(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """The members of the pivots under which they still have different ``label``. The smallest is the ``lead``."""
+    """The members of the pivots under which they still have different ``label``. The commonest is the ``lead``."""
     classed = pairs.join(known, "doc_id", "left")
     labelled = classed.select("pivot", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
-    return _with_totals(labelled, "pivot", "lead < last", lead=(F.min, "label"), last=(F.max, "label")).drop("last")
+    classes = labelled.groupBy("pivot", "label").count()
+    leads = classes.groupBy("pivot").agg(F.expr("max(struct(count, label)).label AS lead"), F.count("*").alias("n"))
+    return _join_salted(labelled, leads.where("n > 1").drop("n"), "pivot")
 
 
 def _with_enough_in_common(sets: DataFrame, least: Fraction) -> DataFrame:

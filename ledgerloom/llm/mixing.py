@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import WORD, broadcast_if_small, let, text_or_empty, unused_name
+from ledgerloom.llm.frames import WORD, broadcast_if_small, let, text_or_empty
 from ledgerloom.operators.skew import join_lookup, number_rows
 from ledgerloom.sources.storage import materialize
 
@@ -34,45 +34,52 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def plan_mix(
     docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """For each row: ``doc_id, source, size, source_size, target, copies`` and its ``unit``, a hash of the row.
+    """For each row: ``doc_id, source, size, source_size, target, copies`` and ``content``, a hash of the row.
 
     Sizes are in words. The sources divide ``share`` of all words by their ``weight`` in ``weights``. A target
     stops at ``max_copies`` times its source's size, and the excess goes to the others by weight. What a source
-    gives differs from its target by less than its largest unit. Reruns agree, however the rows are partitioned.
+    gives differs from its target by less than its largest row. Reruns agree, however the rows are partitioned.
 
     Null is a source like any other. A source without a positive weight gives nothing, and several weights of one
-    source add up. A null or empty text has size 0 and gets no copies. Rows equal in ``doc_id`` (which may be
-    null), ``source`` and ``text`` are one unit and get equally many copies. No rows give no rows. Other columns
-    are ignored.
+    source add up. A null or empty text has size 0 and gets no copies. A ``doc_id`` may be null, and each repeat of a
+    row is rounded on its own. No rows give no rows. Other columns are ignored.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sizes = docs.select("doc_id", "source", _source_key(), _unit().alias("unit"), size.alias("size"))
-    sizes = materialize(sizes, "mix-sizes")
+    sizes = docs.select("doc_id", "source", _source_key(), _content(), size.alias("size"))
+    sizes = _number_repeats(sizes).withColumn("unit", F.col("content").bitwiseXOR(F.col("place") - 1))
     targets = _targets(sizes, weights, share, max_copies)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = join_lookup(sizes, targets.select("source_key", "source_size", "target"), ["source_key"], "inner")
 
-    fractions = (
-        rated.where(rate % 1 > 0)
-        .groupBy("source_key", "unit")
-        .agg(F.sum("size").alias("size"), (F.sum("size") * F.max(rate % 1)).alias("mass"))
-    )
+    mass = F.col("size") * (rate % 1)
+    fractions = rated.where(mass > 0).select("source_key", "unit", "size", mass.alias("mass"))
     raised = _rounded_up(fractions, targets.agg(F.max("n_rows")).first()[0] or 1, seed)
     copies = F.floor(rate) + F.coalesce("extra", F.lit(0))
     return rated.join(raised.withColumn("extra", F.lit(1)), ["source_key", "unit"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "unit"
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "content"
     )
 
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as :func:`plan_mix` says."""
+    """Each row of ``docs``, unchanged, as many times as :func:`plan_mix` says.
+
+    Rows equal in ``doc_id``, ``source`` and ``text`` share their copies evenly. Those left over go to the rows that
+    come first by a hash of all columns.
+    """
     plan = plan_mix(docs, weights, share=share, max_copies=max_copies, seed=seed)
-    unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
-    taken = plan.where("copies > 0").groupBy(F.col("unit").alias(unit)).agg(F.max("copies").alias(copies))
-    chosen = docs.withColumn(unit, _unit()).join(broadcast_if_small(materialize(taken, "mix-plan")), unit)
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(unit, copies)
+    totals = plan.groupBy("content").agg(F.sum("copies").alias("total"), F.count("*").alias("n_rows"))
+    taken = materialize(totals.where("total > 0"), "mix-plan")
+    even, uneven = taken.where("total % n_rows = 0"), taken.where("total % n_rows > 0")
+
+    rows = docs.select(F.struct("*").alias("whole"), _content())
+    chosen = rows.join(broadcast_if_small(even.selectExpr("content", "total DIV n_rows AS copies")), "content")
+    if not uneven.isEmpty():
+        repeats = rows.join(broadcast_if_small(uneven), "content").withColumn("tie", F.expr("xxhash64(string(whole))"))
+        shared = _number_repeats(repeats, "tie").selectExpr("content", "whole", "(total + n_rows - place) DIV n_rows")
+        chosen = chosen.union(shared)
+    return chosen.selectExpr("whole", "explode(array_repeat(0, int(copies)))").select("whole.*")
 
 
 def _source_key() -> Column:
@@ -80,8 +87,14 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
 
 
-def _unit() -> Column:
-    return F.xxhash64(F.col("doc_id").cast("long"), _source_key(), text_or_empty())
+def _content() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), _source_key(), text_or_empty()).alias("content")
+
+
+def _number_repeats(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``place`` among those of its ``content``. The rows are stored, so a retry finds the same."""
+    stored = materialize(rows.withColumn("arrival", F.monotonically_increasing_id()), "mix-rows")
+    return number_rows(stored, "content", [*order, "arrival"], "place")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:

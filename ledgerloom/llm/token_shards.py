@@ -182,9 +182,11 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([entry])
             start += len(tokens)
 
-    order = [F.asc_nulls_last("doc_id"), "tie"]
+    # Equal rows are told apart by the partition that they come from, so no task has to take them all.
+    ties = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.asc_nulls_last("doc_id"), *ties]
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ordered.mapInArrow(write_part, _WRITTEN), "shard-list")
     _with_corpus_starts(written).write.parquet(child(location, "manifest"))
     return TokenShards(spark, location)

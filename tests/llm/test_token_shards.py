@@ -74,6 +74,13 @@ def test_the_file_of_a_lost_task_is_ignored_and_a_corpus_is_never_overwritten(sp
         write_token_shards(texts_table(spark, ["other"]), location, vocabulary(queries.TOKENIZER_FILE), END)
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark, output_dir, many_tasks):
+    docs = spark.range(1600, numPartitions=8).selectExpr("7L AS doc_id", "'word' AS text")
+    shards = write_token_shards(docs, output_dir, vocabulary(queries.TOKENIZER_FILE), END)
+    assert max(row["n_docs"] for row in records(shards.manifest)) <= 800
+    assert_same_rows(shards.documents().select("doc_id", "start"), [(7, 2 * place) for place in range(1600)])
+
+
 def test_a_tokenizer_that_is_not_byte_level_is_refused(spark, output_dir):
     with pytest.raises(ValueError, match="byte-level"):
         write_token_shards(texts_table(spark, ["text"]), output_dir, vocabulary("word_bpe_49k.json"), END)

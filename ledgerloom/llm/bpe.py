@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_texts, ship_package, struct_array
-from ledgerloom.llm.chunks import ENCODER_SLICE_BYTES, SPLIT_PATTERN, ChunkedEncoder
+from ledgerloom.llm.chunks import SPLIT_PATTERN, ChunkedEncoder
 from ledgerloom.llm.frames import with_fields
 from ledgerloom.llm.token_stream import TokenDecoder
 from ledgerloom.llm.transducer import Transducer
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 _IDS_PER_FEED = 2**16
+# About 70 MB, which leaves room for the transducer in the same worker.
+_REMEMBERED_CHUNKS = 400_000
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -38,7 +40,7 @@ def with_token_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     and are replaced if they have the name of a result.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(text_encoder(ranks))
-    ids = map_texts("text", lambda texts: encoder.value.encode(texts), "array<int>", ENCODER_SLICE_BYTES)
+    ids = map_texts("text", lambda texts: encoder.value.encode(texts), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -67,12 +69,12 @@ def with_round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         ids = encoder.encode(texts)
         return struct_array(token_ids=ids, decoded=_decode(decoder, ids))
 
-    return with_fields(docs, map_texts("text", round_trip, "token_ids array<int>, decoded string", ENCODER_SLICE_BYTES))
+    return with_fields(docs, map_texts("text", round_trip, "token_ids array<int>, decoded string"))
 
 
 def text_encoder(ranks: Mapping[bytes, int]) -> ChunkedEncoder:
     """What a task runs: each match of the split pattern goes through the transducer separately."""
-    return ChunkedEncoder(_PieceEncoder(Transducer(ranks)))
+    return ChunkedEncoder(_PieceEncoder(Transducer(ranks)), _REMEMBERED_CHUNKS)
 
 
 class _PieceEncoder:

@@ -13,7 +13,6 @@ from ledgerloom.llm.batches import binary_array, list_array
 # How byte-level tokenizers split a text into the pieces inside which they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODER_SLICE_BYTES = 4 * 2**20
 # About 100 MB for each Python worker.
 REMEMBERED_CHUNKS = 650_000
 _LONGEST_REMEMBERED = 32

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerloom.llm.batches import binary_array, flattened, list_array, offsets_of, runs_of, ship_package, slices
-from ledgerloom.llm.chunks import ENCODER_SLICE_BYTES, ChunkedEncoder
+from ledgerloom.llm.chunks import ChunkedEncoder
 from ledgerloom.llm.frames import shuffle_partitions, text_or_empty
 from ledgerloom.llm.wavelet import BitPlane, WaveletMatrix
 from ledgerloom.sources.storage import absolute_uri, child, exists, materialize
@@ -226,7 +226,7 @@ class _LibraryEncoder:
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id: int) -> Iterator[pa.Table]:
     for batch in batches:
-        for part in slices(batch["text"], ENCODER_SLICE_BYTES):
+        for part in slices(batch["text"]):
             offsets, ids = flattened(encoder.encode(batch["text"][part].cast(pa.string())))
             sizes = np.diff(offsets) + 1
             ended = list_array(offsets_of(sizes), np.insert(ids, offsets[1:], end_id))

@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from itertools import pairwise
 from os.path import commonprefix
 
-# A full machine is dropped and grown again, which bounds its memory at about 100 MB.
-MAX_TRANSITIONS = 250_000
+# A full machine is dropped and grown again, which bounds its memory at about 35 MB.
+MAX_TRANSITIONS = 80_000
 
 # The tokens that a guess has closed but not emitted, and the bytes of the token that it has begun.
 Guess = tuple[tuple[int, ...], bytes]

@@ -124,10 +124,15 @@ def _measures(text: Column, parts: Column, stop_words: Collection[str]) -> dict[
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
     }
 
 
+def _ends_in_ellipsis(line: Column) -> Column:
+    """The pattern is tried at every character, so lines without any ellipsis are spared it."""
+    return (line.contains("...") | line.contains("…")) & line.rlike(_ELLIPSIS_LINE)
+
+
 def _window_starts(words: Column) -> Column:
     return F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 

@@ -37,6 +37,8 @@ from ledgerloom.sources.storage import absolute_uri, child, exists, materialize
 
 MAGIC = b"LLWAVE01"
 SHARD_TOKENS = 2**22
+# Each distinct word is looked up once a slice, so large slices save lookups.
+_SLICE_BYTES = 4 * 2**20
 
 # The Latin letters, after at most one space.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ]+")
@@ -226,7 +228,7 @@ class _LibraryEncoder:
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id: int) -> Iterator[pa.Table]:
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _SLICE_BYTES):
             offsets, ids = flattened(encoder.encode(batch["text"][part].cast(pa.string())))
             sizes = np.diff(offsets) + 1
             ended = list_array(offsets_of(sizes), np.insert(ids, offsets[1:], end_id))

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ledgerloom.session import is_local
 
 _WORKING_COPIES: ContextVar[list["OwnFolder"]] = ContextVar("working_copies")
+# Parquet looks at the size of a page only every hundred rows, and a reader takes up to a whole row group at once.
+_LARGE_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
 
 
 def child(location: str, *names: str) -> str:
@@ -30,6 +33,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def is_empty_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a file of zero bytes."""
+    file_system, path = _resolve(spark, location)
+    return not is_folder(spark, location) and not file_system.getFileStatus(path).getLen()
+
+
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the mark :func:`is_committed` looks for, even where the cluster turns it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -38,8 +47,8 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 class OwnFolder:
     """Parquet written to a location where nothing was. Only by making a folder does one get the means to remove it."""
 
-    def __init__(self, rows: DataFrame, location: str):
-        marking_writer(rows).mode("errorifexists").parquet(location)
+    def __init__(self, rows: DataFrame, location: str, *, large_rows: bool = False):
+        marking_writer(rows).options(**(_LARGE_ROWS if large_rows else {})).mode("errorifexists").parquet(location)
         self._file_system, self._path = _resolve(rows.sparkSession, location)
 
     def remove(self) -> None:
@@ -102,15 +111,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that Spark's readers pass over, give its name, and remove it afterwards."""
+    name = f"_staging-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, child(parent, name))
+    file_system.mkdirs(path)
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, purpose: str, *, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, for several readers.
 
     The copy is Parquet in shared storage, so it outlives any executor, readers prune its columns, and
-    the planner knows its true size.
+    the planner knows its true size. ``large_rows`` keeps memory low for rows of about a megabyte.
     """
     spark = rows.sparkSession
     location = child(scratch_folder(spark, purpose), "rows")
-    _WORKING_COPIES.get([]).append(OwnFolder(rows, location))
+    _WORKING_COPIES.get([]).append(OwnFolder(rows, location, large_rows=large_rows))
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -49,6 +49,9 @@ COMPANY_FEATURES = (
 # Amounts in a quarterly filing.
 FILING_AMOUNTS = ("revenue", "profit", "assets", "liabilities")
 
+# Amounts in a company profile.
+PROFILE_AMOUNTS = ("market_cap", "revenue", "profit", "employees")
+
 # Both are listed by cluster number: cluster 0 is Healthy and of Low risk.
 COMPANY_TYPES = ("Healthy", "Normal", "Risky")
 RISK_LEVELS = ("Low", "Moderate", "High")

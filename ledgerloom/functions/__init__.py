@@ -1,12 +1,12 @@
-"""Column expressions for scraped text, and the two small helpers that run inside Python tasks.
+"""Column expressions for scraped text, and the small helpers that run inside Python tasks.
 
 Unreadable input gives null or a default, never an error.
 """
 
 from pyspark import cloudpickle
 
-from ledgerloom.functions import geometry, markup
+from ledgerloom.functions import boundaries, geometry, markup, staging
 
 # The helpers travel with the tasks that use them, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(geometry)
-cloudpickle.register_pickle_by_value(markup)
+for _helpers in (boundaries, geometry, markup, staging):
+    cloudpickle.register_pickle_by_value(_helpers)

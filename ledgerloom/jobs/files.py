@@ -12,6 +12,7 @@ from ledgerloom.operators.features import scaled_vectors
 from ledgerloom.operators.panel import build_panel
 from ledgerloom.session import concurrently
 from ledgerloom.sources import archive, company_lists
+from ledgerloom.sources.archive import FileKind
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table, table_location
@@ -19,14 +20,14 @@ from ledgerloom.sources.tables import SCHEMAS, read_for_parsing, read_table, tab
 
 def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived statement files in line order, and list the ``files_without_year``."""
-    files = archive.read_archive(spark, input_dir)
+    files = archive.read_archive(spark, input_dir, FileKind.STATEMENTS)
     Output(spark, output_dir).csv("files_without_year", archive.statement_files_without_year(files))
     return archive.statement_records(files)
 
 
 def load_scaled_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived scaled matrices, and list the ``invalid_files`` that are skipped."""
-    files = archive.read_archive(spark, input_dir)
+    files = archive.read_archive(spark, input_dir, FileKind.SCALED_MATRIX)
     Output(spark, output_dir).csv("invalid_files", archive.invalid_scaled_files(files))
     return archive.scaled_cells(files)
 
@@ -56,7 +57,7 @@ def import_archive(
     scores yet, and also ``companies`` and ``cluster_labels`` if their CSV files are given. Returns the
     number of rows in each table. Input tables cannot be rebuilt, so an existing one is never replaced.
     """
-    files = archive.read_archive(spark, input_dir)
+    files = archive.read_archive(spark, input_dir, FileKind.STATEMENTS, FileKind.FILINGS, FileKind.NEWS)
     lines = archive.with_crawl_dates(archive.statement_records(files))
     news = archive.with_crawl_dates(archive.news_records(files))
     tables = {

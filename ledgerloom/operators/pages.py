@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from ledgerloom.figures import PROFILE_AMOUNTS
 from ledgerloom.functions import markup
 from ledgerloom.functions.numbers import strict_amount
 from ledgerloom.functions.text import WHITE_SPACE
 
 PAGE_COLUMNS = ("page_id", "symbol", "url", "fetched_at")
-PROFILE_AMOUNTS = ("market_cap", "revenue", "profit", "employees")
 
 # The word "year" in a column heading; the prompt "please log in"; and "page", "view" and "log in".
 YEAR_WORD = "Năm"
@@ -85,9 +85,9 @@ def parse_news_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def statement_lines(parsed: DataFrame) -> DataFrame:
-    """One row per amount of the parsed statement pages, in document order."""
-    return _rows_found(parsed, F.col("item.label").alias("metric"), "item.year", _amount())
+def statement_lines(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per amount of the parsed statement pages, in document order, with the page columns named in ``keep``."""
+    return _rows_found(parsed, F.col("item.label").alias("metric"), "item.year", _amount(), *keep)
 
 
 def overview_pairs(parsed: DataFrame) -> DataFrame:
@@ -100,11 +100,11 @@ def news_items(parsed: DataFrame, *keep: str) -> DataFrame:
     return _rows_found(parsed, "item.*", *keep)
 
 
-def profiles(parsed: DataFrame) -> DataFrame:
-    """The company profile on each parsed news page that has one."""
+def profiles(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The company profile on each parsed news page that has one, with the page columns named in ``keep``."""
     return (
         parsed.where("profile IS NOT NULL")
-        .selectExpr("page_id", "symbol", "profile.*", "date(fetched_at) AS crawled_date")
+        .selectExpr("page_id", "symbol", "profile.*", "date(fetched_at) AS crawled_date", *keep)
         .withColumns({field: strict_amount(F.col(field)) for field in PROFILE_AMOUNTS})
     )
 

@@ -8,43 +8,50 @@ from ledgerloom.operators.filings import typed_filings
 from ledgerloom.operators.panel import build_panel, panel_of_cells, stack_panels
 from ledgerloom.plans.statements import statement_panel
 from ledgerloom.sources import archive
+from ledgerloom.sources.archive import FileKind
 from ledgerloom.sources.storage import materialize
 
 
 def archived_news(spark: SparkSession, input_dir: str) -> DataFrame:
     """The articles of all per-company news files, stacked."""
-    return archive.news_records(archive.read_archive(spark, input_dir))
+    return archive.news_records(archive.read_archive(spark, input_dir, FileKind.NEWS))
 
 
 def archived_filings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The filings of all per-company filing files, with dates and amounts typed."""
-    return typed_filings(archive.filing_records(archive.read_archive(spark, input_dir)))
+    return typed_filings(archive.filing_records(archive.read_archive(spark, input_dir, FileKind.FILINGS)))
+
+
+def archived_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The profiles of all per-company profile files."""
+    return archive.profile_records(archive.read_archive(spark, input_dir, FileKind.PROFILE))
 
 
 def archived_matrices(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cells of all metric-by-year matrices, whose years differ from file to file."""
-    return archive.matrix_cells(archive.read_archive(spark, input_dir))
+    return archive.matrix_cells(archive.read_archive(spark, input_dir, FileKind.MATRIX))
 
 
 def archived_display_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of all display files, whose columns differ from file to file."""
-    return archive.display_records(archive.read_archive(spark, input_dir))
+    return archive.display_records(archive.read_archive(spark, input_dir, FileKind.DISPLAY))
 
 
 def archived_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """One record per company from its snapshot and trend JSON files."""
-    return archive.company_documents(archive.read_archive(spark, input_dir))
+    return archive.company_documents(archive.read_archive(spark, input_dir, FileKind.METRICS, FileKind.TRENDS))
 
 
 def archived_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """The panel of the companies whose statement lines survive only as per-company files."""
-    lines = archive.statement_records(archive.read_archive(spark, input_dir))
+    lines = archive.statement_records(archive.read_archive(spark, input_dir, FileKind.STATEMENTS))
     return build_panel(archive.with_crawl_dates(lines).withColumnRenamed("record_no", "line_no"))
 
 
 def archived_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Complete segmentation profiles of the companies in the archived scaled matrices."""
-    vectors = vectors_of_scaled_table(archive.scaled_cells(archive.read_archive(spark, input_dir)))
+    cells = archive.scaled_cells(archive.read_archive(spark, input_dir, FileKind.SCALED_MATRIX))
+    vectors = vectors_of_scaled_table(cells)
     return fill_with_means(materialize(mean_features(vectors), "features"))
 
 

@@ -1,22 +1,26 @@
-"""Readers for an archive of small per-company CSV and JSON files.
+"""Readers for an archive of per-company CSV and JSON files.
 
-The archive is a table with one row per file, or the folder itself. Either way each file is parsed by the
-task that reads it, under its own header, and a bad file gives no rows instead of an error.
+The archive is a table with one row per file, or the folder itself, whose large CSV files come in the parts of
+:mod:`text_files`. Either way a row is parsed by the task that reads it, under its own file's header, and a bad file
+gives no rows instead of an error.
 """
 
 import re
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.figures import DISPLAY_FIGURES, FILING_AMOUNTS, TREND_FIGURES
+from ledgerloom.figures import DISPLAY_FIGURES, FILING_AMOUNTS, PROFILE_AMOUNTS, TREND_FIGURES
 from ledgerloom.functions.csv_text import csv_cells, csv_records, named_cell
 from ledgerloom.functions.dates import exact_year, four_digits, iso_date
 from ledgerloom.functions.json_text import json_object
 from ledgerloom.functions.numbers import stored_number, stored_number_or_infinity
 from ledgerloom.sources.storage import absolute_uri, exists
 from ledgerloom.sources.tables import read_for_parsing, table_location
+from ledgerloom.sources.text_files import Splitting, TextFiles, as_parts
 
 METRICS_FIELDS = ", ".join(f"{figure} double" for figure in DISPLAY_FIGURES)
 TRENDS_FIELDS = ", ".join(["years array<string>", *(f"{figure} array<double>" for figure in TREND_FIGURES)])
@@ -27,7 +31,7 @@ class FileKind(Enum):
 
     STATEMENTS = "raw/financial_data_{symbol}.csv"
     NEWS = "raw/news_{symbol}.csv"
-    PROFILE = "raw/profile_{symbol}.csv"
+    PROFILE = "raw/business_data_{symbol}.csv"
     FILINGS = "raw/financial_statements_{symbol}.csv"
     MATRIX = "unscaled/{symbol}.csv"
     SCALED_MATRIX = "processed/processed_{symbol}.csv"
@@ -40,33 +44,38 @@ class FileKind(Enum):
         prefix, suffix = self.value.split("{symbol}")
         return F.concat(F.lit(prefix), "symbol", F.lit(suffix))
 
-    def select(self, files: DataFrame) -> DataFrame:
-        """The files of this kind, with the ``symbol`` from their path. The prefix test reaches the scan."""
+    def symbol_in(self, path: Column) -> Column:
+        """The symbol in a path of this kind, and the empty text for any other path."""
         prefix, suffix = self.value.split("{symbol}")
-        pattern = rf"\A{re.escape(prefix)}([A-Za-z0-9]+){re.escape(suffix)}\z"
-        return (
-            files.where(F.col("file_path").startswith(prefix))
-            .select("file_path", F.regexp_extract("file_path", pattern, 1).alias("symbol"), "content")
-            .where("symbol != ''")
-        )
+        return F.regexp_extract(path, rf"\A{re.escape(prefix)}([A-Za-z0-9]+){re.escape(suffix)}\z", 1)
 
+    def holds(self, path: Column) -> Column:
+        """Whether a path is of this kind. The prefix test reaches the scan."""
+        return path.startswith(self.value.partition("{")[0]) & (self.symbol_in(path) != "")
+
+    def select(self, files: DataFrame) -> DataFrame:
+        """The files of this kind, with the ``symbol`` from their path."""
+        path = F.col("file_path")
+        return files.where(self.holds(path)).withColumn("symbol", self.symbol_in(path))
 
-def read_archive(spark: SparkSession, location: str) -> DataFrame:
-    """The ``archive_files`` table in ``location`` if there is one, else the files below ``location``."""
+
+def read_archive(spark: SparkSession, location: str, *kinds: FileKind) -> DataFrame:
+    """The ``archive_files`` table in ``location`` if there is one, else :func:`read_folder`."""
     if exists(spark, table_location(location, "archive_files")):
         return read_for_parsing(spark, location, "archive_files")
-    return read_folder(spark, location)
+    return read_folder(spark, location, *kinds)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON files at any depth of a folder, one row each, with paths relative to it."""
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
-    folder_uri = absolute_uri(spark, folder).rstrip("/") + "/"
-    return files.selectExpr(
-        f"substr(_metadata.file_path, {len(folder_uri) + 1}) AS file_path",
-        "make_valid_utf8(value) AS content",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS modified_at",
-    )
+def read_folder(spark: SparkSession, folder: str, *kinds: FileKind, splitting: Splitting = Splitting()) -> DataFrame:
+    """The files of these ``kinds`` in a folder, or else all its CSV and JSON files, with paths relative to it.
+
+    Rows are the parts of :meth:`TextFiles.csv_parts`. A JSON file holds a single object and is one part.
+    """
+    relative = F.substr("file_path", F.lit(len(absolute_uri(spark, folder).rstrip("/")) + 2))
+    is_wanted = reduce(or_, [kind.holds(relative) for kind in kinds], F.lit(not kinds))
+    files = TextFiles(spark, folder, splitting, recursiveFileLookup=True).where(is_wanted)
+    objects = files.where(relative.endswith(".json")).whole().selectExpr("*", "0L", "string(NULL)")
+    return files.where(relative.endswith(".csv")).csv_parts().union(objects).withColumn("file_path", relative)
 
 
 def read_assignments(spark: SparkSession, location: str) -> DataFrame:
@@ -124,6 +133,16 @@ def filing_records(files: DataFrame) -> DataFrame:
     )
 
 
+def profile_records(files: DataFrame) -> DataFrame:
+    """The profile in every profile file. The symbol is that of the path."""
+    return _records(FileKind.PROFILE.select(files)).select(
+        "symbol",
+        *(named_cell(name).alias(name) for name in ("company_name", "business_type", "industry")),
+        *(stored_number_or_infinity(named_cell(name)).alias(name) for name in PROFILE_AMOUNTS),
+        iso_date(named_cell("crawled_date")).alias("crawled_date"),
+    )
+
+
 def display_records(files: DataFrame) -> DataFrame:
     """The rows of every display file, stacked by column name. A column that a file lacks is null."""
     return display_file_records(FileKind.DISPLAY.select(files)).drop("header")
@@ -200,18 +219,20 @@ def unreadable_matrix_files(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Cut each file into ``records``, and the first of these into the cells of the ``header``."""
-    records = files.select("file_path", "symbol", csv_records(F.col("content")).alias("records"))
-    return records.withColumn("header", csv_cells(F.get("records", 0)))
+    """Cut each file or part into ``records``, and its file's first record into the cells of the ``header``."""
+    parts = as_parts(files, "file_path").withColumn("records", csv_records(F.col("content"))).drop("content")
+    return parts.withColumn("header", csv_cells(F.coalesce("header", F.get("records", 0))))
 
 
 def _records(files: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per record, with its ``cells`` and its file's ``header``, from the files worth keeping."""
-    records = _after_first("records") if keep is None else F.when(keep, _after_first("records"))
+    records = F.when(F.col("first_record") == 0, _after_first("records")).otherwise(F.col("records"))
+    numbered = F.posexplode(records if keep is None else F.when(keep, records)).alias("index", "record")
+    record_no = F.expr("int(greatest(first_record, 1) + index)")
     return (
         _with_header(files)
-        .select("file_path", "symbol", "header", F.posexplode(records).alias("index", "record"))
-        .withColumns({"record_no": F.col("index") + 1, "cells": csv_cells(F.col("record"))})
+        .select("file_path", "symbol", "header", "first_record", numbered)
+        .withColumns({"record_no": record_no, "cells": csv_cells(F.col("record"))})
     )
 
 
@@ -247,4 +268,5 @@ def _lists_years_twice() -> Column:
 def _faulty(files: DataFrame, is_sound: Column, reason: str) -> DataFrame:
     """Files that are not sound. A generator rather than a filter, so that each file is cut up only once."""
     fault = F.when(F.isnull("header"), "empty_file").when(is_sound, None).otherwise(reason)
-    return _with_header(files).select("file_path", F.explode(F.array_compact(F.array(fault))).alias("reason"))
+    openings = _with_header(files).where("first_record = 0")
+    return openings.select("file_path", F.explode(F.array_compact(F.array(fault))).alias("reason"))

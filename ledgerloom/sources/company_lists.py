@@ -11,24 +11,23 @@ from ledgerloom.functions.csv_text import csv_cells, csv_records, named_cell
 from ledgerloom.functions.dates import iso_date
 from ledgerloom.functions.numbers import stored_number
 from ledgerloom.functions.reshape import computed_once
-from ledgerloom.operators.skew import join_lookup
+from ledgerloom.sources.text_files import Splitting, TextFiles, as_parts
 
 
-def read_list_files(spark: SparkSession, location: str) -> DataFrame:
+def read_list_files(spark: SparkSession, location: str, splitting: Splitting = Splitting()) -> DataFrame:
     """A file, or each file in a folder, as a list that is named after it."""
-    name = F.regexp_replace("_metadata.file_name", r"\.csv\z", "").alias("list_name")
-    files = spark.read.text(str(location), wholetext=True)
-    return files.select(name, F.expr("make_valid_utf8(value) AS content"), F.expr("0L AS first_record"))
+    name = F.regexp_extract("file_path", r"/([^/]*?)(\.csv)?\z", 1).alias("list_name")
+    return TextFiles(spark, location, splitting).csv_parts().select(name, "content", "first_record", "header")
 
 
 def list_records(lists: DataFrame) -> DataFrame:
     """The entries of the lists that have a symbol column. Unknown columns are ignored and absent ones are null."""
-    keyed = join_lookup(lists, _headers(lists).where("has_symbol"), ["list_name"], "inner")
-    records = keyed.select(
-        "list_name",
-        "first_record",
-        csv_cells(F.col("header")).alias("header"),
-        F.posexplode(csv_records(F.col("content"))).alias("index", "record"),
+    keyed = F.when(F.array_contains("header", "symbol"), F.col("records"))
+    records = (
+        as_parts(lists, "list_name")
+        .withColumn("records", csv_records(F.col("content")))
+        .withColumn("header", csv_cells(F.coalesce("header", F.get("records", 0))))
+        .select("list_name", "first_record", "header", F.posexplode(keyed).alias("index", "record"))
     )
     return (
         records.withColumns({"record_no": F.expr("first_record + index"), "cells": csv_cells(F.col("record"))})
@@ -46,10 +45,6 @@ def list_records(lists: DataFrame) -> DataFrame:
 
 def lists_without_symbol(lists: DataFrame) -> DataFrame:
     """The lists that give no entries for lack of a symbol column, with the ``header`` that they have instead."""
-    return _headers(lists).where("NOT has_symbol").drop("has_symbol")
-
-
-def _headers(lists: DataFrame) -> DataFrame:
     first = F.get(csv_records(F.col("content")), 0)
     headers = lists.where("first_record = 0").select("list_name", computed_once(first).alias("header"))
-    return headers.withColumn("has_symbol", F.array_contains(csv_cells(F.col("header")), "symbol").eqNullSafe(True))
+    return headers.where(~F.array_contains(csv_cells(F.col("header")), "symbol").eqNullSafe(True))

@@ -5,38 +5,37 @@ from pyspark.sql import functions as F
 
 from ledgerloom.figures import RATIOS
 from ledgerloom.functions.json_text import json_object
+from ledgerloom.functions.reshape import computed_once
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.session import small_table
-from ledgerloom.sources.storage import exists, materialize
+from ledgerloom.sources.storage import exists, is_empty_file, materialize
+from ledgerloom.sources.text_files import Splitting, TextFiles
 
 _METRICS = ", ".join(f"{ratio} double" for ratio in RATIOS)
 _RECORD = f"symbol string, name string, health_score double, risk_level string, metrics struct<{_METRICS}>"
 
 
-def read_score_json(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+def read_score_json(
+    spark: SparkSession, location: str, splitting: Splitting = Splitting()
+) -> tuple[DataFrame, DataFrame]:
     """The scores in a file or folder, with their metrics as columns, and the files that could not be read.
 
-    Further keys are ignored. A file that is broken anywhere gives no scores at all.
+    Further keys are ignored. A file that is broken anywhere, or has a record without a symbol, gives no scores at
+    all. Zero bytes are a fault only in the file that was asked for: in a folder, that is how Spark writes no rows.
     """
-    if not exists(spark, location):
-        missing = small_table(spark, "file_path string, reason string", [(str(location), "missing")])
-        return _flattened(small_table(spark, _RECORD, [])), missing
-
-    def texts(**options: object) -> DataFrame:
-        content = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("value")
-        return spark.read.text(str(location), **options).select("_metadata.file_path", content)
-
-    filled = texts(lineSep="\n").where(F.col("value").rlike(r"\S"))
-    lines = materialize(filled.select("file_path", json_object(F.col("value"), _RECORD).alias("record")), "score-lines")
-    others = lines.where("record.symbol IS NULL").select("file_path").distinct()
-    is_other = F.col("file_path").isin([row.file_path for row in others.collect()])
-
-    # Only a file that is not one record a line is read as a whole.
-    whole = texts(wholetext=True).where(is_other)
-    array = json_object(F.concat(F.lit('{"all":'), "value", F.lit("}")), f"all array<struct<{_RECORD}>>")["all"]
-    arrays = materialize(whole.select("file_path", array.alias("records")), "score-arrays")
-    from_lines = lines.where(~is_other).select("record.*")
-    broken = arrays.where("records IS NULL").selectExpr("file_path", "'broken' AS reason")
-    return _flattened(from_lines.union(arrays.select(F.inline("records")))), broken
+    if not exists(spark, location) or is_empty_file(spark, location):
+        fault = [(str(location), "empty" if exists(spark, location) else "missing")]
+        return _flattened(small_table(spark, _RECORD, [])), small_table(spark, "file_path string, reason string", fault)
+
+    parts = TextFiles(spark, location, splitting, recursiveFileLookup=True).json_parts()
+    of_array = json_object(F.concat(F.lit('{"all":'), "text", F.lit("}")), f"all array<struct<{_RECORD}>>")["all"]
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    found = F.when(F.col("is_array"), of_array).otherwise(F.transform(lines, lambda line: json_object(line, _RECORD)))
+    record_or_null = F.explode(F.coalesce(found, F.array(F.lit(None)))).alias("record")
+    records = parts.withColumn("text", computed_once(F.col("content"))).select("file_path", record_or_null)
+    records = materialize(records.select("file_path", "record.*"), "score-records")
+    broken = materialize(records.where("symbol IS NULL").select("file_path").distinct(), "broken-files")
+    return _flattened(join_lookup(records, broken, ["file_path"], "anti")), broken.withColumn("reason", F.lit("broken"))
 
 
 def _flattened(records: DataFrame) -> DataFrame:

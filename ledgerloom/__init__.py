@@ -6,6 +6,7 @@ The layers, from the bottom up:
 ``sources``     input tables, file archives, sinks and tables that take merges.
 ``operators``   DataFrame-to-DataFrame steps, which hold the business rules.
 ``models``      segmentation, classifiers and their evaluation.
+``stores``      tables that accumulate crawls, and the publication that follows them.
 ``plans``       reports: functions of ``(spark, input_dir)`` that publish nothing.
 ``jobs``        batch jobs: functions of ``(spark, input_dir, output_dir)`` that write their results.
 ``streaming``   jobs that keep stored results current while rows arrive.

@@ -1,73 +1,50 @@
 """Jobs that merge a fresh crawl into stored tables.
 
-Each job stores its input table below ``output_dir`` and merges into that copy. A merge is one atomic commit,
-and merging the same crawl again changes no stored value. If the input table has changed since it was copied,
-or with ``rebuild``, the job starts from a new copy, so that it ends like a first run on the current input.
+Each job stores its input table below ``output_dir`` and merges into that copy. A merge is one atomic commit, and
+merging the same crawl again changes no stored value. What earlier crawls brought stays, even once their pages have
+left the input. If the input table has grown, its new rows are merged too.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import lenient_amount
 from ledgerloom.models.sentiment import Lexicon, fit_sentiment, held_out_error, with_sentiment
 from ledgerloom.operators import listing, merges, pages
-from ledgerloom.operators.companies import current_entries
 from ledgerloom.session import concurrently
-from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
-from ledgerloom.sources.tables import files_digest, read_for_parsing, read_table
+from ledgerloom.sources.tables import read_for_parsing, read_table
+from ledgerloom.stores.merged_tables import MergedTable, stored_companies, stored_lines, stored_news, stored_profiles
 
 
-def merge_company_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rebuild: bool = False
-) -> DataFrame:
+def merge_company_master(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest listing entries into ``companies``. Returns every symbol and the action taken."""
-    table = _with_input(stored_companies(Output(spark, output_dir)), input_dir, "companies", rebuild, current_entries)
-    responses = listing.parse_responses(read_for_parsing(spark, input_dir, "listing_responses"))
-    return _merge_by_symbol(table, listing.newest_entries(listing.listing_entries(responses)))
+    table = stored_companies(Output(spark, output_dir)).start_from(input_dir)
+    return _merge_by_symbol(table, listing.parse_responses(read_for_parsing(spark, input_dir, "listing_responses")))
 
 
-def merge_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rebuild: bool = False
-) -> DataFrame:
+def merge_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest extracted profiles into ``company_profiles``. Returns every symbol and the action."""
-    table = Output(spark, output_dir).keyed_table("company_profiles", "symbol")
-    newest = pages.newest_pages(_parsed_news(spark, input_dir).drop("found"), F.isnotnull("profile"))
-    return _merge_by_symbol(_with_input(table, input_dir, "company_profiles", rebuild), pages.profiles(newest))
+    table = stored_profiles(Output(spark, output_dir)).start_from(input_dir)
+    return _merge_by_symbol(table, _parsed_news(spark, input_dir))
 
 
-def refresh_statement_lines(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rebuild: bool = False
-) -> DataFrame:
+def refresh_statement_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace all of a company's ``stored_lines`` when a newer page gives lines. Returns the whole table.
 
     A failed or stale page never removes lines. ``origin`` tells the lines of a page from the older ones.
     """
-    columns = ["symbol", "bigint(position) AS position", "origin", "metric", "year", "value", "crawled_date"]
-
-    def typed(lines: DataFrame) -> DataFrame:
-        fields = {"position": F.col("line_no"), "origin": F.lit("stored"), "value": lenient_amount(F.col("value"))}
-        return lines.withColumns(fields).selectExpr(*columns)
-
-    table = _with_input(stored_lines(Output(spark, output_dir)), input_dir, "statement_lines", rebuild, typed)
-    parsed = pages.parse_statement_pages(read_for_parsing(spark, input_dir, "raw_pages"))
-    fresh = merges.superseding_lines(table.read(), parsed)
-    table.upsert(fresh.withColumn("origin", F.lit("page")).selectExpr(*columns))
+    table = stored_lines(Output(spark, output_dir)).start_from(input_dir)
+    table.merge(pages.parse_statement_pages(read_for_parsing(spark, input_dir, "raw_pages")))
     return table.read()
 
 
-def merge_news(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rebuild: bool = False
-) -> DataFrame:
+def merge_news(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the extracted articles that ``news_articles`` lacks, without a score. Returns those added."""
-    table = _with_input(stored_news(Output(spark, output_dir)), input_dir, "news_articles", rebuild)
-    stored = table.read()
-    added = materialize(merges.new_articles(stored, _parsed_news(spark, input_dir)), "new-articles")
-    table.append(added.withColumn("sentiment_score", F.lit(None).cast("double")).select(stored.columns))
-    return added
+    table = stored_news(Output(spark, output_dir)).start_from(input_dir)
+    before = table.commits.version()
+    inserted = table.merge(_parsed_news(spark, input_dir)).where("action = 'inserted'")
+    added = table.commits.changes_since(before).join(inserted, ["symbol", "address"], "semi")
+    return added.select("symbol", "url", *merges.ARTICLE_FIELDS)
 
 
 def score_new_articles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,37 +69,10 @@ def score_new_articles(spark: SparkSession, input_dir: str, output_dir: str | No
     return output.parquet("scored_articles", with_sentiment(articles, lexicon))
 
 
-def stored_companies(output: Output) -> KeyedTable:
-    """The table that :func:`merge_company_master` maintains."""
-    return output.keyed_table("companies", "symbol")
-
-
-def stored_lines(output: Output) -> KeyedTable:
-    """The table that :func:`refresh_statement_lines` maintains."""
-    return output.keyed_table("stored_lines", "symbol")
-
-
-def stored_news(output: Output) -> KeyedTable:
-    """The table that :func:`merge_news` maintains."""
-    return output.keyed_table("news_articles", "symbol", "url")
-
-
 def _parsed_news(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.parse_news_pages(read_for_parsing(spark, input_dir, "raw_pages"))
 
 
-def _with_input(
-    table: KeyedTable,
-    input_dir: str,
-    name: str,
-    rebuild: bool,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> KeyedTable:
-    origin = files_digest(table.spark, input_dir, name)
-    return table.start_from(origin, lambda: prepare(read_table(table.spark, input_dir, name)), force=rebuild)
-
-
-def _merge_by_symbol(table: KeyedTable, fresh: DataFrame) -> DataFrame:
-    merged = materialize(merges.merge_newer(table.read(), fresh), "merge")
-    table.upsert(merged.where("action != 'kept'").drop("action"))
-    return merged
+def _merge_by_symbol(table: MergedTable, parsed: DataFrame) -> DataFrame:
+    changed = table.merge(parsed)
+    return table.read().join(changed, "symbol", "left").fillna({"action": "kept"})

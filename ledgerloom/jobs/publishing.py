@@ -3,14 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.figures import RATIOS
 from ledgerloom.operators.companies import join_names, latest_names
 from ledgerloom.operators.display import display_panel, trend_arrays
 from ledgerloom.operators.panel import build_panel, latest_rows, panel_of_cells, with_year_count
 from ledgerloom.operators.rankings import risk_buckets
-from ledgerloom.operators.scores import published_scores
+from ledgerloom.operators.scores import published_scores, with_nested_metrics
 from ledgerloom.session import concurrently
 from ledgerloom.sources import archive
 from ledgerloom.sources.score_json import read_score_json
@@ -26,16 +24,12 @@ def publish_display(spark: SparkSession, input_dir: str, output_dir: str | None
     ``scores_json``; and ``risk_buckets`` with a folder for each of the three buckets.
     """
     names = latest_names(read_table(spark, input_dir, "companies"))
-    return publish_lines(read_for_parsing(spark, input_dir, "statement_lines"), names, Output(spark, output_dir))
-
-
-def publish_lines(lines: DataFrame, names: DataFrame, output: Output) -> DataFrame:
-    """:func:`publish_display` for statement lines from anywhere, with one ``name`` per ``symbol``."""
 
     def score(display: DataFrame) -> DataFrame:
         return published_scores(join_names(latest_rows(display), names), "name")
 
-    return _publish(build_panel(lines), score, output)
+    panel = build_panel(read_for_parsing(spark, input_dir, "statement_lines"))
+    return _publish(panel, score, Output(spark, output_dir))
 
 
 def load_published_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +50,7 @@ def rescore_archive(spark: SparkSession, input_dir: str, output_dir: str | None
     Matrices that cannot be read are skipped and listed in ``unreadable_files``.
     """
     output = Output(spark, output_dir)
-    files = archive.read_archive(spark, input_dir)
+    files = archive.read_archive(spark, input_dir, archive.FileKind.MATRIX)
 
     def score(display: DataFrame) -> DataFrame:
         return published_scores(latest_rows(with_year_count(display)), "years")
@@ -80,7 +74,7 @@ def _publish(panel: DataFrame, score: Callable[[DataFrame], DataFrame], output:
     concurrently(
         output.spark,
         lambda: output.csv("scores_csv", scores),
-        lambda: output.json("scores_json", scores.withColumn("metrics", F.struct(*RATIOS)).drop(*RATIOS)),
+        lambda: output.json("scores_json", with_nested_metrics(scores)),
         lambda: output.json("risk_buckets", risk_buckets(scores), "bucket"),
     )
     return scores

@@ -13,13 +13,11 @@ MASTER_FIELDS = ("name", "exchange", "category", "price", "crawled_date")
 
 
 def current_entries(companies: DataFrame) -> DataFrame:
-    """The last entry of every symbol that is neither null nor empty."""
-    return (
-        companies.where("symbol != ''")
-        .groupBy("symbol")
-        .agg(F.max_by(F.struct(*MASTER_FIELDS), "line_no").alias("entry"))
-        .select("symbol", "entry.*")
-    )
+    """The last entry of every symbol that is not null, and in ``last_name`` its last name that is not null."""
+    entry = F.max_by(F.struct(*MASTER_FIELDS), "line_no").alias("entry")
+    last_name = F.expr("max_by(name, if(name IS NULL, NULL, line_no)) AS last_name")
+    by_symbol = companies.where("symbol IS NOT NULL").groupBy("symbol")
+    return by_symbol.agg(entry, last_name).select("symbol", "entry.*", "last_name")
 
 
 def latest_names(companies: DataFrame) -> DataFrame:
@@ -27,12 +25,6 @@ def latest_names(companies: DataFrame) -> DataFrame:
     return companies.where("name IS NOT NULL").groupBy("symbol").agg(F.expr("max_by(name, line_no) AS name"))
 
 
-def merged_names(merged: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each symbol's name in a master with one entry per symbol, or else its last name among all entries."""
-    earlier = latest_names(companies).withColumnRenamed("name", "earlier")
-    return merged.join(earlier, "symbol", "full").selectExpr("symbol", "coalesce(name, earlier) AS name")
-
-
 def with_name(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the last known ``name``, else the symbol, and ``named``, which tells the two apart."""
     return join_names(rows, latest_names(companies))

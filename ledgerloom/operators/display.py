@@ -24,15 +24,15 @@ HEADLINE_LEVELS = (
 _DISPLAY_RATIO_TERMS = {**RATIO_TERMS, "roe": ("net_income", "total_equity")}
 
 
-def display_panel(panel: DataFrame) -> DataFrame:
-    """Recompute a panel's ratios and growth by the display rules. Only its levels are read."""
+def display_panel(panel: DataFrame, *keep: str) -> DataFrame:
+    """Recompute a panel's ratios and growth by the display rules from its levels. ``keep`` names columns to pass on."""
     levels = (f"coalesce({level}, 0) AS {level}" if level in HEADLINE_LEVELS else level for level in LEVELS)
     ratios = (
         f"{top} / if({bottom} = 0, 1, {bottom}) AS {ratio}"
         for ratio, (top, bottom) in _DISPLAY_RATIO_TERMS.items()
     )
     return (
-        panel.selectExpr("symbol", "year", *levels)
+        panel.selectExpr("symbol", "year", *levels, *keep)
         .selectExpr("*", "total_assets - total_debt AS total_equity")
         .selectExpr(
             "symbol",
@@ -43,6 +43,7 @@ def display_panel(panel: DataFrame) -> DataFrame:
             f"{_growth('revenue')} AS revenue_growth",
             f"{_growth('net_income')} AS net_income_growth",
             "total_equity",
+            *keep,
         )
     )
 
@@ -50,15 +51,13 @@ def display_panel(panel: DataFrame) -> DataFrame:
 def trend_arrays(display: DataFrame) -> DataFrame:
     """Each company's years, ascending, and its trend figures as arrays in the same order."""
     history = F.sort_array(F.collect_list(F.struct("year", *TREND_FIGURES)))
-    return (
-        display.groupBy("symbol")
-        .agg(history.alias("history"))
-        .selectExpr(
-            "symbol",
-            "cast(history.year AS array<string>) AS years",
-            *(f"history.{figure} AS {figure}" for figure in TREND_FIGURES),
-        )
-    )
+    return trends_of(display.groupBy("symbol").agg(history.alias("history")), "history")
+
+
+def trends_of(companies: DataFrame, history: str) -> DataFrame:
+    """:func:`trend_arrays` for companies whose display rows are an array ``history`` in the order of their years."""
+    arrays = (f"{history}.{figure} AS {figure}" for figure in TREND_FIGURES)
+    return companies.selectExpr("symbol", f"cast({history}.year AS array<string>) AS years", *arrays)
 
 
 def _growth(level: str) -> str:

@@ -95,6 +95,11 @@ def published_scores(snapshots: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def with_nested_metrics(scores: DataFrame) -> DataFrame:
+    """Published scores in the shape of their JSON records: the ratios are the fields of ``metrics``."""
+    return scores.withColumn("metrics", F.struct(*RATIOS)).drop(*RATIOS)
+
+
 def _weighted_sum(*terms: str) -> str:
     return " + ".join(f"{weight}D * {term}" for weight, term in zip(TERM_WEIGHTS, terms, strict=True))
 

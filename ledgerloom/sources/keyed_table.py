@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.skew import join_lookup
-from ledgerloom.sources.storage import OwnFolder, child, is_committed, list_names, read_note, write_note
+from ledgerloom.sources.storage import OwnFolder, child, is_committed, list_names
 
 _COMMIT = re.compile(r"(\d{10})-(snapshot|upsert|append)")
 
@@ -41,14 +41,9 @@ class KeyedTable:
             self._commit(build(), "snapshot")
         return self
 
-    def start_from(self, origin: str, build: Callable[[], DataFrame], *, force: bool = False) -> "KeyedTable":
-        """Replace the contents by ``build()`` if they stem from another ``origin``, such as a digest of files."""
-        note = child(self._location, "_origin")
-        if force or read_note(self.spark, note) != origin or not self.exists():
-            write_note(self.spark, note, "")
-            self._commit(build(), "snapshot")
-            write_note(self.spark, note, origin)
-        return self
+    def version(self) -> int:
+        """The number of the last complete commit, or 0."""
+        return max(map(_number, self._live_commits()), default=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys, which must not be null. Repeating it changes nothing."""
@@ -67,16 +62,18 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self._location}")
-        self._schema = self._schema or self.spark.read.parquet(commits[0]).schema
-        batches = {
-            commit: self.spark.read.schema(self._schema).parquet(commit).withColumn("_batch", F.lit(number))
-            for number, commit in enumerate(commits)
-        }
-        rows = reduce(DataFrame.union, batches.values())
-        if upserts := [batch for commit, batch in batches.items() if commit.endswith("upsert")]:
-            replaced = reduce(DataFrame.union, upserts).groupBy(self._key).agg(F.max("_batch").alias("_from"))
-            rows = join_lookup(rows, replaced, self._key, **join_limits).where("_batch >= coalesce(_from, 0)")
-        return rows.select(self._schema.names)
+        return self._replay(commits, **join_limits)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The current rows that were written after an earlier :meth:`version`, read from those batches alone.
+
+        From version 0, or if one of those batches has been retired, it is the whole table.
+        """
+        later = [child(self._location, commit[0]) for commit in self._started_commits() if int(commit[1]) > version]
+        if not version or len(later) < max(map(_number, later), default=version) - version:
+            return self.read()
+        batches = [each for each in later if not each.endswith("snapshot") and is_committed(self.spark, each)]
+        return self._replay(batches) if batches else self._replay(self._live_commits()[:1]).limit(0)
 
     def retire(self) -> list[str]:
         """Remove the superseded commits that this object wrote, and return the locations of all other superseded ones.
@@ -92,6 +89,18 @@ class KeyedTable:
             self._written.pop(location).remove()
         return others
 
+    def _replay(self, commits: list[str], **join_limits: int) -> DataFrame:
+        self._schema = self._schema or self.spark.read.parquet(commits[0]).schema
+        batches = {
+            commit: self.spark.read.schema(self._schema).parquet(commit).withColumn("_batch", F.lit(number))
+            for number, commit in enumerate(commits)
+        }
+        rows = reduce(DataFrame.union, batches.values())
+        if upserts := [batches[commit] for commit in commits[1:] if commit.endswith("upsert")]:
+            replaced = reduce(DataFrame.union, upserts).groupBy(self._key).agg(F.max("_batch").alias("_from"))
+            rows = join_lookup(rows, replaced, self._key, **join_limits).where("_batch >= coalesce(_from, 0)")
+        return rows.select(self._schema.names)
+
     def _add_batch(self, rows: DataFrame, kind: str) -> None:
         commits = self._live_commits()
         self._commit(rows, kind if commits else "snapshot")
@@ -117,3 +126,7 @@ class KeyedTable:
                 if commit[2] == "snapshot":
                     break
         return live
+
+
+def _number(commit: str) -> int:
+    return int(_COMMIT.fullmatch(commit.rpartition("/")[2])[1])

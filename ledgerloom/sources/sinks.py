@@ -7,7 +7,7 @@ from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.storage import child, scratch_folder
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults lose backslashes and surrounding spaces.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -15,6 +15,7 @@ _CSV_OPTIONS = {
 }
 # A CSV file with quoted line breaks cannot be split among readers, so none is allowed to grow large.
 _CSV_RECORDS_PER_FILE = 1_000_000
+_SYMBOL_FILTER = {"parquet.bloom.filter.enabled#symbol": True, "parquet.bloom.filter.adaptive.enabled": True}
 
 
 class Output:
@@ -47,22 +48,23 @@ class Output:
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(self.path(name))
 
-    def parquet(self, name: str, rows: DataFrame) -> DataFrame:
+    def parquet(self, name: str, rows: DataFrame, **options: object) -> DataFrame:
         """Write a Parquet table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").options(**options).parquet(self.path(name))
         self._schemas[name] = rows.schema
         return self.read(name)
 
     def by_company_year(self, name: str, rows: DataFrame) -> DataFrame:
         """Write Parquet with each company's few yearly rows together and in order.
 
-        A freshly built panel is already laid out like this, so it is written without another shuffle.
+        A freshly built panel is already laid out like this, so it is written without another shuffle. A Bloom filter
+        on the symbol lets a lookup skip the row groups of other companies.
         """
-        return self.parquet(name, rows.repartition("symbol").sortWithinPartitions("symbol", "year"))
+        return self.parquet(name, rows.repartition("symbol").sortWithinPartitions("symbol", "year"), **_SYMBOL_FILTER)
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write UTF-8 CSV with a header. Any text survives, except that empty text reads back as null."""
-        writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
+        writer = rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
         writer.csv(self.path(name), lineSep="\n")
         return read_csv(self.spark, self.path(name), rows.schema)
 
@@ -94,4 +96,4 @@ def read_csv(
 
     Without a ``line_break`` it is guessed from each file's first line.
     """
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(location, lineSep=line_break)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(location, lineSep=line_break)

@@ -49,6 +49,11 @@ def table_location(input_dir: str, table: str) -> str:
     return child(input_dir, f"{table}.parquet")
 
 
+def column_names(table: str) -> tuple[str, ...]:
+    """The declared columns of an input table."""
+    return tuple(column.split()[0] for column in SCHEMAS[table].split(","))
+
+
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Scan an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_location(input_dir, table))

@@ -15,7 +15,7 @@ def test_merging_listings_again_keeps_every_company(spark, rough_dir, output_dir
     first = merges.merge_company_master(spark, rough_dir, output_dir)
     second = merges.merge_company_master(spark, rough_dir, output_dir)
     assert_same_rows(second, [row | {"action": "kept"} for row in records(first)])
-    assert_same_rows(Output(spark, output_dir).keyed_table("companies", "symbol").read(), first.drop("action"))
+    assert_same_rows(merges.stored_companies(Output(spark, output_dir)).read(), first.drop("action"))
 
 
 def test_newer_profiles_replace_stored_ones(spark, rough_dir, output_dir):

@@ -34,15 +34,15 @@ def reported_levels(usable: DataFrame) -> DataFrame:
     into one row before anything is shuffled. What reaches the shuffle by symbol is at most one row per
     year and crawl day, and the windows and joins that follow reuse that partitioning.
     """
-    first_line = "min_by(value, if(metric = '{0}', line_no, NULL)) AS {0}"
     newest_crawl = "max_by({0}, if({0} IS NULL, NULL, crawled_date)) AS {0}"
-    return (
-        usable.groupBy("symbol", "year", "crawled_date")
-        .agg(*(F.expr(first_line.format(level)) for level in LEVELS))
-        .repartition("symbol")
-        .groupBy("symbol", "year")
-        .agg(*(F.expr(newest_crawl.format(level)) for level in LEVELS))
-    )
+    by_year = crawled_levels(usable).repartition("symbol").groupBy("symbol", "year")
+    return by_year.agg(*(F.expr(newest_crawl.format(level)) for level in LEVELS))
+
+
+def crawled_levels(usable: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+    """One row per company, year and crawl day with a usable line, holding the first line of each of ``levels``."""
+    first_line = "min_by(value, if(metric = '{0}', line_no, NULL)) AS {0}"
+    return usable.groupBy("symbol", "year", "crawled_date").agg(*(F.expr(first_line.format(level)) for level in levels))
 
 
 def complete_panel(reported: DataFrame) -> DataFrame:

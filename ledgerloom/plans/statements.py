@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lines, panel
-from ledgerloom.sources.storage import child, read_note
-from ledgerloom.sources.tables import files_digest, read_for_parsing, read_table
+from ledgerloom.sources.sinks import Output
+from ledgerloom.sources.storage import child, exists, read_note
+from ledgerloom.sources.tables import files_digest, read_for_parsing, read_table, table_location
+from ledgerloom.stores.publication import Publication
 
 EXAMPLE_SYMBOLS = ("ZOVA9", "ZOVA9", "NOSUCH")
 
@@ -21,19 +23,22 @@ def statement_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     Most reports start here. If the panel job has written its results into ``input_dir`` and the statement
     files have not changed since, that much smaller table is read instead of the lines.
     """
-    built_from = read_note(spark, child(input_dir, PANEL_SOURCES))
-    if built_from and built_from == files_digest(spark, input_dir, "statement_lines"):
-        return spark.read.parquet(child(input_dir, "panel"))
-    return panel.build_panel(_lines(spark, input_dir))
+    stored = _current_panel(spark, input_dir)
+    return panel.build_panel(_lines(spark, input_dir)) if stored is None else stored
 
 
 def company_history(spark: SparkSession, input_dir: str, *, symbols: Sequence[str] = EXAMPLE_SYMBOLS) -> DataFrame:
     """The panel rows of the requested companies. Repeated and unknown symbols are harmless.
 
-    No company's lines affect another's rows, so the symbols are picked at the scan.
+    ``input_dir`` may also be a store with a publication, of which only the shards of these symbols are read. Otherwise
+    they are picked at the scan of the stored panel, if that is current, or else of the lines.
     """
-    requested = read_table(spark, input_dir, "statement_lines").where(F.col("symbol").isin(list(symbols)))
-    return panel.build_panel(requested)
+    if not exists(spark, table_location(input_dir, "statement_lines")):
+        return Publication(Output(spark, input_dir)).table("panel").look_up(symbols)
+    is_requested, stored = F.col("symbol").isin(list(symbols)), _current_panel(spark, input_dir)
+    if stored is not None:
+        return stored.where(is_requested)
+    return panel.build_panel(read_table(spark, input_dir, "statement_lines").where(is_requested))
 
 
 def growth_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,5 +82,11 @@ def restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     return lines.restatements(_lines(spark, input_dir))
 
 
+def _current_panel(spark: SparkSession, input_dir: str) -> DataFrame | None:
+    built_from = read_note(spark, child(input_dir, PANEL_SOURCES))
+    is_current = built_from and built_from == files_digest(spark, input_dir, "statement_lines")
+    return spark.read.parquet(child(input_dir, "panel")) if is_current else None
+
+
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_for_parsing(spark, input_dir, "statement_lines")

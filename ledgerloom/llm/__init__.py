@@ -1,18 +1,21 @@
 """Preparing a text corpus for language-model training.
 
-Operators take a DataFrame with ``doc_id`` and ``text`` (``html`` for pages). Those that add columns keep
-all the others, and replace any that has the name of a result.
+Operators take a DataFrame with ``doc_id`` and ``text`` (``html`` for pages, ``vec_id`` and ``embedding`` for
+vectors). Those that add columns keep all the others, and replace any that has the name of a result.
 
 ``main_text``         the article of a web page, chosen block by block by a bidirectional LSTM.
 ``quality_rules``     a threshold table compiled into one projection.
 ``quality_model``     logistic regression on hashed word n-grams.
 ``language``          language identification with bit-sliced Bloom filters.
 ``near_duplicates``   SuperMinHash, banding, verification and union-find.
+``simhash``           64-bit fingerprints, linked by multi-index hashing.
 ``spot_signatures``   fingerprints made of the words that follow common words.
 ``personal_data``     spans of personal data, by weak supervision.
 ``mixing``            sources repeated or thinned to target weights by pivotal rounding.
 ``bpe``               byte-level BPE as a finite-state transducer, and streaming decoding.
 ``token_shards``      token ids stored as wavelet matrices.
+``hard_negatives``    training triples from an exact search that prunes by segment summaries.
+``vector_codes``      product quantization, trained by Lloyd's algorithm over cover trees.
 ``queries``           each of them applied to a folder of tables.
 
 Nothing else in the library depends on this package.

@@ -1,6 +1,6 @@
-"""Plain SQL statements of what two of the queries compute, in DuckDB's dialect over a view ``documents``.
+"""Plain SQL statements of what some of the queries compute, in DuckDB's dialect over views named after the tables.
 
-They are written for clarity and not for scale, and take ``doc_id`` to be unique.
+They are written for clarity and not for scale, and take ids to be unique and vectors to be of one length.
 """
 
 from ledgerloom.llm.stop_words import STOP_WORDS
@@ -88,3 +88,64 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed, broken_rules = '' AS kept, broken_rules
 FROM verdicts
 """
+
+_USABLE_VECTORS = "SELECT * FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)"
+
+HARD_NEGATIVES = f"""
+WITH
+vectors AS (SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components FROM ({_USABLE_VECTORS})),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id AS other_id, a.label = b.label AS is_alike,
+           list_inner_product(a.components, b.components)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id % 100 = 0 AND a.vec_id != b.vec_id
+),
+positives AS (
+    SELECT * FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, other_id) <= 5
+)
+SELECT anchor_id, p.other_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.other_id ORDER BY n.score DESC, n.other_id)::INT AS rank,
+       n.other_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+_ASSIGNMENT = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre))::BIGINT AS error
+    FROM components JOIN books_{0} USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+)"""
+_UPDATE = """
+books_{1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, centre) AS centre
+    FROM books_{0} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN assigned_{0} USING (vec_id, part)
+        GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+COMPRESSED_VECTORS = f"""
+WITH
+vectors AS ({_USABLE_VECTORS}),
+components AS MATERIALIZED (
+    SELECT vec_id, place, place * 8 // width AS part, floor(4096 * x::DOUBLE)::BIGINT AS x
+    FROM (SELECT vec_id, len(embedding) AS width, unnest(range(width)) AS place, unnest(embedding) AS x FROM vectors)
+),
+books_0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre FROM components QUALIFY entry < 16
+),
+{"".join(f"{_ASSIGNMENT},{_UPDATE},".format(done, done + 1) for done in range(6))}
+{_ASSIGNMENT.format(6)},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error)::BIGINT AS error
+    FROM assigned_6
+    GROUP BY vec_id
+)
+SELECT vec_id, code, error, sum(error) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place)) FROM books_6) AS codebooks_sha256
+FROM coded JOIN vectors USING (vec_id)
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ledgerloom.llm.batches import flattened
-from ledgerloom.llm.frames import shuffle_partitions
+from ledgerloom.llm.salting import join_salted, later_copies, with_totals
 from ledgerloom.llm.union_find import connected_components, smallest_reachable
 from ledgerloom.sources.storage import keeps_only_its_result, materialize
 
@@ -59,7 +59,7 @@ def similarity_classes(
     least = exact_threshold(threshold)
     sketches = materialize(sketches, "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND size > 0").dropDuplicates(["doc_id", "digest"])
-    copies = materialize(_grouped(linkable.select("digest", "doc_id"), "digest").distinct(), "copies")
+    copies = materialize(later_copies(linkable.select("digest", "doc_id"), "digest").distinct(), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "anti")
 
     postings = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
@@ -72,43 +72,16 @@ def similarity_classes(
     merged = connected_components(_block_links(unsettled, sets, least, block_sets)).toDF("known_id", "merged_id")
     classes = sketches.select("doc_id", "size").join(known, "doc_id", "left")
     classes = classes.withColumn("known_id", F.coalesce("component_id", "doc_id"))
-    classes = _join_salted(classes, merged, "known_id", "left")
+    classes = join_salted(classes, merged, "known_id", "left")
     return classes.select("doc_id", "size", F.coalesce("merged_id", "known_id").alias("component_id"))
 
 
-def _salted(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(rows))))
-
-
-def _with_totals(rows: DataFrame, key: str, keep: str, **totals: tuple[Callable[[Column], Column], str]) -> DataFrame:
-    """Add minima, maxima or sums over each key to its rows, for the keys whose totals satisfy ``keep``.
-
-    A key's rows are dealt to as many salts as there are partitions, and only its subtotals meet in one task.
-    """
-    rows = _salted(rows)
-    subtotals = rows.groupBy(key, "salt").agg(*(fold(F.expr(of)).alias(name) for name, (fold, of) in totals.items()))
-    whole = {name: fold(F.col(name)).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()}
-    return rows.join(subtotals.withColumns(whole).where(keep), [key, "salt"]).drop("salt")
-
-
-def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a key that may be hot in ``rows``. A lookup row is repeated only for the salts that ask for it."""
-    rows = _salted(rows)
-    return rows.join(rows.select(key, "salt").distinct().join(lookup, key), [key, "salt"], how).drop("salt")
-
-
-def _grouped(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key also has a smaller id, with the smallest as their ``pivot``."""
-    shared = _with_totals(rows, key, "pivot < last", pivot=(F.min, "doc_id"), last=(F.max, "doc_id"))
-    return shared.where("doc_id != pivot").drop("last")
-
-
 def _with_central_pivots(postings: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``pivot`` of each bucket that it shares. Of equally central members, the smallest id."""
-    shared = _with_totals(postings, "bucket", "n_members > 1", n_members=(F.sum, "1"))
+    shared = with_totals(postings, "bucket", "n_members > 1", n_members=(F.sum, "1"))
     company = F.sum(F.col("n_members") - 1).over(Window.partitionBy("doc_id"))
     ranked = materialize(shared.select("bucket", "doc_id", company.alias("company")), "shared-buckets")
-    led = _with_totals(ranked, "bucket", "true", best=(F.min, "struct(-company AS rank, doc_id)"))
+    led = with_totals(ranked, "bucket", "true", best=(F.min, "struct(-company AS rank, doc_id)"))
     return led.selectExpr("doc_id", "best.doc_id AS pivot").where("doc_id != pivot").distinct()
 
 
@@ -118,7 +91,7 @@ def _reaches(shared: Column | np.ndarray, sizes: Column | np.ndarray, least: Fra
 
 
 def _pivot_links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    both = _join_salted(pairs, sets.toDF("pivot", "pivot_elements"), "pivot").join(sets, "doc_id")
+    both = join_salted(pairs, sets.toDF("pivot", "pivot_elements"), "pivot").join(sets, "doc_id")
     shared = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
     return both.where(_reaches(shared, F.size("elements") + F.size("pivot_elements"), least)).select("doc_id", "pivot")
 
@@ -129,7 +102,7 @@ def _unsettled(pairs: DataFrame, known: DataFrame) -> DataFrame:
     labelled = classed.select("pivot", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
     classes = labelled.groupBy("pivot", "label").count()
     leads = classes.groupBy("pivot").agg(F.expr("max(struct(count, label)).label AS lead"), F.count("*").alias("n"))
-    return _join_salted(labelled, leads.where("n > 1").drop("n"), "pivot")
+    return join_salted(labelled, leads.where("n > 1").drop("n"), "pivot")
 
 
 def _with_enough_in_common(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -148,7 +121,7 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_s
     sets = sets.join(unsettled.select("doc_id").distinct(), "doc_id")
     sizes = materialize(_with_enough_in_common(sets, least), "open-sets")
     load = f"greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets})"
-    remaining = _with_totals(
+    remaining = with_totals(
         unsettled.join(sizes, "doc_id"),
         "pivot",
         "first < last",

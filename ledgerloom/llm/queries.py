@@ -1,10 +1,11 @@
-"""Each corpus operator applied to a whole table of an input folder, with one result row per input row."""
+"""Each corpus operator applied to a whole table of an input folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import read_ranks, with_round_trip
 from ledgerloom.llm.chunks import tokenizer_file
+from ledgerloom.llm.hard_negatives import mine_hard_negatives
 from ledgerloom.llm.language import train_language_filters, with_language
 from ledgerloom.llm.main_text import train_block_labeller, with_main_text
 from ledgerloom.llm.mixing import cycled_weights, plan_mix
@@ -13,10 +14,15 @@ from ledgerloom.llm.personal_data import train_span_model, with_personal_spans
 from ledgerloom.llm.personal_spans import KINDS
 from ledgerloom.llm.quality_model import train_quality_model, with_quality_score
 from ledgerloom.llm.quality_rules import with_quality_rules
+from ledgerloom.llm.simhash import simhash_classes
 from ledgerloom.llm.spot_signatures import fingerprint_classes
 from ledgerloom.llm.tables import read_corpus_table
 from ledgerloom.llm.token_shards import write_token_shards
+from ledgerloom.llm.vector_codes import train_codebooks, with_codes
+from ledgerloom.llm.vectors import is_usable
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.sources.sinks import Output
+from ledgerloom.sources.storage import materialize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -117,6 +123,29 @@ def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, input_dir: str, *, max_distance: int = 2) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of documents whose fingerprints are close."""
+    classes = simhash_classes(read_corpus_table(spark, input_dir, "documents"), max_distance)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def hard_negatives(spark: SparkSession, input_dir: str, *, anchor_every: int = 100) -> DataFrame:
+    """Training triples of anchor, positive and hard negative, for the ids that are multiples of ``anchor_every``."""
+    return mine_hard_negatives(read_corpus_table(spark, input_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def compressed_vectors(spark: SparkSession, input_dir: str, *, parts: int = 8, entries: int = 16) -> DataFrame:
+    """Each usable embedding's code in hexadecimal and its error, its label's total error, and the codebooks' digest."""
+    usable = read_corpus_table(spark, input_dir, "embeddings").where(is_usable())
+    books = train_codebooks(usable, parts=parts, entries=entries)
+    label = F.coalesce(F.col("label").cast("string"), F.lit("")).alias("label")
+    coded = materialize(with_codes(usable, books).select("vec_id", label, "code", "error"), "codes")
+    totals = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = F.lit(books.digest()).alias("codebooks_sha256")
+    code = F.lower(F.hex("code")).alias("code")
+    return join_lookup(coded, totals, ["label"], "inner").select("vec_id", code, "error", "label_error", digest)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

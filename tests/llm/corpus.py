@@ -1,10 +1,13 @@
 """Small corpora for the tests. All texts here are made up, including the personal data in them."""
 
+import math
 import os
 import random
 import re
 from pathlib import Path
 
+import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +70,41 @@ ODD_DOCUMENTS = [
 ]
 
 
+def clustered_vectors(n_rows: int, width: int, n_clusters: int, spread: float, seed: int = 0) -> np.ndarray:
+    """Vectors scattered around random centres; row ``n`` belongs to centre ``n % n_clusters``."""
+    draw = np.random.default_rng(seed)
+    centres = draw.normal(size=(n_clusters, width))
+    return (centres[np.arange(n_rows) % n_clusters] + spread * draw.normal(size=(n_rows, width))) / width**0.5
+
+
+def is_usable(vector: list | None) -> bool:
+    return vector is not None and all(each is not None and math.isfinite(each) for each in vector)
+
+
+# Unusable vectors, odd lengths, nulls, a repeated row, and an id with two vectors.
+ODD_EMBEDDINGS = [
+    *((9000 + 100 * n, vector, 1) for n, vector in enumerate([None, [0.5, None], [math.nan], [-math.inf, 0.1]])),
+    (9400, [], 1),
+    (9500, [0.25], 2),
+    (9600, [0.01 * (n % 7 - 2) for n in range(701)], 0),
+    (9700, [0.5, 0.5], None),
+    (None, [0.5, 0.25], 1),
+    (None, None, None),
+    *[(-100, [0.3, -0.0, -1e-9], 1)] * 2,
+    (9800, [0.1, 0.2], 2),
+    (9800, [0.2, 0.1], 2),
+]
+
+
+def corpus_rows(sql: str, folder: str) -> list[dict]:
+    """The rows of a SQL statement over the corpus tables in a folder."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(table_location(folder, table)).create_view(table)
+        result = database.sql(sql)
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def write_corpus(folder: Path, **rows: list[tuple]) -> str:
     """Write the corpus tables and return their folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,13 +1,11 @@
 """The queries that have a SQL definition return exactly its rows, and every query is a command."""
 
-import duckdb
 import pytest
 
 from ledgerloom import cli
 from ledgerloom.llm import definitions, queries
 from ledgerloom.sources.sinks import Output
-from ledgerloom.sources.tables import table_location
-from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, write_corpus
+from tests.llm.corpus import ODD_DOCUMENTS, ODD_EMBEDDINGS, ODD_TEXTS, corpus_rows, write_corpus
 from tests.support import assert_same_rows, table_rows
 
 
@@ -20,10 +18,23 @@ def test_result_matches_its_definition(spark, sample_dir, tmp_path, query, sql):
     odd = [text and text[:5000] for text in ODD_TEXTS]
     texts = [row["text"] for row in table_rows(sample_dir, "documents")] + odd
     folder = write_corpus(tmp_path, documents=[(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)])
-    with duckdb.connect() as database:
-        database.read_parquet(table_location(folder, "documents")).create_view("documents")
-        result = database.sql(sql)
-        expected = [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+    assert_same_rows(query(spark, folder), corpus_rows(sql, folder))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.hard_negatives, definitions.HARD_NEGATIVES),
+        (queries.compressed_vectors, definitions.COMPRESSED_VECTORS),
+    ],
+    ids=["hard_negatives", "compressed_vectors"],
+)
+def test_vector_result_matches_its_definition(spark, sample_dir, tmp_path, query, sql):
+    rows = [tuple(row.values()) for row in table_rows(sample_dir, "embeddings")]
+    unusable = [(-vec_id, vector, label) for vec_id, vector, label in ODD_EMBEDDINGS[:4]]
+    folder = write_corpus(tmp_path, embeddings=[*rows, *unusable, (-1, rows[0][1], None), (-2, rows[1][1], None)])
+    expected = corpus_rows(sql, folder)
+    assert expected
     assert_same_rows(query(spark, folder), expected)
 
 

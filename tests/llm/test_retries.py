@@ -6,13 +6,17 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.llm.hard_negatives import mine_hard_negatives
 from ledgerloom.llm.language import train_language_filters, with_language
 from ledgerloom.llm.mixing import cycled_weights, mix_sources
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.queries import TOKENIZER_FILE
+from ledgerloom.llm.simhash import simhash_classes
 from ledgerloom.llm.tables import SCHEMAS
 from ledgerloom.llm.token_shards import write_token_shards
+from ledgerloom.llm.vector_codes import train_codebooks, with_codes
 from ledgerloom.session import small_table
 from ledgerloom.sources.sinks import Output
 from tests.llm.corpus import edited, prose, vocabulary
@@ -33,7 +37,20 @@ def sharded(docs: DataFrame) -> DataFrame:
     return shards.documents().selectExpr("doc_id", "start", "crc32(ids)")
 
 
-@pytest.mark.parametrize("operator", [near_duplicate_groups, mixed, identified, sharded])
+def embedded(docs: DataFrame) -> DataFrame:
+    vector = "transform(sequence(1, 8), place -> hash(text, place) / 2147483648D) AS embedding"
+    return docs.selectExpr("doc_id AS vec_id", vector, "source AS label")
+
+
+def mined(docs: DataFrame) -> DataFrame:
+    return mine_hard_negatives(embedded(docs), F.col("vec_id") % 10 == 0)
+
+
+def coded(docs: DataFrame) -> DataFrame:
+    return with_codes(embedded(docs), train_codebooks(embedded(docs), parts=2, rounds=2)).drop("embedding")
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, simhash_classes, mixed, identified, sharded, mined, coded])
 def test_every_first_attempt_to_read_the_documents_fails(spark, tmp_path, operator):
     rows = [(n, edited(prose(120, n % 25), n % 2, n), ("en", "de")[n % 2], "abc"[n % 7 % 3], 0) for n in range(80)]
     docs = small_table(spark, SCHEMAS["documents"], rows)

@@ -1,34 +1,91 @@
-"""NumPy distances between a block of companies and a block of cells, used inside the silhouette's tasks."""
+"""NumPy distances between a block of companies and centres or cells, used inside the clustering tasks."""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-_DISTANCES_AT_ONCE = 2**20
+_DISTANCES_AT_ONCE = 2**18
+
+
+class Cells(NamedTuple):
+    """Groups of points, each within one of the ``clusters``, which ``is_split`` if some of its cells are elsewhere.
+
+    With ``u`` a member less the mean, ``skews`` are the means of ``|u|^2 u``, ``spreads`` the variances of ``|u|^2``
+    and ``radii`` the largest ``|u|``.
+    """
+
+    means: np.ndarray
+    covariances: np.ndarray
+    skews: np.ndarray
+    spreads: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+    clusters: np.ndarray
+    cluster_sizes: np.ndarray
+    is_split: np.ndarray
+
+
+def chunks(n_points: int, n_others: int) -> Iterator[slice]:
+    """Ranges of points whose distances to all others stay in the processor's cache."""
+    step = _DISTANCES_AT_ONCE // max(n_others, 1) + 1
+    return (slice(start, start + step) for start in range(0, n_points, step))
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point to each of the others, by one matrix product."""
+    lengths = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
+    return np.maximum(lengths - 2 * points @ others.T, 0)
+
+
+def cluster_totals(points: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """For each centre of each set of centres: how many points are nearest, their squared lengths and their sum."""
+    figures = np.column_stack([np.ones(len(points)), np.square(points).sum(axis=1), points])
+    memberships = (
+        (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1) == np.arange(len(centres))[:, None]
+        for centres in candidates
+    )
+    return np.vstack([is_member @ figures for is_member in memberships])
 
 
-def distance_sums(points: np.ndarray, cells: np.ndarray, cluster_starts: np.ndarray) -> np.ndarray:
-    """Lower and upper bounds on each point's summed distance to the members of each cluster.
+def mean_distance_bounds(points: np.ndarray, cells: Cells) -> np.ndarray:
+    """Lower and upper bounds on the mean distance from each point to the members of each cell.
 
-    A cell is a row of size, variance and mean, and a cluster's cells follow each other. By Jensen's inequality,
-    the mean distance to a cell's members lies between the distance to their mean and their root mean square.
+    The moments give the exact mean and variance of the squared distance, and the radius gives its range. Among all
+    distributions with those, the root has its least and greatest mean under the two-point ones that touch either
+    end of the range (Karlin and Studden, 1966). For a cell of equal points both bounds are exact.
     """
-    sizes, variances, means = cells[:, 0], cells[:, 1], cells[:, 2:]
-    lengths = np.square(points).sum(axis=1)[:, None] + np.square(means).sum(axis=1)
-    squares = np.maximum(lengths - 2 * points @ means.T, 0)
-    return np.add.reduceat(np.sqrt([squares, squares + variances]) * sizes, cluster_starts, axis=2)
+    gaps = points - cells.means[:, None]
+    squares = np.einsum("cpf,cpf->pc", gaps, gaps)
+    mean = squares + np.trace(cells.covariances, axis1=1, axis2=2)
+    variance = 4 * np.einsum("cpf,cpf->pc", gaps @ cells.covariances - cells.skews[:, None], gaps) + cells.spreads
+    ends = np.maximum(np.sqrt(squares) + np.array([-cells.radii, cells.radii])[:, None], 0)
+    reach = mean - np.square(ends)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        at_end = variance / (variance + np.square(reach))
+        bounds = at_end * ends + (1 - at_end) * np.sqrt(np.maximum(mean + variance / reach, 0))
+    return np.clip(np.where((variance > 0) & (reach != 0), bounds, np.sqrt(mean)), np.sqrt(squares), np.sqrt(mean))
 
 
-def mean_distance_bounds(
-    points: np.ndarray, clusters: np.ndarray, cells: np.ndarray, cell_clusters: np.ndarray
-) -> np.ndarray:
-    """Per point, bounds on its mean distance to the rest of its own cluster, then to the nearest other one.
+def distance_pieces(
+    points: np.ndarray, clusters: np.ndarray, cells: Cells
+) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray]:
+    """What these cells, sorted by cluster, add to the bounds on each point's mean distance to a cluster.
 
-    ``cells`` are sorted by ``cell_clusters``. Where they have no such cluster, the bounds are infinite.
+    A point gets a piece for its own cluster unless it is alone there, for each split cluster, and for the whole ones
+    that may be the nearest. Returns each piece's point, the pieces, and the gap that each cell adds in all.
     """
-    names, starts = np.unique(cell_clusters, return_index=True)
-    sizes, parts = np.add.reduceat(cells[:, 0], starts), []
-    for rows in np.array_split(np.arange(len(points)), len(points) * len(cells) // _DISTANCES_AT_ONCE + 1):
-        is_own = clusters[rows, None] == names
-        means = distance_sums(points[rows], cells, starts) / np.maximum(sizes - is_own, 1)
-        sides = (is_own & (sizes > 1), ~is_own)
-        parts.append(np.vstack([means.min(axis=2, where=side, initial=np.inf) for side in sides]))
-    return np.hstack(parts)
+    names, starts = np.unique(cells.clusters, return_index=True)
+    sizes, is_split = cells.cluster_sizes[starts], cells.is_split[starts]
+    found, errors = [], np.zeros(len(cells.sizes))
+    for chunk in chunks(len(points), cells.means.size):
+        sums = mean_distance_bounds(points[chunk], cells) * cells.sizes
+        errors += np.abs(sums[1] - sums[0]).sum(axis=0)
+        is_own = clusters[chunk, None] == names
+        means = np.add.reduceat(sums, starts, axis=2) / np.maximum(sizes - is_own, 1)
+        nearest = means.min(axis=2, where=~is_own & ~is_split, initial=np.inf, keepdims=True)
+        is_needed = np.where(is_own, sizes > 1, is_split | (means == nearest).any(axis=0))
+        rows, columns = np.nonzero(is_needed)
+        found.append((chunk.start + rows, is_own[is_needed], names[columns], *means[:, is_needed]))
+    rows, *pieces = map(np.concatenate, zip(*found, strict=True))
+    return rows, dict(zip(("is_own", "piece", "low", "high"), pieces, strict=True)), errors

@@ -1,32 +1,37 @@
-"""K-means segmentation of companies: the best of several MLlib fits, each seeded from all rows by k-means||.
+"""K-means segmentation of companies: the best of several starts for each number of clusters, fitted all at once.
 
-A small group far from the others is easily missed by every random start, because a large group soaks up the draws.
-So one more candidate competes: a much finer clustering, whose clusters are merged by Ward's rule.
+Every start is a k-means|| seeding by MLlib from all rows, much finer than any wanted clustering, whose weighted
+clusters are then reduced to each ``k`` by k-means++. A small group far from the others is easily missed by all such
+draws, so for each ``k`` one more candidate competes, merged by Ward's rule. The candidates go through Lloyd's rounds
+together: a round is a single scan of the features, however many of them are still moving.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.figures import COMPANY_FEATURES
+from ledgerloom.functions import geometry
 from ledgerloom.models.layout import in_stable_order
 from ledgerloom.session import concurrently
 
+logger = logging.getLogger(__name__)
+
 STARTS = 10
 MAX_ITERATIONS = 300
 SEED = 42
-# A fit has settled when its centres' squared moves add up to less than this share of the features' variance.
-TOLERANCE = 1e-4
-SPARE_CLUSTERS = 24
+# A fit has settled when a round takes less than this share off its inertia.
+TOLERANCE = 1e-5
+SPARE_CLUSTERS = 40
 
-_FINE_ITERATIONS = 10
 _MIN_ROWS_PER_TASK = 20_000
 
 
@@ -40,24 +45,44 @@ class Segmentation:
     inertia: float
 
     @classmethod
-    def around(cls, anchors: np.ndarray, profiles: DataFrame) -> "Segmentation":
-        """Measure the clusters of these anchors in one aggregation. An anchor without members is left out."""
-        scatter = F.count("*") * sum(map(F.var_pop, COMPANY_FEATURES))
-        by_cluster = profiles.groupBy(_nearest(_matrix(anchors)).alias("cluster"))
-        table = np.array(sorted(by_cluster.agg(F.count("*"), scatter, *map(F.avg, COMPANY_FEATURES)).collect()))
-        return cls(anchors[table[:, 0].astype(int)], table[:, 3:], table[:, 1], float(table[:, 2].sum()))
+    def of_totals(cls, anchors: np.ndarray, totals: np.ndarray) -> "Segmentation":
+        """From the rows of :func:`geometry.cluster_totals`. An anchor without members is left out."""
+        anchors, totals = anchors[totals[:, 0] > 0], totals[totals[:, 0] > 0]
+        sizes, centres = totals[:, 0], totals[:, 2:] / totals[:, :1]
+        inertia = totals[:, 1].sum() - sizes @ np.square(centres).sum(axis=1)
+        return cls(anchors, centres, sizes, max(float(inertia), 0.0))
+
+    def has_settled(self) -> bool:
+        """Whether moving the anchors to the centres gains next to nothing."""
+        gain = self.sizes @ np.square(self.centres - self.anchors).sum(axis=1)
+        return gain <= TOLERANCE * self.inertia or np.allclose(self.centres, self.anchors, rtol=1e-12, atol=0)
+
+    def reduced(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Up to ``k`` centres for these clusters taken as weighted points, by k-means++ and Lloyd's rounds."""
+        chosen, squares = [], np.full(len(self.sizes), np.inf)
+        while len(chosen) < k and squares.any():
+            odds = self.sizes * (squares if chosen else 1)
+            chosen.append(random.choice(self.centres, p=odds / odds.sum()))
+            squares = np.minimum(squares, np.square(self.centres - chosen[-1]).sum(axis=1))
+        centres = np.array(chosen)
+        for _ in self.sizes:
+            nearest = geometry.squared_distances(self.centres, centres).argmin(axis=1)
+            weights = (nearest == np.unique(nearest)[:, None]) * self.sizes
+            previous, centres = centres, weights @ self.centres / weights.sum(axis=1, keepdims=True)
+            if np.array_equal(previous, centres):
+                break
+        return centres
 
     def coarsened(self) -> Iterator["Segmentation"]:
         """This one, then ever fewer clusters, each time merging the two whose union adds least to the inertia."""
         centres, sizes, inertia = self.centres, self.sizes, self.inertia
         while len(sizes) > 1:
             yield Segmentation(centres, centres, sizes, inertia)
-            added, *pair = min(
-                (np.square(centres[a] - centres[b]).sum() / (1 / sizes[a] + 1 / sizes[b]), a, b)
-                for a, b in combinations(range(len(sizes)), 2)
-            )
+            added = geometry.squared_distances(centres, centres) / np.add.outer(1 / sizes, 1 / sizes)
+            np.fill_diagonal(added, np.inf)
+            pair = list(divmod(added.argmin(), len(sizes)))
             centres = np.vstack([np.delete(centres, pair, axis=0), np.average(centres[pair], 0, sizes[pair])])
-            sizes, inertia = np.append(np.delete(sizes, pair), sizes[pair].sum()), inertia + added
+            sizes, inertia = np.append(np.delete(sizes, pair), sizes[pair].sum()), inertia + added.min()
 
     def renumbered(self) -> "Segmentation":
         """The most indebted cluster last and the others by falling revenue, so that numbers have meaning."""
@@ -76,43 +101,35 @@ def fit_segmentations(
 ) -> dict[int, Segmentation]:
     """The candidate with the lowest inertia for each ``k`` from 2 up that does not exceed the distinct profiles.
 
-    All fits run side by side on one cached copy of the features. Only centres and sizes are collected.
+    All scans read one cached copy of the features. Only centres and sizes are collected.
     """
-    variance = sum(map(F.var_pop, COMPANY_FEATURES)) / len(COMPANY_FEATURES)
-    count, spread = features.select(F.count("*"), variance).first()
+    spark, count = features.sparkSession, features.count()
     counts = [k for k in cluster_counts if k <= count]
     if not counts:
         return {}
     profiles = in_stable_order(features.select("symbol", *COMPANY_FEATURES), "symbol", count, _MIN_ROWS_PER_TASK)
     profiles = VectorAssembler(inputCols=list(COMPANY_FEATURES), outputCol="features").transform(profiles).persist()
 
-    def fit(k: int, start: int, iterations: int = max_iterations) -> tuple[float, np.ndarray]:
+    def seeding(start: int) -> np.ndarray:
         # Unlike the block solver, the row solver copes with a seeding that found fewer than k distinct profiles.
-        smallest_move = (TOLERANCE * spread / k) ** 0.5
-        model = KMeans(k=k, seed=seed + start, maxIter=iterations, tol=smallest_move, solver="row").fit(profiles)
-        return model.summary.trainingCost, np.array(model.clusterCenters())
-
-    def merged_from_fine() -> list[tuple[float, np.ndarray]]:
-        _, centres = fit(max(counts) + SPARE_CLUSTERS, starts, _FINE_ITERATIONS)
-        return [(each.inertia, each.centres) for each in Segmentation.around(centres, profiles).coarsened()]
-
-    def settled(anchors: np.ndarray) -> Segmentation:
-        result = Segmentation.around(anchors, profiles)
-        for _ in range(max_iterations):
-            if np.square(result.centres - result.anchors).sum() <= TOLERANCE * spread:
-                break
-            result = Segmentation.around(result.centres, profiles)
-        return result.renumbered()
+        seeder = KMeans(k=max(counts) + SPARE_CLUSTERS, seed=seed + start, maxIter=0, solver="row")
+        return np.array(seeder.fit(profiles).clusterCenters())
 
     try:
-        runs = [partial(fit, k, start) for k in counts for start in range(starts)]
-        merged, *fitted = concurrently(features.sparkSession, merged_from_fine, *runs)
-        best = {len(centres): centres for _, centres in sorted(merged + fitted, key=lambda each: -each[0])}
-        reached = [k for k in counts if k in best]
-        results = concurrently(features.sparkSession, *(partial(settled, best[k]) for k in reached))
+        fine = _measure(profiles, concurrently(spark, *(partial(seeding, start) for start in range(starts))))
+        merged, random = _tightest(coarse for each in fine for coarse in each.coarsened()), np.random.default_rng(seed)
+        moving = [each.reduced(k, random) for each in fine for k in counts]
+        moving += [merged[k].centres for k in counts if k in merged]
+        best: dict[int, Segmentation] = {}
+        for done in range(1, max_iterations + 1):
+            logger.info("Scan %d moves %d candidates", done, len(moving))
+            fits = _measure(profiles, moving)
+            best = _tightest([*best.values(), *(fit for fit in fits if fit.has_settled() or done == max_iterations)])
+            if not (moving := [fit.centres for fit in fits if not fit.has_settled()]):
+                break
     finally:
         profiles.unpersist()
-    return {k: result for k, result in zip(reached, results, strict=True) if len(result.sizes) == k}
+    return {k: best[k].renumbered() for k in counts if k in best}
 
 
 def assign_clusters(features: DataFrame, segmentations: Mapping[int, Segmentation]) -> DataFrame:
@@ -127,6 +144,26 @@ def assign_clusters(features: DataFrame, segmentations: Mapping[int, Segmentatio
     )
 
 
+def _tightest(candidates: Iterable[Segmentation]) -> dict[int, Segmentation]:
+    return {len(each.sizes): each for each in sorted(candidates, key=lambda each: -each.inertia)}
+
+
+def _measure(profiles: DataFrame, candidates: Sequence[np.ndarray]) -> list[Segmentation]:
+    """The clusters around every set of anchors, from one scan. A task sends on only its totals for each anchor."""
+    ends = np.cumsum([len(anchors) for anchors in candidates])
+    shape = ends[-1], 2 + len(COMPANY_FEATURES)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotals = np.zeros(shape)
+        for batch in batches:
+            subtotals += geometry.cluster_totals(np.column_stack(batch.columns), candidates)
+        yield pa.record_batch({"place": np.arange(subtotals.size), "total": subtotals.ravel()})
+
+    subtotals = profiles.select(*COMPANY_FEATURES).mapInArrow(add_up, "place long, total double")
+    totals = subtotals.groupBy("place").sum("total").toArrow().sort_by("place")[1].to_numpy().reshape(shape)
+    return list(map(Segmentation.of_totals, candidates, np.split(totals, ends)))
+
+
 def _matrix(rows: np.ndarray) -> Column:
     """One expression, which is much faster to build than a literal for each number."""
     arrays = (f"array({', '.join(f'{value!r}D' for value in row)})" for row in rows.tolist())

@@ -1,36 +1,47 @@
 """The mean Euclidean silhouette (Rousseeuw, 1987), within a proven tolerance and without comparing all pairs.
 
 The exact measure needs the distance between all pairs, and MLlib's shortcut only works for squared distances,
-which give quite different numbers. Here every cluster is cut into cells, each summarized by the size, mean and
-variance of all its members. These bound a company's mean distance to a cluster from both sides, and so they bound
-the silhouette. Cells are cut further until the bounds are close enough, which at the latest they are when every
-cell holds one profile. So it is the data that decides how many cells there are, and none is collected.
+which give quite different numbers. Here every cluster is cut into cells, each summarized by the moments of all its
+members. These bound a company's mean distance to a cluster from both sides, and so they bound the silhouette. While
+the bounds are too far apart, the cells that add most to the gap are cut further; a cell of one profile adds nothing.
+So it is the data that decides how many cells there are, and none is collected.
 """
 
+import logging
 import math
+from collections.abc import Callable
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.figures import COMPANY_FEATURES
 from ledgerloom.functions import geometry
 from ledgerloom.operators.skew import join_lookup
 from ledgerloom.sources.storage import keeps_only_its_result, materialize
 
+logger = logging.getLogger(__name__)
+
 TOLERANCE = 0.02
 # A task measures about this many companies against about this many cells.
 BLOCK_ROWS = 50_000
 
 _CLUSTER = ["k", "cluster"]
 _CELL = [*_CLUSTER, "cell"]
-_SUMMARY = ["size", "variance", *(f"mean_{name}" for name in COMPANY_FEATURES)]
-_BOUNDS = ["own_low", "own_high", "other_low", "other_high"]
-# A cell is cut at its mean along this many of its widest features at once.
+# A row is either a piece of a company's mean distance to a cluster, or a cell with the error that it adds.
+_MEASURED = (
+    "k int, cluster int, symbol string, is_own boolean, piece int, low double, high double, cell long, error double"
+)
+# A cell is cut at its mean along this many of its widest features at once,
 _FEATURES_PER_CUT = 4
-_FIRST_CUTS = 3
+# if its error is at least this share of the mean error of its cluster's cells.
+_ERROR_WORTH_A_CUT = 0.5
 # Distances below this are floating-point noise between equal profiles.
 _ZERO_DISTANCE = 1e-6
 
@@ -44,17 +55,18 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
     alone in its cluster scores 0, and a clustering with a single cluster has no silhouette.
     """
     placed, finished = members.select(*_CLUSTER, "symbol", *COMPANY_FEATURES, F.expr("0L AS cell")), []
-    cuts = _FIRST_CUTS
+    to_cut = _centres(placed)
     while True:
-        for _ in range(cuts):
-            placed = _cut(placed)
-        placed, cuts = materialize(placed, "placed"), 1
-        bounds = materialize(_cluster_bounds(placed, _cells(placed), block_rows), "silhouettes")
-        too_wide = [row.k for row in bounds.where(f"high - low > {2 * tolerance}").select("k").distinct().collect()]
+        placed = materialize(_cut(placed, to_cut), "placed")
+        centres = _centres(placed)
+        measured = materialize(_measured(placed, _cells(placed, centres), block_rows), "distances")
+        bounds = materialize(_cluster_bounds(measured), "silhouettes")
+        too_wide = bounds.where(f"high - low > {2 * tolerance}").select(F.collect_set("k")).first()[0]
         finished.append(bounds.where(~F.col("k").isin(too_wide)))
         if not too_wide:
             break
         placed = placed.where(F.col("k").isin(too_wide))
+        to_cut = materialize(centres.join(_worst_cells(measured), _CELL, "semi"), "worst-cells")
 
     # The estimate is usually far closer than the bounds. It is only moved if that is needed for the promise.
     silhouette = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D) AS silhouette"
@@ -63,36 +75,67 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
     return clusters.withColumn("overall_silhouette", F.expr(overall))
 
 
-def _cells(placed: DataFrame) -> DataFrame:
+def _centres(placed: DataFrame) -> DataFrame:
+    """Each cell's means, and as bits of ``widest`` the features along which it would be cut."""
     widths = ", ".join(f"struct(-var_pop({name}), {place} AS place)" for place, name in enumerate(COMPANY_FEATURES))
     figures = [
-        "count(*) AS size",
-        " + ".join(f"var_pop({name})" for name in COMPANY_FEATURES) + " AS variance",
         *(f"avg({name}) AS mean_{name}" for name in COMPANY_FEATURES),
         f"aggregate(slice(sort_array(array({widths})).place, 1, {_FEATURES_PER_CUT}), 0,"
         " (bits, place) -> bits | shiftleft(1, place)) AS widest",
     ]
-    return materialize(placed.groupBy(_CELL).agg(*map(F.expr, figures)), "cells")
+    return materialize(placed.groupBy(_CELL).agg(*map(F.expr, figures)), "centres")
 
 
-def _cut(placed: DataFrame) -> DataFrame:
+def _cut(placed: DataFrame, centres: DataFrame) -> DataFrame:
     sides = " | ".join(f"if({name} > mean_{name}, {1 << place}, 0)" for place, name in enumerate(COMPANY_FEATURES))
-    joined = join_lookup(placed, _cells(placed), _CELL, "inner")
-    return joined.withColumn("cell", F.expr(f"xxhash64(cell, ({sides}) & widest)")).select(placed.columns)
+    cell = F.expr(f"if(widest IS NULL, cell, xxhash64(cell, ({sides}) & widest))")
+    return join_lookup(placed, centres, _CELL).withColumn("cell", cell).select(placed.columns)
+
+
+def _worst_cells(measured: DataFrame) -> DataFrame:
+    errors = measured.where("error IS NOT NULL").groupBy(_CELL).agg(F.sum("error").alias("error"))
+    usual = errors.groupBy(_CLUSTER).agg(F.avg("error").alias("usual"))
+    return errors.join(usual, _CLUSTER).where(F.col("error") >= _ERROR_WORTH_A_CUT * F.col("usual"))
+
+
+def _cells(placed: DataFrame, centres: DataFrame) -> DataFrame:
+    """The fields of :class:`geometry.Cells`, each cell's ``size``, and its cluster's ``companies`` and ``n_cells``."""
+    offsets = [f"{name} - mean_{name} AS {name}" for name in COMPANY_FEATURES]
+    means = [f"mean_{name}" for name in COMPANY_FEATURES]
+    products = ("avg({} * {})".format(*sorted(pair)) for pair in product(COMPANY_FEATURES, repeat=2))
+    moments = [
+        "count(*) AS size",
+        f"array({', '.join(f'max({mean})' for mean in means)}) AS means",
+        f"array({', '.join(products)}) AS covariances",
+        f"array({', '.join(f'avg(square * {name})' for name in COMPANY_FEATURES)}) AS skews",
+        "var_pop(square) AS spreads",
+        "sqrt(max(square)) AS radii",
+    ]
+    centred = join_lookup(placed, centres, _CELL, "inner").selectExpr(*_CELL, *means, *offsets)
+    square = F.expr(" + ".join(f"{name} * {name}" for name in COMPANY_FEATURES))
+    clusters = placed.groupBy(_CLUSTER).agg(F.count("*").alias("companies"), F.count_distinct("cell").alias("n_cells"))
+    cells = centred.withColumn("square", square).groupBy(_CELL).agg(*map(F.expr, moments))
+    return materialize(cells.join(clusters, _CLUSTER), "cells")
 
 
-def _cluster_bounds(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
+def _cluster_bounds(measured: DataFrame) -> DataFrame:
     """Per cluster: ``low`` and ``high`` bounds on its silhouette, and an ``estimate`` in between."""
 
     def mean_score(own: str, other: str) -> str:
         return f"""
-            avg(CASE WHEN other_low = double('inf') THEN NULL
-                     WHEN own_low = double('inf') OR greatest({own}, {other}) < {_ZERO_DISTANCE} THEN 0
+            avg(CASE WHEN other_low IS NULL THEN NULL
+                     WHEN own_low IS NULL OR greatest({own}, {other}) < {_ZERO_DISTANCE} THEN 0
                      ELSE ({other} - {own}) / greatest({own}, {other}) END)"""
 
+    nearest = (
+        F.expr(f"min(if(is_own = {side == 'own'}, {bound}, NULL)) AS {side}_{bound}")
+        for side, bound in product(("own", "other"), ("low", "high"))
+    )
+    pieces = measured.where("piece IS NOT NULL").repartition("symbol").groupBy(*_CLUSTER, "symbol", "is_own", "piece")
+    means = pieces.agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
     # The true mean distance tends to lie nearer the upper bound.
-    own, other = (f"(0.2D * {side}_low + 0.8D * {side}_high)" for side in ("own", "other"))
-    return _company_bounds(placed, cells, block_rows).groupBy(_CLUSTER).agg(
+    own, other = (f"(0.25D * {side}_low + 0.75D * {side}_high)" for side in ("own", "other"))
+    return means.groupBy(*_CLUSTER, "symbol").agg(*nearest).groupBy(_CLUSTER).agg(
         F.count("*").alias("companies"),
         F.expr(mean_score("own_high", "other_low")).alias("low"),
         F.expr(mean_score("own_low", "other_high")).alias("high"),
@@ -100,31 +143,44 @@ def _cluster_bounds(placed: DataFrame, cells: DataFrame, block_rows: int) -> Dat
     )
 
 
-def _company_bounds(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
-    """Each block of companies meets each block of cells. The cells of a cluster are in one block."""
+def _measured(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
+    """Each block of companies meets each block of cells. A cluster with more cells than a block spans several."""
     per_clustering = cells.groupBy("k").agg(F.sum("size").alias("companies"), F.count("*").alias("cells"))
     n_companies, n_cells = (count or 1 for count in per_clustering.select(F.max("companies"), F.max("cells")).first())
+    logger.info("Measuring %d companies against %d cells", n_companies, n_cells)
     company_blocks = max(math.ceil(n_companies / block_rows), placed.sparkSession.sparkContext.defaultParallelism)
     cell_blocks = math.ceil(n_cells / block_rows)
 
-    def measure(companies: pa.Table, summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("cluster")
-        bounds = geometry.mean_distance_bounds(
-            np.column_stack(companies.select(COMPANY_FEATURES).columns),
-            companies["cluster"].to_numpy(),
-            np.column_stack(summaries.select(_SUMMARY).columns),
-            summaries["cluster"].to_numpy(),
-        )
-        keys = {name: companies[name] for name in (*_CLUSTER, "symbol")}
-        return pa.table(keys | dict(zip(_BOUNDS, bounds, strict=True)))
-
     def in_tiles(rows: DataFrame, company_block: str, cell_block: str) -> GroupedData:
         tile = ["k", "company_block", "cell_block"]
         placed_rows = rows.selectExpr("*", f"{company_block} AS company_block", f"{cell_block} AS cell_block")
         return placed_rows.repartition(company_blocks * cell_blocks, *tile).groupBy(tile)
 
+    cell_block = f"int(pmod(hash(cluster) + pmod(cell, ceil(n_cells / {block_rows})), {cell_blocks}))"
     left = in_tiles(placed, f"pmod(hash(symbol), {company_blocks})", f"explode(sequence(0, {cell_blocks - 1}))")
-    right = in_tiles(cells, f"explode(sequence(0, {company_blocks - 1}))", f"pmod(hash(cluster), {cell_blocks})")
-    schema = ", ".join(["k int, cluster int, symbol string", *(f"{name} double" for name in _BOUNDS)])
-    by_tile = left.cogroup(right).applyInArrow(measure, schema)
-    return by_tile.groupBy(*_CLUSTER, "symbol").agg(*(F.min(name).alias(name) for name in _BOUNDS))
+    right = in_tiles(cells, f"explode(sequence(0, {company_blocks - 1}))", cell_block)
+    return left.cogroup(right).applyInArrow(_tile_measure(block_rows), _MEASURED)
+
+
+def _tile_measure(block_rows: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What a task does with a tile. Of the clusters that lie in it whole, only the nearest needs to leave it."""
+    schema, features = to_arrow_schema(StructType.fromDDL(_MEASURED)), COMPANY_FEATURES
+
+    def measure(companies: pa.Table, summaries: pa.Table) -> pa.Table:
+        if not companies or not summaries:
+            return schema.empty_table()
+        summaries = summaries.sort_by("cluster")
+        cells = geometry.Cells(
+            pc.list_flatten(summaries["means"]).to_numpy().reshape(-1, len(features)),
+            pc.list_flatten(summaries["covariances"]).to_numpy().reshape(-1, len(features), len(features)),
+            pc.list_flatten(summaries["skews"]).to_numpy().reshape(-1, len(features)),
+            *(summaries[name].to_numpy() for name in ("spreads", "radii", "size", "cluster", "companies")),
+            summaries["n_cells"].to_numpy() > block_rows,
+        )
+        points = np.column_stack(companies.select(features).columns)
+        rows, pieces, errors = geometry.distance_pieces(points, companies["cluster"].to_numpy(), cells)
+        of_companies = pa.table({name: companies[name].take(rows) for name in ("k", "cluster", "symbol")} | pieces)
+        of_cells = summaries.select(["k", "cluster", "cell"]).append_column("error", pa.array(errors))
+        return pa.concat_tables([schema.empty_table(), of_companies, of_cells], promote_options="permissive")
+
+    return measure

@@ -1,5 +1,6 @@
 """K-means, silhouette and projection against plain NumPy."""
 
+import logging
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ledgerloom.figures import COMPANY_FEATURES
+from ledgerloom.functions import geometry
 from ledgerloom.jobs import segmentation
 from ledgerloom.models.kmeans import assign_clusters, fit_segmentations
 from ledgerloom.models.silhouette import silhouettes
@@ -77,9 +79,12 @@ def test_segments_are_tight_numbered_by_meaning_and_described(spark, sample_dir,
     assert Output(spark, output_dir).read("projection").count() == len(profiles) + 3
 
 
-def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, sample_dir, profiles, output_dir):
+def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, sample_dir, profiles, output_dir, caplog):
+    caplog.set_level(logging.INFO, "ledgerloom.models.kmeans")
     sweep = pd.DataFrame(records(segmentation.choose_cluster_count(spark, sample_dir, output_dir))).set_index("k")
     assert list(sweep.index) == list(range(2, 11))
+    # Ten starts and one merged candidate for each k share every scan.
+    assert caplog.records[0].args == (1, 9 * 11) and len(caplog.records) < 9 * 11
     assert all(inertia <= 1.05 * best_inertia(profiles.to_numpy(), k) for k, inertia in sweep.inertia.items())
     assert list(sweep.index[sweep.chosen]) == [sweep.silhouette.idxmax()]
     assigned = pd.DataFrame(records(Output(spark, output_dir).read("assignments")))
@@ -132,14 +137,32 @@ def test_silhouette_of_the_stored_clusters(spark, sample_dir):
         assert row.overall_silhouette == pytest.approx(exact.mean(), abs=0.01)
 
 
-@pytest.mark.parametrize("block_rows", [700, 100_000])
-def test_silhouette_stays_close_when_cells_hold_many_companies(spark, block_rows):
+@pytest.mark.parametrize("block_rows", [60, 100_000])
+def test_silhouette_stays_close_when_cells_hold_many_companies(spark, block_rows, caplog):
+    caplog.set_level(logging.INFO, "ledgerloom.models.silhouette")
     generator = np.random.default_rng(4)
     clusters = np.repeat([-1, 0, 5, 7], [2500, 1500, 3, 1])
     points = generator.standard_t(4, size=(len(clusters), 10)) + clusters[:, None]
     exact = all_pairs_silhouette(points, clusters).groupby(level=0).mean()
     measured = silhouettes(members_of(spark, points, clusters), block_rows=block_rows)
     assert dict(measured.select("cluster", "silhouette").collect()) == pytest.approx(exact.to_dict(), abs=0.01)
+    n_companies, n_cells = caplog.records[-1].args
+    assert 2 * 60 < n_cells < n_companies / 4
+
+
+@pytest.mark.parametrize("n_members", [1, 2, 3, 200])
+def test_the_moments_of_a_cell_bound_the_mean_distance_more_closely_than_its_variance(n_members):
+    generator = np.random.default_rng(n_members)
+    members = generator.lognormal(0, 0.5, (n_members, 10))
+    points = np.vstack([members, members.mean(axis=0), generator.normal(1, 3, (300, 10))])
+    offsets = members - members.mean(axis=0)
+    squares = np.square(offsets).sum(axis=1)
+    moments = members.mean(axis=0), offsets.T @ offsets / n_members, squares @ offsets / n_members, squares.var()
+    cell = geometry.Cells(*(np.array([each]) for each in (*moments, squares.max() ** 0.5, *[0] * 4)))
+    low, high = geometry.mean_distance_bounds(points, cell)[:, :, 0]
+    exact, to_mean = distances(points, members).mean(axis=1), distances(points, cell.means)[:, 0]
+    assert (low <= exact + 1e-7).all() and (exact <= high + 1e-7).all()
+    assert (high - low).sum() <= (np.sqrt(to_mean**2 + squares.mean()) - to_mean).sum() / 3 + 1e-9
 
 
 @pytest.mark.parametrize("first_outlier", [0, 3000])

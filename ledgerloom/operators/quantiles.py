@@ -11,6 +11,9 @@ from ledgerloom.sources.storage import materialize
 # A sketch of this accuracy misses the wanted rank by at most one ten-thousandth of the group.
 SKETCH_ACCURACY = 10_000
 
+_MIN_ACCURACY = 10
+_GRID_STEPS = 200
+
 
 def approximate_quantiles(
     values: DataFrame, keys: Sequence[str], percents: Sequence[int], accuracy: int = SKETCH_ACCURACY
@@ -33,29 +36,55 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group with a non-null value: ``n``, ``mean`` and each named quantile, exact and interpolated.
 
-    Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first pass sketches
-    two values that are certain to enclose the quantile. Moving all values outside them onto these bounds
-    leaves the quantile as it is, so the second pass only gathers the distinct values in between: about
-    ``4 / accuracy`` of the group. ``values`` is read twice and is best a stored table.
+    Spark's ``percentile`` gathers every distinct value of a group in one task. Here sketches first find two values
+    that are certain to enclose the quantile. Moving all values outside them onto these bounds leaves the quantile as
+    it is, so the last pass only gathers those in between: at most ``2 * accuracy``, however large the group.
+    ``values`` is read at least twice and is best a stored table.
     """
     present = values.where("value IS NOT NULL")
-    margin = 2 / accuracy
-    ranks = [min(max(rank + side, 0.0), 1.0) for rank in quantiles.values() for side in (-margin, margin)]
-    bounds = present.groupBy(*keys).agg(
-        F.percentile_approx("value", ranks, accuracy).alias("bounds"), F.count("*").alias("n")
-    )
-    # In a small group the margin is less than one rank, and the whole group is cheap to gather anyway.
-    bounds = bounds.where(F.col("n") > 2 * accuracy).selectExpr(
-        *keys,
-        *(f"bounds[{2 * index}] AS _below_{name}" for index, name in enumerate(quantiles)),
-        *(f"bounds[{2 * index + 1}] AS _above_{name}" for index, name in enumerate(quantiles)),
-    )
     exact = (
         F.expr(f"percentile(greatest(_below_{name}, least(_above_{name}, value)), {rank}D) AS {name}")
         for name, rank in quantiles.items()
     )
-    return (
-        join_lookup(present, materialize(bounds, "bounds"), keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), *exact)
+    bracketed = with_brackets(present, keys, quantiles, accuracy)
+    return bracketed.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("value").alias("mean"), *exact)
+
+
+def with_brackets(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], accuracy: int) -> DataFrame:
+    """Add ``_below_<name>`` and ``_above_<name>``, null for no bound, with at most ``2 * accuracy`` values in between.
+
+    Each pass sketches only what the last one left between the bounds, and by default leaves a hundredth of it. So
+    one pass does for two million values in a group, and four for a million million.
+    """
+    if accuracy < _MIN_ACCURACY:
+        raise ValueError(f"A sketch with an accuracy below {_MIN_ACCURACY} narrows nothing down.")
+    sides = [f"_{side}_{name}" for name in quantiles for side in ("below", "above")]
+    bracketed = values.withColumns(dict.fromkeys(sides, F.expr("double(NULL)")))
+    inside = dict.fromkeys(quantiles, "value")
+    while True:
+        figures = [each for name, rank in quantiles.items() for each in _narrowed(name, rank, inside[name], accuracy)]
+        # A group that is small from the start needs no row in the lookup.
+        groups = bracketed.groupBy(*keys).agg(F.count("*").alias("_n"), *map(F.expr, figures))
+        brackets = materialize(groups.where(F.col("_n") > 2 * accuracy), "brackets")
+        bracketed = join_lookup(values, brackets.select(*keys, *sides), keys)
+        if brackets.where(" OR ".join(f"_left_{name} > {2 * accuracy}" for name in quantiles)).isEmpty():
+            return bracketed
+        inside = {name: f"if(value <= _below_{name} OR value >= _above_{name}, NULL, value)" for name in quantiles}
+
+
+def _narrowed(name: str, rank: float, inside: str, accuracy: int) -> list[str]:
+    """Aggregates for a quantile's next bounds, and for how many values can at most be left between them.
+
+    The sketch can only be asked for fixed ranks, so it is asked for a grid of them, and the bounds are the steps that
+    lie a safe margin to either side. A bound stays where the quantile is too close to it.
+    """
+    steps, margin = min(_GRID_STEPS, accuracy), 2 / accuracy
+    grid = f"percentile_approx({inside}, array({', '.join(f'{n / steps}D' for n in range(steps + 1))}), {accuracy})"
+    share = f"try_divide({rank}D * (count(*) - 1) - count_if(value <= _below_{name}), count({inside}))"
+    lower, upper = f"least(floor(({share} - {margin}D) * {steps}), {steps})", f"ceil(({share} + {margin}D) * {steps})"
+    bounds = (
+        f"coalesce(if(count({inside}) > {2 * accuracy}, get({grid}, try_cast({step} AS int)), NULL), max({side}))"
+        f" AS {side}"
+        for side, step in ((f"_below_{name}", lower), (f"_above_{name}", f"greatest({upper}, 0)"))
     )
+    return [*bounds, f"count({inside}) * {2 / steps + 3 * margin}D AS _left_{name}"]

@@ -70,11 +70,12 @@ def probably_in(rows: DataFrame, keys: DataFrame, words: int = BLOOM_WORDS) -> D
     broadcast however many keys there are: more keys only let more other rows through. Wide rows can so be thinned
     out at the scan, and joined exactly once they are narrow.
     """
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    return _through_bloom_filter(rows, keys, words, "semi")
+
+
+def certainly_not_in(rows: DataFrame, keys: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Exactly the rows that :func:`probably_in` leaves out."""
+    return _through_bloom_filter(rows, keys, words, "anti")
 
 
 def fill_gaps(
@@ -130,6 +131,14 @@ def number_rows(
     return result.union(slices.selectExpr(*rows.columns, f"_offset + {position(f'{key}, _slice')}"))
 
 
+def _through_bloom_filter(rows: DataFrame, keys: DataFrame, words: int, how: str) -> DataFrame:
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
 def _heaviest_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     """How many salts each heavy key needs. Keys are hashed and limited, so the table is under a megabyte."""
     salts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(_slice_count(rows)))

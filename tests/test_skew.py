@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import documents
-from ledgerloom.operators.quantiles import approximate_quantiles, exact_quantiles
+from ledgerloom.operators.quantiles import approximate_quantiles, exact_quantiles, with_brackets
 from ledgerloom.operators.skew import fill_gaps, join_lookup, number_rows, probably_in
 from ledgerloom.session import small_table
 from ledgerloom.sources.keyed_table import KeyedTable
@@ -131,6 +131,13 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, groups, accuracy):
     )
 
 
+def test_what_is_gathered_for_a_median_does_not_grow_with_the_group(spark):
+    values = spark.range(300_000).selectExpr("id < 3000 AS key", "double(xxhash64(id)) AS value")
+    bracketed = with_brackets(values, ["key"], {"median": 0.5}, accuracy=100)
+    between = bracketed.where("value BETWEEN _below_median AND _above_median")
+    assert [0 < row["count"] <= 200 for row in between.groupBy("key").count().collect()] == [True, True]
+
+
 def test_approximate_quantiles_are_members_near_their_rank(spark, groups):
     estimates = records(approximate_quantiles(long_values(spark, groups), ["key"], [5, 50, 95], accuracy=200))
     assert len(estimates) == 3 * len(groups)

@@ -3,9 +3,10 @@
 They are written for clarity and not for scale, and take ids to be unique and vectors to be of one length.
 """
 
-from ledgerloom.llm.stop_words import STOP_WORDS
+from ledgerloom.llm.stop_words import STOP_WORDS, STOP_WORDS_BY_LANGUAGE
 
 _STOP_SPELLINGS = tuple(sorted({*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}))
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
 
 DUPLICATE_GROUPS = r"""
 WITH RECURSIVE
@@ -42,7 +43,7 @@ GROUP BY doc_id
 RULE_VERDICTS = rf"""
 WITH
 parts AS (
-    SELECT doc_id, coalesce(text, '') AS whole,
+    SELECT doc_id, lang, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
@@ -60,6 +61,9 @@ repeats AS (
 measures AS (
     SELECT doc_id, whole, words, lines,
            len(words) AS n_words,
+           (lang IS NULL OR lang IN {tuple(STOP_WORDS_BY_LANGUAGE)})
+               AND len(regexp_extract_all(whole, '[^\P{{L}}\p{{Latin}}]')) <= length(whole) / 4 AS is_listed,
+           len(regexp_extract_all(whole, '{_UNSPACED}')) <= length(whole) / 4 AS is_spaced,
            length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -70,10 +74,10 @@ verdicts AS (
     SELECT *, concat_ws(',',
         if(n_words < 20, 'too_short', NULL),
         if(n_repeat_words > 0.3 * n_words, 'repeated_passages', NULL),
-        if(word_chars NOT BETWEEN 2 * n_words AND 12 * n_words, 'word_length', NULL),
+        if(is_spaced AND word_chars NOT BETWEEN 2 * n_words AND 12 * n_words, 'word_length', NULL),
         if(n_symbols > 0.1 * n_words, 'symbols', NULL),
         if(len(regexp_extract_all(whole, '\p{{Lu}}')) > 0.5 * word_chars, 'capitals', NULL),
-        if(n_words >= 50 AND len([word FOR word IN words IF word IN {_STOP_SPELLINGS}]) < 0.02 * n_words,
+        if(is_listed AND len([word FOR word IN words IF word IN {_STOP_SPELLINGS}]) < 0.02 * n_words,
            'few_stop_words', NULL),
         if(len([1 FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) > 0.3 * n_words, 'stutter', NULL),
         if(n_dup_lines > 0.5 * len(lines), 'repeated_lines', NULL),

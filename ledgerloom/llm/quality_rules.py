@@ -3,7 +3,8 @@
 Nothing is shuffled and no Python runs on executors. The work on a text of n words is O(n log n).
 """
 
-from collections.abc import Collection, Sequence
+import unicodedata
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -11,28 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import WORD, let, text_or_empty, with_fields
-from ledgerloom.llm.stop_words import STOP_WORDS
+from ledgerloom.llm.stop_words import STOP_WORDS_BY_LANGUAGE
+
+StopWords = Mapping[str, Collection[str]]
 
 REPEAT_WINDOW = 8
 
 _SYMBOL = r"[#*$%&|<>]"
 _BULLET_LINE = r"^\s*[-*•‣◦]\s"
 _ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
+_UNSPACED_LETTER = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsKhmer}\p{IsLao}\p{IsMyanmar}\p{IsThai}\p{IsTibetan}]"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Inclusive bounds on a measure, or on its ratio to the measure ``per``.
-
-    A ratio to zero passes, and so does a text of fewer than ``from_words`` words.
-    """
+    """Inclusive bounds on a measure, or on its ratio to the measure ``per``. A ratio to zero passes."""
 
     name: str
     measure: str
     per: str | None = None
     least: float | None = None
     most: float | None = None
-    from_words: int = 0
 
     def is_broken(self, measures: Column) -> Column:
         """Compared in whole numbers, so that a ratio exactly on a bound passes."""
@@ -44,16 +44,16 @@ class Rule:
 
         too_low = F.lit(False) if self.least is None else excess(self.least) < 0
         too_high = F.lit(False) if self.most is None else excess(self.most) > 0
-        return (measures["n_words"] >= self.from_words) & (base > 0) & (too_low | too_high)
+        return (base > 0) & (too_low | too_high)
 
 
 RULES = (
     Rule("too_short", "n_words", least=20),
     Rule("repeated_passages", "n_repeat_words", per="n_words", most=0.3),
-    Rule("word_length", "word_chars", per="n_words", least=2, most=12),
+    Rule("word_length", "word_chars", per="n_spaced_words", least=2, most=12),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
     Rule("capitals", "n_capitals", per="word_chars", most=0.5),
-    Rule("few_stop_words", "n_stop_words", per="n_words", least=0.02, from_words=50),
+    Rule("few_stop_words", "n_stop_words", per="n_listed_words", least=0.02),
     Rule("stutter", "n_stutter_words", per="n_words", most=0.3),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
@@ -62,43 +62,48 @@ RULES = (
 
 
 def with_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: StopWords = STOP_WORDS_BY_LANGUAGE
 ) -> DataFrame:
     """Add the measures of each whole ``text``, the names of its ``broken_rules``, and ``kept`` if there is none.
 
     ``n_words``, ``word_chars``     words, and the code points in them
     ``n_symbols``, ``n_capitals``   characters of ``#*$%&|<>``, and upper-case letters
     ``n_stop_words``                words of ``stop_words``, in lower case or capitalized
+    ``n_listed_words``              ``n_words``, or 0 if ``stop_words`` lacks the text's script or its stated ``lang``
+    ``n_spaced_words``              ``n_words``, or 0 if the text's script puts no spaces between words
     ``n_stutter_words``             words equal to the word before
     ``n_repeat_words``              words inside an 8-word window that occurs twice or more
     ``n_lines``, ``n_dup_lines``    lines with a word, and those of them equal to an earlier line
     ``n_bullet_lines``, ``n_ellipsis_lines``   lines that start with a bullet, or end in an ellipsis
 
+    So the stop-word rule spares the languages that it cannot judge, and no rule changes with a text's length. A text
+    without a ``lang`` counts as listed if its script is.
+
     A null text is empty: all its measures are 0 and it is too short. No text is too long. Every row is judged
     alone, so repeated rows get equal verdicts and no rows give no rows. Other columns may hold anything, and
     are replaced if they have the name of a result.
     """
-    return with_fields(docs, _assessment(rules, stop_words))
+    return with_fields(docs, _assessment(docs, rules, stop_words))
 
 
 def keep_by_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: StopWords = STOP_WORDS_BY_LANGUAGE
 ) -> DataFrame:
     """The rows that :func:`with_quality_rules` keeps, with their own columns unchanged."""
-    return docs.where(_assessment(rules, stop_words)["kept"])
+    return docs.where(_assessment(docs, rules, stop_words)["kept"])
 
 
-def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
+def _assessment(docs: DataFrame, rules: Sequence[Rule], stop_words: StopWords) -> Column:
     """Measures and verdict are one expression, so a filter on the verdict measures a text only once."""
-    text = text_or_empty()
+    text, language = text_or_empty(), (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    names = list(_measures(text, parts, stop_words))
+    names = list(_measures(text, language, parts, stop_words))
 
     def measured(bound: Column) -> Column:
-        measures = _measures(text, bound, stop_words)
+        measures = _measures(text, language, bound, stop_words)
         return F.struct(*(measures[name].cast("long").alias(name) for name in names))
 
     def judged(measures: Column) -> Column:
@@ -110,15 +115,18 @@ def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
     return let(let(parts, measured), judged)
 
 
-def _measures(text: Column, parts: Column, stop_words: Collection[str]) -> dict[str, Column]:
+def _measures(text: Column, language: Column, parts: Column, stop_words: StopWords) -> dict[str, Column]:
     words, lines = parts["words"], parts["lines"]
-    spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
+    spellings = sorted({form for each in stop_words.values() for word in each for form in (word, word.capitalize())})
+    is_listed = (language.isNull() | language.isin(*stop_words)) & ~_abounds_in(text, _other_letters(spellings))
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_listed_words": F.when(is_listed, F.size(words)).otherwise(0),
+        "n_spaced_words": F.when(_abounds_in(text, _UNSPACED_LETTER), 0).otherwise(F.size(words)),
         "n_stutter_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
         "n_lines": F.size(lines),
@@ -128,6 +136,18 @@ def _measures(text: Column, parts: Column, stop_words: Collection[str]) -> dict[
     }
 
 
+def _other_letters(spellings: Sequence[str]) -> str:
+    """A pattern for the letters that are neither Latin nor of any script in which these words are written."""
+    scripts = {unicodedata.name(word[0]).split()[0].replace("CJK", "HAN") for word in spellings if word[:1].isalpha()}
+    return r"[^\P{L}" + "".join(rf"\p{{Is{script}}}" for script in sorted({"LATIN", *scripts})) + "]"
+
+
+def _abounds_in(text: Column, letter: str) -> Column:
+    """Whether these letters, none of them ASCII, make up a quarter of the text. Mostly ASCII text is not searched."""
+    quarter = F.length(text) / 4
+    return (F.octet_length(text) > 5 * quarter) & (F.regexp_count(text, F.lit(letter)) > quarter)
+
+
 def _ends_in_ellipsis(line: Column) -> Column:
     """The pattern is tried at every character, so lines without any ellipsis are spared it."""
     return (line.contains("...") | line.contains("…")) & line.rlike(_ELLIPSIS_LINE)

@@ -1,7 +1,7 @@
 """Words that running prose cannot do without."""
 
 # The commonest articles, prepositions, conjunctions and auxiliaries of each language.
-_BY_LANGUAGE = {
+_LISTS = {
     "de": "als auch auf das dem den der des die ein eine einen für im in ist mit nicht sich und von zu",
     "en": "a an and are as at be by for from had has have in is it not of on or that the this to was were with",
     "es": "al con de del el en es la las los no para por que se su un una y",
@@ -12,4 +12,5 @@ _BY_LANGUAGE = {
     "vi": "các cho có của đã được không là một những trong và với",
 }
 
-STOP_WORDS = frozenset(word for words in _BY_LANGUAGE.values() for word in words.split())
+STOP_WORDS_BY_LANGUAGE = {language: frozenset(words.split()) for language, words in _LISTS.items()}
+STOP_WORDS = frozenset().union(*STOP_WORDS_BY_LANGUAGE.values())

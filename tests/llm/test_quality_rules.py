@@ -5,6 +5,7 @@ from collections import Counter
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.quality_rules import Rule, keep_by_rules, with_quality_rules
+from ledgerloom.session import small_table
 from tests.llm.corpus import ODD_DOCUMENTS, prose, texts_table, with_clashes, words_of, write_corpus
 from tests.support import assert_same_rows, physical_plan, records, table_rows
 
@@ -51,6 +52,21 @@ def test_each_rule_catches_its_own_kind_of_text(spark):
     assert [row["kept"] for row in judged] == [True, True] + [False] * len(examples)
 
 
+def test_prose_that_no_list_covers_is_kept_at_every_length_and_word_salad_at_none(spark):
+    def invented(letters: str, n_words: int, length: int = 6) -> str:
+        draw = random.Random(n_words)
+        return " ".join("".join(draw.choices(letters, k=length)) for _ in range(n_words))
+
+    scripts = [("ru", "абвгдежзик"), (None, "αβγδεζηθικ"), ("en", "ابتثجحخدذر"), ("fi", "aeiklmnstuä")]
+    lengths = (20, 49, 50, 500)
+    rows = [(lang, invented(letters, n), []) for lang, letters in scripts for n in lengths]
+    rows += [(lang, invented("bcdfghk", n), ["few_stop_words"]) for lang in ("en", None) for n in lengths]
+    rows.append((None, invented("天地人山川日月のは", 30, length=40), []))
+    docs = small_table(spark, "lang string, text string, expected array<string>", rows)
+    assert with_quality_rules(docs).where("broken_rules != expected").collect() == []
+    assert keep_by_rules(docs.where("lang = 'ru'"), stop_words={"ru": ["и", "не"]}).isEmpty()
+
+
 def test_a_ratio_on_its_bound_passes_and_other_columns_stay(spark):
     rules = [Rule("symbols", "n_symbols", per="n_words", least=0.1, most=0.3)]
     texts = ["a " * (10 - count) + "# " * count for count in range(5)]

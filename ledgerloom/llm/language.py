@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import map_texts, ship_package, slices, struct_array
 from ledgerloom.llm.frames import text_or_empty, with_fields
 from ledgerloom.llm.words import STRIDE, Words, scramble
-from ledgerloom.session import small_table
+from ledgerloom.operators.skew import join_lookup
 from ledgerloom.sources.storage import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-MAX_LANGUAGES = 256
+# Room for 512 languages at the full size of a filter.
+MODEL_BYTES = 128 * 2**20
 # An n-gram belongs to a language if it has this share of the language's n-grams, which bounds a filter's load,
 MIN_RATE = 2e-6
 # and at least this part of its share in any other language, so that quoted foreign lines leave no mark.
@@ -38,7 +39,7 @@ _PROBES = 3
 _PROBE_BITS = 21
 _SLICE_BYTES = 2 * 2**20
 _LOOKUPS_AT_ONCE = 2**17
-_FILTER = "lang string, bits binary"
+_FILTER = "lang string, total double, bits binary"
 _PREDICTION = "lang_pred string, score double"
 _MARK, _LETTER = 1, 2
 
@@ -53,7 +54,9 @@ class LanguageFilters:
     @cached_property
     def false_positive_rates(self) -> np.ndarray:
         """The chance that all probes of a foreign n-gram hit bits which others have set."""
-        return np.array([self._has(self.slots, bit).mean() for bit in range(len(self.languages))]) ** _PROBES
+        byte_counts = np.array([np.bincount(column, minlength=256) for column in self.slots.T])
+        n_set = (byte_counts @ (np.arange(256)[:, None] >> np.arange(8) & 1)).ravel()[: len(self.languages)]
+        return (n_set / len(self.slots)) ** _PROBES
 
     def masks(self, ngrams: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of the languages that contain it."""
@@ -93,40 +96,42 @@ def probes(ngrams: np.ndarray, n_slots: int) -> list[np.ndarray]:
     return [(ngrams >> _PROBE_BITS * probe & n_slots - 1).view(np.int64) for probe in range(_PROBES)]
 
 
-def train_language_filters(docs: DataFrame, slot_bits: int = _PROBE_BITS) -> LanguageFilters:
+def train_language_filters(
+    docs: DataFrame, slot_bits: int = _PROBE_BITS, model_bytes: int = MODEL_BYTES
+) -> LanguageFilters:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-    The result takes ``2 ** slot_bits`` bits a language, 256 KB at most. A repeated row counts each time, a language
-    without any letter in its texts is not learned, and no rows give filters that know no language.
+    The result takes ``2 ** slot_bits`` bits a language, 256 KB at most. Every language is learned: where they would
+    not fit ``model_bytes``, all filters are halved until they do, and their false positives are corrected for as
+    always. A repeated row counts each time, a language without any letter in its texts is not learned, and no rows
+    give filters that know no language.
     """
     spark = docs.sparkSession
     ship_package(spark.sparkContext)
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     partial = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, n double")
     counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngrams")
-    by_language = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    totals = by_language.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
-    n_slots = 2 ** min(slot_bits, _PROBE_BITS)
+    totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")), "languages")
+    fitting_slots = max(model_bytes // _mask_bytes(totals.count()), 1)
+    n_slots = 2 ** min(slot_bits, _PROBE_BITS, fitting_slots.bit_length() - 1)
 
     def bloom_filter(own: pa.Table) -> pa.Table:
         bits = np.zeros(n_slots, bool)
         bits[np.concatenate(probes(own["ngram"].to_numpy().view(np.uint64), n_slots))] = True
-        return pa.table({"lang": own["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        return pa.table({"lang": own["lang"][:1], "total": own["total"][:1], "bits": [np.packbits(bits).tobytes()]})
 
     rate = F.col("n") / F.col("total")
     members = (
-        counts.join(F.broadcast(small_table(spark, "lang string, total double", totals)), "lang")
+        join_lookup(counts, totals, ["lang"], "inner")
         .withColumn("highest", F.max(rate).over(Window.partitionBy("ngram")))
         .where((rate >= MIN_RATE) & (rate >= MIN_RELATIVE_RATE * F.col("highest")))
     )
-    filters = dict(members.select("lang", "ngram").groupBy("lang").applyInArrow(bloom_filter, _FILTER).collect())
-    languages = tuple(row.lang for row in totals if row.lang in filters)
-    slots = np.zeros((n_slots, len(languages) // 8 + 1), np.uint8)
-    for bit, language in enumerate(languages):
-        slots[:, bit // 8] |= np.unpackbits(np.frombuffer(filters[language], np.uint8), count=n_slots) << bit % 8
-    return LanguageFilters(languages, slots)
+    learned = members.select("lang", "total", "ngram").groupBy("lang").applyInArrow(bloom_filter, _FILTER)
+    filters = sorted(learned.collect(), key=lambda row: (-row.total, row.lang))
+    slots = np.zeros((n_slots, _mask_bytes(len(filters))), np.uint8)
+    for bit, row in enumerate(filters):
+        slots[np.flatnonzero(np.unpackbits(np.frombuffer(row.bits, np.uint8)).view(bool)), bit // 8] |= 1 << bit % 8
+    return LanguageFilters(tuple(row.lang for row in filters), slots)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -138,7 +143,13 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     they have the name of a result.
     """
     model = docs.sparkSession.sparkContext.broadcast(filters)
-    return with_fields(docs, map_texts("text", lambda texts: model.value.predict(texts), _PREDICTION, _SLICE_BYTES))
+    # A slice's words are counted for every language, so slices shrink as languages grow many.
+    slice_bytes = _SLICE_BYTES // (1 + len(filters.languages) // 64) + 1
+    return with_fields(docs, map_texts("text", lambda texts: model.value.predict(texts), _PREDICTION, slice_bytes))
+
+
+def _mask_bytes(n_languages: int) -> int:
+    return max(-(-n_languages // 8), 1)
 
 
 @cache

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,31 @@ def test_more_languages_than_bits_in_a_byte(spark):
     assert predicted.field("lang_pred").to_pylist() == list(alphabets)
 
 
+def test_three_hundred_languages_share_the_room_that_they_are_given(spark):
+    alphabets = {f"l{n}": "".join(chr(0x4E00 + 3 * n + step) for step in range(3)) for n in range(300)}
+    filters = trained(spark, [(name, babble(letters, 40)) for name, letters in alphabets.items()], model_bytes=2**20)
+    assert 2**19 < filters.slots.nbytes <= 2**20
+    predicted = filters.predict(pa.array([babble(letters, 5, 1) for letters in alphabets.values()]))
+    assert predicted.field("lang_pred").to_pylist() == list(alphabets)
+
+
+def test_scores_equal_those_of_exact_sets_of_ngrams(spark):
+    def ngrams(text: str) -> list[str]:
+        words = [f" {word} " for word in text.split()]
+        found = [word[at : at + n] for word in words for n in (1, 2, 3, 4) for at in range(len(word) - n + 1)]
+        return [ngram for ngram in found if ngram.strip()]
+
+    texts = {"one": babble("abcdef", 80), "two": babble("defghi", 60)}
+    rates = {lang: Counter(ngrams(text)) for lang, text in texts.items()}
+    rates = {lang: Counter({ngram: n / seen.total() for ngram, n in seen.items()}) for lang, seen in rates.items()}
+    highest = rates["one"] | rates["two"]
+    sets = {lang: {ngram for ngram in own if own[ngram] >= highest[ngram] / 4} for lang, own in rates.items()}
+    probes = [babble(letters, 30, 1) for letters in ("abc", "cdef", "defg", "ghixyz")]
+    shares = [{lang: np.mean([each in sets[lang] for each in ngrams(text)]) for lang in sets} for text in probes]
+    expected = [{"lang_pred": max(each, key=each.get), "score": pytest.approx(max(each.values()))} for each in shares]
+    assert trained(spark, list(texts.items())).predict(pa.array(probes)).to_pylist() == expected
+
+
 def test_ties_unknown_scripts_and_texts_without_letters(spark):
     filters = trained(spark, [*((lang, "same words") for lang in "azz"), ("digits", "12"), (None, "x")])
     docs = with_clashes(texts_table(spark, ["SAME words", "漢字", "1 + 1", "\u0301", "", None]), "score", "lang_pred")

@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
 the columns that they were given. Null texts are too short and leave at the first stage, though every stage accepts
-them, and nulls in other columns pass through. No documents give no rows.
+them, and nulls in other columns pass through. Texts of any length are used whole. A repeated row stays once after
+the second stage, and the fourth may repeat it again. Extra columns pass through whatever their names, except that the
+last stage replaces those named like its three results. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import read_ranks, with_round_trip
 from ledgerloom.llm.chunks import tokenizer_file
-from ledgerloom.llm.frames import text_or_empty
+from ledgerloom.llm.frames import text_or_empty, unused_name
 from ledgerloom.llm.mixing import cycled_weights, mix_sources
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.personal_data import redact, train_span_model
@@ -42,9 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and whether decoding them gives the text back."""
-    encoded = with_round_trip(docs, read_ranks(tokenizer_file(RANKS_FILE)))
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "decodes_exactly": F.col("decoded") == text_or_empty()}
-    return encoded.withColumns(checks).drop("text", "decoded")
+    decoded = unused_name(docs, "decoded")
+    encoded = with_round_trip(docs, read_ranks(tokenizer_file(RANKS_FILE)), decoded)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "decodes_exactly": F.col(decoded) == text_or_empty()}
+    return encoded.withColumns(checks).drop("text", decoded)
 
 
 STAGES = [

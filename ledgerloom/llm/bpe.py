@@ -20,7 +20,17 @@ from ledgerloom.llm.frames import with_fields
 from ledgerloom.llm.token_stream import TokenDecoder
 from ledgerloom.llm.transducer import Transducer
 
-_PIECE = regex.compile(SPLIT_PATTERN)
+# Letters and numbers that were added after Unicode 16. To tiktoken, whose split the ids must follow, they are neither.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER = regex.sub(r"\s*(\w+)", lambda found: chr(int(found[1], 16)), f"[{_LATER_CODE_POINTS}]")
+
+_PIECE = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_LATER}]", SPLIT_PATTERN), regex.VERSION1)
+_ASCII_PIECE = regex.compile(SPLIT_PATTERN)
 _IDS_PER_FEED = 2**16
 # About 70 MB, which leaves room for the transducer in the same worker.
 _REMEMBERED_CHUNKS = 400_000
@@ -60,16 +70,16 @@ def with_decoded_text(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def with_round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """:func:`with_token_ids` and then :func:`with_decoded_text`, in one Python worker instead of two."""
+def with_round_trip(docs: DataFrame, ranks: Mapping[bytes, int], decoded: str = "decoded") -> DataFrame:
+    """:func:`with_token_ids`, and their text as the column ``decoded``, in one Python worker instead of two."""
     codec = docs.sparkSession.sparkContext.broadcast((text_encoder(ranks), TokenDecoder(ranks)))
 
     def round_trip(texts: pa.Array) -> pa.Array:
         encoder, decoder = codec.value
         ids = encoder.encode(texts)
-        return struct_array(token_ids=ids, decoded=_decode(decoder, ids))
+        return struct_array(token_ids=ids, **{decoded: _decode(decoder, ids)})
 
-    return with_fields(docs, map_texts("text", round_trip, "token_ids array<int>, decoded string"))
+    return with_fields(docs, map_texts("text", round_trip, f"token_ids array<int>, `{decoded}` string"))
 
 
 def text_encoder(ranks: Mapping[bytes, int]) -> ChunkedEncoder:
@@ -84,7 +94,7 @@ class _PieceEncoder:
     def __call__(self, chunks: Sequence[str]) -> tuple[list[int], list[int]]:
         ids, offsets = [], [0]
         for chunk in chunks:
-            for piece in _PIECE.findall(chunk):
+            for piece in (_ASCII_PIECE if chunk.isascii() else _PIECE).findall(chunk):
                 self._transducer.encode(piece.encode(), ids)
             offsets.append(len(ids))
         return offsets, ids

@@ -136,3 +136,18 @@ def test_encoding_and_decoding_as_separate_steps_keep_other_columns(spark):
     ]
     broken = small_table(spark, "token_ids array<int>", [(None,), ([65, None, 999, -5, 0xC3],)])
     assert_same_rows(bpe.with_decoded_text(broken, BYTES).select("decoded"), [("",), ("A" + REPLACEMENT * 4,)])
+
+
+def test_every_code_point_splits_a_text_as_in_tiktoken():
+    # With these merges, the ids around a character tell whether it counts as a letter, a number or neither.
+    merges = BYTES | {b"'s": 256} | {b"1" + bytes([byte]): 257 + byte for byte in range(256)}
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    text = "".join(f"1{character}'s" for character in characters)
+    pieces = bpe._PIECE.findall(text)
+    tokens = library(merges).encode_ordinary(text)
+    assert pieces.count("'s") == tokens.count(256) and pieces.count("1") == tokens.count(ord("1"))
+
+
+def test_a_letter_newer_than_the_tokenizer(ranks):
+    text = "a \u088f's \U00011de01"
+    assert bpe.text_encoder(ranks).encode(pa.array([text])).to_pylist() == [library(ranks).encode_ordinary(text)]

@@ -33,10 +33,11 @@ def test_planted_cases_leave_at_their_stage_and_clean_documents_stay(spark, tmp_
 
 
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, odd_corpus):
-    docs = with_clashes(read_corpus_table(spark, odd_corpus, "documents"), "kept", "spans", "size", "weight", "unit")
+    clashes = ["kept", "spans", "size", "weight", "unit", "whole", "decoded"]
+    docs = with_clashes(read_corpus_table(spark, odd_corpus, "documents"), *clashes)
     for name, stage in corpus_pipeline.STAGES:
         rows = records(stage(spark, docs, odd_corpus))
-        assert rows and all(row["kept"] == row["dotted.name"] == row["unit"] == "mine" for row in rows)
+        assert rows and all(row[column] == "mine" for row in rows for column in (*clashes, "dotted.name"))
         assert len(rows) == len(ODD_DOCUMENTS) if name == "bpe" else list(rows[0]) == docs.columns
 
 

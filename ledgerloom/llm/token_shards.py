@@ -33,7 +33,7 @@ from ledgerloom.llm.batches import binary_array, flattened, list_array, offsets_
 from ledgerloom.llm.chunks import ChunkedEncoder
 from ledgerloom.llm.frames import shuffle_partitions, text_or_empty
 from ledgerloom.llm.wavelet import BitPlane, WaveletMatrix
-from ledgerloom.sources.storage import absolute_uri, child, exists, materialize
+from ledgerloom.sources.storage import absolute_uri, child, is_committed, marking_writer, materialize
 
 MAGIC = b"LLWAVE01"
 SHARD_TOKENS = 2**22
@@ -165,7 +165,7 @@ def write_token_shards(
     ordered by the hash of their texts. No rows give a corpus without shards. Other columns are ignored.
     """
     spark = docs.sparkSession
-    if exists(spark, child(location, "manifest")):
+    if is_committed(spark, child(location, "manifest")):
         raise FileExistsError(f"{location} already holds token shards.")
     ship_package(spark.sparkContext)
     folder = absolute_uri(spark, child(location, "shards"))
@@ -190,7 +190,7 @@ def write_token_shards(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     ordered = texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ordered.mapInArrow(write_part, _WRITTEN), "shard-list")
-    _with_corpus_starts(written).write.parquet(child(location, "manifest"))
+    marking_writer(_with_corpus_starts(written)).mode("overwrite").parquet(child(location, "manifest"))
     return TokenShards(spark, location)
 
 

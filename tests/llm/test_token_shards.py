@@ -96,3 +96,9 @@ def test_odd_documents_are_written_in_order_without_gaps(spark, odd_corpus, empt
     assert tuple(row["doc_id"] for row in rows) == doc_ids
     assert [row["start"] for row in rows] == np.cumsum([0] + [row["n_tokens"] for row in rows])[:-1].tolist()
     assert queries.shard_tokens(spark, empty_corpus).isEmpty()
+
+
+def test_a_run_that_stopped_while_writing_the_manifest_can_be_repeated(spark, tmp_path):
+    (tmp_path / "manifest" / "_temporary").mkdir(parents=True)
+    shards = write_token_shards(texts_table(spark, ["again"]), str(tmp_path), vocabulary(queries.TOKENIZER_FILE), END)
+    assert shards.documents().count() == 1

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import bytes_in_memory
+from ledgerloom.operators.skew import bytes_in_memory, certainly_not_in, probably_in
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,9 +42,18 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a stored lookup and mark it for broadcast if it fits, so that texts joined to it stay in place."""
-    return F.broadcast(lookup) if bytes_in_memory(lookup) <= BROADCAST_BYTES else lookup
+def join_few(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A ``left``, ``inner`` or ``semi`` join of texts to a stored lookup that matches only some of them.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is. Only the rows that get through it are
+    shuffled, and the others stay where they are read. The key must have one type on both sides.
+    """
+    if bytes_in_memory(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    joined = probably_in(rows, lookup.select(key)).join(lookup, key, how)
+    if how != "left":
+        return joined
+    return joined.unionByName(certainly_not_in(rows, lookup.select(key)), allowMissingColumns=True)
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:

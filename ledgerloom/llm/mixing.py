@@ -5,6 +5,9 @@ its own would miss the target by many documents. Here two documents at a time pa
 in words, to each other at random until one of them is whole. Every document keeps its expected number of
 copies, and the source's total does not move until one last fraction is left.
 
+That last one could be a document as large as the whole target. So documents are rounded in tiers from the largest
+down, and each tier's rate makes up for what the tiers before it took. A large source has only the last tier.
+
 Only built-in functions run on executors, and the rounding shuffles sizes, never texts.
 """
 
@@ -15,12 +18,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import WORD, broadcast_if_small, let, text_or_empty
+from ledgerloom.llm.frames import WORD, join_few, let, text_or_empty
 from ledgerloom.operators.skew import join_lookup, number_rows
 from ledgerloom.sources.storage import materialize
 
 # How many fractions meet in one node of the reduction tree.
 FAN_IN = 64
+# The shares of its source's target above which a row belongs to the first, second and third tier.
+TIERS = (1 / 4, 1 / 12, 1 / 36)
+# Missing a target by this share is left to chance.
+SLACK = 0.005
+
+_UNIT = ["source_key", "unit"]
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -38,7 +47,8 @@ def plan_mix(
 
     Sizes are in words. The sources divide ``share`` of all words by their ``weight`` in ``weights``. A target
     stops at ``max_copies`` times its source's size, and the excess goes to the others by weight. What a source
-    gives differs from its target by less than its largest row. Reruns agree, however the rows are partitioned.
+    gives differs from its target by less than its largest row, and by under 1.4% if it has enough small rows. Reruns
+    agree, however the rows are partitioned.
 
     Null is a source like any other. A source without a positive weight gives nothing, and several weights of one
     source add up. A null or empty text has size 0 and gets no copies. A ``doc_id`` may be null, and each repeat of a
@@ -47,17 +57,20 @@ def plan_mix(
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sizes = docs.select("doc_id", "source", _source_key(), _content(), size.alias("size"))
     sizes = _number_repeats(sizes).withColumn("unit", F.col("content").bitwiseXOR(F.col("place") - 1))
-    targets = _targets(sizes, weights, share, max_copies)
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = join_lookup(sizes, targets.select("source_key", "source_size", "target"), ["source_key"], "inner")
-
-    mass = F.col("size") * (rate % 1)
-    fractions = rated.where(mass > 0).select("source_key", "unit", "size", mass.alias("mass"))
-    raised = _rounded_up(fractions, targets.agg(F.max("n_rows")).first()[0] or 1, seed)
-    copies = F.floor(rate) + F.coalesce("extra", F.lit(0))
-    return rated.join(raised.withColumn("extra", F.lit(1)), ["source_key", "unit"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "content"
-    )
+    targets = _targets(sizes, weights, share, max_copies).select("source_key", "source_size", "target")
+    tier = sum((F.col("size") <= part * F.col("target")).cast("int") for part in TIERS)
+    rows = join_lookup(sizes, targets, ["source_key"], "inner").withColumn("tier", tier)
+    tiers = rows.groupBy("source_key", "tier").agg(F.sum("size").alias("tier_size"), F.count("*").alias("n_rows"))
+    tiers = materialize(tiers, "mix-tiers")
+
+    wanted = targets.selectExpr("source_key", "target", "target AS wanted", "source_size AS unsettled")
+    plans = [rows.limit(0).withColumn("copies", F.expr("0L"))]
+    for number, most_rows in sorted(tiers.groupBy("tier").agg(F.max("n_rows")).collect()):
+        accounts = wanted.join(tiers.where(F.col("tier") == number), "source_key", "left").fillna({"tier_size": 0})
+        plan, wanted = _round_tier(rows.where(F.col("tier") == number), accounts, most_rows, max_copies, seed)
+        plans.append(plan)
+    whole_plan = reduce(DataFrame.unionByName, plans)
+    return whole_plan.select("doc_id", "source", "size", "source_size", "target", "copies", "content")
 
 
 def mix_sources(
@@ -70,13 +83,14 @@ def mix_sources(
     """
     plan = plan_mix(docs, weights, share=share, max_copies=max_copies, seed=seed)
     totals = plan.groupBy("content").agg(F.sum("copies").alias("total"), F.count("*").alias("n_rows"))
-    taken = materialize(totals.where("total > 0"), "mix-plan")
-    even, uneven = taken.where("total % n_rows = 0"), taken.where("total % n_rows > 0")
+    changed = materialize(totals.where("total != n_rows"), "mix-plan")
+    even = changed.selectExpr("content", "if(total % n_rows = 0, total DIV n_rows, 0) AS copies")
+    uneven = changed.where("total % n_rows > 0")
 
     rows = docs.select(F.struct("*").alias("whole"), _content())
-    chosen = rows.join(broadcast_if_small(even.selectExpr("content", "total DIV n_rows AS copies")), "content")
+    chosen = join_few(rows, even, "content").fillna({"copies": 1})
     if not uneven.isEmpty():
-        repeats = rows.join(broadcast_if_small(uneven), "content").withColumn("tie", F.expr("xxhash64(string(whole))"))
+        repeats = join_few(rows, uneven, "content", "inner").withColumn("tie", F.expr("xxhash64(string(whole))"))
         shared = _number_repeats(repeats, "tie").selectExpr("content", "whole", "(total + n_rows - place) DIV n_rows")
         chosen = chosen.union(shared)
     return chosen.selectExpr("whole", "explode(array_repeat(0, int(copies)))").select("whole.*")
@@ -117,11 +131,42 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
         level, n_full = (budget - full_words) / open_weight, now_full
 
 
-def _rounded_up(fractions: DataFrame, most_rows: int, seed: int) -> DataFrame:
-    """The units whose fraction becomes a whole copy.
+def _round_tier(
+    rows: DataFrame, accounts: DataFrame, most_rows: int, max_copies: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``copies`` of one tier's rows, and each source's words still ``wanted`` from its ``unsettled`` ones after it.
+
+    A coin settles a source's last fraction, unless one side would leave the smaller rows unable to meet the target.
+    """
+    rate = F.expr(f"least(greatest(try_divide(wanted, unsettled), 0), {max_copies})")
+    accounts = materialize(accounts.withColumn("rate", rate), "mix-accounts")
+    rated = join_lookup(rows, accounts.select("source_key", "rate"), ["source_key"], "inner")
+    fractions = rated.selectExpr("source_key", "unit", "size", "size * (rate % 1) AS mass").where("mass > 0")
+    settled = materialize(_reduced(fractions, most_rows, seed), "mix-draws")
+    raised, last = settled.where("mass IS NULL"), settled.where("mass IS NOT NULL")
+
+    lighter = F.col("unsettled") - F.col("tier_size")
+    if_lowered = F.expr("wanted - rate * tier_size + coalesce(mass, 0)")
+    miss_up, miss_down = (
+        F.greatest(-rest, rest - max_copies * lighter, SLACK * F.col("target"))
+        for rest in (if_lowered - F.col("size"), if_lowered)
+    )
+    coin = _uniform(seed, F.col("unit")) * F.col("size") < F.col("mass")
+    is_raised = F.isnotnull("mass") & F.when(miss_up == miss_down, coin).otherwise(miss_up < miss_down)
+    closed = accounts.join(last, "source_key", "left")
+    wanted = (if_lowered - F.when(is_raised, F.col("size")).otherwise(0)).alias("wanted")
+
+    extras = raised.select(_UNIT).union(closed.where(is_raised).select(_UNIT)).withColumn("extra", F.lit(1))
+    copies = F.expr("if(size > 0, floor(rate) + coalesce(extra, 0), 0) AS copies")
+    plan = rated.join(extras, _UNIT, "left").select(*rows.columns, copies)
+    return plan, closed.select("source_key", "target", wanted, lighter.alias("unsettled"))
+
+
+def _reduced(fractions: DataFrame, most_rows: int, seed: int) -> DataFrame:
+    """The units whose fraction becomes a whole copy, and with its ``mass`` the one that each source has left.
 
     Units are hashed to so many leaves that even those of the largest source expect at most ``FAN_IN`` each. A
-    node settles all its fractions but one, which goes on to its parent. A coin settles the one of the root.
+    node settles all its fractions but one, which goes on to its parent.
     """
     raised = []
     for height in reversed(range(max(1, math.ceil(math.log(most_rows, FAN_IN))))):
@@ -131,8 +176,7 @@ def _rounded_up(fractions: DataFrame, most_rows: int, seed: int) -> DataFrame:
         settled = nodes.select("source_key", _settle(F.col("entries"), seed).alias("outcome"))
         raised.append(settled.select("source_key", F.explode("outcome.raised").alias("unit")))
         fractions = settled.select("source_key", "outcome.residual.*")
-    last = fractions.where(_uniform(seed, F.col("unit")) * F.col("size") < F.col("mass"))
-    return reduce(DataFrame.union, raised, last.select("source_key", "unit"))
+    return fractions.unionByName(reduce(DataFrame.union, raised), allowMissingColumns=True)
 
 
 def _settle(entries: Column, seed: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import superminhash
 from ledgerloom.llm.batches import flattened, list_array, map_texts, offsets_of, struct_array
-from ledgerloom.llm.frames import broadcast_if_small, with_fields
+from ledgerloom.llm.frames import join_few, with_fields
 from ledgerloom.llm.linking import BLOCK_SETS, set_digests, similarity_classes
 from ledgerloom.llm.words import Words, hash_windows, sorted_sets
 from ledgerloom.sources.storage import materialize
@@ -68,7 +68,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(broadcast_if_small(ids), "doc_id", "semi").distinct()
+        wanted = join_few(texts, ids, "doc_id", "semi").distinct()
         return wanted.select("doc_id", map_texts("text", similarity.shingles, "array<long>").alias("elements"))
 
     sketch = map_texts("text", similarity.sketches, "size long, digest binary, buckets array<long>")
@@ -83,6 +83,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     verdicts = near_duplicate_groups(docs, similarity).groupBy("doc_id", "kept").count()
     affected = materialize(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"), "duplicates")
-    single = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
-    repeated = docs.join(broadcast_if_small(affected.where("kept").select("doc_id")), "doc_id", "semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"])).to(docs.schema)
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("whole"))
+    kept = join_few(rows, affected.select("doc_id", "kept"), "doc_id").where("kept IS NULL").select("whole")
+    if not (repeated := affected.where("kept").select("doc_id")).isEmpty():
+        repeats = join_few(rows, repeated, "doc_id", "semi").withColumn("text", F.col("whole.text"))
+        kept = kept.union(repeats.dropDuplicates(["doc_id", "text"]).select("whole"))
+    return kept.select("whole.*")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_texts, offsets_of
-from ledgerloom.llm.frames import broadcast_if_small, let
+from ledgerloom.llm.frames import join_few, let
 from ledgerloom.llm.linking import exact_threshold, similarity_classes
 from ledgerloom.llm.stop_words import STOP_WORDS
 from ledgerloom.llm.words import Words, hash_strings, hash_windows, scramble, sorted_sets
@@ -107,8 +107,8 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, scheme: SpotSig
 
     Fingerprints with a likeness of ``threshold`` share one of their first few signatures, and their partitions are
     neighbours. So the inverted index holds only those signatures, under a set's partition and the next, and yet
-    no link is missed. Rows without an id or without words are linked with nothing, rows with one id are one
-    document, and other columns are ignored.
+    no link is missed. Texts of any length are used whole. Rows without an id or without words are linked with
+    nothing, rows with one id are one document, no rows give no rows, and other columns are ignored.
     """
     least = exact_threshold(threshold)
     sets = docs.select(F.col("doc_id").cast("long"), scheme.fingerprint("text").alias("elements"))
@@ -124,6 +124,6 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, scheme: SpotSig
     sketches = sets.select("doc_id", size.alias("size"), digest.alias("digest"), buckets.alias("buckets"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return sets.join(broadcast_if_small(ids), "doc_id", "semi").distinct()
+        return join_few(sets, ids, "doc_id", "semi").distinct()
 
     return similarity_classes(sketches, sets_of, threshold).withColumnRenamed("size", "n_signatures")

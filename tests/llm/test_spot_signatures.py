@@ -60,3 +60,10 @@ def test_classes_from_the_pruned_index_equal_those_of_all_pairs(spark):
     expected = classes_by_all_pairs(list(enumerate(map(fingerprint, texts))), Fraction("0.7"))
     assert 15 < len({component for *_, component in expected}) < 110
     assert_same_rows(fingerprint_classes(texts_table(spark, texts), 0.7), expected)
+
+
+def test_classes_of_odd_documents_with_clashing_columns(spark, odd_corpus, empty_corpus):
+    docs = with_clashes(read_corpus_table(spark, odd_corpus, "documents"), "elements", "size", "component_id")
+    sets = [(row["doc_id"], set(row["fingerprint"])) for row in records(with_fingerprint(docs))]
+    assert_same_rows(fingerprint_classes(docs), classes_by_all_pairs(sets, Fraction("0.8")))
+    assert fingerprint_classes(read_corpus_table(spark, empty_corpus, "documents")).isEmpty()

@@ -6,12 +6,14 @@ No link is lost that comparing every two members of every bucket would find, and
 2. Each member of a bucket is compared with its *pivot*, the member whose buckets are the fullest. Among edited
    copies that is the original, which they resemble more than they do each other. Similar sets share many buckets,
    so the buckets of one pivot are taken together. They are settled if all their members end up in one class.
-3. From the rest go the sets that have too many elements of their own to be similar to any other. That settles
-   buckets which a shared passage has filled with unrelated documents.
+3. The rest are graded by their private elements, which no other set has. Two sets that have too many between them
+   cannot be similar. That settles buckets filled by a shared passage, or by one form filled in many ways.
 4. What a pivot has left is cut into blocks of bounded size. One matrix product compares two blocks, and only links
-   that join two classes come out of it. Blocks of the largest class are not compared with each other.
+   that join two classes come out of it. A set goes only to the blocks that its grade leaves open, and blocks of the
+   largest class are not compared with each other.
 
-Steps 1 to 3 are linear in the input. Step 4 is quadratic in what one pivot has left, but spread over tasks.
+Steps 1 to 3 are linear in the input. Step 4 is quadratic in the sets that step 3 cannot keep apart, but spread over
+tasks.
 """
 
 from collections.abc import Callable
@@ -31,6 +33,10 @@ from ledgerloom.sources.storage import keeps_only_its_result, materialize
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2**19
 _PRODUCT_COLUMNS = 4096
+# An odd number, so that sets which use up just over half of the allowance are kept apart.
+_STRATA = 15
+# A block's room is counted in whole units, so that a retried task adds up to the same blocks.
+_LOAD_UNITS = 2**20
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -105,43 +111,65 @@ def _unsettled(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return join_salted(labelled, leads.where("n > 1").drop("n"), "pivot")
 
 
-def _with_enough_in_common(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ``doc_id`` and ``size`` of the sets that share at least the threshold of their elements with others."""
-    owner = F.struct("doc_id", F.xxhash64("elements").alias("version"), F.size("elements").alias("size"))
+def _strata(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each ``doc_id`` that can still be linked, its ``size``, and its ``stratum``.
+
+    With r the ratio of a set's private elements to its others, two sets have a similarity of at most 1 / (1 + r + r').
+    A stratum counts the parts of the allowance for r + r' that a set uses up alone.
+    """
+    owner = F.struct("doc_id", F.xxhash64("elements").alias("version"), F.size("elements").cast("long").alias("size"))
     holders = sets.select(owner.alias("owner"), "elements").select("owner.*", F.explode("elements").alias("element"))
-    firsts = [F.min(name).alias(name) for name in ("doc_id", "version", "size")]
+    firsts = [F.min(name).alias(name) for name in ("doc_id", "version")]
     private = holders.groupBy("element").agg(F.count("*").alias("n_holders"), *firsts).where("n_holders = 1")
-    is_loner = (F.col("size") - F.col("count")) * least.denominator < F.col("size").cast("long") * least.numerator
-    loners = private.groupBy("doc_id", "version", "size").count().where(is_loner)
-    others = sets.select(owner.alias("owner")).select("owner.*").join(loners, ["doc_id", "version"], "anti")
-    return others.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    counted = sets.select(owner.alias("owner")).select("owner.*")
+    counted = counted.join(private.groupBy("doc_id", "version").count(), ["doc_id", "version"], "left").fillna(0)
+    used, allowed = f"count * {least.numerator}", f"(size - count) * {least.denominator - least.numerator}"
+    stratum = F.expr(f"int(min({_STRATA} * {used} DIV greatest({allowed}, 1))) AS stratum")
+    return counted.where(f"{used} <= {allowed}").groupBy("doc_id").agg(F.sum("size").alias("size"), stratum)
 
 
-def _block_links(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
-    sets = sets.join(unsettled.select("doc_id").distinct(), "doc_id")
-    sizes = materialize(_with_enough_in_common(sets, least), "open-sets")
-    load = f"greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets})"
-    remaining = with_totals(
-        unsettled.join(sizes, "doc_id"),
+def _placed(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each member's ``block`` under its pivot, and how many of the first blocks hold sets that it might be linked to.
+
+    Blocks are filled stratum by stratum: from 0 up with the others, and from -1 down with the leading class.
+    """
+    members = members.withColumn("load", F.expr(f"greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets})"))
+    sides = {"other": "label != lead", "lead": "label = lead"}
+    loads = {
+        f"{side}_{stratum}": (F.sum, f"if({is_side} AND stratum <= {stratum}, ceil(load * {_LOAD_UNITS}), 0)")
+        for side, is_side in sides.items()
+        for stratum in range(_STRATA + 1)
+    }
+    totalled = with_totals(members, "pivot", "first < last", first=(F.min, "label"), last=(F.max, "label"), **loads)
+    others, leads = (f"array(0, {', '.join(name for name in loads if name.startswith(side))})" for side in sides)
+    place = f"(ends[stratum] + pmod(xxhash64(doc_id), ends[stratum + 1] - ends[stratum])) DIV {_LOAD_UNITS}"
+    n_others, n_leads = (f"ceil({ends}[{_STRATA + 1} - stratum] / {_LOAD_UNITS})" for ends in (others, leads))
+    return totalled.withColumn("ends", F.expr(f"if(label = lead, {leads}, {others})")).selectExpr(
         "pivot",
-        "first < last",
-        first=(F.min, "label"),
-        last=(F.max, "label"),
-        lead_load=(F.sum, f"if(label = lead, {load}, 0)"),
-        other_load=(F.sum, f"if(label = lead, 0, {load})"),
+        "doc_id",
+        "label",
+        f"if(label = lead, -1 - {place}, {place}) AS block",
+        f"{n_others} AS other_partners",
+        f"if(label = lead, 0, {n_leads}) AS lead_partners",
     )
-    n_other, n_lead, is_lead = F.ceil("other_load"), F.ceil("lead_load"), F.col("label") == F.col("lead")
-    draw = F.xxhash64("doc_id")
-    block = F.when(is_lead, n_other + F.pmod(draw, n_lead)).otherwise(F.pmod(draw, n_other))
-    n_partners = F.when(is_lead, n_other).otherwise(n_other + n_lead)
-    placed = remaining.select("pivot", "doc_id", "label", block.alias("block"), n_partners.alias("n_partners"))
-    tiles = (
-        placed.join(sets, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+
+
+def _tiles(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """A copy of each open set for every pair of blocks in which it might find a link."""
+    sets = sets.join(unsettled.select("doc_id").distinct(), "doc_id")
+    placed = _placed(unsettled.join(materialize(_strata(sets, least), "open-sets"), "doc_id"), block_sets)
+    return (
+        placed.where("other_partners + lead_partners > 0")
+        .join(sets, "doc_id")
+        .withColumn("partner", F.expr("explode(sequence(-lead_partners, other_partners - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("pivot", "low", "high", "block", "label", "elements")
     )
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(lambda tile: _tile_links(tile, least), "a long, b long")
+
+
+def _block_links(unsettled: DataFrame, sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    tiles = _tiles(unsettled, sets, least, block_sets).groupBy("pivot", "low", "high")
+    return tiles.applyInArrow(lambda tile: _tile_links(tile, least), "a long, b long")
 
 
 def _tile_links(tile: pa.Table, least: Fraction) -> pa.Table:

@@ -7,7 +7,7 @@ root, its hashed words, and where it stands among the page's other text.
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -38,6 +38,7 @@ _CLOSES = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
+_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
 _PATH_TAGS = "article aside blockquote div figure footer form h1 h2 h3 header li main nav p pre section td".split()
 
 # Tags, and words in class, id and role, with which authors mark the main content and the furniture around it.
@@ -51,16 +52,31 @@ FURNITURE_WORDS = tuple(
     " recommended related replies reply respond responses search share sharing side sidebar signup social sponsor"
     " sponsored subscribe teaser toolbar topbar widget".split()
 )
+# Those of them that an article may as well be about, and words that only name a part's shape or place.
+_EVERYDAY_WORDS = frozenset(
+    "alert complementary consent cookie cookies copyright dialog discussion foot legal navigation notice recommended"
+    " related replies reply respond responses search share sharing side social widget".split()
+)
+_SHAPE_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container form icons inline inner item left links list"
+    " page panel posts right section site slot stories this tools top unit wrap wrapper".split()
+)
+# The headings of reader comments, in the languages of the stop words.
+COMMENT_HEADINGS = tuple(
+    "bình luận, comentarios, comentários, comment, commentaires, commenti, comments, join the discussion, kommentare,"
+    " leave a comment, leave a reply, reacties, reader comments, replies, responses, your comments".split(", ")
+)
 
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(_PATH_TAGS)}
-CONTENT, FURNITURE, _HIDDEN = (1 << len(_PATH_TAGS) + place for place in range(3))
-_N_BITS = len(_PATH_TAGS) + 3
-_N_MEASURES = 20
+# A name is DOUBTFUL if it has a furniture word that may mean something else there, as in "social-history".
+CONTENT, FURNITURE, DOUBTFUL, _HIDDEN, _INNER_ARTICLE = (1 << len(_PATH_TAGS) + place for place in range(5))
+_N_BITS = len(_PATH_TAGS) + 5
+_N_MEASURES = 25
 VECTOR_SIZE = 2 * _N_BITS + _N_MEASURES + WORD_BUCKETS
 
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 # Furniture words that are unmistakable even when run together with others, as in "topnav" or "commentlist".
-_FURNITURE_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|header|menu$|nav$|sidebar|sponsor")
+_FURNITURE_STEM = re.compile("advert|banner|comment(?!ary)|cookie...|footer|header|menu$|nav$|sidebar|sponsor")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Far beyond any code point, and too long for Python to read as a number.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{640,};?")
@@ -77,6 +93,7 @@ class Element:
     path_bits: int = 0
     depth: int = 0
     furniture: "Element | None" = None
+    doubtful: "Element | None" = None
     prose: int = 0
     paragraph_prose: int = 0
     has_headline: bool = False
@@ -104,6 +121,22 @@ def leaf_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def is_doubtful(name: str) -> bool:
+    """Whether a class or id may mark furniture just as well as a part of the article."""
+    return _cue(name) == DOUBTFUL
+
+
+def under_comments(page: Sequence[Block]) -> Iterator[bool]:
+    """Whether each block is a heading of reader comments, or follows one in the element that holds their start."""
+    depth = None
+    for place, block in enumerate(page):
+        if depth is not None and block.fork_depth < depth:
+            depth = None
+        if block.element.tag in _SUBHEADINGS and block.text.strip("0123456789():, ").lower() in COMMENT_HEADINGS:
+            depth = min(block.element.depth - 1, page[min(place + 1, len(page) - 1)].fork_depth)
+        yield depth is not None
+
+
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """One row for each block of each page, in order."""
     blocks = [block for page in pages for block in page]
@@ -123,10 +156,10 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
     densest = max((block.element.parent for block in page), key=lambda element: element.paragraph_prose)
     marks_content = any(block.element.path_bits & (CONTENT | FURNITURE) == CONTENT for block in page)
     next_forks = [block.fork_depth for block in page[1:]] + [0]
-    rows, headline_depth, under_headline = [], None, False
-    for place, (block, next_fork) in enumerate(zip(page, next_forks, strict=True)):
+    rows, headline_depth, under_headline, nothing = [], None, False, Element()
+    for place, (block, next_fork, is_comment) in enumerate(zip(page, next_forks, under_comments(page), strict=True)):
         element, text = block.element, block.text
-        parent, furniture = element.parent, element.furniture or Element()
+        parent, furniture, doubtful = element.parent, element.furniture or nothing, element.doubtful or nothing
         # A headline's text runs for as long as the element that holds both it and the block after it.
         if element.tag == "h1":
             headline_depth, under_headline = next_fork, True
@@ -150,6 +183,11 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
             furniture.prose / total,
             furniture.has_headline,
             furniture.has_headline and furniture.first_block <= densest.first_block < furniture.end_block,
+            doubtful.prose / total,
+            math.log1p(doubtful.prose / max(doubtful.end_block - doubtful.first_block, 1)) / 5,
+            doubtful.tag == "section",
+            doubtful.first_block <= densest.first_block < doubtful.end_block,
+            is_comment,
             marks_content,
             min(element.depth - block.fork_depth, 4) / 2,
             min(element.depth - next_fork, 4) / 2,
@@ -159,9 +197,18 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
 
 @lru_cache(maxsize=4096)
 def _cues(names: str) -> int:
-    words = {part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))}
-    if not words.isdisjoint(FURNITURE_WORDS) or any(map(_FURNITURE_STEM.search, words)):
+    found = set(map(_cue, _LAYOUT_CLASS.sub("", names).split()))
+    return FURNITURE if FURNITURE in found else sum(found)
+
+
+def _cue(name: str) -> int:
+    words = {part.lower() for part in _NAME_PART.findall(name)}
+    marking = words.intersection(FURNITURE_WORDS)
+    if marking - _EVERYDAY_WORDS or any(map(_FURNITURE_STEM.search, words)):
         return FURNITURE
+    if marking:
+        # Page builders call everything a widget, the article included.
+        return DOUBTFUL if marking == {"widget"} or words - marking - _SHAPE_WORDS else FURNITURE
     return 0 if words.isdisjoint(CONTENT_WORDS) else CONTENT
 
 
@@ -184,6 +231,8 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._link_chars, self._fork_depth, self._in_link = 0, 0, False
         self._unshown, self._unshown_tags = "", Counter()
+        # The open inline element that is marked as furniture, and whether the block has any text outside such ones.
+        self._marked_tag, self._marked_depth, self._has_plain_text = "", 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unshown or tag in _UNSHOWN:
@@ -196,16 +245,18 @@ class _BlockParser(HTMLParser):
             return
         bits = _own_bits(tag, attrs) if attrs or tag not in _INLINE else 0
         if tag in _INLINE:
-            # Marked furniture is a block of its own even in a line, except in highlighted code.
-            if not (bits & FURNITURE or self._open.tag == tag) or self._open_tags["pre"]:
-                return
+            # An inline tag never cuts a block. In highlighted code, its names say nothing about the page.
+            if bits & _HIDDEN:
+                self._unshown, self._unshown_tags = tag, Counter([tag])
+            elif self._marked_depth:
+                self._marked_depth += tag == self._marked_tag
+            elif bits & FURNITURE and not self._open_tags["pre"]:
+                self._marked_tag, self._marked_depth = tag, 1
+            return
         self._end_block()
-        while tag not in _INLINE and self._open.tag in _CLOSES.get(tag, ("p",)):
+        while self._open.tag in _CLOSES.get(tag, ("p",)):
             self._close_element()
-        parent = self._open
-        self._open = Element(tag, parent, bits, parent.path_bits | bits, parent.depth + 1, first_block=len(self.blocks))
-        self._open.furniture = self._open if bits & FURNITURE else parent.furniture
-        self._open_tags[tag] += 1
+        self._open_element(tag, bits | _INNER_ARTICLE * (tag == "article" and self._open_tags[tag] > 0))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unshown:
@@ -222,10 +273,12 @@ class _BlockParser(HTMLParser):
         while self._open_tags[tag] and self._close_element().tag != tag:
             continue
         self._in_link &= tag != "a"
+        self._marked_depth -= self._marked_depth > 0 and tag == self._marked_tag
 
     def handle_data(self, data: str) -> None:
         if not self._unshown:
             self._parts.append(data)
+            self._has_plain_text |= not (self._marked_depth or data.isspace())
             self._link_chars += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
@@ -235,15 +288,27 @@ class _BlockParser(HTMLParser):
             self._close_element()
         self._open.end_block = len(self.blocks)
 
+    def _open_element(self, tag: str, bits: int) -> None:
+        parent = self._open
+        self._open = Element(tag, parent, bits, parent.path_bits | bits, parent.depth + 1, first_block=len(self.blocks))
+        self._open.furniture = self._open if bits & FURNITURE else parent.furniture
+        self._open.doubtful = self._open if bits & DOUBTFUL else parent.doubtful
+        self._open_tags[tag] += 1
+
     def _end_block(self) -> None:
+        """A block that lies wholly in marked inline elements gets their mark."""
         if self._parts and (text := " ".join("".join(self._parts).split())):
+            if not self._has_plain_text:
+                self._open_element(self._marked_tag, FURNITURE)
             element, link_chars = self._open, min(self._link_chars, len(text))
             self.blocks.append(Block(text, link_chars, element, self._fork_depth))
             element.prose += len(text) - link_chars
             element.parent.paragraph_prose += len(text) - link_chars
             element.has_headline |= element.tag == "h1"
             self._fork_depth = element.depth
-        self._parts, self._link_chars = [], 0
+            if not self._has_plain_text:
+                self._close_element()
+        self._parts, self._link_chars, self._marked_depth, self._has_plain_text = [], 0, 0, False
 
     def _close_element(self) -> Element:
         element, self._open = self._open, self._open.parent

@@ -1,17 +1,28 @@
 """Random page layouts with known main text, which teach the block labeller more designs than one crawl shows.
 
 Their words come from the crawl itself. A layout marks its parts with semantic tags, with class names or not at
-all, so the labeller has to learn from link density, length and neighbouring blocks as well as from the marks.
+all, and some names mislead. So the labeller has to learn from link density, length and neighbouring blocks as well
+as from the marks.
 """
 
 from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
-from ledgerloom.llm.html_blocks import CONTENT_TAGS, CONTENT_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, Block, leaf_blocks
+from ledgerloom.llm.html_blocks import (
+    COMMENT_HEADINGS,
+    CONTENT_TAGS,
+    CONTENT_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    Block,
+    is_doubtful,
+    leaf_blocks,
+)
 
 # A private-use character that flags main text until the page has been parsed.
 _FLAG = chr(0xE000)
+_DOUBTFUL_NAMES = tuple(filter(is_doubtful, (f"some-{word}" for word in FURNITURE_WORDS)))
 _NOTICES = (
     "We use cookies to improve your experience. By using this site you accept our privacy policy.",
     "Subscribe to our newsletter and never miss a story.",
@@ -42,6 +53,7 @@ class _Layout:
         self._marks_furniture = random.choice((0, 0, 0.5, 1, 1, 1))
         self._marks_content = random.random() < 0.25 + 0.6 * self._marks_furniture
         self._uses_tags = random.choice((0, 0.5, 1))
+        self._misleads = random.choice((0, 0, 0.3, 0.6))
 
     def page(self) -> str:
         body = self._article() if self._marks_furniture < 1 or self._chance(0.95) else ""
@@ -71,6 +83,11 @@ class _Layout:
         def items(template: str) -> str:
             return "".join(template.format(main(1, 9), main(1, 3)) for _ in range(random.randint(2, 4)))
 
+        def section() -> str:
+            paragraphs = "".join(f"<p>{main(5, longest)}</p>" for _ in range(random.randint(1, 3)))
+            heading = f"<h2>{_FLAG}{self._text(1, 6)}</h2>" * self._chance(0.7)
+            return f"<section{self._doubtful_name() * self._chance(self._misleads)}>{heading}{paragraphs}</section>"
+
         extras = (
             lambda: "<h{0}>{1}</h{0}>".format(random.randint(2, 4), _FLAG + self._text(1, 7)),
             lambda: f"<ul>{items('<li>{}</li>')}</ul>",
@@ -78,7 +95,9 @@ class _Layout:
             lambda: f"<blockquote>{'<p>' * self._chance(0.5)}{main(4, 40)}</blockquote>",
             lambda: f"<pre>{main(3, 20)}</pre>",
             lambda: f"<figure><figcaption>{main(3, 20)}</figcaption></figure>",
-            lambda: f"<section><h2>{main(1, 6)}</h2><p>{main(5, longest)}</p><p>{main(1, longest)}</p></section>",
+            section,
+            lambda: f"<div{self._doubtful_name()}>{self._anchors()}</div>",
+            lambda: f'<div><span class="{random.choice(FURNITURE_WORDS)}">{self._text(1, 8)}</span></div>',
             lambda: f"<p>{main(1, 2)}</p>",
             lambda: f"<p>{items('{1} <a href=/>{0}</a> ')}</p>",
             lambda: self._marked("<p>" * self._chance(0.5) + self._prose(2, 60), random.choice(FURNITURE_TAGS)),
@@ -86,19 +105,25 @@ class _Layout:
             lambda: f'<p class="{random.choice(FURNITURE_WORDS)}">{self._prose(2, 30)}</p>',
         )
         parts = [paragraph.format(main(1, longest)) for _ in range(random.choice((1, 1, 2, 3, 5, 8, 14)))]
+        if self._chance(0.15):
+            parts[random.randint(0, 1) :] = [section() for _ in range(random.randint(2, 4))]
+        elif self._chance(0.2):
+            parts = list(map(self._misnamed, parts))
         for _ in range(random.choice((0, 0, 1, 2, 4))):
             parts.insert(random.randint(1, len(parts)), random.choice(extras)())
-        body = self._content("".join(parts)) if self._chance(0.3) else "".join(parts)
+        body = self._misnamed(self._content("".join(parts)) if self._chance(0.3) else "".join(parts))
 
         title = "<a href=/>" * self._chance(0.1) + _FLAG + self._text(1, 12)
         headline = "<h{0}>{1}</h{0}>".format(random.choice((1, 1, 1, 1, 2)), title)
         if self._marks_content and self._chance(0.2):
             headline = f"<header>{headline}</header>"
         comments = self._marked(self._comments(), "section") if self._chance(0.1) else ""
-        headline *= self._chance(0.85)
+        if not comments and self._chance(0.15):
+            comments = "<{0}>{1}</{0}>".format(random.choice(("section", "div")), self._thread(headed=True))
+        headline = self._misnamed(headline) * self._chance(0.85)
         if self._chance(0.1):
             return f"<div>{headline}{self._content(body + comments)}</div>"
-        return self._nested(self._content(headline + body + comments))
+        return self._misnamed(self._nested(self._content(headline + body + comments)))
 
     def _header(self) -> str:
         name = self._random.choice(("<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>", "<h1>{}</h1>"))
@@ -123,6 +148,9 @@ class _Layout:
         return self._furniture(template.format(text), "div")
 
     def _comments(self) -> str:
+        return self._furniture(self._thread(headed=self._chance(0.6)), "section")
+
+    def _thread(self, headed: bool) -> str:
         template = self._random.choice((
             "<div><b>{}</b><p>{}</p><a href=/>Reply</a></div>",
             "<div><a href=/>{}</a> says:<div>{}</div></div>",
@@ -132,10 +160,13 @@ class _Layout:
             "<div><div>{}</div><div><p>{}</p></div></div>",
             "<p><b>{}:</b> {}</p>",
             "<div><p>{1}</p></div>",
+            "<article><p>{1}</p></article>",
+            "<article>{1}</article>",
         ))
         longest, count = self._random.choice((15, 40, 120)), self._random.randint(1, 6)
         entries = [template.format(self._text(1, 2), self._prose(2, longest)) for _ in range(count)]
-        return self._furniture("<h3>Comments</h3>" * self._chance(0.6) + "".join(entries), "section")
+        heading = "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._random.choice(COMMENT_HEADINGS))
+        return heading * headed + "".join(entries)
 
     def _footer(self) -> str:
         template = self._random.choice(("© {}", "<p>© {} All rights reserved.</p>", "<p>{}</p>"))
@@ -147,6 +178,8 @@ class _Layout:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
 
     def _furniture(self, inner: str, tag: str) -> str:
+        if self._chance(self._misleads * self._marks_furniture / 2):
+            return f"<div{self._doubtful_name()}>{self._nested(inner)}</div>"
         return self._marked(self._nested(inner), tag) if self._chance(self._marks_furniture) else f"<div>{inner}</div>"
 
     def _marked(self, inner: str, tag: str) -> str:
@@ -156,6 +189,12 @@ class _Layout:
         mark = "hidden" if self._chance(0.05) else f'class="{self._random.choice(FURNITURE_WORDS)}"'
         return f"<{tag} {mark}>{inner}</{tag}>"
 
+    def _misnamed(self, inner: str) -> str:
+        return f"<div{self._doubtful_name()}>{inner}</div>" if self._chance(self._misleads) else inner
+
+    def _doubtful_name(self) -> str:
+        return f' class="{self._random.choice(_DOUBTFUL_NAMES)}"'
+
     def _content(self, inner: str) -> str:
         if not self._marks_content:
             return f"<div>{inner}</div>" if self._chance(0.85) else inner

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_texts, offsets_of
 from ledgerloom.llm.frames import bounded_sample
-from ledgerloom.llm.html_blocks import CONTENT, FURNITURE, VECTOR_SIZE, Block, block_vectors, leaf_blocks
+from ledgerloom.llm.html_blocks import (
+    CONTENT,
+    DOUBTFUL,
+    FURNITURE,
+    VECTOR_SIZE,
+    Block,
+    block_vectors,
+    leaf_blocks,
+    under_comments,
+)
 from ledgerloom.llm.html_layouts import random_page
 from ledgerloom.llm.lstm import BiLstm
 from ledgerloom.llm.stop_words import STOP_WORDS
@@ -74,6 +83,11 @@ def _page_offsets(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
 
 def _marked_as_content(page: Sequence[Block]) -> list[bool]:
-    """Blocks in marked content and outside marked furniture. The headline counts even inside a header."""
+    """Blocks in marked content and outside marked furniture. The headline counts even inside a header.
+
+    A page whose marks leave any of these in doubt teaches nothing.
+    """
     marks = [(block.element.path_bits, block.element.tag) for block in page]
-    return [bool(bits & CONTENT and (tag == "h1" or not bits & FURNITURE)) for bits, tag in marks]
+    labels = [bool(bits & CONTENT and (tag == "h1" or not bits & FURNITURE)) for bits, tag in marks]
+    doubts = (bits & DOUBTFUL or is_comment for (bits, _), is_comment in zip(marks, under_comments(page), strict=True))
+    return [] if any(compress(doubts, labels)) else labels

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, records, table_rows
 
 MARKUP = "<p> </p> <div> </div> <a href=/> </a> <li> <td> <script> </script> <!-- --> <![ <span class=ad> </span> < & x"
 MENU = "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(5))
+ARTICLE = "<nav><ul>{{menu}}</ul></nav><article><h1>{{0}}</h1>{}</article><footer>© Site</footer>"
 # Each design has a headline {0} and paragraphs {1} to {3}. {4} and {5} are prose that is not part of the article.
 DESIGNS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{0}</h1></header><p>{1}"
@@ -39,6 +40,9 @@ DESIGNS = {
     "<div id=footer>{4}</div></form>",
     "with a form": "<article><h1>{0}</h1><p>{1}<ul><li>{2}</ul><div hidden>{4}</div><blockquote>{3}</blockquote>"
     "<form><p>{5}</p><input name=q><button>Send</button></form></article>",
+    "page builder": ARTICLE.format("<div class=elementor-widget-container><p>{1}</p><p>{2}</p><p>{3}</p></div>"),
+    "misleading id": ARTICLE.format("<section><p>{1}</section><section id=social-history><p>{2}</section><p>{3}</p>"),
+    "inner comments": ARTICLE.format("<p>{1}<p>{2}<p>{3}<section><h2>Comments</h2><article><p>{5}</article></section>"),
 }
 
 
@@ -55,6 +59,7 @@ def labeller(spark, sample_dir) -> BiLstm:
         ("<svg><svg></svg><text>s</text></svg>a<![if x]>b<![endif]></div>c < d", ["ab", "c < d"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><a href='>'>e", ["a", "b", "c", "d", "e"]),
         ("<div>a<video><div>x</div>y</div>b<noscript></i><p>z</noscript>c", ["a", "bc"]),
+        ("<p>un<mark class=search-hit>believ</mark>a<span class=search>b</span>le<i hidden>x</i>", ["unbelievable"]),
         pytest.param(f"a &#{'9' * 5000}; &#xD800;", ["a \ufffd \ufffd"], id="impossible references"),
     ],
 )
@@ -68,6 +73,27 @@ def test_any_markup_gives_finite_vectors(page):
     assert np.isfinite(block_vectors([leaf_blocks(page)])).all()
 
 
+def test_labels_equal_those_of_a_plain_lstm_run_both_ways():
+    model, inputs = BiLstm(3, n_embedded=4, n_hidden=2), np.random.default_rng(0).normal(size=(9, 3))
+    weights = model.parameters
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def read(items: np.ndarray, way: int):
+        state = cell = np.zeros(2)
+        for item in items:
+            sums = item @ weights["input"][way] + state @ weights["recurrent"][way] + weights["gate_bias"][way, 0]
+            enter, forget, leave, candidate = sums.reshape(4, 2)
+            cell = logistic(forget) * cell + logistic(enter) * np.tanh(candidate)
+            yield (state := logistic(leave) * np.tanh(cell))
+
+    pages = np.split(np.tanh(inputs @ weights["embedding"] + weights["embedding_bias"]), [2, 8])
+    rows = np.vstack([np.hstack([list(read(page, 0)), list(read(page[::-1], 1))[::-1], page]) for page in pages])
+    expected = logistic(rows @ weights["output"] + weights["output_bias"])
+    assert model.probabilities(inputs, np.array([0, 2, 8, 9])) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     random, model = np.random.default_rng(0), BiLstm(3, n_embedded=4, n_hidden=2)
     model.parameters = {name: values.astype(float) for name, values in model.parameters.items()}

@@ -1,8 +1,10 @@
-"""The logistic function, and logistic regression for a few dense features."""
+"""The logistic function, and logistic regression for a few dense or many hashed features."""
 
 import numpy as np
 
 _NEWTON_STEPS = 6
+_ADAGRAD_STEPS = 100
+_ADAGRAD_RATE = 0.5
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -24,3 +26,23 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray,
         curvature = (features.T * shares * predicted * (1 - predicted)) @ features + l2 * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, gradient)
     return weights
+
+
+def fit_hashed_logistic(
+    buckets: np.ndarray, groups: np.ndarray, targets: np.ndarray, counts: np.ndarray, n_buckets: int, l2: float = 1.0
+) -> np.ndarray:
+    """A weight for each bucket, by AdaGrad, for rows that list their buckets.
+
+    The weights add to the log odds of a row's group. They say how a row differs from its group, and so are 0 where
+    all its targets are alike.
+    """
+    usual = np.bincount(groups, counts * targets)[groups] / np.bincount(groups, counts)[groups]
+    offsets = log_odds(np.clip(usual, 1e-6, 1 - 1e-6))
+    used, places = np.unique(buckets, return_inverse=True)
+    weights, squares = np.zeros(len(used)), np.ones(len(used))
+    for _ in range(_ADAGRAD_STEPS):
+        errors = counts * (sigmoid(offsets + weights[places].sum(axis=1)) - targets)
+        gradient = np.bincount(places.ravel(), np.repeat(errors, places.shape[1])) + l2 * weights
+        squares += np.square(gradient)
+        weights -= _ADAGRAD_RATE * gradient / np.sqrt(squares)
+    return np.bincount(used, weights, n_buckets).astype(np.float32)

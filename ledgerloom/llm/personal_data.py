@@ -1,15 +1,16 @@
 """Finding personal data by weak supervision, with no labelled text.
 
 Regex, gazetteer and context labelers vote on every candidate span (:mod:`personal_spans`). Expectation-
-maximisation then estimates how reliable each labeler is and, from the same inferred labels, trains a logistic
-classifier on the spans' kinds and traits (after Raykar et al., 2010). The final decision adds up both.
+maximisation estimates how reliable each labeler is, and how often spans of each kind and trait are personal (after
+Raykar et al., 2010). Spans with equal evidence are interchangeable, so it runs on Spark's counts over the whole corpus.
 
-Spans with equal evidence are interchangeable, and there are only so many kinds of evidence. Spark counts them over
-the whole corpus, and the fit runs on those counts. Applying the model is a second scan, without a shuffle.
+The labels that it infers then train the final classifier, on hashed features of each span's shape and context.
+That one carries what the labelers know over to spans on which they are silent or wrong. Applying the model
+is a second scan, without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 import numpy as np
@@ -18,17 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import list_array, map_texts, offsets_of, struct_array
-from ledgerloom.llm.logistic import fit_logistic, log_odds, sigmoid
-from ledgerloom.llm.personal_spans import KINDS, LABELERS, TRAITS, Scanner, is_inside
+from ledgerloom.llm.batches import flattened, list_array, map_texts, offsets_of, struct_array
+from ledgerloom.llm.frames import bounded_sample
+from ledgerloom.llm.logistic import fit_hashed_logistic, fit_logistic, log_odds, sigmoid
+from ledgerloom.llm.personal_spans import FEATURE_BUCKETS, FEATURES, KINDS, LABELERS, TRAITS, Scanner, is_inside
+from ledgerloom.sources.storage import materialize
 
 # A labeler is taken to be this reliable until the corpus has shown otherwise, as if on so many votes.
 PRIOR_RELIABILITY = 0.9
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = (0.6, 0.98)
-# The classifier settles ties and weak votes. It cannot outvote a reliable labeler, or accept a span without votes.
-CLASSIFIER_LOG_ODDS = 2.0
+# In the inferred labels, kind and traits only settle ties and weak votes.
+PRIOR_LOG_ODDS = 2.0
 EM_ITERATIONS = 50
+CLASSIFIER_ITERATIONS = 8
+# The labelers miss many personal spans, so the label of a span without any vote counts for little.
+SILENT_WEIGHT = 0.1
+MAX_TRAINING_SPANS = 100_000
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 # Evidence is a row of the span's kind, the votes plus 1 and the traits. This is how many values each can take.
@@ -38,10 +45,11 @@ _IS_CERTAIN = np.array([kind.certain is not None for kind in KINDS])
 
 @dataclass(frozen=True)
 class SpanModel:
-    """How often each of the ``LABELERS`` is right when it votes, and the classifier's weights."""
+    """How often each of the ``LABELERS`` is right when it votes, and the weights of traits and hashed features."""
 
     reliabilities: np.ndarray
     weights: np.ndarray
+    hashed_weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURE_BUCKETS, np.float32))
 
     @classmethod
     def fit(cls, evidence: np.ndarray, counts: np.ndarray) -> "SpanModel":
@@ -49,36 +57,61 @@ class SpanModel:
         votes, features = _votes(evidence), _features(evidence)
         model = cls(np.full(len(LABELERS), PRIOR_RELIABILITY), np.zeros(features.shape[1]))
         for _ in range(EM_ITERATIONS):
-            personal = model.probabilities(evidence)
+            personal = model.labels(evidence)
             right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
             reliabilities = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
-            model = cls(np.clip(reliabilities, *RELIABILITY_RANGE), fit_logistic(features, personal, counts))
+            weights = fit_logistic(features, personal, counts * _importance(evidence))
+            model = cls(np.clip(reliabilities, *RELIABILITY_RANGE), weights)
         return model
 
-    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
-        """The probability that each span is personal. It is 1 for the kinds that are certain."""
+    def with_classifier(self, evidence: np.ndarray, features: np.ndarray) -> "SpanModel":
+        """Train the final classifier on the inferred labels of these spans.
+
+        Labels are inferred anew with its help, except those of spans without votes, which would only echo it.
+        """
+        has_votes, weights = _votes(evidence).any(axis=1), self.hashed_weights
+        for _ in range(CLASSIFIER_ITERATIONS):
+            labels = self.labels(evidence, has_votes * weights[features].sum(axis=1))
+            weights = fit_hashed_logistic(features, evidence[:, 0], labels, _importance(evidence), FEATURE_BUCKETS)
+        return replace(self, hashed_weights=weights)
+
+    def labels(self, evidence: np.ndarray, more_log_odds: np.ndarray | float = 0.0) -> np.ndarray:
+        """The probability that each span is personal by its votes and traits. It is 1 for the certain kinds."""
         votes = _votes(evidence)
-        ceiling = np.where((votes > 0).any(axis=1), CLASSIFIER_LOG_ODDS, -CLASSIFIER_LOG_ODDS / 2)
-        prior = np.clip(_features(evidence) @ self.weights, -CLASSIFIER_LOG_ODDS, ceiling)
-        posterior = sigmoid(prior + votes @ log_odds(self.reliabilities))
+        ceiling = np.where((votes > 0).any(axis=1), PRIOR_LOG_ODDS, -PRIOR_LOG_ODDS / 2)
+        prior = np.clip(_features(evidence) @ self.weights, -PRIOR_LOG_ODDS, ceiling)
+        posterior = sigmoid(prior + votes @ log_odds(self.reliabilities) + more_log_odds)
         return np.where(_IS_CERTAIN[evidence[:, 0]], 1.0, posterior)
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
-        """The spans of each text that are more likely personal than not."""
-        places, evidence = _candidates(texts)
-        is_personal = self.probabilities(evidence) > 0.5
+        """The spans of each text that are more likely personal than not, by votes and classifier together."""
+        places, evidence, features = candidates(texts)
+        is_personal = self.labels(evidence, self.hashed_weights[features].sum(axis=1)) > 0.5
         owners, starts, ends = places[is_personal].T
         kinds = pa.array([kind.name for kind in KINDS]).take(evidence[is_personal, 0])
         offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
         return list_array(offsets, struct_array(kind=kinds, start=starts, end=ends))
 
 
-def train_span_model(docs: DataFrame) -> SpanModel:
-    """Fit on all candidate spans in every whole ``text``. Without any, each labeler keeps its prior reliability."""
-    codes = docs.select(F.explode(map_texts("text", _evidence_codes, "array<long>")).alias("code"))
-    counted = codes.groupBy("code").count().toArrow().sort_by("code")
-    evidence = np.column_stack(np.unravel_index(counted["code"].to_numpy(), _EVIDENCE_SHAPE))
-    return SpanModel.fit(evidence, counted["count"].to_numpy())
+def train_span_model(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
+    """Estimate the reliabilities on all candidate spans in every whole ``text``, and label them.
+
+    The classifier is fitted on at most ``max_spans`` distinct ones of the uncertain kinds, chosen by hash. Without
+    any span, each labeler keeps its prior reliability and the classifier has no say.
+    """
+    found = docs.select(F.inline(map_texts("text", _described, "array<struct<code: long, features: array<int>>>")))
+    spans = materialize(found.groupBy("code", "features").count(), "spans")
+    counted = spans.groupBy("code").agg(F.sum("count").alias("n"), F.count("*").alias("n_distinct")).toArrow()
+    counted = counted.sort_by("code")
+    evidence = _decoded(counted["code"])
+    model = SpanModel.fit(evidence, counted["n"].to_numpy())
+
+    kind = F.expr(f"code DIV {np.prod(_EVIDENCE_SHAPE[1:])}")
+    uncertain = spans.where(kind.isin(np.flatnonzero(~_IS_CERTAIN).tolist()))
+    n_uncertain = int(counted["n_distinct"].to_numpy() @ ~_IS_CERTAIN[evidence[:, 0]])
+    keyed = uncertain.withColumn("key", F.xxhash64("code", "features"))
+    sample = bounded_sample(keyed, "key", max_spans, n_uncertain).toArrow()
+    return model.with_classifier(_decoded(sample["code"]), flattened(sample["features"])[1].reshape(-1, len(FEATURES)))
 
 
 def with_personal_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -121,8 +154,8 @@ def _scanners() -> list[Scanner]:
     return [Scanner(kind) for kind in KINDS]
 
 
-def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text, start and end of each candidate span, and its evidence. Texts without any hint are not decoded."""
+def candidates(texts: pa.Array) -> list[np.ndarray]:
+    """Each candidate span's text, start and end, its evidence and its features. Texts without a hint are skipped."""
     rows = np.flatnonzero(pc.match_substring_regex(texts, "|".join(kind.hint for kind in KINDS)))
     hinted = texts.take(rows)
     hints = np.column_stack([pc.match_substring_regex(hinted, kind.hint) for kind in KINDS])
@@ -131,9 +164,9 @@ def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for row, text, has_hint in zip(rows, hinted.to_pylist(), hints, strict=True)
         for candidate in _scan(text, np.flatnonzero(has_hint))
     ]
-    table = np.array(found, np.int64).reshape(-1, 3 + len(_EVIDENCE_SHAPE))
+    table = np.array(found, np.int64).reshape(-1, 3 + len(_EVIDENCE_SHAPE) + len(FEATURES))
     table[:, 4 : 4 + len(LABELERS)] += 1
-    return table[:, :3], table[:, 3:]
+    return np.hsplit(table, [3, -len(FEATURES)])
 
 
 def _scan(text: str, kinds: np.ndarray) -> Iterator[tuple[int, ...]]:
@@ -145,18 +178,27 @@ def _scan(text: str, kinds: np.ndarray) -> Iterator[tuple[int, ...]]:
             certain.append(spans)
         else:
             spans = [span for span in spans if not any(is_inside(span, others) for others in certain)]
-        yield from ((*span, number, *scanner.evidence(text, *span)) for span in spans)
+        yield from ((*span, number, *row) for span, row in zip(spans, scanner.described(text, spans), strict=True))
 
 
-def _evidence_codes(texts: pa.Array) -> pa.ListArray:
-    places, evidence = _candidates(texts)
-    offsets = offsets_of(np.bincount(places[:, 0], minlength=len(texts)))
-    return list_array(offsets, np.ravel_multi_index(evidence.T, _EVIDENCE_SHAPE))
+def _described(texts: pa.Array) -> pa.ListArray:
+    places, evidence, features = candidates(texts)
+    hashed = list_array(np.arange(len(features) + 1) * len(FEATURES), features.astype(np.int32).ravel())
+    spans = struct_array(code=np.ravel_multi_index(evidence.T, _EVIDENCE_SHAPE), features=hashed)
+    return list_array(offsets_of(np.bincount(places[:, 0], minlength=len(texts))), spans)
+
+
+def _decoded(codes: pa.ChunkedArray) -> np.ndarray:
+    return np.column_stack(np.unravel_index(codes.to_numpy(), _EVIDENCE_SHAPE))
 
 
 def _votes(evidence: np.ndarray) -> np.ndarray:
     return evidence[:, 1 : 1 + len(LABELERS)] - 1
 
 
+def _importance(evidence: np.ndarray) -> np.ndarray:
+    return np.where(_votes(evidence).any(axis=1), 1, SILENT_WEIGHT)
+
+
 def _features(evidence: np.ndarray) -> np.ndarray:
     return np.hstack([np.eye(len(KINDS))[evidence[:, 0]], evidence[:, 1 + len(LABELERS) :]])

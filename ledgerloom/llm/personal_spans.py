@@ -4,33 +4,43 @@ Patterns here are generous: they only propose spans. A labeler votes 1 for perso
 Every pattern can start only at the edge of a run, so a scan takes linear time on any text.
 """
 
+import unicodedata
+import zlib
 from bisect import bisect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from ipaddress import IPv6Address
+from itertools import groupby
 
 import regex
 
 CONTEXT_CHARS = 40
+FEATURE_BUCKETS = 2**16
 
-# Gazetteers: common given and family names, and the first characters of payment cards and of access keys.
+# Gazetteers: common given names, family names that are written first, words that end the names of institutions,
+# places and things, and the first characters of payment cards and of access keys.
 GIVEN_NAMES = frozenset(
     "alice ana anna anne antonio carlos carmen daniel david elizabeth emily emma hans james jane jean jennifer john"
     " josé juan julia laura linda lisa luis maria maría marie mary michael paul peter pierre robert sarah sophie"
     " susan thomas william".split()
 )
-FAMILY_NAMES = frozenset(
-    "bernard brown davis doe dubois fischer garcia garcía gonzález johnson jones lê lópez martin martínez miller"
-    " müller nguyen nguyễn phạm rodríguez schmidt schneider smith taylor trần weber williams wilson".split()
+LEADING_FAMILY_NAMES = frozenset("chen hoàng li liu lê nguyen nguyễn phạm trần wang zhang".split())
+NOT_FAMILY_NAMES = frozenset(
+    "academy act agency airport association avenue award bank bay center centre church city club college company"
+    " corporation council county department foundation group hospital hotel index institute island lake library"
+    " license museum press prize river road school series society square states station street theorem theory"
+    " university valley".split()
 )
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-", "xoxp-")
 
-_IMPERSONAL_CUE = regex.compile(
+_IMPERSONAL_CUE = (
     r"\b(build|checksum|commit|hash|invoice|isbn|md5|order|serial|sha\d*|sku|timestamp|tracking|version)"
     r"( (id|is|no\.?|number))?[ \"#':=]+\Z"
 )
 _PLACEHOLDER = regex.compile(r"(?i)^\W*(\w)(?:\1|\W)*+$|x{4}|^[\W\d]*+(changeme|example|placeholder|your_)")
+_LIST_JOINT = regex.compile("(?:,|,? (?:and|or|with|&)) ")
+_NEAR_WORDS = regex.compile(r"\w+|\S")
 _NON_DIGITS = regex.compile("[^0-9]+")
 
 
@@ -66,8 +76,8 @@ def _ipv6_parses(span: str) -> int:
 
 
 def _known_name(span: str) -> int:
-    parts = span.lower().split()
-    return int(parts[0] in GIVEN_NAMES or not FAMILY_NAMES.isdisjoint(parts))
+    first, last = span.lower().split()
+    return -1 if last in NOT_FAMILY_NAMES else int(first in GIVEN_NAMES or first in LEADING_FAMILY_NAMES)
 
 
 def _abstain(_: str) -> int:
@@ -87,6 +97,7 @@ class Kind:
     pattern: str
     cue: str
     layout: str = "(?!)"
+    counter_cue: str = "(?!)"
     certain: Callable[[str], bool] | None = None
     checksum: Callable[[str], int] = _abstain
     gazetteer: Callable[[str], int] = _abstain
@@ -97,6 +108,7 @@ _CARD_CUE = "account|amex|card|carte|compte|cuenta|karte|konto|mastercard|tarjet
 _CARD_LAYOUT = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3\d{3}([ -]?)\d{6}\2\d{5}"
 _SECRET_CUE = "api[_-]?key|access[_-]?key|passwd|password|secret|token"
 _TITLE = "Dear|Dr|Frau|Herr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra"
+_CREDIT = "article|edited|photo|posted|report|signed|story|written"
 _STREET = "Avenue|Boulevard|Drive|Lane|Road|Street"
 
 KINDS = (
@@ -204,13 +216,16 @@ KINDS = (
         "name",
         hint=r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
         pattern=rf"\b(?!(?:{_TITLE})\b)\p{{Lu}}\p{{Ll}}++ \p{{Lu}}\p{{Ll}}++\b(?! \p{{Lu}}\p{{Ll}})",
-        cue=rf"(?:{_TITLE.lower()}|name is|name(?=:)|signed)(?=[.:]? $)",
+        cue=rf"(?:{_TITLE.lower()}|name is|name(?=:)|signed|(?:{_CREDIT}) by)(?=[.:]? $)",
+        counter_cue="an|at|in|near|the",
         gazetteer=_known_name,
     ),
 )
 
 LABELERS = ("layout", "checksum", "gazetteer", "placeholder", "personal_context", "impersonal_context")
 TRAITS = ("long", "very_long", "digits", "letters", "separators", "assigned", "quoted", "opens_sentence")
+# A span's own words are no feature: from them the classifier would only learn the gazetteers back.
+FEATURES = ("word_before", "words_before", "word_after", "words_after", "shape")
 
 
 class Scanner:
@@ -220,24 +235,42 @@ class Scanner:
         self.kind = kind
         self._pattern, self._layout = regex.compile(kind.pattern), regex.compile(kind.layout)
         self._cue = regex.compile(rf"\b(?:{kind.cue})\b\W*(?:\w+\W+){{0,3}}$")
+        self._counter_cue = regex.compile(rf"{_IMPERSONAL_CUE}|\b(?:{kind.counter_cue}) \Z")
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Leftmost matches that do not overlap, in code points. One that is dropped is not tried again shorter."""
         is_kept = self.kind.certain or bool
         return [match.span() for match in self._pattern.finditer(text) if is_kept(match[0])]
 
-    def evidence(self, text: str, start: int, end: int) -> tuple[int, ...]:
-        """The votes of the ``LABELERS`` on a span, then which of the ``TRAITS`` it has."""
-        span, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start].lower()
+    def described(self, text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, ...]]:
+        """For each span: the votes of the ``LABELERS``, which of the ``TRAITS`` it has, and its hashed ``FEATURES``.
+
+        A cue before a list holds for all its members.
+        """
+        is_cued, last_end = False, 0
+        for start, end in spans:
+            span, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start].lower()
+            is_cued = bool(self._cue.search(before) or is_cued and _LIST_JOINT.fullmatch(text, last_end, start))
+            yield self._evidence(span, before, is_cued) + self._features(span, before, text[end : end + CONTEXT_CHARS])
+            last_end = end
+
+    def _features(self, span: str, before: str, after: str) -> tuple[int, ...]:
+        earlier, later = _NEAR_WORDS.findall(before), _NEAR_WORDS.findall(after.lower())
+        shape = [category for category, _ in groupby(map(unicodedata.category, span))]
+        values = earlier[-1:], earlier[-2:], later[:1], later[:2], shape
+        named = (ascii((self.kind.name, *pair)) for pair in zip(FEATURES, values, strict=True))
+        return tuple(zlib.crc32(feature.encode()) % FEATURE_BUCKETS for feature in named)
+
+    def _evidence(self, span: str, before: str, is_cued: bool) -> tuple[int, ...]:
         is_placeholder = not self.kind.certain and _PLACEHOLDER.search(span) is not None
-        is_called_impersonal = not self.kind.certain and _IMPERSONAL_CUE.search(before) is not None
+        is_called_impersonal = not self.kind.certain and self._counter_cue.search(before) is not None
         votes = (
             # A layout is evidence only where nothing else explains it.
             self._layout.fullmatch(span) is not None and not (is_placeholder or is_called_impersonal),
             self.kind.checksum(span),
             self.kind.gazetteer(span),
             -is_placeholder,
-            self._cue.search(before) is not None and not is_placeholder,
+            is_cued and not is_placeholder,
             -is_called_impersonal,
         )
         traits = (

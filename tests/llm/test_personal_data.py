@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.personal_data import SpanModel, redact, train_span_model
+from ledgerloom.llm.personal_data import SpanModel, candidates, redact, train_span_model
 from ledgerloom.llm.personal_spans import KINDS, LABELERS, TRAITS
 from ledgerloom.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_DOCUMENTS, texts_table, with_clashes
+from tests.llm.corpus import ODD_DOCUMENTS, prose, texts_table, with_clashes
 from tests.support import assert_same_rows, records, table_rows
 
 PLAIN_PATTERNS = {
@@ -74,6 +75,9 @@ def test_certain_spans_are_those_of_the_plain_patterns(model, text):
         ("moved to ", "12 Elm Tree Road", "address"),
         ("we met ", "Maria Okafor", "name"),
         ("we met Dr. ", "Tendai Okafor", "name"),
+        ("we met ", "Brown University", None),
+        ("we met ", "Dow Jones", None),
+        ("we met ", "Taylor Series", None),
         ("order number ", "9807915762804491", None),
         ("the time was ", "1700000000000", None),
         ("commit: ", "04dbebab91ab85687d33eeaaf9ac699e1188f962", None),
@@ -87,6 +91,35 @@ def test_planted_spans_are_found_and_lookalikes_are_not(model, before, span, kin
     assert found_in(model, f"So {before}{span} then.") == [(kind, span)] * bool(kind)
 
 
+def test_a_cue_holds_for_a_whole_list_of_names(model):
+    found = found_in(model, "Report by Olivia Okafor and Kenji Watanabe, with Priya Sharma.")
+    assert [span for _, span in found] == ["Olivia Okafor", "Kenji Watanabe", "Priya Sharma"]
+
+
+def test_the_classifier_beats_counting_votes_on_unseen_names(spark):
+    def sentence(seed: int) -> tuple[str, bool]:
+        """Half name a person and half a firm. Only some people have a listed name, and so do some firms."""
+        draw, is_person = Random(seed), seed % 2 == 0
+        first, last = ("".join(draw.choices("aeioubdgklmnrst", k=6)).title() for _ in range(2))
+        if draw.random() < (0.4 if is_person else 0.15):
+            first = draw.choice(["Maria", "John", "Sophie", "Peter"])
+        if not is_person and draw.random() < 0.5:
+            last = draw.choice(["Bank", "Group", "Company"])
+        frames = ["says {}, who", "asked {} about", "when {} smiled", "her friend {} told"]
+        if not is_person:
+            frames = ["shares of {} fell", "acquired {} for", "when {} merged", "its rival {} sells"]
+        return f"{prose(8, seed)} {draw.choice(frames).format(f'{first} {last}')} {prose(8, -seed)}", is_person
+
+    def precision_and_recall(found: np.ndarray) -> np.ndarray:
+        return (found & truth).sum() / np.array([found.sum(), sum(truth)])
+
+    trained = train_span_model(texts_table(spark, [sentence(seed)[0] for seed in range(2000)]))
+    texts, truth = zip(*map(sentence, range(2000, 3000)), strict=True)
+    votes = candidates(pa.array(texts))[1][:, 1 : 1 + len(LABELERS)] - 1
+    by_model = precision_and_recall(trained.spans(pa.array(texts)).value_lengths().to_numpy() > 0)
+    assert (by_model > 0.95).all() and (by_model > precision_and_recall(votes.sum(axis=1) > 0) + 0.1).all()
+
+
 def test_expectation_maximisation_recovers_how_reliable_the_labelers_are():
     random, reliabilities = np.random.default_rng(0), np.array([0.95, 0.9, 0.85, 0.8, 0.7, 0.65])
     truth = np.where(random.random((20_000, 1)) < 0.25, 1, -1)
@@ -98,7 +131,7 @@ def test_expectation_maximisation_recovers_how_reliable_the_labelers_are():
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.02)
     assert model.weights.argmax() == len(KINDS)
     is_personal = truth[:, 0] > 0
-    assert np.mean((model.probabilities(evidence) > 0.5) == is_personal) > np.mean((votes.sum(1) > 0) == is_personal)
+    assert np.mean((model.labels(evidence) > 0.5) == is_personal) > np.mean((votes.sum(1) > 0) == is_personal)
 
 
 @pytest.mark.parametrize("filler", ["a", "1", "1 ", "a.", "Aa", "= "])

@@ -53,8 +53,12 @@ class SpanModel:
 
     @classmethod
     def fit(cls, evidence: np.ndarray, counts: np.ndarray) -> "SpanModel":
-        """Expectation-maximisation on distinct rows of evidence and how many spans have each."""
+        """Expectation-maximisation on distinct rows of evidence and how many spans have each.
+
+        A labeler is judged only where another has voted too, since a lone vote would just confirm itself.
+        """
         votes, features = _votes(evidence), _features(evidence)
+        votes = votes * (np.count_nonzero(votes, axis=1, keepdims=True) > 1)
         model = cls(np.full(len(LABELERS), PRIOR_RELIABILITY), np.zeros(features.shape[1]))
         for _ in range(EM_ITERATIONS):
             personal = model.labels(evidence)

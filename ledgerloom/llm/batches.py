@@ -39,6 +39,8 @@ def map_texts(
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            # Arrow keeps freed pages for itself, in a worker that outlives the task and the stage.
+            pa.default_memory_pool().release_unused()
             for part in slices(texts, slice_bytes):
                 yield compute(texts[part].cast(pa.string()).fill_null(""))
 

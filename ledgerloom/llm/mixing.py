@@ -30,6 +30,13 @@ TIERS = (1 / 4, 1 / 12, 1 / 36)
 SLACK = 0.005
 
 _UNIT = ["source_key", "unit"]
+_TIER_NUMBERS = range(len(TIERS) + 1)
+_TIER_FIGURES = (
+    "count_if(tier = {0} AND size > 0) AS rows_{0}",
+    "sum(if(tier = {0}, size, 0)) AS size_{0}",
+    "0D AS rate_{0}",
+    "bigint(NULL) AS last_{0}",
+)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -57,20 +64,21 @@ def plan_mix(
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sizes = docs.select("doc_id", "source", _source_key(), _content(), size.alias("size"))
     sizes = _number_repeats(sizes).withColumn("unit", F.col("content").bitwiseXOR(F.col("place") - 1))
-    targets = _targets(sizes, weights, share, max_copies).select("source_key", "source_size", "target")
-    tier = sum((F.col("size") <= part * F.col("target")).cast("int") for part in TIERS)
-    rows = join_lookup(sizes, targets, ["source_key"], "inner").withColumn("tier", tier)
-    tiers = rows.groupBy("source_key", "tier").agg(F.sum("size").alias("tier_size"), F.count("*").alias("n_rows"))
-    tiers = materialize(tiers, "mix-tiers")
+    accounts = _targets(sizes, weights, share, max_copies).selectExpr(
+        "source_key", "source_size", "target", "target AS wanted", "source_size AS unsettled"
+    )
+    figures = [F.expr(figure.format(tier)) for tier in _TIER_NUMBERS for figure in _TIER_FIGURES]
+    accounts = materialize(_with_accounts(sizes, accounts).groupBy(accounts.columns).agg(*figures), "mix-accounts")
+    raised = sizes.select(_UNIT).limit(0)
+    for tier, most_rows in enumerate(accounts.select(*(F.max(f"rows_{tier}") for tier in _TIER_NUMBERS)).first()):
+        if most_rows:
+            accounts, units = _round_tier(sizes, accounts, tier, most_rows, max_copies, seed)
+            raised = raised.union(units)
 
-    wanted = targets.selectExpr("source_key", "target", "target AS wanted", "source_size AS unsettled")
-    plans = [rows.limit(0).withColumn("copies", F.expr("0L"))]
-    for number, most_rows in sorted(tiers.groupBy("tier").agg(F.max("n_rows")).collect()):
-        accounts = wanted.join(tiers.where(F.col("tier") == number), "source_key", "left").fillna({"tier_size": 0})
-        plan, wanted = _round_tier(rows.where(F.col("tier") == number), accounts, most_rows, max_copies, seed)
-        plans.append(plan)
-    whole_plan = reduce(DataFrame.unionByName, plans)
-    return whole_plan.select("doc_id", "source", "size", "source_size", "target", "copies", "content")
+    rate, last = (f"array({', '.join(f'{name}_{tier}' for tier in _TIER_NUMBERS)})[tier]" for name in ("rate", "last"))
+    copies = f"if(size > 0, floor({rate}) + int(is_raised <=> true OR unit <=> {last}), 0) AS copies"
+    rows = _with_accounts(sizes, accounts).join(raised.withColumn("is_raised", F.lit(True)), _UNIT, "left")
+    return rows.selectExpr("doc_id", "source", "size", "source_size", "target", copies, "content")
 
 
 def mix_sources(
@@ -131,35 +139,41 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int
         level, n_full = (budget - full_words) / open_weight, now_full
 
 
+def _with_accounts(sizes: DataFrame, accounts: DataFrame) -> DataFrame:
+    tier = sum((F.col("size") <= part * F.col("target")).cast("int") for part in TIERS)
+    return join_lookup(sizes, accounts, ["source_key"], "inner").withColumn("tier", tier)
+
+
 def _round_tier(
-    rows: DataFrame, accounts: DataFrame, most_rows: int, max_copies: int, seed: int
+    sizes: DataFrame, accounts: DataFrame, tier: int, most_rows: int, max_copies: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``copies`` of one tier's rows, and each source's words still ``wanted`` from its ``unsettled`` ones after it.
+    """The sources' accounts after rounding one tier, and the units that the reduction tree raised.
 
-    A coin settles a source's last fraction, unless one side would leave the smaller rows unable to meet the target.
+    An account has the words still ``wanted`` from the ``unsettled`` ones, each tier's rate, and its last unit if that
+    was raised. A coin settles that one, unless one side would leave the smaller rows unable to meet the target.
     """
-    rate = F.expr(f"least(greatest(try_divide(wanted, unsettled), 0), {max_copies})")
-    accounts = materialize(accounts.withColumn("rate", rate), "mix-accounts")
-    rated = join_lookup(rows, accounts.select("source_key", "rate"), ["source_key"], "inner")
-    fractions = rated.selectExpr("source_key", "unit", "size", "size * (rate % 1) AS mass").where("mass > 0")
+    rate = f"least(greatest(try_divide(wanted, unsettled), 0), {max_copies})"
+    rows = _with_accounts(sizes, accounts).where(F.col("tier") == tier)
+    fractions = rows.selectExpr("source_key", "unit", "size", f"size * ({rate} % 1) AS mass").where("mass > 0")
     settled = materialize(_reduced(fractions, most_rows, seed), "mix-draws")
-    raised, last = settled.where("mass IS NULL"), settled.where("mass IS NOT NULL")
 
-    lighter = F.col("unsettled") - F.col("tier_size")
-    if_lowered = F.expr("wanted - rate * tier_size + coalesce(mass, 0)")
+    lighter = F.expr(f"unsettled - size_{tier}")
+    if_lowered = F.expr(f"wanted - {rate} * size_{tier} + coalesce(mass, 0)")
     miss_up, miss_down = (
         F.greatest(-rest, rest - max_copies * lighter, SLACK * F.col("target"))
         for rest in (if_lowered - F.col("size"), if_lowered)
     )
     coin = _uniform(seed, F.col("unit")) * F.col("size") < F.col("mass")
     is_raised = F.isnotnull("mass") & F.when(miss_up == miss_down, coin).otherwise(miss_up < miss_down)
-    closed = accounts.join(last, "source_key", "left")
-    wanted = (if_lowered - F.when(is_raised, F.col("size")).otherwise(0)).alias("wanted")
-
-    extras = raised.select(_UNIT).union(closed.where(is_raised).select(_UNIT)).withColumn("extra", F.lit(1))
-    copies = F.expr("if(size > 0, floor(rate) + coalesce(extra, 0), 0) AS copies")
-    plan = rated.join(extras, _UNIT, "left").select(*rows.columns, copies)
-    return plan, closed.select("source_key", "target", wanted, lighter.alias("unsettled"))
+    entries = {
+        f"rate_{tier}": F.expr(rate),
+        f"last_{tier}": F.expr("if(is_raised, unit, NULL)"),
+        "wanted": if_lowered - F.expr("if(is_raised, size, 0)"),
+        "unsettled": lighter,
+    }
+    decided = accounts.join(settled.where("mass IS NOT NULL"), "source_key", "left").withColumn("is_raised", is_raised)
+    closed = materialize(decided.withColumns(entries).select(accounts.columns), "mix-accounts")
+    return closed, settled.where("mass IS NULL").select(_UNIT)
 
 
 def _reduced(fractions: DataFrame, most_rows: int, seed: int) -> DataFrame:

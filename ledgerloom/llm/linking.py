@@ -133,24 +133,28 @@ def _placed(members: DataFrame, block_sets: int) -> DataFrame:
 
     Blocks are filled stratum by stratum: from 0 up with the others, and from -1 down with the leading class.
     """
-    members = members.withColumn("load", F.expr(f"greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets})"))
-    sides = {"other": "label != lead", "lead": "label = lead"}
-    loads = {
-        f"{side}_{stratum}": (F.sum, f"if({is_side} AND stratum <= {stratum}, ceil(load * {_LOAD_UNITS}), 0)")
-        for side, is_side in sides.items()
-        for stratum in range(_STRATA + 1)
-    }
-    totalled = with_totals(members, "pivot", "first < last", first=(F.min, "label"), last=(F.max, "label"), **loads)
-    others, leads = (f"array(0, {', '.join(name for name in loads if name.startswith(side))})" for side in sides)
-    place = f"(ends[stratum] + pmod(xxhash64(doc_id), ends[stratum + 1] - ends[stratum])) DIV {_LOAD_UNITS}"
-    n_others, n_leads = (f"ceil({ends}[{_STRATA + 1} - stratum] / {_LOAD_UNITS})" for ends in (others, leads))
-    return totalled.withColumn("ends", F.expr(f"if(label = lead, {leads}, {others})")).selectExpr(
+    load = F.expr(f"sum(ceil({_LOAD_UNITS} * greatest(size / {BLOCK_ELEMENTS}, 1 / {block_sets}))) AS load")
+    members = members.withColumn("is_lead", F.col("label") == F.col("lead"))
+    labels = F.min("label").alias("first"), F.max("label").alias("last")
+    by_pivot = members.groupBy("pivot", "is_lead", "stratum").agg(load, *labels).groupBy("pivot")
+    loads = F.collect_list(F.struct("is_lead", "stratum", "load")).alias("loads")
+    pivots = by_pivot.agg(loads, (F.min("first") < F.max("last")).alias("is_mixed")).where("is_mixed")
+
+    def load_up_to(stratum: str, is_lead: str) -> str:
+        counts = f"each.is_lead = {is_lead} AND each.stratum <= {stratum}"
+        return f"aggregate(loads, 0L, (total, each) -> total + if({counts}, each.load, 0))"
+
+    place = f"(start + pmod(xxhash64(doc_id), stop - start)) DIV {_LOAD_UNITS}"
+    last_open = f"{_STRATA} - stratum"
+    n_others, n_leads = (f"ceil({load_up_to(last_open, is_lead)} / {_LOAD_UNITS})" for is_lead in ("false", "true"))
+    own_range = f"{load_up_to('stratum - 1', 'is_lead')} AS start", f"{load_up_to('stratum', 'is_lead')} AS stop"
+    return join_salted(members, pivots, "pivot").selectExpr("*", *own_range).selectExpr(
         "pivot",
         "doc_id",
         "label",
-        f"if(label = lead, -1 - {place}, {place}) AS block",
+        f"if(is_lead, -1 - {place}, {place}) AS block",
         f"{n_others} AS other_partners",
-        f"if(label = lead, 0, {n_leads}) AS lead_partners",
+        f"if(is_lead, 0, {n_leads}) AS lead_partners",
     )
 
 

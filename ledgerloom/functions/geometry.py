@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_DISTANCES_AT_ONCE = 2**18
+_DISTANCES_AT_ONCE = 2**16
+_MIN_POINTS_AT_ONCE = 16
 
 
 class Cells(NamedTuple):
@@ -27,8 +28,8 @@ class Cells(NamedTuple):
 
 
 def chunks(n_points: int, n_others: int) -> Iterator[slice]:
-    """Ranges of points whose distances to all others stay in the processor's cache."""
-    step = _DISTANCES_AT_ONCE // max(n_others, 1) + 1
+    """Ranges of points whose distances to all others take little memory."""
+    step = max(_DISTANCES_AT_ONCE // n_others, _MIN_POINTS_AT_ONCE)
     return (slice(start, start + step) for start in range(0, n_points, step))
 
 
@@ -55,10 +56,13 @@ def mean_distance_bounds(points: np.ndarray, cells: Cells) -> np.ndarray:
     distributions with those, the root has its least and greatest mean under the two-point ones that touch either
     end of the range (Karlin and Studden, 1966). For a cell of equal points both bounds are exact.
     """
-    gaps = points - cells.means[:, None]
-    squares = np.einsum("cpf,cpf->pc", gaps, gaps)
+    squares = squared_distances(points, cells.means)
     mean = squares + np.trace(cells.covariances, axis1=1, axis2=2)
-    variance = 4 * np.einsum("cpf,cpf->pc", gaps @ cells.covariances - cells.skews[:, None], gaps) + cells.spreads
+    # The variance is a quadratic form in the point, so it too is a matrix product.
+    pulls = np.einsum("cij,cj->ci", cells.covariances, cells.means)
+    pairs = np.einsum("pi,pj->pij", points, points).reshape(len(points), -1)
+    form = pairs @ cells.covariances.reshape(len(pulls), -1).T - points @ (2 * pulls + cells.skews).T
+    variance = 4 * (form + (cells.means * (pulls + cells.skews)).sum(axis=1)) + cells.spreads
     ends = np.maximum(np.sqrt(squares) + np.array([-cells.radii, cells.radii])[:, None], 0)
     reach = mean - np.square(ends)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -78,7 +82,7 @@ def distance_pieces(
     names, starts = np.unique(cells.clusters, return_index=True)
     sizes, is_split = cells.cluster_sizes[starts], cells.is_split[starts]
     found, errors = [], np.zeros(len(cells.sizes))
-    for chunk in chunks(len(points), cells.means.size):
+    for chunk in chunks(len(points), len(cells.sizes)):
         sums = mean_distance_bounds(points[chunk], cells) * cells.sizes
         errors += np.abs(sums[1] - sums[0]).sum(axis=0)
         is_own = clusters[chunk, None] == names

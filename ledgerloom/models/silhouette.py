@@ -11,7 +11,7 @@ import logging
 import math
 from collections.abc import Callable
 from functools import reduce
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,11 @@ _CELL = [*_CLUSTER, "cell"]
 _MEASURED = (
     "k int, cluster int, symbol string, is_own boolean, piece int, low double, high double, cell long, error double"
 )
-# A cell is cut at its mean along this many of its widest features at once,
-_FEATURES_PER_CUT = 4
-# if its error is at least this share of the mean error of its cluster's cells.
+# A cell is cut if its error is at least this share of the mean error of its cluster's cells.
 _ERROR_WORTH_A_CUT = 0.5
+# It is cut at its mean along its widest features: as many as should close the gap, if each narrows it by this factor.
+_GAIN_PER_FEATURE = 1.3
+_MOST_FEATURES = 4
 # Distances below this are floating-point noise between equal profiles.
 _ZERO_DISTANCE = 1e-6
 
@@ -55,18 +56,20 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
     alone in its cluster scores 0, and a clustering with a single cluster has no silhouette.
     """
     placed, finished = members.select(*_CLUSTER, "symbol", *COMPANY_FEATURES, F.expr("0L AS cell")), []
-    to_cut = _centres(placed)
+    to_cut, n_features = _centres(placed), _MOST_FEATURES
     while True:
-        placed = materialize(_cut(placed, to_cut), "placed")
+        placed = materialize(_cut(placed, to_cut, n_features), "placed")
         centres = _centres(placed)
         measured = materialize(_measured(placed, _cells(placed, centres), block_rows), "distances")
         bounds = materialize(_cluster_bounds(measured), "silhouettes")
-        too_wide = bounds.where(f"high - low > {2 * tolerance}").select(F.collect_set("k")).first()[0]
+        unfinished = bounds.where(f"high - low > {2 * tolerance}")
+        too_wide, gap = unfinished.selectExpr("collect_set(k)", "max(high - low)").first()
         finished.append(bounds.where(~F.col("k").isin(too_wide)))
         if not too_wide:
             break
         placed = placed.where(F.col("k").isin(too_wide))
         to_cut = materialize(centres.join(_worst_cells(measured), _CELL, "semi"), "worst-cells")
+        n_features = sum(gap > 2 * tolerance * _GAIN_PER_FEATURE**done for done in range(_MOST_FEATURES))
 
     # The estimate is usually far closer than the bounds. It is only moved if that is needed for the promise.
     silhouette = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D) AS silhouette"
@@ -76,19 +79,20 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
 
 
 def _centres(placed: DataFrame) -> DataFrame:
-    """Each cell's means, and as bits of ``widest`` the features along which it would be cut."""
+    """Each cell's means, and as bits of ``widest_<n>`` its n widest features."""
     widths = ", ".join(f"struct(-var_pop({name}), {place} AS place)" for place, name in enumerate(COMPANY_FEATURES))
     figures = [
         *(f"avg({name}) AS mean_{name}" for name in COMPANY_FEATURES),
-        f"aggregate(slice(sort_array(array({widths})).place, 1, {_FEATURES_PER_CUT}), 0,"
-        " (bits, place) -> bits | shiftleft(1, place)) AS widest",
+        f"sort_array(array({widths})).place AS places",
     ]
-    return materialize(placed.groupBy(_CELL).agg(*map(F.expr, figures)), "centres")
+    bits = [f"shiftleft(1, places[{rank}])" for rank in range(_MOST_FEATURES)]
+    widest = {f"widest_{n}": F.expr(" | ".join(bits[:n])) for n in range(1, _MOST_FEATURES + 1)}
+    return materialize(placed.groupBy(_CELL).agg(*map(F.expr, figures)).withColumns(widest).drop("places"), "centres")
 
 
-def _cut(placed: DataFrame, centres: DataFrame) -> DataFrame:
+def _cut(placed: DataFrame, centres: DataFrame, n_features: int) -> DataFrame:
     sides = " | ".join(f"if({name} > mean_{name}, {1 << place}, 0)" for place, name in enumerate(COMPANY_FEATURES))
-    cell = F.expr(f"if(widest IS NULL, cell, xxhash64(cell, ({sides}) & widest))")
+    cell = F.expr(f"if(widest_1 IS NULL, cell, xxhash64(cell, ({sides}) & widest_{n_features}))")
     return join_lookup(placed, centres, _CELL).withColumn("cell", cell).select(placed.columns)
 
 
@@ -99,14 +103,14 @@ def _worst_cells(measured: DataFrame) -> DataFrame:
 
 
 def _cells(placed: DataFrame, centres: DataFrame) -> DataFrame:
-    """The fields of :class:`geometry.Cells`, each cell's ``size``, and its cluster's ``companies`` and ``n_cells``."""
+    """What :class:`geometry.Cells` is made of, and the ``companies`` and ``n_cells`` of each cell's cluster."""
     offsets = [f"{name} - mean_{name} AS {name}" for name in COMPANY_FEATURES]
     means = [f"mean_{name}" for name in COMPANY_FEATURES]
-    products = ("avg({} * {})".format(*sorted(pair)) for pair in product(COMPANY_FEATURES, repeat=2))
+    products = (f"sum({one} * {other})" for one, other in combinations_with_replacement(COMPANY_FEATURES, 2))
     moments = [
         "count(*) AS size",
         f"array({', '.join(f'max({mean})' for mean in means)}) AS means",
-        f"array({', '.join(products)}) AS covariances",
+        f"array({', '.join(products)}) AS products",
         f"array({', '.join(f'avg(square * {name})' for name in COMPANY_FEATURES)}) AS skews",
         "var_pop(square) AS spreads",
         "sqrt(max(square)) AS radii",
@@ -170,10 +174,17 @@ def _tile_measure(block_rows: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if not companies or not summaries:
             return schema.empty_table()
         summaries = summaries.sort_by("cluster")
+        means, products, skews = (
+            pc.list_flatten(summaries[name]).to_numpy().reshape(len(summaries), -1)
+            for name in ("means", "products", "skews")
+        )
+        covariances = np.empty((len(summaries), len(features), len(features)))
+        ones, others = np.triu_indices(len(features))
+        covariances[:, ones, others] = covariances[:, others, ones] = products / summaries["size"].to_numpy()[:, None]
         cells = geometry.Cells(
-            pc.list_flatten(summaries["means"]).to_numpy().reshape(-1, len(features)),
-            pc.list_flatten(summaries["covariances"]).to_numpy().reshape(-1, len(features), len(features)),
-            pc.list_flatten(summaries["skews"]).to_numpy().reshape(-1, len(features)),
+            means,
+            covariances,
+            skews,
             *(summaries[name].to_numpy() for name in ("spreads", "radii", "size", "cluster", "companies")),
             summaries["n_cells"].to_numpy() > block_rows,
         )

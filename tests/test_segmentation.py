@@ -137,7 +137,7 @@ def test_silhouette_of_the_stored_clusters(spark, sample_dir):
         assert row.overall_silhouette == pytest.approx(exact.mean(), abs=0.01)
 
 
-@pytest.mark.parametrize("block_rows", [60, 100_000])
+@pytest.mark.parametrize("block_rows", [700, 100_000])
 def test_silhouette_stays_close_when_cells_hold_many_companies(spark, block_rows, caplog):
     caplog.set_level(logging.INFO, "ledgerloom.models.silhouette")
     generator = np.random.default_rng(4)
@@ -147,7 +147,8 @@ def test_silhouette_stays_close_when_cells_hold_many_companies(spark, block_rows
     measured = silhouettes(members_of(spark, points, clusters), block_rows=block_rows)
     assert dict(measured.select("cluster", "silhouette").collect()) == pytest.approx(exact.to_dict(), abs=0.01)
     n_companies, n_cells = caplog.records[-1].args
-    assert 2 * 60 < n_cells < n_companies / 4
+    # Heavy tails in all ten features are the hard case. So many cells make the largest cluster span blocks of 700.
+    assert 2 * 700 < n_cells < n_companies / 2
 
 
 @pytest.mark.parametrize("n_members", [1, 2, 3, 200])

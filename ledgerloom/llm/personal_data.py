@@ -68,15 +68,17 @@ class SpanModel:
             model = cls(np.clip(reliabilities, *RELIABILITY_RANGE), weights)
         return model
 
-    def with_classifier(self, evidence: np.ndarray, features: np.ndarray) -> "SpanModel":
-        """Train the final classifier on the inferred labels of these spans.
+    def with_classifier(self, evidence: np.ndarray, features: np.ndarray, counts: np.ndarray) -> "SpanModel":
+        """Train the final classifier on the inferred labels of distinct spans and how often each occurs.
 
-        Labels are inferred anew with its help, except those of spans without votes, which would only echo it.
+        Labels are inferred anew with its help. It may not raise that of a span without votes, or it could talk
+        itself into accepting anything.
         """
-        has_votes, weights = _votes(evidence).any(axis=1), self.hashed_weights
+        ceilings, weights = np.where(_votes(evidence).any(axis=1), np.inf, 0), self.hashed_weights
+        importance = counts * _importance(evidence)
         for _ in range(CLASSIFIER_ITERATIONS):
-            labels = self.labels(evidence, has_votes * weights[features].sum(axis=1))
-            weights = fit_hashed_logistic(features, evidence[:, 0], labels, _importance(evidence), FEATURE_BUCKETS)
+            labels = self.labels(evidence, np.minimum(weights[features].sum(axis=1), ceilings))
+            weights = fit_hashed_logistic(features, evidence[:, 0], labels, importance, FEATURE_BUCKETS)
         return replace(self, hashed_weights=weights)
 
     def labels(self, evidence: np.ndarray, more_log_odds: np.ndarray | float = 0.0) -> np.ndarray:
@@ -115,7 +117,8 @@ def train_span_model(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> Sp
     n_uncertain = int(counted["n_distinct"].to_numpy() @ ~_IS_CERTAIN[evidence[:, 0]])
     keyed = uncertain.withColumn("key", F.xxhash64("code", "features"))
     sample = bounded_sample(keyed, "key", max_spans, n_uncertain).toArrow()
-    return model.with_classifier(_decoded(sample["code"]), flattened(sample["features"])[1].reshape(-1, len(FEATURES)))
+    features = flattened(sample["features"])[1].reshape(-1, len(FEATURES))
+    return model.with_classifier(_decoded(sample["code"]), features, sample["count"].to_numpy())
 
 
 def with_personal_spans(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import reports
 from ledgerloom.operators.lines import usable_lines
-from ledgerloom.operators.panel import complete_panel, reported_levels, yearly_growth
+from ledgerloom.operators.panel import reported_levels, yearly_growth
 from ledgerloom.plans.segments import stored_assignments
+from ledgerloom.plans.statements import company_history
 from ledgerloom.session import concurrently, small_table
 from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
@@ -17,14 +18,6 @@ from ledgerloom.sources.tables import read_table
 
 EXAMPLE_WATCHLIST = ("ZOVA9", "C2BW8", "CZ7ZP", "HJGT6", "N02KC", "N48GH", "ZOVA9", "NOSUCH")
 
-CHARTS = {
-    "trend_series": reports.trend_series,
-    "metric_series": reports.metric_series,
-    "radar_profile": reports.radar_profile,
-    "financial_structure": reports.financial_structure,
-    "benchmark_comparison": reports.compare_with_benchmarks,
-}
-
 
 def report_companies(
     spark: SparkSession,
@@ -38,20 +31,22 @@ def report_companies(
 
     Writes and returns ``company_report``, and lists the ``symbols_without_panel``. With ``charts``, also writes their
     trend, metric, radar, growth, structure and benchmark tables. Every table is filtered by symbol at its scan.
+
+    While the panel job's result in ``input_dir`` is current, the figures come from there. Only the growth chart then
+    reads statement lines, because it tells a missing year from a zero.
     """
     output = Output(spark, output_dir)
     is_requested = F.col("symbol").isin(list(symbols))
-    lines = read_table(spark, input_dir, "statement_lines").where(is_requested)
     companies = read_table(spark, input_dir, "companies").where(is_requested)
-    reported = materialize(reported_levels(usable_lines(lines)), "requested")
-    panel = complete_panel(reported)
+    panel = materialize(company_history(spark, input_dir, symbols=symbols), "requested")
     requested = small_table(spark, "symbol string", [(symbol,) for symbol in dict.fromkeys(symbols)])
     assignments = stored_assignments(spark, input_dir).where(is_requested)
 
     tables = {
         "company_report": reports.company_reports(panel, companies, assignments),
-        "symbols_without_panel": requested.join(reported, "symbol", "anti"),
+        "symbols_without_panel": requested.join(panel, "symbol", "anti"),
     }
     if charts:
-        tables |= {name: chart(panel) for name, chart in CHARTS.items()} | {"growth_series": yearly_growth(reported)}
+        lines = read_table(spark, input_dir, "statement_lines").where(is_requested)
+        tables |= reports.chart_tables(panel) | {"growth_series": yearly_growth(reported_levels(usable_lines(lines)))}
     return concurrently(spark, *(partial(output.parquet, name, rows) for name, rows in tables.items()))[0]

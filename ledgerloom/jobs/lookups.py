@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.companies import latest_names
 from ledgerloom.operators.ratings import answer_requests, rate
+from ledgerloom.operators.reports import chart_tables
+from ledgerloom.operators.risk import assess_risk
 from ledgerloom.plans.statements import statement_panel
 from ledgerloom.session import concurrently, small_table
 from ledgerloom.sources.sinks import Output
@@ -37,12 +39,14 @@ def look_up_companies(
     *,
     symbols: Sequence[str] = EXAMPLE_REQUESTS,
     documents: bool = False,
+    charts: bool = False,
 ) -> DataFrame:
     """Answer a request for each symbol with the company's stored panel rows and its ratings.
 
     ``input_dir`` is the output folder of ``prepare_lookups``, ``merge_delivery`` or ``refresh_and_republish``. Only the
     shards of these symbols are read, and no input table. Writes and returns ``answers``, and lists the
-    ``unknown_symbols``. With ``documents``, also writes the ``requested_snapshots`` and ``requested_trends``.
+    ``unknown_symbols``. With ``documents``, also writes the ``requested_snapshots`` and ``requested_trends``. With
+    ``charts``, also writes their ``risk_assessment`` and their trend, metric, radar, structure and benchmark tables.
     """
     publication, output = Publication(Output(spark, input_dir)), Output(spark, output_dir)
     requests = small_table(spark, "request_no int, symbol string", enumerate(symbols, 1))
@@ -53,6 +57,9 @@ def look_up_companies(
     ]
     for name in ("snapshots", "trends") if documents else ():
         writes.append(partial(output.json, f"requested_{name}", publication.table(name).look_up(symbols)))
+    if charts:
+        tables = chart_tables(panel) | {"risk_assessment": assess_risk(panel)}
+        writes += [partial(output.parquet, name, rows) for name, rows in tables.items()]
     return concurrently(spark, *writes)[0]
 
 

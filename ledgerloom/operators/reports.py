@@ -126,6 +126,17 @@ def compare_with_benchmarks(panel: DataFrame, benchmarks: Mapping[str, float] =
     )
 
 
+def chart_tables(panel: DataFrame) -> dict[str, DataFrame]:
+    """By name, the tables behind all the charts that need nothing but the panel."""
+    return {
+        "trend_series": trend_series(panel),
+        "metric_series": metric_series(panel),
+        "radar_profile": radar_profile(panel),
+        "financial_structure": financial_structure(panel),
+        "benchmark_comparison": compare_with_benchmarks(panel),
+    }
+
+
 def _indicators(panel: DataFrame) -> DataFrame:
     return latest_rows(panel, with_first=["net_income"]).withColumns(
         {

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.jobs import history, lookups, panel, publishing
+from ledgerloom.jobs import company_reports, history, lookups, panel, publishing
 from ledgerloom.operators.ratings import rate
 from ledgerloom.plans import statements
 from ledgerloom.session import small_table
@@ -13,7 +13,7 @@ from ledgerloom.sources.sinks import Output
 from ledgerloom.sources.storage import materialize
 from ledgerloom.stores.publication import MIN_SHARDS, Publication
 from tests.odd_rows import DAY, LATER_DAY, numbered
-from tests.support import assert_same_rows, defined, files_in, physical_plan, table_rows
+from tests.support import assert_same_rows, defined, files_in, physical_plan, records, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,16 @@ def test_documents_come_on_request_and_unknown_symbols_are_reported(spark, rough
         lookups.look_up_companies(spark, output_dir)
 
 
+def test_charts_and_risks_from_the_store_equal_those_of_the_whole_market(spark, rough_dir, store, output_dir):
+    symbols = ["GAP", "ZOVA9", "GAP", "NOSUCH"]
+    lookups.look_up_companies(spark, store, output_dir, symbols=symbols, charts=True)
+    charts = ("trend_series", "metric_series", "radar_profile", "financial_structure", "benchmark_comparison")
+    for name in (*charts, "risk_assessment"):
+        expected = [row for row in defined(name, rough_dir) if row["symbol"] in symbols]
+        assert {row["symbol"] for row in expected} == {"GAP", "ZOVA9"}
+        assert_same_rows(Output(spark, output_dir).read(name), expected)
+
+
 def test_the_score_reader_loads_a_sharded_publication(spark, rough_dir, store):
     expected = [{name: row[name] for name in row if name != "year"} for row in defined("batch_scores", rough_dir)]
     assert_same_rows(publishing.load_published_scores(spark, f"{store}/publication"), expected)
@@ -71,6 +81,16 @@ def test_a_history_is_read_from_the_stored_panel_while_that_is_current(spark, ta
     assert {Path(file).parent.name for file in found.inputFiles()} == {"panel"}
 
 
+def test_a_report_from_the_stored_panel_equals_one_from_the_lines(spark, tables, monkeypatch):
+    lines = [(symbol, label, "2020", "4", DAY) for symbol in "AB" for label in ("Tổng nợ", "Tổng tài sản")]
+    folder = tables(statement_lines=numbered(*lines))
+    from_lines = records(company_reports.report_companies(spark, folder, symbols=["B", "C"]))
+    assert [(row["symbol"], row["debt_ratio"]) for row in from_lines] == [("B", 1.0)]
+    panel.build_statement_panel(spark, folder, folder)
+    monkeypatch.setattr(statements, "read_table", lambda *_: pytest.fail("the lines were read"))
+    assert_same_rows(company_reports.report_companies(spark, folder, symbols=["B", "C"]), from_lines)
+
+
 def test_the_scores_as_of_a_day_are_those_of_the_lines_crawled_until_then(spark, rough_dir, output_dir):
     history.backfill_score_history(spark, rough_dir, output_dir)
     lines = [tuple(row.values()) for row in table_rows(rough_dir, "statement_lines")]

@@ -3,7 +3,8 @@
 Every start is a k-means|| seeding by MLlib from all rows, much finer than any wanted clustering, whose weighted
 clusters are then reduced to each ``k`` by k-means++. A small group far from the others is easily missed by all such
 draws, so for each ``k`` one more candidate competes, merged by Ward's rule. The candidates go through Lloyd's rounds
-together: a round is a single scan of the features, however many of them are still moving.
+together: a round is a single scan of the features, however many of them are still moving. Scans are what costs, so
+centres that keep drifting one way are sent ahead of their means.
 """
 
 import logging
@@ -31,6 +32,8 @@ SEED = 42
 # A fit has settled when a round takes less than this share off its inertia.
 TOLERANCE = 1e-5
 SPARE_CLUSTERS = 40
+# The share of its last move by which a centre is sent ahead.
+MOMENTUM = 0.7
 
 _MIN_ROWS_PER_TASK = 20_000
 
@@ -91,6 +94,22 @@ class Segmentation:
         return Segmentation(self.anchors[order], self.centres[order], self.sizes[order], self.inertia)
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A start on its way down: the ``anchors`` to measure next, and the ``fit`` that it has reached."""
+
+    anchors: np.ndarray
+    fit: Segmentation | None = None
+    is_ahead: bool = False
+
+    def after(self, measured: Segmentation, momentum: float = MOMENTUM) -> "Candidate":
+        """The next step. A leap that gained nothing or emptied a cluster is taken back, so the inertia never rises."""
+        if self.fit and len(measured.sizes) == len(self.fit.sizes) and measured.inertia < self.fit.inertia:
+            return Candidate(measured.centres + momentum * (measured.centres - self.fit.centres), measured, True)
+        reached = self.fit if self.is_ahead else measured
+        return Candidate(reached.centres, reached)
+
+
 def fit_segmentations(
     features: DataFrame,
     cluster_counts: Iterable[int],
@@ -118,14 +137,15 @@ def fit_segmentations(
     try:
         fine = _measure(profiles, concurrently(spark, *(partial(seeding, start) for start in range(starts))))
         merged, random = _tightest(coarse for each in fine for coarse in each.coarsened()), np.random.default_rng(seed)
-        moving = [each.reduced(k, random) for each in fine for k in counts]
-        moving += [merged[k].centres for k in counts if k in merged]
+        moving = [Candidate(each.reduced(k, random)) for each in fine for k in counts]
+        moving += [Candidate(merged[k].centres) for k in counts if k in merged]
         best: dict[int, Segmentation] = {}
         for done in range(1, max_iterations + 1):
             logger.info("Scan %d moves %d candidates", done, len(moving))
-            fits = _measure(profiles, moving)
-            best = _tightest([*best.values(), *(fit for fit in fits if fit.has_settled() or done == max_iterations)])
-            if not (moving := [fit.centres for fit in fits if not fit.has_settled()]):
+            moved = list(map(Candidate.after, moving, _measure(profiles, [each.anchors for each in moving])))
+            ended = [each.fit for each in moved if each.fit.has_settled() or done == max_iterations]
+            best = _tightest([*best.values(), *ended])
+            if not (moving := [each for each in moved if not each.fit.has_settled()]):
                 break
     finally:
         profiles.unpersist()

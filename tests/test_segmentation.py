@@ -10,7 +10,7 @@ import pytest
 from ledgerloom.figures import COMPANY_FEATURES
 from ledgerloom.functions import geometry
 from ledgerloom.jobs import segmentation
-from ledgerloom.models.kmeans import assign_clusters, fit_segmentations
+from ledgerloom.models.kmeans import MOMENTUM, Candidate, Segmentation, assign_clusters, fit_segmentations
 from ledgerloom.models.silhouette import silhouettes
 from ledgerloom.operators.clusters import distinguishing_features
 from ledgerloom.plans import segments
@@ -95,6 +95,39 @@ def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, sample_dir,
     assert chosen.inertia == pytest.approx(np.square(assigned.distance).sum())
 
 
+def descend(points, anchors, momentum) -> list[Segmentation]:
+    """The fit that a start has reached after each scan."""
+    candidate, fits = Candidate(anchors), []
+    while not (fits and fits[-1].has_settled()):
+        totals = geometry.cluster_totals(points, [candidate.anchors])
+        candidate = candidate.after(Segmentation.of_totals(candidate.anchors, totals), momentum)
+        fits.append(candidate.fit)
+    return fits
+
+
+def test_momentum_saves_scans_and_never_raises_the_inertia():
+    generator = np.random.default_rng(3)
+    points = generator.normal(size=(5000, 10)) * np.geomspace(1, 0.05, 10)
+    starts = [generator.choice(points, 7, replace=False) for _ in range(10)]
+    plain, quick = ([descend(points, anchors, momentum) for anchors in starts] for momentum in (0, MOMENTUM))
+    assert sum(map(len, quick)) < 0.75 * sum(map(len, plain))
+    assert min(fits[-1].inertia for fits in quick) <= 1.001 * min(fits[-1].inertia for fits in plain)
+    for fits in quick:
+        assert np.diff([fit.inertia for fit in fits]).max() <= 1e-6
+        assert fits[-1].inertia == pytest.approx(np.square(distances(points, fits[-1].centres).min(axis=1)).sum(), 1e-4)
+
+
+def test_a_leap_that_empties_a_cluster_is_taken_back():
+    points = np.array([[0.0], [1.0], [9.0], [10.0]])
+    before, emptied = (
+        Segmentation.of_totals(anchors, geometry.cluster_totals(points, [anchors]))
+        for anchors in (np.array([[2.0], [7.0]]), np.array([[2.0], [70.0]]))
+    )
+    candidate = Candidate(emptied.anchors, before, is_ahead=True).after(emptied)
+    assert candidate.fit is before and not candidate.is_ahead
+    assert candidate.anchors.tolist() == [[0.5], [9.5]]
+
+
 def test_planted_clusters_are_found(spark):
     generator = np.random.default_rng(2)
     planted = np.repeat(range(4), [900, 500, 400, 200])

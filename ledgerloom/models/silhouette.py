@@ -60,7 +60,7 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
     while True:
         placed = materialize(_cut(placed, to_cut, n_features), "placed")
         centres = _centres(placed)
-        measured = materialize(_measured(placed, _cells(placed, centres), block_rows), "distances")
+        measured = materialize(_measured(placed, centres, block_rows), "distances")
         bounds = materialize(_cluster_bounds(measured), "silhouettes")
         unfinished = bounds.where(f"high - low > {2 * tolerance}")
         too_wide, gap = unfinished.selectExpr("collect_set(k)", "max(high - low)").first()
@@ -79,9 +79,10 @@ def silhouettes(members: DataFrame, tolerance: float = TOLERANCE, block_rows: in
 
 
 def _centres(placed: DataFrame) -> DataFrame:
-    """Each cell's means, and as bits of ``widest_<n>`` its n widest features."""
+    """Each cell's ``size`` and means, and as bits of ``widest_<n>`` its n widest features."""
     widths = ", ".join(f"struct(-var_pop({name}), {place} AS place)" for place, name in enumerate(COMPANY_FEATURES))
     figures = [
+        "count(*) AS size",
         *(f"avg({name}) AS mean_{name}" for name in COMPANY_FEATURES),
         f"sort_array(array({widths})).place AS places",
     ]
@@ -117,7 +118,7 @@ def _cells(placed: DataFrame, centres: DataFrame) -> DataFrame:
     ]
     centred = join_lookup(placed, centres, _CELL, "inner").selectExpr(*_CELL, *means, *offsets)
     square = F.expr(" + ".join(f"{name} * {name}" for name in COMPANY_FEATURES))
-    clusters = placed.groupBy(_CLUSTER).agg(F.count("*").alias("companies"), F.count_distinct("cell").alias("n_cells"))
+    clusters = centres.groupBy(_CLUSTER).agg(F.sum("size").alias("companies"), F.count("*").alias("n_cells"))
     cells = centred.withColumn("square", square).groupBy(_CELL).agg(*map(F.expr, moments))
     return materialize(cells.join(clusters, _CLUSTER), "cells")
 
@@ -147,9 +148,9 @@ def _cluster_bounds(measured: DataFrame) -> DataFrame:
     )
 
 
-def _measured(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame:
+def _measured(placed: DataFrame, centres: DataFrame, block_rows: int) -> DataFrame:
     """Each block of companies meets each block of cells. A cluster with more cells than a block spans several."""
-    per_clustering = cells.groupBy("k").agg(F.sum("size").alias("companies"), F.count("*").alias("cells"))
+    per_clustering = centres.groupBy("k").agg(F.sum("size").alias("companies"), F.count("*").alias("cells"))
     n_companies, n_cells = (count or 1 for count in per_clustering.select(F.max("companies"), F.max("cells")).first())
     logger.info("Measuring %d companies against %d cells", n_companies, n_cells)
     company_blocks = max(math.ceil(n_companies / block_rows), placed.sparkSession.sparkContext.defaultParallelism)
@@ -162,7 +163,7 @@ def _measured(placed: DataFrame, cells: DataFrame, block_rows: int) -> DataFrame
 
     cell_block = f"int(pmod(hash(cluster) + pmod(cell, ceil(n_cells / {block_rows})), {cell_blocks}))"
     left = in_tiles(placed, f"pmod(hash(symbol), {company_blocks})", f"explode(sequence(0, {cell_blocks - 1}))")
-    right = in_tiles(cells, f"explode(sequence(0, {company_blocks - 1}))", cell_block)
+    right = in_tiles(_cells(placed, centres), f"explode(sequence(0, {company_blocks - 1}))", cell_block)
     return left.cogroup(right).applyInArrow(_tile_measure(block_rows), _MEASURED)
 
 

@@ -100,6 +100,11 @@ def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         scores.selectExpr("symbol", *(f"{figure} AS {age}_{figure}" for figure in figures))
         for age, scores in (("old", old), ("new", new))
     )
+    return with_change(old.join(new, "symbol", "full"))
+
+
+def with_change(pairs: DataFrame) -> DataFrame:
+    """Add the ``change`` from ``old_risk_level`` to ``new_risk_level``. A side without a year has no rating."""
     rise = f"array_position(array{RISK_LEVELS}, new_risk_level) - array_position(array{RISK_LEVELS}, old_risk_level)"
     change = f"""
         CASE WHEN old_year IS NULL THEN 'added'
@@ -107,7 +112,7 @@ def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
              WHEN {rise} > 0 THEN 'riskier'
              WHEN {rise} < 0 THEN 'safer'
              ELSE 'same' END"""
-    return old.join(new, "symbol", "full").withColumn("change", F.expr(change))
+    return pairs.withColumn("change", F.expr(change))
 
 
 def cluster_risk(panel: DataFrame, assignments: DataFrame) -> DataFrame:

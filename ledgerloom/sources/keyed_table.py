@@ -59,10 +59,7 @@ class KeyedTable:
         Stored rows are joined only to the keys replaced since the last snapshot, by :func:`join_lookup` with
         ``join_limits``: those keys are broadcast while they are few, and otherwise hot keys are salted.
         """
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been stored at {self._location}")
-        return self._replay(commits, **join_limits)
+        return self._replay(self._require_commits(), **join_limits)
 
     def changes_since(self, version: int) -> DataFrame:
         """The current rows that were written after an earlier :meth:`version`, read from those batches alone.
@@ -75,6 +72,17 @@ class KeyedTable:
         batches = [each for each in later if not each.endswith("snapshot") and is_committed(self.spark, each)]
         return self._replay(batches) if batches else self._replay(self._live_commits()[:1]).limit(0)
 
+    def history(self) -> DataFrame:
+        """The rows that each commit wrote, with its ``version``. A snapshot stands in for retired batches before it."""
+        self._require_commits()
+        telling = []
+        for place, commit in enumerate(self._started_commits(), 1):
+            only_repeats = telling and commit[2] == "snapshot" and int(commit[1]) == place
+            if not only_repeats and is_committed(self.spark, location := child(self._location, commit[0])):
+                telling.append(location)
+        version = F.regexp_extract("_metadata.file_path", rf"{_COMMIT.pattern}/[^/]+\z", 1).cast("int")
+        return self.spark.read.parquet(*telling).withColumn("version", version)
+
     def retire(self) -> list[str]:
         """Remove the superseded commits that this object wrote, and return the locations of all other superseded ones.
 
@@ -116,6 +124,11 @@ class KeyedTable:
     def _started_commits(self) -> list[re.Match]:
         return list(filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self._location))))
 
+    def _require_commits(self) -> list[str]:
+        if not (commits := self._live_commits()):
+            raise FileNotFoundError(f"No table has been stored at {self._location}")
+        return commits
+
     def _live_commits(self) -> list[str]:
         """The last complete snapshot and the complete batches after it, oldest first."""
         live = []

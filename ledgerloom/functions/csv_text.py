@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _QUOTED = '"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Enough for the smallest double.
+_MOST_DECIMALS = 325
 
 
 def csv_records(document: Column) -> Column:
@@ -39,6 +41,11 @@ def number_cell(number: Column) -> Column:
     return F.when(~F.isnan(number), F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf")))
 
 
+def amount_cell(amount: Column) -> Column:
+    """A finite number at full precision and without an exponent, which the lenient rule for amounts would misread."""
+    return F.call_function("format_number", amount, F.lit("0." + "#" * _MOST_DECIMALS))
+
+
 def csv_record(*cells: Column) -> Column:
     """One record, quoted only where needed. Null is written as an empty cell."""
     return F.concat_ws(",", *(_quoted(F.coalesce(cell.cast("string"), F.lit(""))) for cell in cells))

@@ -1,5 +1,7 @@
 """The paths that only large or lopsided data takes, forced on small rows and checked by brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -157,3 +159,13 @@ def test_a_long_document_is_stored_in_parts_that_join_up(spark):
     assert "".join(contents).split("\n") == expected
     read_back = documents.read_statement_documents(parts).select("record_no", "value")
     assert dict(read_back.collect()) == {number: str(number) for number in range(1, 8)}
+
+
+def test_a_hot_key_is_cut_into_no_more_ranges_than_its_rows_need(no_broadcasts, rows):
+    no_broadcasts.conf.set("spark.sql.shuffle.partitions", "10")
+    table = small_table(no_broadcasts, SCHEMA, rows)
+    by_range = type(table).repartitionByRange
+    with mock.patch.object(type(table), "repartitionByRange", autospec=True, side_effect=by_range) as spy:
+        numbers = number_rows(table, "key", ["id"], "number", hot_key_rows=400)
+    assert spy.call_args.args[1] == 6
+    assert_same_rows(numbers.where("key = 'hot'").select("id", "number"), [(n, n + 1) for n in range(600)])

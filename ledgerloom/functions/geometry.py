@@ -1,15 +1,18 @@
 """NumPy distances between a block of companies and centres or cells, used inside the clustering tasks."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 
-_DISTANCES_AT_ONCE = 2**16
+# Few enough for the working arrays to stay in the processor's cache.
+_DISTANCES_AT_ONCE = 2**14
 _MIN_POINTS_AT_ONCE = 16
 
 
-class Cells(NamedTuple):
+@dataclass(frozen=True)
+class Cells:
     """Groups of points, each within one of the ``clusters``, which ``is_split`` if some of its cells are elsewhere.
 
     With ``u`` a member less the mean, ``skews`` are the means of ``|u|^2 u``, ``spreads`` the variances of ``|u|^2``
@@ -26,6 +29,25 @@ class Cells(NamedTuple):
     cluster_sizes: np.ndarray
     is_split: np.ndarray
 
+    @cached_property
+    def traces(self) -> np.ndarray:
+        """The means of ``|u|^2``."""
+        return np.trace(self.covariances, axis1=1, axis2=2)
+
+    @cached_property
+    def square_form(self) -> np.ndarray:
+        """The weights of a point's coordinates, its squared length and 1 in its squared distance to each mean."""
+        return np.vstack([-2 * self.means.T, np.ones(len(self.means)), np.square(self.means).sum(axis=1)])
+
+    @cached_property
+    def variance_form(self) -> np.ndarray:
+        """The weights of a point's pairwise products, coordinates and 1 in the variance of its squared distances."""
+        ones, others = _pairs(self.means.shape[1])
+        pulls = np.einsum("cij,cj->ci", self.covariances, self.means)
+        quadratic = self.covariances[:, ones, others] * np.where(ones == others, 4, 8)
+        constant = 4 * (self.means * (pulls + self.skews)).sum(axis=1) + self.spreads
+        return np.vstack([quadratic.T, -4 * (2 * pulls + self.skews).T, constant])
+
 
 def chunks(n_points: int, n_others: int) -> Iterator[slice]:
     """Ranges of points whose distances to all others take little memory."""
@@ -39,6 +61,15 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - 2 * points @ others.T, 0)
 
 
+def nearest_centres(points: np.ndarray, anchors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each point's nearest anchor, the first on a tie, and its distance to the centre of that number.
+
+    Gaps are taken coordinate by coordinate, so a point that lies on its centre has a distance of exactly 0.
+    """
+    nearest = sum(np.square(own[:, None] - other) for own, other in zip(points.T, anchors.T, strict=True)).argmin(1)
+    return nearest, np.sqrt(sum(np.square(points - centres[nearest]).T))
+
+
 def cluster_totals(points: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
     """For each centre of each set of centres: how many points are nearest, their squared lengths and their sum."""
     figures = np.column_stack([np.ones(len(points)), np.square(points).sum(axis=1), points])
@@ -56,19 +87,30 @@ def mean_distance_bounds(points: np.ndarray, cells: Cells) -> np.ndarray:
     distributions with those, the root has its least and greatest mean under the two-point ones that touch either
     end of the range (Karlin and Studden, 1966). For a cell of equal points both bounds are exact.
     """
-    squares = squared_distances(points, cells.means)
-    mean = squares + np.trace(cells.covariances, axis1=1, axis2=2)
+    ones, others = _pairs(points.shape[1])
+    unit = np.ones(len(points))
+    squares = np.maximum(np.column_stack([points, np.square(points).sum(axis=1), unit]) @ cells.square_form, 0)
     # The variance is a quadratic form in the point, so it too is a matrix product.
-    pulls = np.einsum("cij,cj->ci", cells.covariances, cells.means)
-    pairs = np.einsum("pi,pj->pij", points, points).reshape(len(points), -1)
-    form = pairs @ cells.covariances.reshape(len(pulls), -1).T - points @ (2 * pulls + cells.skews).T
-    variance = 4 * (form + (cells.means * (pulls + cells.skews)).sum(axis=1)) + cells.spreads
-    ends = np.maximum(np.sqrt(squares) + np.array([-cells.radii, cells.radii])[:, None], 0)
-    reach = mean - np.square(ends)
+    variance = np.column_stack([points[:, ones] * points[:, others], points, unit]) @ cells.variance_form
+    np.maximum(variance, 0, out=variance)
+    mean = squares + cells.traces
+    least, most = np.sqrt(squares, out=squares), np.sqrt(mean)
+    bounds = np.empty((2, *mean.shape))
+    np.maximum(least - cells.radii, 0, out=bounds[0])
+    np.add(least, cells.radii, out=bounds[1])
+    # Each end of the range is turned into its bound in place. An undefined one becomes ``most``.
     with np.errstate(divide="ignore", invalid="ignore"):
-        at_end = variance / (variance + np.square(reach))
-        bounds = at_end * ends + (1 - at_end) * np.sqrt(np.maximum(mean + variance / reach, 0))
-    return np.clip(np.where((variance > 0) & (reach != 0), bounds, np.sqrt(mean)), np.sqrt(squares), np.sqrt(mean))
+        for bound in bounds:
+            reach = mean - np.square(bound)
+            beyond = variance / reach
+            other_point = mean + beyond
+            np.sqrt(np.maximum(other_point, 0, out=other_point), out=other_point)
+            reach += beyond
+            bound -= other_point
+            bound *= np.divide(beyond, reach, out=beyond)
+            bound += other_point
+            np.maximum(np.fmin(bound, most, out=bound), least, out=bound)
+    return bounds
 
 
 def distance_pieces(
@@ -93,3 +135,8 @@ def distance_pieces(
         found.append((chunk.start + rows, is_own[is_needed], names[columns], *means[:, is_needed]))
     rows, *pieces = map(np.concatenate, zip(*found, strict=True))
     return rows, dict(zip(("is_own", "piece", "low", "high"), pieces, strict=True)), errors
+
+
+@cache
+def _pairs(n_coordinates: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n_coordinates)

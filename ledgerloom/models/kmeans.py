@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ledgerloom.figures import COMPANY_FEATURES
 from ledgerloom.functions import geometry
@@ -154,14 +154,19 @@ def fit_segmentations(
 
 def assign_clusters(features: DataFrame, segmentations: Mapping[int, Segmentation]) -> DataFrame:
     """Each company once per ``k``, with its features, its ``cluster`` and its ``distance`` to the centre."""
-    fits = [F.struct(F.lit(k), _matrix(each.anchors), _matrix(each.centres)) for k, each in segmentations.items()]
-    fields = "k int, anchors array<array<double>>, centres array<array<double>>"
-    distance = F.sqrt(_squared_distance(F.col("centres")[F.col("cluster")]))
-    return (
-        features.select("symbol", *COMPANY_FEATURES, F.inline(F.array(*fits).cast(f"array<struct<{fields}>>")))
-        .withColumn("cluster", _nearest(F.col("anchors")))
-        .select("symbol", *COMPANY_FEATURES, "k", "cluster", distance.alias("distance"))
-    )
+    profiles = features.select("symbol", *COMPANY_FEATURES)
+    schema = StructType([*profiles.schema, *StructType.fromDDL("k int, cluster int, distance double")])
+    fits = [(k, each.anchors, each.centres) for k, each in segmentations.items()]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack(batch.columns[1:])
+            for k, anchors, centres in fits:
+                clusters, distances = geometry.nearest_centres(points, anchors, centres)
+                found = np.full(len(batch), k, np.int32), clusters.astype(np.int32), distances
+                yield pa.record_batch([*batch.columns, *found], names=schema.names)
+
+    return profiles.mapInArrow(assign, schema)
 
 
 def _tightest(candidates: Iterable[Segmentation]) -> dict[int, Segmentation]:
@@ -182,19 +187,3 @@ def _measure(profiles: DataFrame, candidates: Sequence[np.ndarray]) -> list[Segm
     subtotals = profiles.select(*COMPANY_FEATURES).mapInArrow(add_up, "place long, total double")
     totals = subtotals.groupBy("place").sum("total").toArrow().sort_by("place")[1].to_numpy().reshape(shape)
     return list(map(Segmentation.of_totals, candidates, np.split(totals, ends)))
-
-
-def _matrix(rows: np.ndarray) -> Column:
-    """One expression, which is much faster to build than a literal for each number."""
-    arrays = (f"array({', '.join(f'{value!r}D' for value in row)})" for row in rows.tolist())
-    return F.expr(f"array({', '.join(arrays)})")
-
-
-def _nearest(centres: Column) -> Column:
-    gaps = F.transform(centres, lambda centre, number: F.struct(_squared_distance(centre), number.alias("number")))
-    return F.array_min(gaps)["number"]
-
-
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with(F.array(*COMPANY_FEATURES), centre, lambda own, other: own - other)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

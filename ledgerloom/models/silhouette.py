@@ -43,6 +43,8 @@ _ERROR_WORTH_A_CUT = 0.5
 # It is cut at its mean along its widest features: as many as should close the gap, if each narrows it by this factor.
 _GAIN_PER_FEATURE = 1.3
 _MOST_FEATURES = 4
+# Tiles are placed by hash. With spare tasks, few of them wait for one that was dealt several.
+_TASKS_PER_BLOCK = 3
 # Distances below this are floating-point noise between equal profiles.
 _ZERO_DISTANCE = 1e-6
 
@@ -155,11 +157,12 @@ def _measured(placed: DataFrame, centres: DataFrame, block_rows: int) -> DataFra
     logger.info("Measuring %d companies against %d cells", n_companies, n_cells)
     company_blocks = max(math.ceil(n_companies / block_rows), placed.sparkSession.sparkContext.defaultParallelism)
     cell_blocks = math.ceil(n_cells / block_rows)
+    n_tasks = max(company_blocks, _TASKS_PER_BLOCK * n_companies // BLOCK_ROWS) * cell_blocks
 
     def in_tiles(rows: DataFrame, company_block: str, cell_block: str) -> GroupedData:
         tile = ["k", "company_block", "cell_block"]
         placed_rows = rows.selectExpr("*", f"{company_block} AS company_block", f"{cell_block} AS cell_block")
-        return placed_rows.repartition(company_blocks * cell_blocks, *tile).groupBy(tile)
+        return placed_rows.repartition(n_tasks, *tile).groupBy(tile)
 
     cell_block = f"int(pmod(hash(cluster) + pmod(cell, ceil(n_cells / {block_rows})), {cell_blocks}))"
     left = in_tiles(placed, f"pmod(hash(symbol), {company_blocks})", f"explode(sequence(0, {cell_blocks - 1}))")

@@ -105,25 +105,42 @@ def likeness(left: Column | str, right: Column | str, floor: float = 0.05) -> Co
 def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, scheme: SpotSigs = SpotSigs()) -> DataFrame:
     """For each row: ``doc_id``, ``n_signatures`` and ``component_id``, the smallest id that likeness links it to.
 
-    Fingerprints with a likeness of ``threshold`` share one of their first few signatures, and their partitions are
+    Fingerprints with a likeness of ``threshold`` share one of their few rarest signatures, and their partitions are
     neighbours. So the inverted index holds only those signatures, under a set's partition and the next, and yet
     no link is missed. Texts of any length are used whole. Rows without an id or without words are linked with
     nothing, rows with one id are one document, no rows give no rows, and other columns are ignored.
     """
     least = exact_threshold(threshold)
     sets = docs.select(F.col("doc_id").cast("long"), scheme.fingerprint("text").alias("elements"))
-    sets = materialize(sets, "fingerprints")
-    size = F.size("elements").cast("long")
-    leading = F.slice("elements", 1, (size - F.ceil(size * least.numerator / least.denominator) + 1).cast("int"))
+    sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()), "fingerprints")
+    size, shared = F.col("size"), F.coalesce("shared", F.array())
+    # The rarest of all are those that no other set has. They use up their places, but need no posting.
+    n_leading = F.size(shared) - F.ceil(size * least.numerator / least.denominator) + 1
+    leading = F.slice(shared, 1, F.greatest(n_leading, F.lit(0)).cast("int"))
 
     def postings(partition: Column) -> Column:
         return F.transform(leading, lambda signature: F.xxhash64(partition, signature))
 
     buckets = let(length_partition(size, threshold), lambda own: F.concat(postings(own), postings(own + 1)))
     digest = F.unhex(F.sha2(F.col("elements").cast("string"), 256))
-    sketches = sets.select("doc_id", size.alias("size"), digest.alias("digest"), buckets.alias("buckets"))
+    sketches = (
+        sets.select("set_no", "doc_id", F.size("elements").cast("long").alias("size"), digest.alias("digest"))
+        .join(_shared_signatures(sets), "set_no", "left")
+        .select("doc_id", "size", "digest", buckets.alias("buckets"))
+    )
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return join_few(sets, ids, "doc_id", "semi").distinct()
+        return join_few(sets.drop("set_no"), ids, "doc_id", "semi").distinct()
 
     return similarity_classes(sketches, sets_of, threshold).withColumnRenamed("size", "n_signatures")
+
+
+def _shared_signatures(sets: DataFrame) -> DataFrame:
+    """For each ``set_no``, the signatures that it has ``shared`` with any other set, from the rarest to the commonest.
+
+    In any other order a stock phrase would lead many sets, and make candidates of all texts that use it.
+    """
+    held = sets.select("set_no", F.explode("elements").alias("signature"))
+    counts = materialize(held.groupBy("signature").count().where("count > 1"), "signature-counts")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
+    return held.join(counts, "signature").repartition("set_no").groupBy("set_no").agg(by_rarity.alias("shared"))

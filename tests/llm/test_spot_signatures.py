@@ -5,6 +5,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import spot_signatures
 from ledgerloom.llm.spot_signatures import SpotSigs, fingerprint_classes, likeness, with_fingerprint
 from ledgerloom.llm.tables import read_corpus_table
 from ledgerloom.session import small_table
@@ -67,3 +68,17 @@ def test_classes_of_odd_documents_with_clashing_columns(spark, odd_corpus, empty
     sets = [(row["doc_id"], set(row["fingerprint"])) for row in records(with_fingerprint(docs))]
     assert_same_rows(fingerprint_classes(docs), classes_by_all_pairs(sets, Fraction("0.8")))
     assert fingerprint_classes(read_corpus_table(spark, empty_corpus, "documents")).isEmpty()
+
+
+def test_a_stock_passage_makes_no_candidates_of_the_texts_that_use_it(spark, monkeypatch):
+    texts = [" ".join([prose(60, 0), *(f"the topic{n}x{word}" for word in range(30))]) for n in range(80)]
+    asked_for, join_few = set(), spot_signatures.join_few
+
+    def noting(sets, ids, *arguments):
+        asked_for.update(row.doc_id for row in ids.collect())
+        return join_few(sets, ids, *arguments)
+
+    monkeypatch.setattr(spot_signatures, "join_few", noting)
+    classes = fingerprint_classes(texts_table(spark, [*texts, f"{texts[0]} more"]))
+    assert_same_rows(classes.where("doc_id != component_id").select("doc_id", "component_id"), [(80, 0)])
+    assert asked_for == {0, 80}

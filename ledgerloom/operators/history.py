@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.panel import crawled_levels
+from ledgerloom.operators.lines import crawled_levels
 from ledgerloom.operators.scores import ALTMAN_LEVELS, with_altman_score
 
 

@@ -86,3 +86,9 @@ def test_rankings_are_cut_before_they_are_gathered(spark, rough_dir):
     assert "TakeOrderedAndProject(limit=20" in physical_plan(leaders(statements.statement_panel(spark, rough_dir)))
     assert "PushedFilters: [In(symbol" in physical_plan(risk.leaderboard(spark, rough_dir))
     assert "row_number(), 20, Partial" in physical_plan(market.industry_leaderboards(spark, rough_dir))
+
+
+def test_restatements_hold_a_row_per_crawled_column_rather_than_per_line(spark, rough_dir):
+    plan = physical_plan(lines.restatements(read_table(spark, rough_dir, "statement_lines")))
+    keys = re.findall(r"HashAggregate\(keys=\[([^]]*)]", plan)
+    assert keys and not any("metric" in key for key in keys) and "Sort" not in plan
